@@ -92,6 +92,7 @@ EDGE_DAYS = (
     "2023-12-24", "2023-12-25", "2023-12-31", "2024-01-01", "2024-01-28", "2024-02-20", "2024-02-21",
 )
 MISSING_DAYS = ("2022-07-07", "2023-01-20", "2024-01-20")
+HOT_ORDER = "1000"
 
 
 class _Awkward:
@@ -158,7 +159,7 @@ class _Awkward:
         return {
             **payment,
             "platform_order_id": self.mostly(payment["parent_order_id"]),
-            "kyid": self.account(),
+            "kyid": self.pick("k0", "k0", "k3") if payment["parent_order_id"] == HOT_ORDER else self.account(),
             "member_detail_id": self.mostly(self.skewed(self.pick(60, 9000))),
             "is_member": self.mostly(1, 0, 2),
             "sku_id": self.sku(),
@@ -241,7 +242,7 @@ def write_awkward_warehouse(folder, seed=7):
         order_line=make.rows(1600, make.order_line),
         order_line_b2b=make.rows(150, lambda: make.payment("douyin")),
         dy_line=make.rows(500, make.dy_line),
-        order_head=[*make.rows(600, make.order_head), header("1000", "市0"), header("1000", None)],
+        order_head=[*make.rows(600, make.order_head), header(HOT_ORDER, "市0"), header(HOT_ORDER, None)],
         crm_member=[make.crm_member(member) for member in [*map(str, range(50)), "051", "x"]],
         member_bind=make.rows(170, make.member_bind),
         birthday_history=make.rows(

@@ -7,7 +7,6 @@ second join reuses the partitioning, and both are the rule here. So hot keys are
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +39,7 @@ class HotKeys:
     The figures come from a sample and affect only the balance of a job, never its result.
     """
 
-    _by_column: dict[str, DataFrame]
+    pieces: dict[str, DataFrame]
 
     @classmethod
     def find(cls, rows: DataFrame, *columns: str) -> HotKeys:
@@ -69,41 +68,48 @@ class HotKeys:
 
     def split(self, rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame | None]:
         """The rows with ordinary values in `column`, and those with hot values if there are any."""
-        if column not in self._by_column:
+        if column not in self.pieces:
             return rows, None
-        hot = self._by_column[column].select(F.col(column).alias("_hot"))
+        hot = self.pieces[column].select(F.col(column).alias("_hot"))
         is_hot = F.col(column).eqNullSafe(F.col("_hot"))
         return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
 
-    def join(self, rows: DataFrame, *lookups: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    def salted(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add `_salt`, which deals the rows of a hot value out over its pieces.
+
+        It follows the input partition. Unlike a random number, that is the same when a lost task
+        is rerun; and unlike a hash of the row, it also separates identical copies.
+        """
+        salt = F.spark_partition_id() % F.col("_pieces")
+        return self._with_pieces(rows, column).withColumn("_salt", salt).drop("_pieces")
+
+    def copied(self, lookup: DataFrame, column: str) -> DataFrame:
+        """Repeat each lookup row once for every `_salt` that its value can have."""
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+        return self._with_pieces(lookup.dropna(subset=column), column).withColumn("_salt", every_salt).drop("_pieces")
+
+    def join(self, rows: DataFrame, *lookups: DataFrame, on: str, how: str = "left") -> DataFrame:
         """Join each lookup to `rows` with one shuffle of `rows`, in which hot values are spread.
 
-        The first column of `on` is the examined one. Lookup rows of a hot value are copied to
-        each of its pieces, so `how` may be left, inner, left_semi or left_anti.
+        `how` may be left, inner, left_semi or left_anti.
         """
-        keys = [on] if isinstance(on, str) else list(on)
-        if keys[0] in self._by_column:
-            # The input partition, unlike a random number, is the same when a lost task is rerun;
-            # and unlike a hash of the row it also separates identical copies.
-            salt = F.spark_partition_id() % F.col("_pieces")
-            every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-            rows = self._with_pieces(rows, keys[0]).withColumn("_salt", salt).drop("_pieces")
-            lookups = [
-                self._with_pieces(lookup.dropna(subset=keys), keys[0]).withColumn("_salt", every_salt).drop("_pieces")
-                for lookup in lookups
-            ]
-            keys.append("_salt")
+        keys = [on]
+        if on in self.pieces:
+            rows, lookups, keys = self.salted(rows, on), [self.copied(lookup, on) for lookup in lookups], [on, "_salt"]
         for lookup in lookups:
             rows = rows.join(lookup, keys, how)
         return rows.drop("_salt")
 
     def _with_pieces(self, rows: DataFrame, column: str) -> DataFrame:
-        hot = self._by_column[column].withColumnRenamed(column, "_hot")
+        hot = self.pieces[column].withColumnRenamed(column, "_hot")
         marked = rows.join(hot, F.col(column).eqNullSafe(F.col("_hot")), "left")
         return marked.drop("_hot").fillna({"_pieces": 1})
 
 
-def spread_join(rows: DataFrame, *lookups: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+# For rows that were aggregated to a bounded number per key.
+NO_HOT_KEYS = HotKeys({})
+
+
+def spread_join(rows: DataFrame, *lookups: DataFrame, on: str, how: str = "left") -> DataFrame:
     """Find hot keys and join around them. `rows` is read twice, so it should be a scan or a snapshot."""
-    examined = on if isinstance(on, str) else on[0]
-    return HotKeys.find(rows, examined).join(rows, *lookups, on=on, how=how)
+    return HotKeys.find(rows, on).join(rows, *lookups, on=on, how=how)

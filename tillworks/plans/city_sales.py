@@ -21,6 +21,7 @@ from tillworks.plans.lines import sales_lines
 from tillworks.plans.reports import BOTH_PERIODS, FULL_YEAR, YEAR_TO_DATE, Report
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.scratch import target_or_scratch
+from tillworks.sources.sinks import store_in
 from tillworks.sources.warehouse import Tables, read_tables
 
 SOURCES = ("order_line", "order_head", "city_list", "retail_calendar")
@@ -90,7 +91,8 @@ def city_report_pack(
 ) -> DataFrame:
     """Write all four city reports under `target` from one scan, and return them as one long table."""
     summary = pack_summary(read_tables(spark, source, *SOURCES), settings)
-    written = reports.write_reports(summary, REPORTS, settings, target_or_scratch(spark, target, "city-reports"))
+    store = store_in(target_or_scratch(spark, target, "city-reports"))
+    written = reports.write_reports(summary, REPORTS, settings, store)
     parts = (
         written[report].withColumnRenamed(report.period, "period").withColumn("report", F.lit(section))
         for section, pair in PACK_SECTIONS.items()

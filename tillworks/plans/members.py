@@ -18,14 +18,19 @@ ACCOUNT_BINDING = "kyid"
 CHILD_BIRTHDAY = 2
 
 
-def registrations(member_bind: DataFrame, settings: Settings) -> DataFrame:
-    """One row per kyid with `tm_reg_time`, when it was first bound to a membership on the marketplace."""
+def account_bindings(member_bind: DataFrame, settings: Settings) -> DataFrame:
+    """(kyid, first_bind_time) for each time a marketplace account was bound to a membership."""
     bindings = member_bind.where(
         (F.col("platformid") == settings.marketplace_platform)
         & (F.col("platform_id_type") == ACCOUNT_BINDING)
         & before("first_bind_time", settings.cutoff)
     )
-    return bindings.groupBy(F.col("platform_id_value").alias("kyid")).agg(F.min("first_bind_time").alias("tm_reg_time"))
+    return bindings.select(F.col("platform_id_value").alias("kyid"), "first_bind_time")
+
+
+def registrations(member_bind: DataFrame, settings: Settings) -> DataFrame:
+    """One row per kyid with `tm_reg_time`, its first binding."""
+    return account_bindings(member_bind, settings).groupBy("kyid").agg(F.min("first_bind_time").alias("tm_reg_time"))
 
 
 def child_birthday_entries(birthday_history: DataFrame) -> DataFrame:

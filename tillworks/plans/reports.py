@@ -13,7 +13,7 @@ from tillworks.functions.filters import within
 from tillworks.functions.measures import MONEY_TOTAL
 from tillworks.session import in_parallel
 from tillworks.settings import Settings
-from tillworks.sources.sinks import output_in, replace_table
+from tillworks.sources.sinks import Store
 
 FULL_YEAR = "trans_period_fy"
 YEAR_TO_DATE = "trans_period_ytd"
@@ -76,16 +76,15 @@ def sales_by(fact: DataFrame, report: Report, settings: Settings) -> DataFrame:
 
 
 def write_reports(
-    summary: DataFrame, reports: Sequence[Report], settings: Settings, target: str
+    summary: DataFrame, reports: Sequence[Report], settings: Settings, store: Store
 ) -> dict[Report, DataFrame]:
-    """Write each report under its name in `target`, computing their common `summary` once."""
+    """Store each report under its name, computing their common `summary` once."""
     summary = summary.persist()
     try:
         summary.count()
-
-        def write(report: Report) -> DataFrame:
-            return replace_table(sales_by(summary, report, settings), output_in(target, report.name))
-
-        return dict(zip(reports, in_parallel(summary.sparkSession, write, reports)))
+        stored = in_parallel(
+            summary.sparkSession, lambda report: store(sales_by(summary, report, settings), report.name), reports
+        )
+        return dict(zip(reports, stored))
     finally:
         summary.unpersist()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -36,3 +38,20 @@ class Folder:
     def move_to(self, destination: Folder) -> None:
         if not self._files.rename(self._path, destination._path):
             raise OSError(f"could not move {self.path} to {destination.path}")
+
+
+class OwnFolder(Folder):
+    """A folder `<purpose>.<unique suffix>` made by this object. No other kind is ever deleted."""
+
+    def __init__(self, parent: Folder, purpose: str):
+        super().__init__(parent.spark, f"{parent.path}/{purpose}.{uuid.uuid4().hex}")
+        self.create()
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Write `rows` here and return them as read back."""
+        rows.write.mode("append").parquet(self.path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.path)
+
+    def discard(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

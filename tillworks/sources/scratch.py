@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.sources.folders import Folder
+from tillworks.sources.folders import Folder, OwnFolder
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -24,23 +24,13 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-class ScratchFolder(Folder):
-    """A new, uniquely named folder that is removed when the application ends, or sooner."""
+class ScratchFolder(OwnFolder):
+    """A new folder that is removed when the application ends, unless it is discarded sooner."""
 
     def __init__(self, spark: SparkSession, purpose: str):
-        super().__init__(spark, f"{_shared_folder(spark)}/tillworks-{purpose}-{uuid.uuid4().hex}")
-        self.create()
+        super().__init__(Folder(spark, _shared_folder(spark)), f"tillworks-{purpose}")
         self._files.deleteOnExit(self._path)
 
-    def hold(self, rows: DataFrame) -> DataFrame:
-        """Write `rows` here and return them as read back."""
-        rows.write.mode("append").parquet(self.path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(self.path)
-
-    def discard(self) -> None:
-        self._files.delete(self._path, True)
-        self._files.cancelDeleteOnExit(self._path)
-
 
 def snapshot(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for a result that is read several times or must not change."""

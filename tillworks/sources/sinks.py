@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 
 from tillworks.sources.folders import Folder
 from tillworks.sources.warehouse import catalog_name
 
-
-def output_in(target: str, name: str) -> str:
-    """The place of the output `name` inside a target folder or database."""
-    return f"{target}.{name}" if catalog_name(target) else f"{target}/{name}"
-
-
-def read_output(spark: SparkSession, target: str) -> DataFrame:
-    table = catalog_name(target)
-    return spark.table(table) if table else spark.read.parquet(target)
+# Writes rows under a name and returns them as stored.
+Store = Callable[[DataFrame, str], DataFrame]
 
 
 def _refuse_foreign_content(folder: Folder) -> None:
@@ -41,3 +36,9 @@ def replace_table(rows: DataFrame, target: str) -> DataFrame:
     _refuse_foreign_content(Folder(spark, target))
     writer.save(target)
     return spark.read.schema(rows.schema).parquet(target)
+
+
+def store_in(target: str) -> Store:
+    """Replaces named outputs inside a folder, or inside a database written `catalog:<database>`."""
+    separator = "." if catalog_name(target) else "/"
+    return lambda rows, name: replace_table(rows, f"{target}{separator}{name}")
