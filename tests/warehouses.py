@@ -63,7 +63,8 @@ def calendar(without=()):
         year, week, _ = day.isocalendar()
         quarter, week_in_quarter = divmod(min(week, 52) - 1, 13)
         if day.isoformat() not in without:
-            rows.append({"cur_date": day, "cur_year": year, "cur_month": 3 * quarter + min(week_in_quarter // 4, 2) + 1})
+            month = 3 * quarter + min(week_in_quarter // 4, 2) + 1
+            rows.append({"cur_date": day, "cur_year": year, "cur_month": month})
     return rows
 
 

@@ -67,7 +67,8 @@ def shopper_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
     """
     lines = _account_lines(read_table(spark, source, "order_line"))
     holdings = snapshot(lines.select("node", "member_detail_id").distinct())
-    anchors = holdings.dropna().groupBy("member_detail_id").agg(F.min("node").alias("low"), F.count("*").alias("holders"))
+    memberships = holdings.dropna().groupBy("member_detail_id")
+    anchors = memberships.agg(F.min("node").alias("low"), F.count("*").alias("holders"))
     shared = spread_join(holdings, anchors.where(F.col("holders") > 1), on="member_detail_id", how="inner")
     edges = shared.select(F.col("node").alias("high"), "low").where(F.col("high") != F.col("low"))
     # Counting each membership at its anchor counts it once in its cluster.

@@ -125,8 +125,9 @@ def registration_conversion(spark: SparkSession, source: str, settings: Settings
         .groupBy("kyid")
         .agg(*(F.bool_or(test).alias(name) for name, test in behaviours.items()))
     )
+    accounts = registered.join(buyers, "kyid", "left")
     return (
-        lookups.with_retail_period(registered.join(buyers, "kyid", "left"), tables.retail_calendar, "tm_reg_time", "reg")
+        lookups.with_retail_period(accounts, tables.retail_calendar, "tm_reg_time", "reg")
         .groupBy("reg_year", "reg_month")
         .agg(F.count("*").alias("registered"), *(F.count_if(name).alias(name) for name in behaviours))
     )

@@ -8,13 +8,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.jobs import JOBS
 from tillworks.maintenance.export_load import load_order_lines
+from tillworks.plans.windows import settings_at
 from tillworks.session import create_session
 from tillworks.settings import DEFAULTS, DateRange, Settings, YearToDate
 from tillworks.sources.sinks import replace_table
+from tillworks.sources.warehouse import read_table
 
 COMMANDS = {**JOBS, "load_order_lines": load_order_lines}
 OPTION_TYPES = {"int": int, "float": float, "str": str, "date": date.fromisoformat}
@@ -35,7 +37,8 @@ def run_day(text: str) -> date:
 
 
 def _add_settings(command: argparse.ArgumentParser) -> None:
-    run = command.add_argument_group("reporting run", "Days are YYYY-MM-DD; a range START:END leaves out END.")
+    about = "Days are YYYY-MM-DD; START:END leaves out END. Dates not given follow from the cutoff and the calendar."
+    run = command.add_argument_group("reporting run", about)
     run.add_argument("--cutoff", type=run_day, help=f"first day left out (default {DEFAULTS.cutoff})")
     run.add_argument("--run-date", type=run_day, help="a day or 'today' (default: the cutoff)")
     run.add_argument("--report-years", type=int, nargs="+", metavar="YEAR", help="years of the full-year reports")
@@ -50,6 +53,14 @@ def _job_options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     return [parameter for parameter in parameters if parameter.name not in ("spark", "source", "settings")]
 
 
+def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
+    if option.name == "target":
+        command.add_argument("--target", required=True, help="where the job keeps what it writes")
+    else:
+        flag, kind = f"--{option.name.replace('_', '-')}", OPTION_TYPES[option.annotation.removesuffix(" | None")]
+        command.add_argument(flag, type=kind, default=option.default, help="default: %(default)r")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillworks", description="Retail member analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -61,32 +72,30 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, metavar="ROWS", help="print rows; they may hold personal data")
         command.add_argument("--master", help="Spark master, if not started by spark-submit")
         for option in _job_options(job):
-            kind = OPTION_TYPES[option.annotation.removesuffix(" | None")]
-            about_option = "where the job keeps what it writes" if option.name == "target" else "default: %(default)r"
-            flag = f"--{option.name.replace('_', '-')}"
-            command.add_argument(flag, type=kind, default=option.default, required=flag == "--target", help=about_option)
+            _add_option(command, option)
         if "settings" in inspect.signature(job).parameters:
             _add_settings(command)
     return parser
 
 
-def settings_from(arguments: argparse.Namespace) -> Settings:
+def settings_from(arguments: argparse.Namespace, spark: SparkSession) -> Settings:
+    base = DEFAULTS
+    if arguments.cutoff:
+        base = settings_at(read_table(spark, arguments.source, "retail_calendar"), arguments.cutoff)
     given = {field.name: getattr(arguments, field.name, None) for field in fields(Settings)}
-    given["run_date"] = given["run_date"] or given["cutoff"]
     changes = {name: tuple(value) if isinstance(value, list) else value for name, value in given.items()}
-    return replace(DEFAULTS, **{name: value for name, value in changes.items() if value is not None})
+    return replace(base, **{name: value for name, value in changes.items() if value is not None})
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
-    job = COMMANDS[arguments.job]
+    job, spark = COMMANDS[arguments.job], create_session(arguments.master)
     options = {option.name: getattr(arguments, option.name) for option in _job_options(job)}
     if "settings" in inspect.signature(job).parameters:
-        options["settings"] = settings_from(arguments)
-    result = job(create_session(arguments.master), arguments.source, **options)
+        options["settings"] = settings_from(arguments, spark)
+    result = job(spark, arguments.source, **options)
     if arguments.output:
-        replace_table(result, arguments.output)
-    else:
-        print(f"{arguments.job}: {result.count()} rows")
+        result = replace_table(result, arguments.output)
+    print(f"{arguments.job}: {result.count()} rows")
     if arguments.show:
         result.show(arguments.show, truncate=40)

@@ -1,7 +1,7 @@
 """All jobs that run on a warehouse, by name. Each takes `(spark, source)` and returns a DataFrame."""
 
 from tillworks.analytics import baskets, estimates, member_value, products, resellers, retention, sales_kpis
-from tillworks.audits import lookup_quality, reconciliation
+from tillworks.audits import feed_quality, lookup_quality, reconciliation
 from tillworks.maintenance import daily_sales, order_headers, order_ranks
 from tillworks.models import anomalies, demand, next_year, recommendations, segments, shopper_traits
 from tillworks.plans import city_sales, marketplace, members, product_sales, refresh, video
@@ -47,6 +47,10 @@ JOBS = {
         lookup_quality.unmatched_lookup_audit,
         reconciliation.sales_filter_waterfall,
         reconciliation.video_source_reconciliation,
+        feed_quality.calendar_gap_audit,
+        feed_quality.resent_line_audit,
+        feed_quality.late_arrival_profile,
+        feed_quality.scalper_list_audit,
         sales_kpis.life_stage_kpis,
         sales_kpis.ytd_life_stage_growth,
         sales_kpis.city_tier_kpis,

@@ -22,7 +22,8 @@ SCHEMA = """payment_confirm_date date, previous_sales decimal(28,2), total_sales
 
 def sales_table(spark: SparkSession, path: str) -> IncrementalTable:
     """The table has a partition per calendar month."""
-    return IncrementalTable(spark, path, SCHEMA, "month", F.year("payment_confirm_date") * 100 + F.month("payment_confirm_date"))
+    month = F.year("payment_confirm_date") * 100 + F.month("payment_confirm_date")
+    return IncrementalTable(spark, path, SCHEMA, "month", month)
 
 
 def add_lines(table: IncrementalTable, batch: str, order_line: DataFrame, settings: Settings = DEFAULTS) -> None:

@@ -26,7 +26,7 @@ CSV_FORMAT = {
 }
 # Spark reads "" as null too, unless null is given some other spelling; this one is no valid text.
 NO_NULL_SPELLING = "\uffff\ufffe"
-# A cast would round away a third decimal, drop a time zone or read a bare year as a time.
+# A cast would lose a third decimal or a time zone, and read a bare year as a time.
 EXACT_FORMS = {
     MONEY: r"^[+-]?\d+(\.\d{1,2}0*)?$",
     TIME: r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?$",

@@ -53,16 +53,24 @@ def daily_series(tables: Tables, settings: Settings) -> DataFrame:
         .unionByName(by_city.withColumn("dimension", F.lit("city")))
         .where(F.col("name").isNotNull())
         .groupBy(*SERIES, DAY)
-        .agg(sales("sales").alias("sales"), F.sum("regular").alias("regular"), F.sum(F.pow("regular", 2)).alias("squares"))
+        .agg(
+            sales("sales").alias("sales"),
+            F.sum("regular").alias("regular"),
+            F.sum(F.pow("regular", 2)).alias("squares"),
+        )
     )
 
 
 def _with_silent_days(daily: DataFrame) -> DataFrame:
-    """Add the days without sales, from a series' first sale to the shop's last."""
-    spans = daily.groupBy(*SERIES).agg(F.min(DAY).alias("first"), F.count("*").alias("days"))
+    """Add the days without sales, up to the shop's last, to the series that ever sell often enough for a level."""
+    enough_days_by = F.lead(DAY, MIN_SELLING_DAYS - 1).over(Window.partitionBy(*SERIES).orderBy(DAY))
     last_day = F.lit(daily.agg(F.max(DAY)).first()[0]).cast("date")
-    days = spans.where(F.col("days") >= MIN_SELLING_DAYS).select(
-        *SERIES, F.explode(F.sequence("first", last_day)).alias(DAY)
+    days = (
+        daily.withColumn("stretch", F.datediff(enough_days_by, DAY))
+        .groupBy(*SERIES)
+        .agg(F.min(DAY).alias("first"), F.min("stretch").alias("stretch"))
+        .where(F.col("stretch") <= 2 * LEVEL_DAYS)
+        .select(*SERIES, F.explode(F.sequence("first", last_day)).alias(DAY))
     )
     return days.join(daily, [*SERIES, DAY], "left").fillna(0.0, ["regular", "squares"])
 
@@ -87,8 +95,9 @@ def _shop_factors(days: DataFrame) -> DataFrame:
     """Per dimension and day, the `factor` by which the shop as a whole explains sales above or below level."""
     # The series furthest from its level has no say, or its own spike would pass for a festival.
     oddest = F.max_by(F.struct("regular", "level"), F.abs(F.col("regular") - F.col("level")))
-    rise = F.try_divide(F.sum("regular") - oddest.regular, F.sum("level") - oddest.level)
-    factors = days.groupBy("dimension", DAY).agg(F.coalesce(rise, F.lit(1.0)).alias("rise"))
+    shop_level = F.sum("level") - oddest.level
+    rise = F.coalesce(F.try_divide(F.sum("regular") - oddest.regular, shop_level), F.lit(1.0))
+    factors = days.groupBy("dimension", DAY).agg(rise.alias("rise"), shop_level.alias("shop_level"))
     time_of_year = Window.partitionBy("dimension").orderBy(F.dayofyear(DAY))
     same_time = F.collect_list(F.struct(DAY, "rise")).over(
         time_of_year.rangeBetween(-FESTIVAL_DRIFT_DAYS, FESTIVAL_DRIFT_DAYS)
@@ -97,7 +106,7 @@ def _shop_factors(days: DataFrame) -> DataFrame:
     highest = F.when(F.size(other_years) > 0, F.greatest(F.array_max(other_years), F.lit(1.0)) * ORDINARY_SWING)
     lowest = F.least(F.array_max(other_years), F.lit(1.0)) / ORDINARY_SWING
     factor = F.greatest(F.least("rise", highest), lowest, F.lit(0.0))
-    return factors.withColumn("same_time", same_time).select("dimension", DAY, factor.alias("factor"))
+    return factors.withColumn("same_time", same_time).select("dimension", DAY, "shop_level", factor.alias("factor"))
 
 
 def score_days(daily: DataFrame) -> DataFrame:
@@ -109,10 +118,13 @@ def score_days(daily: DataFrame) -> DataFrame:
         """Anscombe's transform of the amount as a count of typical orders, which gives it variance 1."""
         return 2 * F.sqrt(F.greatest(amount, F.lit(0.0)) / F.col("order_size") + 3 / 8)
 
+    # The factor is itself measured with noise, which matters for a series that is much of the shop.
+    factor_variance = F.coalesce(F.try_divide("level", "shop_level"), F.lit(0.0))
+    residual = (steadied(F.col("regular")) - steadied(expected)) / F.sqrt(1 + factor_variance)
     noise = F.percentile(F.abs("residual"), 0.9).over(Window.partitionBy(*SERIES)) / NORMAL_NINTH_DECILE
     return (
         days.join(_shop_factors(days), ["dimension", DAY])
-        .withColumns({"sales": or_zero("sales"), "residual": steadied(F.col("regular")) - steadied(expected)})
+        .withColumns({"sales": or_zero("sales"), "residual": residual})
         .withColumn("expected_sales", (F.col("sales") - F.col("regular") + expected).cast(MONEY_TOTAL))
         .withColumn("score", F.col("residual") / F.greatest(noise, F.lit(1.0)))
     )

@@ -28,18 +28,29 @@ MIN_PRICE_RANGE_PERCENT = 1
 NEGLIGIBLE = 1e-9
 
 
-def shop_forecast(pieces_by_week: dict[int, int], week: int) -> float:
-    """All pieces in a coming week: the recent level, moved as it moved a year before. History is weeks below 0."""
+def _assortment_forecast(history: DataFrame, weeks: int) -> list[float]:
+    """The pieces that all SKUs sold so far will sell together in each coming week. History is weeks below 0.
 
-    def mean(first: int, count: int) -> float:
-        return max(fmean(pieces_by_week.get(past, 0) for past in range(first, first + count)), 0.0)
+    It is the recent level, moved as the then assortment moved a year before. That carries over
+    both the season and the sales that are lost to later launches.
+    """
+    is_established = F.min("week").over(Window.partitionBy("sku_id")) < -WEEKS_PER_YEAR
+    totals = (
+        history.withColumn("is_established", is_established)
+        .groupBy("week")
+        .agg(total("pieces").alias("all"), total("pieces", F.col("is_established")).alias("established"))
+    )
+    by_week = {row.week: row for row in totals.collect()}
+
+    def pieces(kind: str, first: int, count: int) -> list[int]:
+        return [max(by_week[week][kind], 0) if week in by_week else 0 for week in range(first, first + count)]
 
-    level = mean(-LEVEL_WEEKS, LEVEL_WEEKS)
-    last_years_weeks = range(-LEVEL_WEEKS - WEEKS_PER_YEAR, -WEEKS_PER_YEAR)
-    if any(pieces_by_week.get(past, 0) <= 0 for past in last_years_weeks):
-        return level
-    season = mean(week - WEEKS_PER_YEAR - 1, 3) / mean(last_years_weeks.start, LEVEL_WEEKS)
-    return level * min(max(season, 1 / MAX_SEASONAL_SWING), MAX_SEASONAL_SWING)
+    level = fmean(pieces("all", -LEVEL_WEEKS, LEVEL_WEEKS))
+    a_year_before = pieces("all", -LEVEL_WEEKS - WEEKS_PER_YEAR, LEVEL_WEEKS)
+    if not all(a_year_before):
+        return [level] * weeks
+    moves = (fmean(pieces("established", week - WEEKS_PER_YEAR - 1, 3)) / fmean(a_year_before) for week in range(weeks))
+    return [level * min(max(move, 1 / MAX_SEASONAL_SWING), MAX_SEASONAL_SWING) for move in moves]
 
 
 def _smoothed_share(origin: int, half_life: int) -> Column:
@@ -65,7 +76,7 @@ def weekly_demand_forecast(
 ) -> DataFrame:
     """Forecast each SKU's pieces for this year's first weeks from earlier sales, beside what really sold.
 
-    The shop's total carries growth and season; each SKU gets its smoothed share of that total.
+    The total of all SKUs carries growth and season; each SKU gets its smoothed share of that total.
     """
     tables = read_tables(spark, source, "order_line", "product")
     start, week = F.lit(settings.this_year.days.start), F.col("week")
@@ -83,18 +94,17 @@ def weekly_demand_forecast(
         .withColumns({"share": ratio("pieces", "shop_pieces"), "launch_week": week_of("launch_date")})
     )
     history = sold.where(week < 0)
-    shop = dict(history.select(week, "shop_pieces").distinct().collect())
-    coming_weeks = F.posexplode(F.lit([shop_forecast(shop, ahead) for ahead in range(weeks)]))
+    shares = history.groupBy("sku_id").agg(_smoothed_share(0, _best_half_life(history, weeks)).alias("share"))
+    all_shares = shares.agg(F.sum("share")).first()[0] or 1.0
+    coming_weeks = F.posexplode(F.lit(_assortment_forecast(history, weeks)))
     return (
-        history.groupBy("sku_id")
-        .agg(_smoothed_share(0, _best_half_life(history, weeks)).alias("share"))
-        .select("sku_id", "share", coming_weeks.alias("week", "shop_pieces"))
+        shares.select("sku_id", "share", coming_weeks.alias("week", "all_pieces"))
         .join(sold.select("sku_id", week, "pieces"), ["sku_id", "week"], "left")
         .select(
             "sku_id",
             F.date_add(start, week * 7).alias("week_start"),
             F.coalesce("pieces", F.lit(0)).alias("actual_pieces"),
-            (F.col("share") * F.col("shop_pieces")).alias("forecast_pieces"),
+            (F.col("share") / all_shares * F.col("all_pieces")).alias("forecast_pieces"),
         )
     )
 
@@ -113,7 +123,8 @@ def sku_price_elasticity(spark: SparkSession, source: str, settings: Settings =
     )
     dearest, cheapest = (extreme(F.struct("paid", "pieces"), "price") for extreme in (F.max_by, F.min_by))
     # Compared as decimals, multiplied out, so that a range of exactly 1% is not decided by rounding.
-    price_varies = dearest.paid * cheapest.pieces * 100 > cheapest.paid * dearest.pieces * (100 + MIN_PRICE_RANGE_PERCENT)
+    high, low = dearest.paid * cheapest.pieces, cheapest.paid * dearest.pieces
+    price_varies = high * 100 > low * (100 + MIN_PRICE_RANGE_PERCENT)
     fits = {"elasticity": F.regr_slope, "intercept": F.regr_intercept}
     return (
         weeks.groupBy("sku_id")

@@ -105,10 +105,10 @@ def _with_spend_if_buying(shoppers: DataFrame, buyers: DataFrame) -> DataFrame:
     seen = buyers.agg(F.min("label").alias("least"), F.max("label").alias("most")).first()
     if seen.least == seen.most:
         return shoppers.withColumn("if_buying", F.coalesce(F.exp(F.lit(seen.most)), F.lit(0.0)))
-    stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="features"), LinearRegression(regParam=REGULARISATION)]
-    model = Pipeline(stages=stages).fit(buyers)
-    centre = F.least("prediction", F.lit(seen.most))
-    return model.transform(shoppers).withColumn("if_buying", F.exp(centre + model.stages[-1].summary.meanSquaredError / 2))
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    model = Pipeline(stages=[assembler, LinearRegression(regParam=REGULARISATION)]).fit(buyers)
+    centre, variance = F.least("prediction", F.lit(seen.most)), model.stages[-1].summary.meanSquaredError
+    return model.transform(shoppers).withColumn("if_buying", F.exp(centre + variance / 2))
 
 
 def member_value_forecast(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -34,7 +34,8 @@ def member_segments(spark: SparkSession, source: str, settings: Settings = DEFAU
         return members.withColumn("segment", F.lit(0))
     points = _with_standard_point(members)
     for seed in SEEDS:
-        model = KMeans(k=segments, seed=seed, maxIter=60, tol=SETTLED).fit(points)
+        # The block solver fails when there are fewer distinct points than segments.
+        model = KMeans(k=segments, seed=seed, maxIter=60, tol=SETTLED, solver="row").fit(points)
         if all(model.summary.clusterSizes):
             break
     centres = model.clusterCenters()

@@ -15,18 +15,10 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
-def can_broadcast(rows: DataFrame) -> bool:
-    return input_bytes(rows) <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_KEY, str(DEFAULT_BROADCAST_BYTES)))
-
-
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a lookup for broadcast if its files are small; otherwise leave it to a shuffle join.
 
     Meant for lookups that are filters, projections or aggregates of what they read.
     """
-    return F.broadcast(lookup) if can_broadcast(lookup) else lookup
-
-
-def pin(bounded: DataFrame) -> DataFrame:
-    """Compute a result whose size is bounded by construction, and make it a constant of later plans."""
-    return F.broadcast(bounded.sparkSession.createDataFrame(bounded.toArrow(), bounded.schema))
+    limit = int(lookup.sparkSession.conf.get(BROADCAST_BYTES_KEY, str(DEFAULT_BROADCAST_BYTES)))
+    return F.broadcast(lookup) if input_bytes(lookup) <= limit else lookup

@@ -74,6 +74,13 @@ class HotKeys:
         is_hot = F.col(column).eqNullSafe(F.col("_hot"))
         return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
 
+    def cluster(self, rows: DataFrame, column: str) -> DataFrame:
+        """Partition by `column`, so that a finer aggregation and a join on it share one shuffle.
+
+        If it has hot values the rows are left as they are, to be aggregated before any shuffle.
+        """
+        return rows if column in self.pieces else rows.repartition(column)
+
     def salted(self, rows: DataFrame, column: str) -> DataFrame:
         """Add `_salt`, which deals the rows of a hot value out over its pieces.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.filters import before
 from tillworks.functions.labels import OTHER_CITY_TYPE
 from tillworks.operators import lookups
-from tillworks.operators.skew import spread_join
+from tillworks.operators.skew import HotKeys, spread_join
 from tillworks.plans import reports
 from tillworks.plans.lines import sales_lines
 from tillworks.plans.reports import BOTH_PERIODS, FULL_YEAR, YEAR_TO_DATE, Report
@@ -43,7 +43,8 @@ def paid_headers(order_head: DataFrame, settings: Settings) -> DataFrame:
 
 def order_cities(order_head: DataFrame, settings: Settings) -> DataFrame:
     """Distinct (parent_order_id, delivery_city); a header without a city counts as a city of its own."""
-    return paid_headers(order_head, settings).distinct()
+    hot = HotKeys.find(order_head, "parent_order_id")
+    return hot.cluster(paid_headers(order_head, settings), "parent_order_id").distinct()
 
 
 def _with_periods(lines: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
@@ -53,7 +54,9 @@ def _with_periods(lines: DataFrame, tables: Tables, settings: Settings) -> DataF
 def order_fact(tables: Tables, settings: Settings, periods: Sequence[str]) -> DataFrame:
     """Sales per order, period, city and city type, for the lines reported under `periods`."""
     lines = _with_periods(sales_lines(tables.order_line, settings), tables, settings)
-    orders = reports.subtotals(lines.where(reports.in_periods(periods, settings)), "parent_order_id", *periods)
+    lines = lines.where(reports.in_periods(periods, settings))
+    lines = HotKeys.find(tables.order_line, "parent_order_id").cluster(lines, "parent_order_id")
+    orders = reports.subtotals(lines, "parent_order_id", *periods)
     orders = orders.join(order_cities(tables.order_head, settings), "parent_order_id", "left")
     return lookups.with_city_type(orders, tables.city_list)
 

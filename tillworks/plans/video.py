@@ -18,7 +18,7 @@ from tillworks.operators.skew import HotKeys
 from tillworks.plans import history
 from tillworks.plans.lines import video_member_lines
 from tillworks.settings import DEFAULTS, Settings
-from tillworks.sources.scratch import target_or_scratch
+from tillworks.sources.scratch import snapshot, target_or_scratch
 from tillworks.sources.sinks import replace_table
 from tillworks.sources.warehouse import Tables, read_tables
 
@@ -50,7 +50,9 @@ def first_payments(tables: Tables, settings: Settings) -> DataFrame:
 def order_ranks(tables: Tables, settings: Settings, hot: HotKeys) -> DataFrame:
     orders = video_member_lines(tables.dy_line, settings).select("kyid", "parent_order_id").distinct()
     times = first_payments(tables, settings).withColumnRenamed("payment_confirm_time", "porder_time")
-    return history.rank_orders(hot.join(orders, times, on="parent_order_id"), hot)
+    timed = hot.join(orders, times, on="parent_order_id")
+    # Hot and ordinary members are ranked apart; the snapshot saves joining the feeds for each.
+    return history.rank_orders(snapshot(timed) if "kyid" in hot.pieces else timed, hot)
 
 
 def this_years_lines(dy_line: DataFrame, settings: Settings) -> DataFrame:

@@ -6,14 +6,14 @@ A written table outlives any executor, so it is how jobs here cut lineage and re
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.sources.folders import Folder, OwnFolder
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may go without, and gets a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
@@ -28,7 +28,7 @@ class ScratchFolder(OwnFolder):
     """A new folder that is removed when the application ends, unless it is discarded sooner."""
 
     def __init__(self, spark: SparkSession, purpose: str):
-        super().__init__(Folder(spark, _shared_folder(spark)), f"tillworks-{purpose}")
+        super().__init__(Folder(spark, shared_folder(spark)), f"tillworks-{purpose}")
         self._files.deleteOnExit(self._path)
 
 
