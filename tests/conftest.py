@@ -3,11 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import session_conf
 from tests.warehouses import write_awkward_warehouse, write_warehouse
 from tillworks.operators.sizing import BROADCAST_BYTES_KEY
 from tillworks.operators.skew import PIECE_ROWS_KEY
-from tillworks.session import create_session
+from tillworks.session import create_session, session_conf
 
 
 @pytest.fixture(scope="session")

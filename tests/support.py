@@ -1,7 +1,6 @@
 """Comparing a job's result with what DuckDB computes from the same files."""
 
 import math
-from contextlib import contextmanager
 
 import duckdb
 
@@ -54,18 +53,3 @@ def assert_matches_sql(frame, sql, folder):
         rows = frame.collect()
         assert_same_rows(rows, expected.fetchall())
     return rows
-
-
-@contextmanager
-def session_conf(spark, conf):
-    before = {key: spark.conf.get(key, None) for key in conf}
-    for key, value in conf.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -8,8 +8,10 @@ from itertools import combinations
 import pytest
 
 from tests.support import rows_of
-from tillworks.operators import graph, intervals, itemsets
+from tillworks.operators import distances, intervals, itemsets
+from tillworks.operators.components import connected_components
 from tillworks.operators.distributions import value_positions
+from tillworks.operators.neighbourhoods import Neighbourhoods
 from tillworks.operators.sessions import with_session_start
 from tillworks.sources.scratch import snapshot
 
@@ -79,7 +81,7 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(stored):
     chain = list(range(100, 170))
     ring = random.Random(3).sample(range(200, 230), 30)
     edges = [*zip(chain, chain[1:]), *zip(ring, ring[1:] + ring[:1]), *((99, leaf) for leaf in range(50, 99)), (1, 2)]
-    found = graph.connected_components(stored([(max(edge), min(edge)) for edge in edges * 2], "high int, low int"))
+    found = connected_components(stored([(max(edge), min(edge)) for edge in edges * 2], "high int, low int"))
     components = [range(1, 3), range(50, 100), range(100, 170), range(200, 230)]
     assert rows_of(found) == [(node, nodes[0]) for nodes in components for node in nodes[1:]]
 
@@ -98,7 +100,7 @@ def links_of(stored, ties):
 
 def test_nearest_origins(stored):
     ties = [(node, node + 1) for node in range(10)] + [(4, 20, 21), (21, 22), (30, 31)]
-    found = graph.nearest_origins(links_of(stored, ties), stored([(8,), (0,), (40,)], "node int"))
+    found = distances.nearest_origins(links_of(stored, ties), stored([(8,), (0,), (40,)], "node int"))
     assert {node: (origin, hops) for node, origin, hops in found.collect()} == {
         **{node: (0, node) for node in range(5)},
         **{node: (8, abs(node - 8)) for node in range(5, 11)},
@@ -107,18 +109,34 @@ def test_nearest_origins(stored):
     assert found.count() == 15
 
 
+@pytest.mark.parametrize("local_links", [0, 12, 1000])
+def test_leftover_components_give_the_same_whether_walked_in_a_task_or_by_joins(stored, monkeypatch, local_links):
+    monkeypatch.setattr(distances, "HOPS_PER_STRETCH", 3)
+    monkeypatch.setattr(distances, "MAX_LOCAL_LINKS", local_links)
+    ties = [(node, node + 1) for node in [*range(12), *range(20, 25)]] + [(6, 30, 31)]
+    found = distances.nearest_origins(links_of(stored, ties), stored([(12,), (0,), (20,)], "node int"))
+    between = [(node, 0, node) if node <= 6 else (node, 12, 12 - node) for node in range(13)]
+    assert rows_of(found) == [*between, *((20 + hops, 20, hops) for hops in range(6)), (30, 0, 7), (31, 0, 7)]
+
+
+def test_a_very_long_chain_is_followed_to_its_end(stored):
+    links = links_of(stored, [(node, node + 1) for node in range(2000)])
+    found = distances.nearest_origins(links, stored([(0,)], "node int"))
+    assert rows_of(found) == [(node, 0, node) for node in range(2001)]
+
+
 def test_neighbour_sums_count_each_neighbour_once_in_overlapping_crowds(stored):
     chance = random.Random(4)
     ties = [range(60), range(60), *(chance.sample(range(120), size) for size in [40, 40, 25, 17, 16, *[3, 2] * 20])]
     neighbours = neighbours_in(ties)
     values = {node: chance.randrange(10**9) for node in neighbours}
-    sums = graph.Neighbourhoods(links_of(stored, ties)).sum(stored(values.items(), "node int, value bigint"))
+    sums = Neighbourhoods(links_of(stored, ties)).sum(stored(values.items(), "node int, value bigint"))
     assert dict(sums.collect()) == {node: sum(map(values.get, others)) for node, others in neighbours.items()}
 
 
 def test_huge_crowds_are_not_paired(spark):
     """Pairing them would form twenty billion pairs."""
     first, second = spark.range(100_000).selectExpr("id node", "'a' tie"), spark.range(50_000, 150_000)
-    around = graph.Neighbourhoods(snapshot(first.union(second.selectExpr("id", "'b'"))))
+    around = Neighbourhoods(snapshot(first.union(second.selectExpr("id", "'b'"))))
     degrees = around.sum(spark.range(150_000).selectExpr("id node", "1 value"))
     assert rows_of(degrees.groupBy("value").count()) == [(99_999, 100_000), (149_999, 50_000)]

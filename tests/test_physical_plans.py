@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from tests.support import session_conf
 from tillworks import DEFAULTS
 from tillworks.operators.sizing import BROADCAST_BYTES_KEY
 from tillworks.plans import city_sales, marketplace, product_sales, video
+from tillworks.session import session_conf
 from tillworks.sources.warehouse import read_tables
 
 
@@ -43,6 +43,13 @@ def test_a_product_report_scans_once_and_shuffles_only_subtotals(spark, sample_w
     assert "parent_order_id" not in columns and "load_time" not in columns
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_full_year_report_on_a_large_table_skips_other_years_at_the_scan(spark, sample_warehouse, plan_of):
+    (scan,) = order_line_scans(plan_of(product_sales.fy_sales_total(spark, sample_warehouse)))
+    assert "GreaterThanOrEqual(payment_confirm_time,2022-01-03T00:00)" in scan
+    assert "LessThan(payment_confirm_time,2024-01-01T00:00)" in scan
+
+
 def test_a_city_report_shuffles_lines_and_headers_once_each(spark, sample_warehouse, plan_of):
     plan = plan_of(city_sales.fy_sales_by_city_type(spark, sample_warehouse))
     assert sorted(shuffle_keys(plan)) == [["parent_order_id"], ["parent_order_id"], ["trans_period_fy", "city_type"]]

@@ -12,6 +12,7 @@ from tests.warehouses import booking, calendar, header, line
 from tillworks import DEFAULTS, DateRange, YearToDate
 from tillworks.jobs import JOBS
 from tillworks.plans import city_sales, product_sales, refresh
+from tillworks.plans.views import create_views
 from tillworks.plans.windows import settings_at
 from tillworks.sources.schemas import MissingColumnsError
 from tillworks.sources.warehouse import read_table
@@ -113,7 +114,18 @@ def test_a_refresh_writes_nothing_from_invalid_sources(spark, warehouse, tmp_pat
     pq.write_table(pq.read_table(path).drop_columns("city_label"), path)
     with pytest.raises(MissingColumnsError, match="city_list lacks the column.s. city_label"):
         refresh.full_refresh_run(spark, source, target=str(tmp_path))
-    short_calendar = [day for day in calendar() if day["cur_year"] < 2024]
-    with pytest.raises(ValueError, match="2024"):
-        refresh.full_refresh_run(spark, warehouse(retail_calendar=short_calendar), target=str(tmp_path))
+    with pytest.raises(ValueError, match="retail_calendar has 4 rows for 2 days"):
+        refresh.full_refresh_run(spark, warehouse(retail_calendar=calendar()[:2] * 2), target=str(tmp_path))
     assert not list(tmp_path.iterdir())
+
+
+def test_a_refresh_warns_of_a_reported_year_that_the_calendar_lacks(spark, warehouse):
+    short_calendar = [day for day in calendar() if day["cur_year"] < 2024]
+    with pytest.warns(UserWarning, match="2024"):
+        refresh.full_refresh_run(spark, warehouse(retail_calendar=short_calendar))
+
+
+def test_analysts_can_query_the_labelled_lines_in_sql(spark, warehouse):
+    session = spark.newSession()
+    for view in create_views(session, warehouse(order_line=[line()], dy_line=[booking()])):
+        assert rows_of(session.sql(f"SELECT sum(order_rrp_amount) FROM {view}")) == [(100,)]

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, session_conf
+from tests.support import rows_of
 from tillworks.operators.ranking import number_rows
 from tillworks.operators.skew import PIECE_ROWS_KEY, HotKeys
+from tillworks.session import session_conf
 
 ROWS = 24_000
 

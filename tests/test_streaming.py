@@ -5,9 +5,10 @@ from itertools import count
 
 import pytest
 
-from tests.support import rows_of, session_conf
+from tests.support import rows_of
 from tests.warehouses import header, line, write_table
 from tillworks.plans import product_sales
+from tillworks.session import session_conf
 from tillworks.sources.warehouse import read_table, read_tables
 from tillworks.streaming import city_join, dedupe, line_labels, live_sales, member_totals, order_bursts, video_payments
 from tillworks.streaming.home import StreamHome
@@ -15,7 +16,7 @@ from tillworks.streaming.home import StreamHome
 
 @pytest.fixture
 def home(spark, tmp_path):
-    with session_conf(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "2", "spark.sql.session.timeZone": "America/New_York"}):
         yield StreamHome(spark, str(tmp_path))
 
 
@@ -101,19 +102,28 @@ def test_the_earliest_video_payment_wins_even_if_it_comes_last(home, deliver):
 
 
 def test_lines_wait_72_hours_for_a_header_and_are_then_released(home, deliver):
+    """The session's clocks go forward during the wait; the shop's do not."""
+
     def paired():
         return rows_of(home.read_table(city_join.SCHEMA), "parent_order_id", "delivery_city")
 
     job = city_join.writer(home)
-    lines = [line(order, paid="2023-06-04") for order in "0123"]
-    deliver(job, order_line=lines, order_head=[header("1", "Early", "2023-06-01")], crash=True)
-    deliver(job, order_head=[header("2", "In time", "2023-06-07"), header("3", "Late", "2023-06-07 00:00:00.000001")])
+    lines = [line(order, paid="2023-03-11") for order in "0123"]
+    deliver(job, order_line=lines, order_head=[header("1", "Early", "2023-03-08")], crash=True)
+    deliver(job, order_head=[header("2", "In time", "2023-03-14"), header("3", "Late", "2023-03-14 00:00:00.000001")])
     assert paired() == [("1", "Early"), ("2", "In time")]
-    city_join.declare_complete(home, datetime(2023, 6, 8))
+    city_join.declare_complete(home, datetime(2023, 3, 15))
     deliver(job)
     assert paired() == [("0", None), ("1", "Early"), ("2", "In time"), ("3", None)]
 
 
+def test_a_backfill_behind_the_watermark_fails_instead_of_losing_lines(spark, warehouse, home, deliver):
+    city_join.declare_complete(home, datetime(2024, 1, 1))
+    deliver(city_join.writer(home))
+    with pytest.raises(RuntimeError, match="out of load-time order"):
+        city_join.stream_line_city_join(spark, warehouse(order_line=[line()]), target=home.folder.path)
+
+
 def test_a_backfill_takes_several_batches_and_can_be_repeated(spark, warehouse, home):
     source = warehouse(order_line=[line(str(day), paid=f"2023-06-{day:02}") for day in range(1, 13)])
     for _ in range(2):

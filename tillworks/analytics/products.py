@@ -11,7 +11,7 @@ from tillworks.functions.measures import MONEY_TOTAL, ratio, sales, total
 from tillworks.operators import lookups
 from tillworks.operators.intervals import merge_ranges
 from tillworks.operators.sizing import broadcast_if_small
-from tillworks.operators.skew import spread_join
+from tillworks.operators.skew import HotKeys
 from tillworks.plans.city_sales import order_cities
 from tillworks.plans.lines import member_lines, sales_lines, shopper_lines
 from tillworks.settings import DEFAULTS, Settings
@@ -67,7 +67,8 @@ def top_skus_per_city(spark: SparkSession, source: str, settings: Settings = DEF
     cities = order_cities(tables.order_head, settings).where(F.col("delivery_city").isNotNull())
     best_first = Window.partitionBy("trans_year", "delivery_city").orderBy(F.desc("total_sales"), "sku_id")
     return (
-        spread_join(lookups.on_calendar_days(lines, tables.retail_calendar), cities, on="parent_order_id", how="inner")
+        HotKeys.find(tables.order_line, "parent_order_id")
+        .join(lookups.on_calendar_days(lines, tables.retail_calendar), cities, on="parent_order_id", how="inner")
         .groupBy("trans_year", "delivery_city", "sku_id")
         .agg(sales().alias("total_sales"))
         .withColumn("sales_rank", F.row_number().over(best_first))

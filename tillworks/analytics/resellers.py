@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.measures import ratio, sales, total
-from tillworks.operators import graph
+from tillworks.operators.components import anchor_edges, connected_components
+from tillworks.operators.distances import nearest_origins
+from tillworks.operators.neighbourhoods import Neighbourhoods
 from tillworks.operators.skew import HotKeys, spread_join
 from tillworks.plans.lines import shopper_lines
 from tillworks.plans.members import scalpers
@@ -25,18 +27,18 @@ def _account_lines(order_line: DataFrame) -> DataFrame:
     return order_line.where(F.col("kyid") != "").withColumnRenamed("kyid", "node")
 
 
-def _links(order_line: DataFrame) -> DataFrame:
-    """(node, tie) for the orders and memberships that more than one account has: a small part of all."""
-    ties = F.array(
-        F.concat(F.lit("o"), "parent_order_id"), F.concat(F.lit("m"), F.col("member_detail_id").cast("string"))
-    )
-    links = _account_lines(order_line).select("node", F.explode(ties).alias("tie")).where(F.col("tie").isNotNull())
-    shared = links.groupBy("tie").agg((F.min("node") != F.max("node")).alias("shared")).where("shared")
-    return snapshot(spread_join(links, shared, on="tie", how="left_semi").distinct())
+def _links_and_listed(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """(node, tie) for the few orders and memberships that several accounts share; and the known scalpers."""
+    hot = HotKeys.find(tables.order_line, "parent_order_id", "member_detail_id", "platform_order_id")
 
+    def links_by(column: str, kind: str) -> DataFrame:
+        holders = hot.cluster(_account_lines(tables.order_line).select("node", column).dropna(), column).distinct()
+        shared = holders.groupBy(column).count().where(F.col("count") > 1)
+        tie = F.concat(F.lit(kind), F.col(column).cast("string")).alias("tie")
+        return hot.join(holders, shared, on=column, how="inner").select("node", tie)
 
-def _listed_accounts(tables: Tables) -> DataFrame:
-    return _account_lines(scalpers(tables, HotKeys.find(tables.order_line, "platform_order_id")))
+    links = links_by("parent_order_id", "order ").union(links_by("member_detail_id", "member "))
+    return snapshot(links), _account_lines(scalpers(tables, hot))
 
 
 def scalper_sku_exposure(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -62,22 +64,18 @@ def scalper_sku_exposure(spark: SparkSession, source: str, settings: Settings =
 def shopper_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
     """Each account's household or ring: all accounts tied to it by a chain of shared memberships.
 
-    A cluster is named after its smallest kyid. The accounts of a membership are joined to the
-    smallest of them, its anchor, which connects them with one edge each.
+    A cluster is named after its smallest kyid.
     """
     lines = _account_lines(read_table(spark, source, "order_line"))
-    holdings = snapshot(lines.select("node", "member_detail_id").distinct())
-    memberships = holdings.dropna().groupBy("member_detail_id")
-    anchors = memberships.agg(F.min("node").alias("low"), F.count("*").alias("holders"))
-    shared = spread_join(holdings, anchors.where(F.col("holders") > 1), on="member_detail_id", how="inner")
-    edges = shared.select(F.col("node").alias("high"), "low").where(F.col("high") != F.col("low"))
-    # Counting each membership at its anchor counts it once in its cluster.
-    anchored = anchors.select(F.col("low").alias("node"), F.lit(1).alias("anchored"))
+    holdings = snapshot(lines.select("node", F.col("member_detail_id").alias("tie")).distinct())
+    links = holdings.where(F.col("tie").isNotNull())
+    # Counting each membership at its smallest account counts it once in its cluster.
+    anchored = links.groupBy("tie").agg(F.min("node").alias("node"), F.lit(1).alias("anchored"))
     accounts = snapshot(
         holdings.unionByName(anchored, allowMissingColumns=True)
         .groupBy("node")
         .agg(total("anchored").alias("anchored"))
-        .join(graph.connected_components(edges), "node", "left")
+        .join(connected_components(anchor_edges(links)), "node", "left")
         .select(F.col("node").alias("kyid"), F.coalesce("root", "node").alias("cluster_id"), "anchored")
     )
     clusters = accounts.groupBy("cluster_id").agg(
@@ -89,7 +87,7 @@ def shopper_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
 def scalper_ring_distance(spark: SparkSession, source: str) -> DataFrame:
     """Known scalpers and every account tied to one by a chain of any length, with the nearest scalper."""
     tables = read_tables(spark, source, "order_line", "scalper_order")
-    reached = graph.nearest_origins(_links(tables.order_line), _listed_accounts(tables))
+    reached = nearest_origins(*_links_and_listed(tables))
     return reached.select(F.col("node").alias("kyid"), "hops", F.col("origin").alias("nearest_scalper"))
 
 
@@ -100,8 +98,8 @@ def scalper_risk_spread(spark: SparkSession, source: str, steps: int = 8) -> Dat
     Accounts without neighbours keep their listing and take no part in the steps.
     """
     tables = read_tables(spark, source, "order_line", "scalper_order")
-    links, known = _links(tables.order_line), snapshot(_listed_accounts(tables))
-    around = graph.Neighbourhoods(links)
+    links, listed_accounts = _links_and_listed(tables)
+    around, known = Neighbourhoods(links), snapshot(listed_accounts)
 
     def with_listing(accounts: DataFrame) -> DataFrame:
         listed = F.col("is_scalper").isNotNull().cast("int")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.filters import before, by_member, by_video_member, within
 from tillworks.functions.measures import MONEY_TOTAL, ratio, sales, total
 from tillworks.operators import lookups
-from tillworks.operators.skew import NO_HOT_KEYS, HotKeys, spread_join
+from tillworks.operators.skew import NO_HOT_KEYS, HotKeys
 from tillworks.plans.city_sales import order_cities
 from tillworks.plans.lines import member_lines, sales_lines, video_member_lines
 from tillworks.plans.marketplace import with_life_stages
@@ -62,7 +62,8 @@ def city_tier_kpis(spark: SparkSession, source: str, settings: Settings = DEFAUL
     """Member shoppers, orders and spend per retail year and tier of the delivery city."""
     tables = read_tables(spark, source, "order_line", "order_head", "city_list", "retail_calendar")
     lines = lookups.on_calendar_days(member_lines(tables.order_line, settings), tables.retail_calendar)
-    lines = spread_join(lines, order_cities(tables.order_head, settings), on="parent_order_id")
+    hot = HotKeys.find(tables.order_line, "parent_order_id")
+    lines = hot.join(lines, order_cities(tables.order_head, settings), on="parent_order_id")
     return (
         lookups.with_city_tier(lines, tables.city_list)
         .groupBy("trans_year", "delivery_city_tier")

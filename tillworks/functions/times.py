@@ -1,12 +1,19 @@
 """Arithmetic on shop wall-clock times that does not depend on the session's time zone."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def time_literal(time: datetime) -> Column:
+    """`time` as a wall-clock constant; a plain literal would be read in this machine's zone."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
 def epoch_seconds(time: Column) -> Column:
     """Seconds since 1970 on the wall clock, exact to the microsecond."""
-    return (time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("decimal(18,6)")
+    return (time - time_literal(datetime(1970, 1, 1))).cast("decimal(18,6)")
 
 
 def as_instant(time: Column) -> Column:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.filters import before
 from tillworks.functions.measures import sales, total
 from tillworks.plans.lines import sales_lines
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.incremental import IncrementalTable
+from tillworks.sources.loads import catch_up
 from tillworks.sources.scratch import target_or_scratch
 from tillworks.sources.warehouse import read_table
 
@@ -46,7 +47,7 @@ def add_lines(table: IncrementalTable, batch: str, order_line: DataFrame, settin
     table.apply(batch, days.agg(sales().alias("total_sales"), F.count("*").alias("added_lines")), merge)
 
 
-def sales_after(table: IncrementalTable, last_batch: str) -> DataFrame:
+def sales_after(table: IncrementalTable, last_batch: str | None) -> DataFrame:
     """All stored days, with their sales before the last batch and what that batch changed."""
     in_batch = F.col("merged_in") == last_batch
     days = table.read().withColumns(
@@ -60,16 +61,13 @@ def sales_after(table: IncrementalTable, last_batch: str) -> DataFrame:
 
 
 def daily_sales_restatement(
-    spark: SparkSession,
-    source: str,
-    settings: Settings = DEFAULTS,
-    target: str | None = None,
-    first_load_end: date | None = None,
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, target: str | None = None
 ) -> DataFrame:
-    """Store daily sales as known at `first_load_end`, by default the start of this year, then add later loads."""
-    order_line = read_table(spark, source, "order_line")
+    """Add the lines loaded since the last run to the stored daily sales, and show which days that restated.
+
+    A new table is first filled with what had been loaded by the start of this year.
+    """
     table = sales_table(spark, target_or_scratch(spark, target, "daily-sales"))
-    day = first_load_end or settings.this_year.days.start
-    add_lines(table, f"before-{day}", order_line.where(before("load_time", day)), settings)
-    add_lines(table, f"since-{day}", order_line.where(~before("load_time", day)), settings)
-    return sales_after(table, f"since-{day}")
+    new_year = datetime.combine(settings.this_year.days.start, time.min)
+    add = partial(add_lines, table, settings=settings)
+    return sales_after(table, catch_up(table, read_table(spark, source, "order_line"), [new_year], add))

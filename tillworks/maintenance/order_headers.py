@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.sources.incremental import DEFAULT_BUCKETS, IncrementalTable
-from tillworks.sources.loads import load_number
+from tillworks.sources.loads import catch_up, load_ends
 from tillworks.sources.scratch import target_or_scratch
 from tillworks.sources.warehouse import read_table
 
@@ -32,10 +34,8 @@ def merge_headers(table: IncrementalTable, batch: str | int, order_head: DataFra
 
 
 def order_head_upsert(spark: SparkSession, source: str, target: str | None = None, batches: int = 3) -> DataFrame:
-    """Fill the table of current headers from the whole header history, in batches by load time."""
+    """Merge the headers loaded since the last run, in `batches` by load time, and return the current headers."""
     order_head = read_table(spark, source, "order_head")
     table = header_table(spark, target_or_scratch(spark, target, "headers"))
-    load = load_number(order_head, batches)
-    for batch in range(batches):
-        merge_headers(table, f"history-{batch + 1}-of-{batches}", order_head.where(load == batch))
+    catch_up(table, order_head, load_ends(order_head, batches), partial(merge_headers, table))
     return table.read()

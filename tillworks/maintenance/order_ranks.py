@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.filters import before
 from tillworks.operators.skew import HotKeys
 from tillworks.plans import history
 from tillworks.plans.lines import history_lines
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.incremental import DEFAULT_BUCKETS, IncrementalTable
+from tillworks.sources.loads import catch_up
 from tillworks.sources.scratch import target_or_scratch
 from tillworks.sources.warehouse import read_table
 
@@ -50,28 +51,24 @@ def merge_lines(table: IncrementalTable, batch: str, order_line: DataFrame, sett
     table.apply(batch, history.shopper_orders(history_lines(order_line, settings)), merge)
 
 
-def ranks_after(table: IncrementalTable, last_batch: str) -> DataFrame:
+def ranks_after(table: IncrementalTable, last_batch: str | None) -> DataFrame:
     """All stored ranks, with the rank before the last batch and what that batch changed."""
     in_batch = F.col("merged_in") == last_batch
-    return table.read().withColumns(
-        {
-            "previous_rank": F.when(in_batch, F.col("previous_rank")).otherwise(F.col("rnk_in_life")),
-            "change_type": F.when(in_batch, F.col("change_type")).otherwise("unchanged"),
-        }
-    ).drop("merged_in")
+    effects = {
+        "previous_rank": F.when(in_batch, F.col("previous_rank")).otherwise(F.col("rnk_in_life")),
+        "change_type": F.when(in_batch, F.col("change_type")).otherwise("unchanged"),
+    }
+    return table.read().withColumns(effects).drop("merged_in")
 
 
 def order_rank_incremental_merge(
-    spark: SparkSession,
-    source: str,
-    settings: Settings = DEFAULTS,
-    target: str | None = None,
-    first_load_end: date | None = None,
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, target: str | None = None
 ) -> DataFrame:
-    """Store the ranks as known at `first_load_end`, by default the start of this year, then merge later loads."""
-    order_line = read_table(spark, source, "order_line")
+    """Merge the lines loaded since the last run into the stored ranks, and show what that changed.
+
+    A new table is first filled with what had been loaded by the start of this year.
+    """
     table = rank_table(spark, target_or_scratch(spark, target, "ranks"))
-    day = first_load_end or settings.this_year.days.start
-    merge_lines(table, f"before-{day}", order_line.where(before("load_time", day)), settings)
-    merge_lines(table, f"since-{day}", order_line.where(~before("load_time", day)), settings)
-    return ranks_after(table, f"since-{day}")
+    new_year = datetime.combine(settings.this_year.days.start, time.min)
+    merge = partial(merge_lines, table, settings=settings)
+    return ranks_after(table, catch_up(table, read_table(spark, source, "order_line"), [new_year], merge))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.sizing import broadcast_if_small
 from tillworks.operators.skew import spread_join
+from tillworks.session import SHUFFLE_PARTITIONS
 from tillworks.sources.scratch import snapshot
 
 WIDE_BASKET = 256
@@ -87,7 +88,7 @@ def _pairs_with_wide_baskets(narrow: DataFrame, wide: DataFrame, min_baskets: in
     blocks = (
         wide.join(widest, "basket", "left_anti")
         .withColumn("first_place", F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(WIDE_BASKET))))
-        .repartition(int(wide.sparkSession.conf.get("spark.sql.shuffle.partitions")), "basket", "first_place")
+        .repartition(int(wide.sparkSession.conf.get(SHUFFLE_PARTITIONS)), "basket", "first_place")
     )
     pairs = _pair_rows(narrow.unionByName(blocks.drop("basket"))).groupBy("item_a", "item_b").agg(_baskets())
     for side in ("a", "b"):

@@ -1,80 +1,23 @@
-"""Graph algorithms as repeated joins. Each step ends in a snapshot, so a lost executor costs one step.
+"""Sums over the neighbours of every node.
 
-Apart from `connected_components`, they take `links`: a snapshot of distinct (node, tie) rows in
-which the nodes of one tie are all neighbours. A tie of n nodes thus costs n rows, not n squared.
+The graph is given as `links`: a snapshot of distinct (node, tie) rows, in which the nodes of one
+tie are all neighbours of each other.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.skew import HotKeys, spread_join
-from tillworks.sources.scratch import ScratchFolder, snapshot
+from tillworks.sources.scratch import snapshot
 
 # A tie of more nodes than this is a crowd: it is summed as a whole instead of being paired.
 MAX_PAIRED_TIE = 16
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, root): the smallest node of each component, for its other nodes. Edges have high > low.
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), which about halve every chain, until all components are stars.
-    """
-    folder = ScratchFolder(edges.sparkSession, "edges")
-    edges = folder.hold(edges.distinct())
-    while not _are_stars(edges):
-        previous, folder = folder, ScratchFolder(edges.sparkSession, "edges")
-        hot = HotKeys.find(edges, "low", "high")
-        edges = folder.hold(_small_star(_large_star(edges, hot), hot))
-        previous.discard()
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
-
-
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
-
-
-def _large_star(edges: DataFrame, hot: HotKeys) -> DataFrame:
-    """Hand each node's higher neighbours on to its lowest one."""
-    moved = hot.join(edges, _lowest_neighbours(edges).withColumnRenamed("high", "low"), on="low")
-    return moved.select("high", F.coalesce("lowest", "low").alias("low"))
-
-
-def _small_star(edges: DataFrame, hot: HotKeys) -> DataFrame:
-    """Hand each node's lower neighbours on to its lowest one, which it keeps."""
-    moved = hot.join(edges, _lowest_neighbours(edges), on="high", how="inner")
-    high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return moved.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other neighbour."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return nodes.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()
-
-
-def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
-    """(node, origin, hops) for all nodes that the `origins` (node) reach; the smallest origin wins a draw."""
-    hot = HotKeys.find(links, "node", "tie")
-    frontier = snapshot(origins.select("node", F.col("node").alias("origin"), F.lit(0).alias("hops")))
-    layers = [frontier]
-    nearest = F.min("origin").alias("origin")
-    while not frontier.isEmpty():
-        ties = hot.join(links, frontier, on="node", how="inner").groupBy("tie").agg(nearest)
-        reached = hot.join(links, ties, on="tie", how="inner").groupBy("node").agg(nearest)
-        # A neighbour of the frontier that was reached before lies in one of the last two layers.
-        new = reached.join(reduce(DataFrame.unionByName, layers[-2:]), "node", "left_anti")
-        frontier = snapshot(new.withColumn("hops", F.lit(len(layers))))
-        layers.append(frontier)
-    return reduce(DataFrame.unionByName, layers)
-
-
 @dataclass(frozen=True)
 class _Routes:
     """A stored set of (sender, receiver) routes along which values are passed."""

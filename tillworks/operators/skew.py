@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.sizing import input_bytes
+from tillworks.session import SHUFFLE_PARTITIONS
 
 PIECE_ROWS_KEY = "spark.tillworks.pieceRows"
 DEFAULT_PIECE_ROWS = 50_000
@@ -52,7 +53,7 @@ class HotKeys:
             return cls({})
         spark = rows.sparkSession
         fraction = min(1.0, SAMPLES_PER_PIECE / _piece_rows(spark))
-        pieces = min(MAX_PIECES, PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+        pieces = min(MAX_PIECES, PIECES_PER_PARTITION * int(spark.conf.get(SHUFFLE_PARTITIONS)))
         sample = rows.select(*columns).sample(fraction, seed=0).persist()
         try:
             per_piece = max(fraction * _piece_rows(spark), sample.count() / pieces)

@@ -1,7 +1,7 @@
 """Marketplace sales by delivery city, anonymous shoppers included.
 
 An order whose headers name two cities counts in full in both. The reports total each order
-before it meets its cities, so that the join moves orders, not lines, and has no hot key.
+before it meets its cities, so that even a huge order is a few rows in the join.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.filters import before
 from tillworks.functions.labels import OTHER_CITY_TYPE
 from tillworks.operators import lookups
-from tillworks.operators.skew import HotKeys, spread_join
+from tillworks.operators.skew import HotKeys
 from tillworks.plans import reports
 from tillworks.plans.lines import sales_lines
 from tillworks.plans.reports import BOTH_PERIODS, FULL_YEAR, YEAR_TO_DATE, Report
@@ -25,6 +25,7 @@ from tillworks.sources.sinks import store_in
 from tillworks.sources.warehouse import Tables, read_tables
 
 SOURCES = ("order_line", "order_head", "city_list", "retail_calendar")
+COLUMNS = ("delivery_city", "city_type", "order_rrp_amount", "payment_confirm_date", *BOTH_PERIODS)
 CLASSIFIED = f"city_type != '{OTHER_CITY_TYPE}'"
 
 FY_BY_CITY_TYPE = Report("fy_sales_by_city_type", FULL_YEAR, ("city_type",))
@@ -47,14 +48,17 @@ def order_cities(order_head: DataFrame, settings: Settings) -> DataFrame:
     return hot.cluster(paid_headers(order_head, settings), "parent_order_id").distinct()
 
 
-def _with_periods(lines: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
-    return reports.with_sales_periods(lookups.with_retail_period(lines, tables.retail_calendar), settings)
+def line_fact(tables: Tables, settings: Settings) -> DataFrame:
+    hot = HotKeys.find(tables.order_line, "parent_order_id")
+    cities = order_cities(tables.order_head, settings)
+    lines = hot.join(sales_lines(tables.order_line, settings), cities, on="parent_order_id")
+    lines = lookups.with_retail_period(lookups.with_city_type(lines, tables.city_list), tables.retail_calendar)
+    return reports.with_sales_periods(lines, settings).select(*COLUMNS)
 
 
 def order_fact(tables: Tables, settings: Settings, periods: Sequence[str]) -> DataFrame:
     """Sales per order, period, city and city type, for the lines reported under `periods`."""
-    lines = _with_periods(sales_lines(tables.order_line, settings), tables, settings)
-    lines = lines.where(reports.in_periods(periods, settings))
+    lines = reports.reported_lines(sales_lines(tables.order_line, settings), tables.retail_calendar, periods, settings)
     lines = HotKeys.find(tables.order_line, "parent_order_id").cluster(lines, "parent_order_id")
     orders = reports.subtotals(lines, "parent_order_id", *periods)
     orders = orders.join(order_cities(tables.order_head, settings), "parent_order_id", "left")
@@ -81,12 +85,7 @@ def order_delivery_cities(spark: SparkSession, source: str, settings: Settings =
 
 def city_line_fact(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All sales lines with delivery city, city type and sales periods: the detail behind the city reports."""
-    tables = read_tables(spark, source, *SOURCES)
-    cities = order_cities(tables.order_head, settings)
-    lines = spread_join(sales_lines(tables.order_line, settings), cities, on="parent_order_id")
-    return _with_periods(lookups.with_city_type(lines, tables.city_list), tables, settings).select(
-        "delivery_city", "city_type", "order_rrp_amount", "payment_confirm_date", *BOTH_PERIODS
-    )
+    return line_fact(read_tables(spark, source, *SOURCES), settings)
 
 
 def city_report_pack(

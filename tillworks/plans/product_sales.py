@@ -5,6 +5,7 @@ Every lookup is a small table, so a report is one scan whose only shuffle carrie
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,32 +46,36 @@ PACK_SECTIONS = {
 REPORTS = tuple(report for section in PACK_SECTIONS.values() for report in section)
 
 
-def with_product_and_period(lines: DataFrame, tables: Tables) -> DataFrame:
-    """Add retail period, product line and name, and list flags to stored or streaming lines."""
-    lines = lookups.with_retail_period(lines, tables.retail_calendar)
+def with_products(lines: DataFrame, tables: Tables) -> DataFrame:
+    """Add product line, product name and both list flags to stored or streaming lines."""
     return lookups.with_list_flags(lookups.with_product(lines, tables.product, "cn_line", "sku_name"), tables.sku_list)
 
 
 def line_fact(tables: Tables, settings: Settings) -> DataFrame:
-    lines = with_product_and_period(shopper_lines(tables.order_line, settings), tables)
-    return reports.with_sales_periods(lines, settings)
+    lines = lookups.with_retail_period(shopper_lines(tables.order_line, settings), tables.retail_calendar)
+    return with_products(reports.with_sales_periods(lines, settings), tables).select(*COLUMNS)
+
+
+def _reported_fact(tables: Tables, settings: Settings, periods: Sequence[str]) -> DataFrame:
+    lines = shopper_lines(tables.order_line, settings)
+    return with_products(reports.reported_lines(lines, tables.retail_calendar, periods, settings), tables)
 
 
 def pack_summary(tables: Tables, settings: Settings) -> DataFrame:
     """Subtotals from which all eight reports follow. Only focus SKUs are kept apart, which bounds its size."""
-    fact = line_fact(tables, settings).where(reports.in_periods(BOTH_PERIODS, settings))
+    fact = _reported_fact(tables, settings, BOTH_PERIODS)
     focus_sku = F.when(F.expr(IN_FOCUS), F.col("sku_id")).alias("sku_id")
     return reports.subtotals(fact, *BOTH_PERIODS, "cn_line", "adult_sku_flag", "focus_sku_flag", focus_sku)
 
 
 def _run(report: Report, spark: SparkSession, source: str, settings: Settings) -> DataFrame:
-    fact = line_fact(read_tables(spark, source, *SOURCES), settings)
-    return reports.sales_by(fact.where(reports.in_periods([report.period], settings)), report, settings)
+    fact = _reported_fact(read_tables(spark, source, *SOURCES), settings, [report.period])
+    return reports.sales_by(fact, report, settings)
 
 
 def sku_line_fact(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Lines of known shoppers with product, list flags and sales periods: the base of the product reports."""
-    return line_fact(read_tables(spark, source, *SOURCES), settings).select(*COLUMNS)
+    return line_fact(read_tables(spark, source, *SOURCES), settings)
 
 
 def sku_report_pack(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import warnings
 from functools import partial, reduce
 from types import ModuleType
 
@@ -55,12 +56,14 @@ class _Run:
         )
 
 
-def _require_calendar(calendar: DataFrame, settings: Settings) -> None:
-    """Stop if a reported year is not in the calendar, which would otherwise just drop out of the reports."""
-    known = {row.cur_year for row in calendar.select("cur_year").distinct().collect()}
-    missing = sorted({*settings.report_years, *(window.year for window in settings.ytd_windows)} - known)
+def _check_calendar(calendar: DataFrame, settings: Settings) -> None:
+    """Stop if a day is listed twice, which would double its sales; warn of reported years that it lacks."""
+    listed, days, years = calendar.agg(F.count("*"), F.count_distinct("cur_date"), F.collect_set("cur_year")).first()
+    if listed != days:
+        raise ValueError(f"retail_calendar has {listed} rows for {days} days")
+    missing = {*settings.report_years, *(window.year for window in settings.ytd_windows)} - set(years)
     if missing:
-        raise ValueError(f"retail_calendar has no day of the reported year(s) {missing}")
+        warnings.warn(f"retail_calendar lacks {sorted(missing)}, so no sales are reported there", stacklevel=3)
 
 
 def _refresh_table(output: str, run: _Run, tables: Tables, settings: Settings) -> None:
@@ -83,7 +86,7 @@ def full_refresh_run(
     `run_id` (after a correction to the data, say) make it a new run, which rebuilds everything.
     """
     tables = read_tables(spark, source, *SCHEMAS)
-    _require_calendar(tables.retail_calendar, settings)
+    _check_calendar(tables.retail_calendar, settings)
     run = _Run(Folder(spark, target_or_scratch(spark, target, "refresh")), str(source), settings, run_id)
     steps = [partial(_refresh_table, output) for output in MEMBER_TABLES]
     steps += [partial(_refresh_pack, pack) for pack in REPORT_PACKS]

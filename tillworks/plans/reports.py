@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 from tillworks.functions import labels
 from tillworks.functions.filters import within
 from tillworks.functions.measures import MONEY_TOTAL
+from tillworks.operators.lookups import with_retail_period
+from tillworks.operators.skew import is_trivial
 from tillworks.session import in_parallel
-from tillworks.settings import Settings
+from tillworks.settings import DateRange, Settings
 from tillworks.sources.sinks import Store
 
 FULL_YEAR = "trans_period_fy"
@@ -41,19 +44,25 @@ def with_sales_periods(lines: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def in_periods(periods: Sequence[str], settings: Settings) -> Column:
-    """The line is reported under any of these period columns.
+def reported_lines(lines: DataFrame, calendar: DataFrame, periods: Sequence[str], settings: Settings) -> DataFrame:
+    """The lines reported under any of these period columns, with retail period and both labels.
 
-    Stated on dates and years, not on the labels, so that it reaches the scan and the calendar join.
+    The test is stated on payment times, not on the labels, so that the scan can skip other files.
     """
-    year, windows = F.col("trans_year"), settings.ytd_windows
+    year, paid, windows = F.col("trans_year"), F.col("payment_confirm_time"), settings.ytd_windows
     reported = F.lit(False)
     if FULL_YEAR in periods:
-        reported |= year.isin(*settings.report_years)
+        in_span = F.lit(True) if is_trivial(lines) else _in_span_of(settings.report_years, paid, calendar)
+        reported |= in_span & year.isin(*settings.report_years)
     if YEAR_TO_DATE in periods:
-        in_window = within(F.col("payment_confirm_time"), *(window.days for window in windows))
+        in_window = within(paid, *(window.days for window in windows))
         reported |= in_window & year.isin(*(window.year for window in windows))
-    return reported
+    return with_sales_periods(with_retail_period(lines, calendar), settings).where(reported)
+
+
+def _in_span_of(years: Sequence[int], time: Column, calendar: DataFrame) -> Column:
+    first, last = calendar.where(F.col("cur_year").isin(*years)).agg(F.min("cur_date"), F.max("cur_date")).first()
+    return within(time, DateRange(first, last + timedelta(days=1))) if first else F.lit(False)
 
 
 def period_labels(period: str, settings: Settings) -> list[str]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +38,11 @@ class IncrementalTable:
     def read(self) -> DataFrame:
         return self._read(self._folder).drop(self._partition)
 
+    def batches(self) -> list[str]:
+        """The names of the batches that have taken effect."""
+        self._finish_interrupted()
+        return [unquote(name).removeprefix("batch-") for name in (self._folder / "_applied").names()]
+
     def apply(self, batch: str | int, changes: DataFrame, merge: Merge) -> None:
         """Replace the partitions that `changes` touch by `merge(their stored rows, changes)`.
 
@@ -55,6 +60,7 @@ class IncrementalTable:
                 staged = OwnFolder(self._folder / "_staged", name)
                 self._publish(staged.hold(merged.withColumn(self._partition, self._partition_of)), name)
                 staged.discard()
+            self._applied(name).create()
         finally:
             changes.unpersist()
 

@@ -1,16 +1,49 @@
-"""Dividing a table's history into successive loads."""
+"""Taking a table's rows in the order in which they were loaded."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import epoch_seconds
+from tillworks.functions.times import time_literal
+from tillworks.sources.incremental import IncrementalTable
+
+BATCH_PREFIX = "loaded before "
 
 
-def load_number(rows: DataFrame, loads: int) -> Column:
-    """An expression from 0 to `loads` - 1 that rises with `load_time` and cuts `rows` into about equal parts."""
-    arrival = epoch_seconds(F.col("load_time")).cast("double")
+def load_ends(rows: DataFrame, loads: int) -> list[datetime]:
+    """The load times that cut `rows` into `loads` parts of about equal size."""
+    if loads < 2:
+        return []
     shares = [load / loads for load in range(1, loads)]
-    ends = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.1 / loads)
-    return sum(((arrival > end).cast("int") for end in ends), F.lit(0))
+    return rows.agg(F.percentile_approx("load_time", shares, 20 * loads)).first()[0] or []
+
+
+def load_number(ends: Iterable[datetime]) -> Column:
+    """The number, from 0, of the part in which a row lies."""
+    return sum(((F.col("load_time") >= time_literal(end)).cast("int") for end in ends), F.lit(0))
+
+
+def catch_up(
+    table: IncrementalTable, rows: DataFrame, ends: Iterable[datetime], apply: Callable[[str, DataFrame], None]
+) -> str | None:
+    """Call `apply(batch, its rows)` on the rows loaded since the table's last batch, cut at `ends`.
+
+    A batch is named after the load time it reaches, so the table itself says where to go on.
+    This relies on load times only rising. Returns the name of the table's last batch.
+    """
+    reached = (name.removeprefix(BATCH_PREFIX) for name in table.batches() if name.startswith(BATCH_PREFIX))
+    start = max(map(datetime.fromisoformat, reached), default=None)
+
+    def since(time: datetime | None) -> DataFrame:
+        return rows.where(F.col("load_time") >= time_literal(time)) if time else rows
+
+    oldest, newest = since(start).agg(F.min("load_time"), F.max("load_time")).first()
+    if newest:
+        for end in [*sorted({end for end in ends if oldest < end <= newest}), newest + timedelta(microseconds=1)]:
+            apply(f"{BATCH_PREFIX}{end}", since(start).where(F.col("load_time") < time_literal(end)))
+            start = end
+    return f"{BATCH_PREFIX}{start}" if start else None

@@ -17,7 +17,7 @@ def _refuse_foreign_content(folder: Folder) -> None:
     """Keep a mistyped target, such as the warehouse folder itself, from being overwritten."""
     if folder.is_complete():
         return
-    foreign = [name for name in folder.names() if not name.startswith(("part-", "_", ".")) and "=" not in name]
+    foreign = [name for name in folder.names() if not name.removeprefix(".").startswith(("part-", "_"))]
     if foreign:
         raise FileExistsError(f"{folder.path} is not an output table: it holds {foreign[0]}")
 

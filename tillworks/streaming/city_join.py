@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillworks.functions.times import as_instant
+from tillworks.functions.times import as_instant, time_literal
 from tillworks.operators.skew import HotKeys
 from tillworks.plans.lines import live_sales_lines
+from tillworks.session import session_conf
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.sinks import replace_table
 from tillworks.sources.warehouse import read_tables
@@ -32,7 +33,7 @@ MAX_DISORDER = timedelta(hours=24)
 
 def declare_complete(home: StreamHome, through: datetime) -> None:
     """Tell the job that it has read all rows loaded up to `through`, so that waiting lines are released."""
-    heartbeat = F.lit((through + MAX_DISORDER).isoformat()).cast("timestamp_ntz").alias("load_time")
+    heartbeat = time_literal(through + MAX_DISORDER).alias("load_time")
     home.spark.range(0, 1, 1, 1).select(heartbeat).write.mode("append").parquet(home.landing("heartbeat").path)
 
 
@@ -50,8 +51,10 @@ def _with_clock(rows: DataFrame, heartbeats: DataFrame, load_time: str, clock: s
     get join keys that are not null, and are told apart by a test on the clock.
     """
     loaded, types = as_instant(F.col(load_time)), dict(rows.dtypes)
+    # A bare constant would make the stored state's key non-nullable if the first batch had only heartbeats.
+    some_key = F.when(F.col("load_time").isNotNull(), 0)
     beats = heartbeats.select(
-        as_instant(F.col("load_time")).alias(clock), *(F.lit(0).cast(types[key]).alias(key) for key in keys)
+        as_instant(F.col("load_time")).alias(clock), *(some_key.cast(types[key]).alias(key) for key in keys)
     )
     both = rows.withColumn(clock, loaded).unionByName(beats, allowMissingColumns=True)
     return both.withWatermark(clock, f"{MAX_DISORDER.total_seconds()} seconds").where(F.col(clock).eqNullSafe(loaded))
@@ -71,11 +74,13 @@ def writer(home: StreamHome, settings: Settings = DEFAULTS) -> DataStreamWriter:
     heartbeats = home.feed("heartbeat", "load_time timestamp_ntz")
     lines = _with_clock(lines, heartbeats, "line_load_time", "line_clock", keys).alias("line")
     headers = _with_clock(headers, heartbeats, "head_load_time", "head_clock", keys).alias("head")
-    in_time = F.col("head_clock").between(F.col("line_clock") - F.lit(MAX_WAIT), F.col("line_clock") + F.lit(MAX_WAIT))
     same_order = [F.col(f"line.{key}") == F.col(f"head.{key}") for key in keys]
-    paired = lines.join(headers, [*same_order, in_time], "left").select(
-        f"line.{ORDER}", "sku_id", "order_rrp_amount", "line_load_time", "delivery_city", "head_load_time"
-    )
+    in_time = F.col("head_clock").between(F.col("line_clock") - F.lit(MAX_WAIT), F.col("line_clock") + F.lit(MAX_WAIT))
+    # The join keeps the zone in which it is declared, and in others a day may have 23 or 25 hours.
+    with session_conf(home.spark, {"spark.sql.session.timeZone": "UTC"}):
+        paired = lines.join(headers, [*same_order, in_time], "left").select(
+            f"line.{ORDER}", "sku_id", "order_rrp_amount", "line_load_time", "delivery_city", "head_load_time"
+        )
     return paired.writeStream.format("parquet").option("path", home.table)
 
 

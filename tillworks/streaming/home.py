@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillworks.session import in_parallel
+from tillworks.operators.sizing import input_bytes
+from tillworks.session import SHUFFLE_PARTITIONS, in_parallel, session_conf
 from tillworks.sources.folders import Folder
-from tillworks.sources.loads import load_number
+from tillworks.sources.loads import load_ends, load_number
 from tillworks.sources.schemas import SCHEMAS
 from tillworks.sources.scratch import target_or_scratch
 
@@ -31,15 +32,20 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+BYTES_PER_STATE_PARTITION = 32 << 20
 
 
 class StreamHome:
+    """The folders of one streaming job."""
+
     def __init__(self, spark: SparkSession, path: str | None = None, max_batch_bytes: int | None = None):
         """Without a `path`, the home lasts as long as the application."""
         self.spark = spark
         self.folder = Folder(spark, target_or_scratch(spark, path, "stream"))
         self.table = f"{self.folder.path}/table"
+        self._is_temporary = not path
         self._batch_limit = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
 
     def landing(self, feed: str) -> Folder:
@@ -54,16 +60,13 @@ class StreamHome:
         """What an appending job has stored so far."""
         return self.spark.read.schema(schema).parquet(Folder(self.spark, self.table).create().path)
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start the job, or resume it from its checkpoint."""
-        defaults = {key: value for key, value in STATE_ON_DISK.items() if self.spark.conf.get(key, None) is None}
-        try:
-            for key, value in defaults.items():
-                self.spark.conf.set(key, value)
+    def start(self, writer: DataStreamWriter, state_partitions: int | None = None) -> StreamingQuery:
+        """Start the job, or resume it from its checkpoint. The first start fixes the number of state partitions."""
+        conf = {key: value for key, value in STATE_ON_DISK.items() if self.spark.conf.get(key, None) is None}
+        if state_partitions:
+            conf[SHUFFLE_PARTITIONS] = str(state_partitions)
+        with session_conf(self.spark, conf):
             return writer.option("checkpointLocation", f"{self.folder.path}/checkpoint").start()
-        finally:
-            for key in defaults:
-                self.spark.conf.unset(key)
 
     def backfill(
         self, writer: DataStreamWriter, batches: int, at_end: Callable[[], None] | None = None, **history: DataFrame
@@ -73,31 +76,43 @@ class StreamHome:
         An interrupted backfill continues where it stopped; afterwards the live job can take over.
         """
         backlogs = dict(zip(history, self._backlogs(history, batches)))
-        query = self.start(writer)
+        query = self.start(writer, self._partitions_for(history) if self._is_temporary else None)
         try:
             for batch in sorted({name for backlog in backlogs.values() for name in backlog.names("load=*")}):
                 for feed, backlog in backlogs.items():
                     if (backlog / batch).exists():
                         (backlog / batch).move_to(self.landing(feed) / batch.replace("load=", "history-"))
-                query.processAllAvailable()
+                _drain(query)
             if at_end:
                 at_end()
-            query.processAllAvailable()
+            _drain(query)
         finally:
             query.stop()
 
+    def _partitions_for(self, history: dict[str, DataFrame]) -> int:
+        """Each state partition is a database to open and commit, so state that will not grow gets only enough."""
+        needed = sum(map(input_bytes, history.values())) // BYTES_PER_STATE_PARTITION
+        cores = self.spark.sparkContext.defaultParallelism
+        return min(int(self.spark.conf.get(SHUFFLE_PARTITIONS)), max(cores, needed))
+
     def _backlogs(self, history: dict[str, DataFrame], batches: int) -> list[Folder]:
         """Write each table once, cut at the same load times. A table without load times is dealt out by hash."""
-        by_time = load_number(next(iter(history.values())), batches)
+        by_time = load_number(load_ends(next(iter(history.values())), batches))
 
         def write(feed: str) -> Folder:
             rows, backlog = history[feed], self.folder / f"backlog/{feed}"
             if not backlog.is_complete():
                 load = by_time if "load_time" in rows.columns else F.pmod(F.hash(*rows.columns), F.lit(batches))
-                numbered = rows.withColumn("load", F.lpad(load.cast("string"), 6, "0"))
-                numbered.write.mode("overwrite").partitionBy("load").option("partitionOverwriteMode", "static").parquet(
-                    backlog.path
-                )
+                loads = rows.withColumn("load", F.lpad(load.cast("string"), 6, "0")).write.partitionBy("load")
+                loads.mode("overwrite").option("partitionOverwriteMode", "static").parquet(backlog.path)
             return backlog
 
         return in_parallel(self.spark, write, history)
+
+
+def _drain(query: StreamingQuery) -> None:
+    """Process all that has landed, and fail rather than go on without rows that a watermark dropped."""
+    query.processAllAvailable()
+    late = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+    if late:
+        raise RuntimeError(f"{late} rows arrived out of load-time order, too late to be processed")

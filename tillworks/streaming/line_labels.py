@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillworks.operators.lookups import with_retail_period
 from tillworks.plans import product_sales
 from tillworks.plans.lines import live_sales_lines
 from tillworks.settings import DEFAULTS, Settings
@@ -15,7 +16,7 @@ from tillworks.streaming.home import StreamHome
 
 def labelled(order_line: DataFrame, lookups: Tables, settings: Settings) -> DataFrame:
     lines = live_sales_lines(order_line, settings).where(F.col("kyid").isNotNull())
-    return product_sales.with_product_and_period(lines, lookups).select(
+    return product_sales.with_products(with_retail_period(lines, lookups.retail_calendar), lookups).select(
         "parent_order_id", "kyid", "payment_confirm_time", "sku_id", "order_rrp_amount",
         "cn_line", "adult_sku_flag", "focus_sku_flag", "trans_year", "trans_month",
     )
