@@ -104,6 +104,19 @@ def test_restating_rewrites_only_months_with_new_lines(spark, rows, tmp_path):
     ]
 
 
+def test_a_scheduled_restatement_takes_each_load_once(spark, warehouse, tmp_path):
+    lines = [line(), line(load_time="2024-01-05"), line(load_time="2024-01-05 00:00:00.000001")]
+
+    def run(loaded):
+        days = daily_sales.daily_sales_restatement(spark, warehouse(order_line=lines[:loaded]), target=str(tmp_path))
+        return rows_of(days, "previous_sales", "total_sales", "change_type")
+
+    assert run(0) == []
+    assert run(1) == [(100, 100, "unchanged")]
+    assert run(2) == run(2) == [(100, 200, "restated")]
+    assert run(3) == [(200, 300, "restated")]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_awkward_values_survive_an_export_and_a_repeated_load(spark, rows, tmp_path):
     # Account ids made up to break a CSV reader.

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -32,10 +32,12 @@ MAX_PARALLEL_ACTIONS = 12
 
 def create_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Leave `master` unset under spark-submit."""
+    given = {**(conf or {}), **({"spark.master": master} if master else {})}
+    # What spark-submit and spark-defaults.conf have set can be read only once the JVM is attached.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(given.items())))
     submitted = SparkConf()
     tuning = {key: value for key, value in TUNING.items() if not submitted.contains(key)}
-    builder = SparkSession.builder.appName("tillworks").config(map={**tuning, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return SparkSession.builder.config(map={**tuning, **given}).getOrCreate()
 
 
 @contextmanager

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.times import time_literal
 from tillworks.sources.incremental import IncrementalTable
 
-BATCH_PREFIX = "loaded before "
+REACHES = "-loaded-before-"
 
 
 def load_ends(rows: DataFrame, loads: int) -> list[datetime]:
@@ -32,18 +32,20 @@ def catch_up(
 ) -> str | None:
     """Call `apply(batch, its rows)` on the rows loaded since the table's last batch, cut at `ends`.
 
-    A batch is named after the load time it reaches, so the table itself says where to go on.
-    This relies on load times only rising. Returns the name of the table's last batch.
+    A batch is named by its number and the load time it reaches, so the table itself says where to
+    go on. This relies on load times only rising. Returns the name of the table's last batch.
     """
-    reached = (name.removeprefix(BATCH_PREFIX) for name in table.batches() if name.startswith(BATCH_PREFIX))
-    start = max(map(datetime.fromisoformat, reached), default=None)
+    done = sorted(name for name in table.batches() if REACHES in name)
+    start = datetime.fromisoformat(done[-1].partition(REACHES)[2]) if done else None
 
     def since(time: datetime | None) -> DataFrame:
         return rows.where(F.col("load_time") >= time_literal(time)) if time else rows
 
     oldest, newest = since(start).agg(F.min("load_time"), F.max("load_time")).first()
     if newest:
-        for end in [*sorted({end for end in ends if oldest < end <= newest}), newest + timedelta(microseconds=1)]:
-            apply(f"{BATCH_PREFIX}{end}", since(start).where(F.col("load_time") < time_literal(end)))
+        last_end = newest + timedelta(microseconds=1)
+        for end in [*sorted(min(end, last_end) for end in ends if end > oldest), last_end]:
+            done.append(f"{len(done):06d}{REACHES}{end.isoformat()}")
+            apply(done[-1], since(start).where(F.col("load_time") < time_literal(end)))
             start = end
-    return f"{BATCH_PREFIX}{start}" if start else None
+    return done[-1] if done else None
