@@ -43,8 +43,9 @@ def test_jobs_read_from_and_write_to_a_catalog_database(spark, warehouse, tmp_pa
 
 def test_a_folder_that_is_no_output_table_is_not_overwritten(spark, warehouse):
     source = warehouse(order_line=[line()])
-    with pytest.raises(FileExistsError):
-        replace_table(spark.range(1), source)
+    for target in (source, f"{source}/order_line.parquet"):
+        with pytest.raises(FileExistsError):
+            replace_table(spark.range(1), target)
     assert read_table(spark, source, "order_line").count() == 1
 
 

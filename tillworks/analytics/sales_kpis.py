@@ -162,18 +162,17 @@ def ytd_month_end_backfill(spark: SparkSession, source: str, settings: Settings
     """
     tables = read_tables(spark, source, "order_line", "retail_calendar")
     lines = lookups.on_calendar_days(sales_lines(tables.order_line, settings), tables.retail_calendar)
-
-    def newcomers(rows: DataFrame, key: str, name: str) -> DataFrame:
-        first_months = rows.groupBy("trans_year", key).agg(F.min("trans_month").alias("trans_month"))
-        return first_months.groupBy(*RETAIL_MONTH).agg(F.count("*").alias(name))
-
+    per_order, per_member = ["trans_year", "parent_order_id"], ["trans_year", "member"]
     months = (
-        lines.groupBy(*RETAIL_MONTH)
-        .agg(sales().alias("sales"))
-        .unionByName(newcomers(lines, "parent_order_id", "orders"), allowMissingColumns=True)
-        .unionByName(newcomers(lines.where(by_member()), "kyid", "members"), allowMissingColumns=True)
+        lines.withColumns({"member": F.when(by_member(), F.col("kyid")), "month": F.col("trans_month")})
+        .groupingSets([["trans_year", "month"], per_order, per_member], *per_order, "member", "month")
+        .agg(F.min("trans_month").alias("trans_month"), F.sum("order_rrp_amount").alias("sales"))
         .groupBy(*RETAIL_MONTH)
-        .agg(sales("sales").alias("sales"), total("orders").alias("orders"), total("members").alias("members"))
+        .agg(
+            sales("sales", F.col("month").isNotNull()).alias("sales"),
+            F.count("parent_order_id").alias("orders"),
+            F.count("member").alias("members"),
+        )
     )
     to_date = Window.partitionBy("trans_year").orderBy("trans_month")
     a_year_earlier = Window.partitionBy("trans_month").orderBy("trans_year").rangeBetween(-1, -1)

@@ -16,26 +16,32 @@ def number_rows(
 ) -> DataFrame:
     """Add `name`: 1, 2, 3 ... within each `group`, ascending by `order` with nulls last.
 
-    `order` must tell the rows of a group apart. Each column in `look_ahead` is also given as
-    `next_<column>`, its value on the group's following row.
+    `group` must not be null, and `order` must tell its rows apart. Each column in `look_ahead`
+    is also given as `next_<column>`, its value on the group's following row.
     """
     ascending = [F.col(column).asc_nulls_last() for column in order]
-    ordinary, crowded = hot.split(rows, group)
-    in_order = Window.partitionBy(group).orderBy(*ascending)
-    numbered = ordinary.select(
-        "*",
-        F.row_number().over(in_order).cast("bigint").alias(name),
-        *(F.lead(column).over(in_order).alias(f"next_{column}") for column in look_ahead),
-    )
-    if crowded is None:
-        return numbered
+    if group not in hot.pieces:
+        return _number_in_windows(rows, group, ascending, name, look_ahead)
+    ordinary, crowded = hot.split(snapshot(rows), group)
     crowded = _number_across_tasks(crowded, group, ascending, name)
     if look_ahead:
         following = crowded.select(
             group, (F.col(name) - 1).alias(name), *(F.col(column).alias(f"next_{column}") for column in look_ahead)
         )
         crowded = crowded.join(following, [group, name], "left")
-    return numbered.unionByName(crowded)
+    return _number_in_windows(ordinary, group, ascending, name, look_ahead).unionByName(crowded)
+
+
+def _number_in_windows(
+    rows: DataFrame, group: str, ascending: list[Column], name: str, look_ahead: Sequence[str]
+) -> DataFrame:
+    """For groups that are known to fit a task."""
+    in_order = Window.partitionBy(group).orderBy(*ascending)
+    return rows.select(
+        "*",
+        F.row_number().over(in_order).cast("bigint").alias(name),
+        *(F.lead(column).over(in_order).alias(f"next_{column}") for column in look_ahead),
+    )
 
 
 def _number_across_tasks(rows: DataFrame, group: str, ascending: list[Column], name: str) -> DataFrame:

@@ -67,10 +67,8 @@ class HotKeys:
         finally:
             sample.unpersist()
 
-    def split(self, rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame | None]:
-        """The rows with ordinary values in `column`, and those with hot values if there are any."""
-        if column not in self.pieces:
-            return rows, None
+    def split(self, rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+        """The rows with ordinary values in `column`, and those with its hot values."""
         hot = self.pieces[column].select(F.col(column).alias("_hot"))
         is_hot = F.col(column).eqNullSafe(F.col("_hot"))
         return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")

@@ -21,9 +21,13 @@ TUNING = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Join by hashing instead of sorting wherever the measured partitions are small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
+    # Ids compress well, so even a small shuffle is worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Jobs share many stages; these let them share the compiled code too.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Less bookkeeping while plans are built and re-planned.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import fnmatch
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +28,9 @@ class Folder:
         return (self / "_SUCCESS").exists()
 
     def names(self, pattern: str = "*") -> list[str]:
-        """The sorted names of the entries that match a glob pattern."""
-        found = self._files.globStatus((self / pattern)._path) or []
-        return sorted(entry.getPath().getName() for entry in found)
+        """The sorted names of the entries that match a glob pattern. A file is its own only entry."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        return sorted(fnmatch.filter((entry.getPath().getName() for entry in entries), pattern))
 
     def create(self) -> Folder:
         self._files.mkdirs(self._path)
