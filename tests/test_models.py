@@ -171,7 +171,9 @@ def skus_per_member(source, when):
     return {kyid: set(skus) for kyid, skus in frame(source, sql).itertuples(index=False)}
 
 
-def test_recommendations_are_unowned_ranked_and_as_many_as_possible(spark, awkward_warehouse):
+@pytest.mark.parametrize("per_model", [recommendations.SKUS_PER_MODEL, 6])
+def test_recommendations_are_unowned_ranked_and_as_many_as_possible(spark, awkward_warehouse, monkeypatch, per_model):
+    monkeypatch.setattr(recommendations, "SKUS_PER_MODEL", per_model)
     owned = skus_per_member(awkward_warehouse, "payment_confirm_date < '2024-01-01'")
     assortment = set().union(*owned.values())
     found = recommendations.sku_recommendations(spark, awkward_warehouse).toPandas().sort_values("rec_rank")

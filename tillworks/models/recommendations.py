@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import date
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.filters import before
@@ -30,8 +30,8 @@ PASSES = 4
 TREND_HALF_LIFE_DAYS = 45
 # Every SKU has this much affinity with every member, so that the trend decides where tastes are silent.
 BASE_AFFINITY = 0.1
-# The model is broadcast. This keeps it near 256 MB; it depends on the assortment, not on sales.
-MAX_SKUS = 500_000
+# A model is broadcast, and this keeps it near 64 MB. A larger assortment gets one model per slice.
+SKUS_PER_MODEL = 250_000
 SCORES_AT_ONCE = 4_000_000
 RECOMMENDATIONS = "kyid string, rec_rank int, sku_id bigint, score double"
 
@@ -50,15 +50,6 @@ class TasteModel:
     appeals: np.ndarray
 
 
-def _assortment(purchases: DataFrame, as_of: date) -> pa.Table:
-    recency = F.pow(0.5, F.datediff(F.lit(as_of), "last_bought") / TREND_HALF_LIFE_DAYS)
-    skus = purchases.groupBy("sku_id").agg(F.count("*").alias("owners"), F.sum(recency).alias("trend"))
-    assortment = skus.limit(MAX_SKUS + 1).toArrow()
-    if assortment.num_rows > MAX_SKUS:
-        raise ValueError(f"more than {MAX_SKUS} SKUs were sold; train one model per department")
-    return assortment.sort_by("sku_id")
-
-
 def _times_likeness(members: DataFrame, skus: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """The co-ownership matrix, without its diagonal, times `vectors`. Each member has one vote in all."""
     shared = members.sparkSession.sparkContext.broadcast((skus, vectors))
@@ -81,8 +72,10 @@ def _times_likeness(members: DataFrame, skus: np.ndarray, vectors: np.ndarray) -
     return np.column_stack(product.sort_by("sku_id").columns[1:])
 
 
-def train(members: DataFrame, assortment: pa.Table) -> TasteModel:
-    skus, owners, trend = (column.to_numpy() for column in assortment.columns)
+def train(members: DataFrame, assortment: DataFrame) -> TasteModel:
+    """Learn from the SKUs that members have `owned`, all of which are in the (sku_id, owners, trend) `assortment`."""
+    skus, owners, trend = (column.to_numpy() for column in assortment.toArrow().sort_by("sku_id").columns)
+    members = members.where(F.size("owned") > 0)
     # Damps best sellers, which go with everything, without trusting SKUs that few own.
     damping = 1 / np.sqrt(owners + owners.mean())[:, None]
     image = np.random.default_rng(0).normal(size=(len(skus), TASTES)) * np.sqrt(owners)[:, None]
@@ -90,7 +83,7 @@ def train(members: DataFrame, assortment: pa.Table) -> TasteModel:
         signals = np.linalg.qr(image).Q * damping
         co_owned = _times_likeness(members, skus, signals)
         image = co_owned * damping
-    return TasteModel(skus, trend / max(trend.sum(), 1.0), signals, co_owned * (owners.sum() / owners)[:, None])
+    return TasteModel(skus, trend, signals, co_owned * (owners.sum() / owners)[:, None])
 
 
 def recommend(members: DataFrame, model: TasteModel, top: int) -> DataFrame:
@@ -104,9 +97,11 @@ def recommend(members: DataFrame, model: TasteModel, top: int) -> DataFrame:
         for part in (batch.slice(start, step) for batch in batches for start in range(0, batch.num_rows, step)):
             counts = part["owned"].value_lengths().to_numpy()
             owned = np.searchsorted(skus, part["owned"].flatten().to_numpy())
-            tastes = np.add.reduceat(signals[owned], np.cumsum(counts) - counts) / counts[:, None].astype("float32")
+            owner = np.repeat(np.arange(len(counts)), counts)
+            tastes = np.zeros((len(counts), signals.shape[1]), "float32")
+            np.add.at(tastes, owner, signals[owned] / counts[owner, None].astype("float32"))
             scores = (np.maximum(tastes @ appeals.T, 0) + BASE_AFFINITY) * trend
-            scores[np.repeat(np.arange(len(counts)), counts), owned] = -1
+            scores[owner, owned] = -1
             best = np.argpartition(scores, -places)[:, -places:]
             best = np.take_along_axis(best, np.lexsort((best, -np.take_along_axis(scores, best, 1))), 1)
             member, place = np.nonzero(np.take_along_axis(scores, best, 1) >= 0)
@@ -123,6 +118,22 @@ def recommend(members: DataFrame, model: TasteModel, top: int) -> DataFrame:
     return members.mapInArrow(best_skus, RECOMMENDATIONS)
 
 
+def _recommend_by_slices(members: DataFrame, assortment: DataFrame, slices: int, top: int) -> DataFrame:
+    """Model each hash slice of the assortment by itself, and keep each member's best of the slices' best."""
+
+    def slice_of(sku: Column) -> Column:
+        return F.pmod(F.xxhash64(sku), F.lit(slices))
+
+    def best_in(number: int) -> DataFrame:
+        owners = members.withColumn("owned", F.filter("owned", lambda sku: slice_of(sku) == number))
+        return recommend(owners, train(owners, assortment.where(slice_of(F.col("sku_id")) == number)), top)
+
+    filled = [row[0] for row in assortment.select(slice_of(F.col("sku_id"))).distinct().collect()]
+    place = F.row_number().over(Window.partitionBy("kyid").orderBy(F.desc("score"), "sku_id"))
+    candidates = reduce(DataFrame.unionByName, map(best_in, filled))
+    return candidates.withColumn("rec_rank", place).where(F.col("rec_rank") <= top)
+
+
 def sku_recommendations(spark: SparkSession, source: str, settings: Settings = DEFAULTS, top: int = 10) -> DataFrame:
     """Recommend to each member SKUs they have not bought, learned from all purchases before this year."""
     as_of = settings.this_year.days.start
@@ -132,8 +143,13 @@ def sku_recommendations(spark: SparkSession, source: str, settings: Settings = D
         .groupBy("kyid", "sku_id")
         .agg(F.max("payment_confirm_date").alias("last_bought"))
     )
-    assortment = _assortment(purchases, as_of)
-    if not assortment.num_rows:
+    recency = F.pow(0.5, F.datediff(F.lit(as_of), "last_bought") / TREND_HALF_LIFE_DAYS)
+    assortment = snapshot(purchases.groupBy("sku_id").agg(F.count("*").alias("owners"), F.sum(recency).alias("trend")))
+    sku_count, all_trend = assortment.agg(F.count("*"), F.sum("trend")).first()
+    if not sku_count:
         return spark.createDataFrame([], RECOMMENDATIONS)
+    assortment = assortment.withColumn("trend", F.col("trend") / (all_trend or 1.0))
     members = snapshot(purchases.groupBy("kyid").agg(F.sort_array(F.collect_list("sku_id")).alias("owned")))
+    if sku_count > SKUS_PER_MODEL:
+        return _recommend_by_slices(members, assortment, -(-sku_count // SKUS_PER_MODEL), top)
     return recommend(members, train(members, assortment), top)

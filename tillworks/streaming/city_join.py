@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.functions.times import as_instant, time_literal
+from tillworks.operators.sizing import broadcast_if_small
 from tillworks.operators.skew import HotKeys
 from tillworks.plans.lines import live_sales_lines
 from tillworks.session import session_conf
@@ -69,7 +70,7 @@ def writer(home: StreamHome, settings: Settings = DEFAULTS) -> DataStreamWriter:
     )
     keys, noted = [ORDER], home.folder / "hot_orders"
     if noted.is_complete():
-        hot = HotKeys({ORDER: F.broadcast(home.spark.read.parquet(noted.path))})
+        hot = HotKeys({ORDER: broadcast_if_small(home.spark.read.parquet(noted.path))})
         lines, headers, keys = hot.salted(lines, ORDER), hot.copied(headers, ORDER), [ORDER, "_salt"]
     heartbeats = home.feed("heartbeat", "load_time timestamp_ntz")
     lines = _with_clock(lines, heartbeats, "line_load_time", "line_clock", keys).alias("line")
