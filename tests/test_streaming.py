@@ -1,5 +1,7 @@
 """The streaming jobs across restarts, repeated batches and late rows."""
 
+import os
+import time
 from datetime import date, datetime
 from itertools import count
 
@@ -59,6 +61,19 @@ def test_labelled_lines_are_appended_once(spark, warehouse, home, deliver):
     assert rows_of(spark.read.parquet(home.table), "parent_order_id", "adult_sku_flag") == [("1", "y"), ("2", "n")]
 
 
+def test_a_file_that_lands_long_after_it_was_written_is_read(spark, home, tmp_path):
+    query = home.start(dedupe.writer(home))
+    try:
+        for order, written in (("1", time.time()), ("2", 0)):
+            write_table(tmp_path / order, "order_line", [line(order)])
+            os.utime(tmp_path / order, (written, written))
+            (tmp_path / order).rename(tmp_path / f"landing/order_line/{order}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(home.table).count() == 2
+
+
 def test_a_line_is_kept_in_the_batch_that_first_brings_it(spark, home, deliver):
     job = dedupe.writer(home)
     deliver(job, order_line=[line(kyid=None), line(kyid=None), line(kyid="a")])
@@ -117,6 +132,13 @@ def test_lines_wait_72_hours_for_a_header_and_are_then_released(home, deliver):
     assert paired() == [("0", None), ("1", "Early"), ("2", "In time"), ("3", None)]
 
 
+def test_a_live_job_takes_over_lines_that_wait_after_a_backfill(spark, warehouse, home, deliver):
+    source = warehouse(order_line=[line()])
+    assert city_join.stream_line_city_join(spark, source, target=home.folder.path, stay_open=True).isEmpty()
+    deliver(city_join.writer(home), order_head=[header(loaded="2023-06-02")])
+    assert rows_of(home.read_table(city_join.SCHEMA), "delivery_city") == [("Aston",)]
+
+
 def test_a_backfill_behind_the_watermark_fails_instead_of_losing_lines(spark, warehouse, home, deliver):
     city_join.declare_complete(home, datetime(2024, 1, 1))
     deliver(city_join.writer(home))

@@ -54,10 +54,13 @@ def _job_options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
 
 
 def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
+    flag = f"--{option.name.replace('_', '-')}"
     if option.name == "target":
-        command.add_argument("--target", required=True, help="where the job keeps what it writes")
+        command.add_argument(flag, required=True, help="where the job keeps what it writes")
+    elif option.annotation == "bool":
+        command.add_argument(flag, action="store_true")
     else:
-        flag, kind = f"--{option.name.replace('_', '-')}", OPTION_TYPES[option.annotation.removesuffix(" | None")]
+        kind = OPTION_TYPES[option.annotation.removesuffix(" | None")]
         command.add_argument(flag, type=kind, default=option.default, help="default: %(default)r")
 
 

@@ -40,7 +40,8 @@ def _take_one(partial: DataFrame) -> DataFrame:
 
 
 def _take_first(baskets: DataFrame) -> DataFrame:
-    return _take_one(baskets.withColumn("chosen", F.slice("items", 1, 0)))
+    nothing_yet = F.slice("items", 1, 0)
+    return _take_one(baskets.withColumn("chosen", nothing_yet))
 
 
 def _count_extensions(partial: DataFrame) -> DataFrame:
@@ -72,6 +73,7 @@ def frequent_pairs(baskets: DataFrame, min_baskets: int) -> DataFrame:
 
 
 def _keep_items(baskets: DataFrame, kept: DataFrame) -> DataFrame:
+    """The baskets, each with a `basket` number, reduced to the `kept` items."""
     numbered = snapshot(baskets.withColumn("basket", F.monotonically_increasing_id()))
     items = numbered.select("basket", "weight", F.explode("items").alias("item"))
     items = spread_join(items, kept, on="item", how="left_semi")

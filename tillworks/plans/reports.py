@@ -16,6 +16,7 @@ from tillworks.operators.lookups import with_retail_period
 from tillworks.operators.skew import is_trivial
 from tillworks.session import in_parallel
 from tillworks.settings import DateRange, Settings
+from tillworks.sources.scratch import ScratchFolder
 from tillworks.sources.sinks import Store
 
 FULL_YEAR = "trans_period_fy"
@@ -88,12 +89,10 @@ def write_reports(
     summary: DataFrame, reports: Sequence[Report], settings: Settings, store: Store
 ) -> dict[Report, DataFrame]:
     """Store each report under its name, computing their common `summary` once."""
-    summary = summary.persist()
+    spark, folder = summary.sparkSession, ScratchFolder(summary.sparkSession, "summary")
     try:
-        summary.count()
-        stored = in_parallel(
-            summary.sparkSession, lambda report: store(sales_by(summary, report, settings), report.name), reports
-        )
+        held = folder.hold(summary)
+        stored = in_parallel(spark, lambda report: store(sales_by(held, report, settings), report.name), reports)
         return dict(zip(reports, stored))
     finally:
-        summary.unpersist()
+        folder.discard()

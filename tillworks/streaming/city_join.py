@@ -86,9 +86,18 @@ def writer(home: StreamHome, settings: Settings = DEFAULTS) -> DataStreamWriter:
 
 
 def stream_line_city_join(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS, target: str | None = None, batches: int = 3
+    spark: SparkSession,
+    source: str,
+    settings: Settings = DEFAULTS,
+    target: str | None = None,
+    batches: int = 3,
+    stay_open: bool = False,
 ) -> DataFrame:
-    """Stream all stored lines and headers through the job, close the feeds, and return the paired lines."""
+    """Stream all stored lines and headers through the job and return the paired lines.
+
+    The feeds are then declared ended, which releases the last lines. Pass `stay_open` instead
+    if a live job is to take over, so that those lines go on waiting for their headers.
+    """
     tables, home = read_tables(spark, source, "order_line", "order_head"), StreamHome(spark, target)
 
     def close_feeds() -> None:
@@ -97,5 +106,5 @@ def stream_line_city_join(
             declare_complete(home, last_line + 2 * MAX_WAIT)
 
     note_hot_orders(home, tables.order_line)
-    home.backfill(writer(home, settings), batches, close_feeds, **vars(tables))
+    home.backfill(writer(home, settings), batches, None if stay_open else close_feeds, **vars(tables))
     return home.read_table(SCHEMA)

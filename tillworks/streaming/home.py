@@ -53,7 +53,8 @@ class StreamHome:
 
     def feed(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The rows landing for a warehouse table, under its declared schema."""
-        reader = self.spark.readStream.schema(schema or SCHEMAS[name])
+        # By default Spark would skip a file that lands a week after it was written.
+        reader = self.spark.readStream.schema(schema or SCHEMAS[name]).option("maxFileAge", "36500d")
         return reader.options(recursiveFileLookup=True, **self._batch_limit).parquet(self.landing(name).path)
 
     def read_table(self, schema: StructType | str) -> DataFrame:
