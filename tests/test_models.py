@@ -2,8 +2,8 @@
 
 import os
 import random
-import shutil
 from collections import Counter
+from dataclasses import replace
 from datetime import date, timedelta
 from itertools import islice
 from pathlib import Path
@@ -14,10 +14,12 @@ import pytest
 
 from tests.support import assert_matches_sql, duck, rows_of
 from tests.warehouses import header, line
+from tillworks import DEFAULTS
 from tillworks.analytics.member_value_sql import RECENCY_FREQUENCY_SPEND_SQL
 from tillworks.models import anomalies, demand, next_year, recommendations, segments, shopper_traits
 from tillworks.plans.lines_sql import HISTORY_LINES, MEMBER_LINES, SALES_LINES, SHOPPER_LINES, dated, money, whole
 from tillworks.plans.members_sql import IS_SCALPER
+from tillworks.sources.schemas import SCHEMAS
 
 
 @pytest.fixture(scope="module")
@@ -30,10 +32,11 @@ def altered(tmp_path):
     """A copy of a warehouse in which one table is replaced by the result of a statement."""
 
     def copy(source, table, sql):
-        folder = shutil.copytree(source, tmp_path / "altered")
         with duck(source) as connection:
-            connection.sql(f"COPY ({sql}) TO '{folder}/{table}.parquet'")
-        return str(folder)
+            for name in SCHEMAS:
+                rows = sql if name == table else f"FROM {name}"
+                connection.sql(f"COPY ({rows}) TO '{tmp_path}/{name}.parquet'")
+        return str(tmp_path)
 
     return copy
 
@@ -235,6 +238,15 @@ def test_alerts_name_faults_but_not_growth_festivals_or_launches(spark, warehous
     products = [{"sku_id": sku, "cn_line": name} for sku, name in enumerate(names)]
     products.append({"sku_id": 5, "cn_line": "Farm", "cn_tm_launch_date": launch})
     source = warehouse(order_line=lines, order_head=headers, product=products)
-    alerts = set(rows_of(anomalies.sales_anomaly_alerts(spark, source), "payment_confirm_date", "name", "direction"))
+    found = anomalies.sales_anomaly_alerts(spark, source, replace(DEFAULTS, cutoff=day + timedelta(days=1)))
+    alerts = set(rows_of(found, "payment_confirm_date", "name", "direction"))
     assert alerts >= {(spike, "Boats", "spike"), (outage, "Dale", "drop"), (doubled, "Town", "spike")}
     assert {day for day, _, _ in alerts} == {spike, outage, doubled}
+
+
+def test_lost_days_stand_out_in_noisy_sales_even_just_before_the_cutoff(spark, large_warehouse, altered):
+    kept = "FROM order_line WHERE payment_confirm_time::DATE NOT IN ('2023-09-13', '2024-02-20')"
+    alerts = anomalies.sales_anomaly_alerts(spark, altered(large_warehouse, "order_line", kept)).collect()
+    drops = {row.payment_confirm_date for row in alerts if (row.dimension, row.direction) == ("shop", "drop")}
+    assert drops == {date(2023, 9, 13), date(2024, 2, 20)}
+    assert len(alerts) < 100

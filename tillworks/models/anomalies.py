@@ -1,31 +1,37 @@
-"""Days on which a product line's or a city's sales need a look before the reports go out.
+"""Days on which the sales of a product line, a city or the whole shop need a look before reports go out.
 
 A day's expected sales are built up from what normally explains them:
 
     growth and season   the series' own level in the weeks around the day
-    festivals           how far the whole shop is above its level that day, as far as other
-                        years show a like rise at that time; so a doubled or lost load stands out
+    festivals           how far the whole shop is from its level that day, but only as far as
+                        other years show the like at that time
     launches            sales of SKUs close to their launch, which are taken as they are
 
 What remains is scored against the series' own noise, which is larger for small series and for
-series that live on a few large orders.
+series that live on a few large orders. Money is so noisy that a lost load can hide in it, so
+the number of orders is scored the same way, and the stronger of the two signals is reported.
 """
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.analytics.products import first_launches
 from tillworks.functions.measures import MONEY_TOTAL, or_zero, sales
 from tillworks.operators import lookups
+from tillworks.operators.skew import HotKeys
 from tillworks.plans.city_sales import order_cities
 from tillworks.plans.lines import sales_lines
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.scratch import snapshot
 from tillworks.sources.warehouse import Tables, read_tables
 
-SERIES = ("dimension", "name")
+PEERS = ("signal", "dimension")
+SERIES = (*PEERS, "name")
 DAY = "payment_confirm_date"
 LEVEL_DAYS = 28
 LAUNCH_DAYS = 28
@@ -33,44 +39,57 @@ LAUNCH_DAYS = 28
 MIN_SELLING_DAYS = 14
 # Weekdays and promotions move the whole shop by up to this factor in any year.
 ORDINARY_SWING = 1.5
-# Festivals that follow the moon or the week shift by some days from year to year.
+# Festivals that follow the week shift by some days from year to year.
 FESTIVAL_DRIFT_DAYS = 3
 # Nine in ten absolute values of a standard normal lie below this.
 NORMAL_NINTH_DECILE = 1.645
 
 
-def daily_series(tables: Tables, settings: Settings) -> DataFrame:
-    """Per series and day: all `sales`, the `regular` part outside launches, and its summed squares per order."""
+def _order_parts(tables: Tables, settings: Settings) -> DataFrame:
+    """Per order, day and series: all `sales`, and the `regular` part outside launches, null if there is none."""
     lines = sales_lines(tables.order_line, settings).join(first_launches(tables.product), "sku_id", "left")
-    is_regular = ~(F.abs(F.datediff(DAY, "launch_date")) <= LAUNCH_DAYS).eqNullSafe(True)
-    amounts = (sales().alias("sales"), sales(where=is_regular).cast("double").alias("regular"))
     product_lines = tables.product.groupBy("sku_id").agg(F.min("cn_line").alias("name"))
-    cities = order_cities(tables.order_head, settings).withColumnRenamed("delivery_city", "name")
-    by_line = lookups.with_product(lines, product_lines, "name").groupBy("parent_order_id", DAY, "name").agg(*amounts)
-    by_city = lines.groupBy("parent_order_id", DAY).agg(*amounts).join(cities, "parent_order_id")
-    return (
-        by_line.withColumn("dimension", F.lit("product_line"))
-        .unionByName(by_city.withColumn("dimension", F.lit("city")))
-        .where(F.col("name").isNotNull())
-        .groupBy(*SERIES, DAY)
-        .agg(
-            sales("sales").alias("sales"),
-            F.sum("regular").alias("regular"),
-            F.sum(F.pow("regular", 2)).alias("squares"),
-        )
+    is_regular = ~(F.abs(F.datediff(DAY, "launch_date")) <= LAUNCH_DAYS).eqNullSafe(True)
+    regular = F.sum(F.when(is_regular, F.col("order_rrp_amount"))).cast("double")
+    by_line = (
+        HotKeys.find(tables.order_line, "parent_order_id")
+        .cluster(lookups.with_product(lines, product_lines, "name"), "parent_order_id")
+        .groupBy("parent_order_id", DAY, "name")
+        .agg(sales().alias("sales"), regular.alias("regular"))
     )
+    orders = by_line.groupBy("parent_order_id", DAY)
+    whole = orders.agg(sales("sales").alias("sales"), F.sum("regular").alias("regular"))
+    cities = order_cities(tables.order_head, settings).withColumnRenamed("delivery_city", "name")
+    parts = {
+        "shop": whole.withColumn("name", F.lit("all")),
+        "product_line": by_line,
+        "city": whole.join(cities, "parent_order_id", "left"),
+    }
+    labelled = (rows.withColumn("dimension", F.lit(dimension)) for dimension, rows in parts.items())
+    return reduce(DataFrame.unionByName, labelled).fillna({"name": "unknown"})
+
+
+def daily_series(tables: Tables, settings: Settings) -> DataFrame:
+    """Per series and day: all `sales`, the signal's `regular` value, and that value's summed `squares` per order."""
 
+    def signal(name: str, value: Column, squares: Column) -> Column:
+        return F.struct(F.lit(name).alias("signal"), value.alias("regular"), squares.alias("squares"))
 
-def _with_silent_days(daily: DataFrame) -> DataFrame:
-    """Add the days without sales, up to the shop's last, to the series that ever sell often enough for a level."""
+    orders = F.count("regular").cast("double")
+    signals = F.array(signal("sales", F.sum("regular"), F.sum(F.pow("regular", 2))), signal("orders", orders, orders))
+    days = _order_parts(tables, settings).groupBy("dimension", "name", DAY)
+    return days.agg(sales("sales").alias("sales"), signals.alias("both")).select("*", F.inline("both")).drop("both")
+
+
+def _with_silent_days(daily: DataFrame, cutoff: date) -> DataFrame:
+    """Add the days without sales, up to the cutoff, to the series that ever sell often enough for a level."""
     enough_days_by = F.lead(DAY, MIN_SELLING_DAYS - 1).over(Window.partitionBy(*SERIES).orderBy(DAY))
-    last_day = F.lit(daily.agg(F.max(DAY)).first()[0]).cast("date")
     days = (
         daily.withColumn("stretch", F.datediff(enough_days_by, DAY))
         .groupBy(*SERIES)
         .agg(F.min(DAY).alias("first"), F.min("stretch").alias("stretch"))
         .where(F.col("stretch") <= 2 * LEVEL_DAYS)
-        .select(*SERIES, F.explode(F.sequence("first", last_day)).alias(DAY))
+        .select(*SERIES, F.explode(F.sequence("first", F.date_sub(F.lit(cutoff), 1))).alias(DAY))
     )
     return days.join(daily, [*SERIES, DAY], "left").fillna(0.0, ["regular", "squares"])
 
@@ -92,13 +111,13 @@ def _with_level(days: DataFrame) -> DataFrame:
 
 
 def _shop_factors(days: DataFrame) -> DataFrame:
-    """Per dimension and day, the `factor` by which the shop as a whole explains sales above or below level."""
-    # The series furthest from its level has no say, or its own spike would pass for a festival.
+    """Per set of peers and day, the `factor` by which the shop as a whole explains values off their level."""
+    # The series furthest from its level has no say unless it is alone, or its spike would pass for a festival.
     oddest = F.max_by(F.struct("regular", "level"), F.abs(F.col("regular") - F.col("level")))
     shop_level = F.sum("level") - oddest.level
-    rise = F.coalesce(F.try_divide(F.sum("regular") - oddest.regular, shop_level), F.lit(1.0))
-    factors = days.groupBy("dimension", DAY).agg(rise.alias("rise"), shop_level.alias("shop_level"))
-    time_of_year = Window.partitionBy("dimension").orderBy(F.dayofyear(DAY))
+    rise = F.coalesce(F.try_divide(F.sum("regular") - oddest.regular, shop_level), oddest.regular / oddest.level)
+    factors = days.groupBy(*PEERS, DAY).agg(rise.alias("rise"), shop_level.alias("shop_level"))
+    time_of_year = Window.partitionBy(*PEERS).orderBy(F.dayofyear(DAY))
     same_time = F.collect_list(F.struct(DAY, "rise")).over(
         time_of_year.rangeBetween(-FESTIVAL_DRIFT_DAYS, FESTIVAL_DRIFT_DAYS)
     )
@@ -106,26 +125,24 @@ def _shop_factors(days: DataFrame) -> DataFrame:
     highest = F.when(F.size(other_years) > 0, F.greatest(F.array_max(other_years), F.lit(1.0)) * ORDINARY_SWING)
     lowest = F.least(F.array_max(other_years), F.lit(1.0)) / ORDINARY_SWING
     factor = F.greatest(F.least("rise", highest), lowest, F.lit(0.0))
-    return factors.withColumn("same_time", same_time).select("dimension", DAY, "shop_level", factor.alias("factor"))
+    return factors.withColumn("same_time", same_time).select(*PEERS, DAY, "shop_level", factor.alias("factor"))
 
 
-def score_days(daily: DataFrame) -> DataFrame:
-    """Add `expected_sales` and a `score` in standard deviations to every day on which a series has a level."""
-    days = snapshot(_with_level(_with_silent_days(daily)))
-    expected = F.col("level") * F.col("factor")
+def score_days(daily: DataFrame, cutoff: date) -> DataFrame:
+    """Add the `expected` regular value and a `score` in standard deviations to each day with a level."""
+    days = snapshot(_with_level(_with_silent_days(daily, cutoff)))
 
-    def steadied(amount: Column) -> Column:
-        """Anscombe's transform of the amount as a count of typical orders, which gives it variance 1."""
-        return 2 * F.sqrt(F.greatest(amount, F.lit(0.0)) / F.col("order_size") + 3 / 8)
+    def steadied(value: str) -> Column:
+        """Anscombe's transform of the value as a count of typical orders, which gives it variance 1."""
+        return 2 * F.sqrt(F.greatest(value, F.lit(0.0)) / F.col("order_size") + 3 / 8)
 
     # The factor is itself measured with noise, which matters for a series that is much of the shop.
     factor_variance = F.coalesce(F.try_divide("level", "shop_level"), F.lit(0.0))
-    residual = (steadied(F.col("regular")) - steadied(expected)) / F.sqrt(1 + factor_variance)
     noise = F.percentile(F.abs("residual"), 0.9).over(Window.partitionBy(*SERIES)) / NORMAL_NINTH_DECILE
     return (
-        days.join(_shop_factors(days), ["dimension", DAY])
-        .withColumns({"sales": or_zero("sales"), "residual": residual})
-        .withColumn("expected_sales", (F.col("sales") - F.col("regular") + expected).cast(MONEY_TOTAL))
+        days.join(_shop_factors(days), [*PEERS, DAY])
+        .withColumn("expected", F.col("level") * F.col("factor"))
+        .withColumn("residual", (steadied("regular") - steadied("expected")) / F.sqrt(1 + factor_variance))
         .withColumn("score", F.col("residual") / F.greatest(noise, F.lit(1.0)))
     )
 
@@ -133,11 +150,21 @@ def score_days(daily: DataFrame) -> DataFrame:
 def sales_anomaly_alerts(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, threshold: float = 4.5
 ) -> DataFrame:
-    """The days on which a product line or city is at least `threshold` standard deviations from expectation."""
+    """The days on which a product line, a city or the shop is `threshold` standard deviations from expectation."""
     tables = read_tables(spark, source, "order_line", "order_head", "product", "retail_calendar")
-    alerts = score_days(snapshot(daily_series(tables, settings))).where(F.abs("score") >= threshold)
-    return lookups.with_retail_period(alerts, tables.retail_calendar).select(
-        *SERIES, DAY, "trans_year", "trans_month", "sales", "expected_sales",
-        F.round("score", 2).alias("score"),
-        F.when(F.col("score") > 0, "spike").otherwise("drop").alias("direction"),
+    sold = or_zero("sales")
+    expected_sales = F.when(F.col("signal") == "sales", sold - F.col("regular") + F.col("expected"))
+    strongest = F.max_by(F.struct("signal", "score"), F.abs("score"))
+    alerts = (
+        score_days(snapshot(daily_series(tables, settings)), settings.cutoff)
+        .groupBy("dimension", "name", DAY)
+        .agg(
+            F.max(sold).alias("sales"),
+            F.max(expected_sales).cast(MONEY_TOTAL).alias("expected_sales"),
+            F.when(strongest.score > 0, "spike").otherwise("drop").alias("direction"),
+            strongest.signal.alias("signal"),
+            F.round(strongest.score, 2).alias("score"),
+        )
+        .where(F.abs("score") >= threshold)
     )
+    return lookups.with_retail_period(alerts, tables.retail_calendar)
