@@ -1,5 +1,6 @@
 """Stored tables under repeated, reordered and interrupted batches, and the CSV loader."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tests.warehouses import header, line
+from tillworks import DEFAULTS
 from tillworks.maintenance import daily_sales, order_headers, order_ranks
 from tillworks.maintenance.export_load import CSV_FORMAT, load_order_lines
 from tillworks.sources.incremental import IncrementalTable
@@ -117,6 +119,13 @@ def test_a_scheduled_restatement_takes_each_load_once(spark, warehouse, tmp_path
     assert run(3) == [(200, 300, "restated")]
 
 
+@pytest.mark.parametrize("job", [daily_sales.daily_sales_restatement, order_ranks.order_rank_incremental_merge])
+def test_lines_beyond_the_cutoff_appear_when_it_moves(spark, warehouse, tmp_path, job):
+    source = warehouse(order_line=[line("1"), line("2", paid="2024-02-25")])
+    assert job(spark, source, target=str(tmp_path)).count() == 1
+    assert job(spark, source, replace(DEFAULTS, cutoff=date(2024, 3, 1)), str(tmp_path)).count() == 2
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_awkward_values_survive_an_export_and_a_repeated_load(spark, rows, tmp_path):
     # Account ids made up to break a CSV reader.

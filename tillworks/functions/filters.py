@@ -50,10 +50,12 @@ def member_rules() -> dict[str, Column]:
 
 
 def by_member() -> Column:
+    """The marketplace line is a member purchase by a known account."""
     return all_of(member_rules().values())
 
 
 def by_video_member() -> Column:
+    """The video-shop line is a member purchase by a known member."""
     return (F.col("mbr_purchase_flag_ext") == 1) & F.col("eff_member_detail_id").isNotNull()
 
 

@@ -50,6 +50,7 @@ def city_tier(listed_tier: Column) -> Column:
 
 
 def city_type(listed_type: Column) -> Column:
+    """The marketing type as listed; unlisted cities are the others."""
     return F.coalesce(listed_type, F.lit(OTHER_CITY_TYPE))
 
 
@@ -58,6 +59,7 @@ def _period(in_period: Column, retail_year: Column, suffix: str) -> Column:
 
 
 def full_year_period(retail_year: Column, report_years: Sequence[int]) -> Column:
+    """Such as '2023_fy'. Other years, and days that the retail calendar lacks, are unclassified."""
     return _period(retail_year.isin(*report_years), retail_year, FULL_YEAR_SUFFIX)
 
 

@@ -1,4 +1,7 @@
-"""A stored table of sales per payment date, restated when lines for past days arrive late."""
+"""A stored table of sales per payment date, restated when lines for past days arrive late.
+
+The table takes every day with sales. The cutoff applies when it is read, so it can move between runs.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.filters import before
 from tillworks.functions.measures import sales, total
-from tillworks.plans.lines import sales_lines
+from tillworks.plans.lines import live_sales_lines
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.incremental import IncrementalTable
 from tillworks.sources.loads import catch_up
@@ -43,14 +47,15 @@ def add_lines(table: IncrementalTable, batch: str, order_line: DataFrame, settin
             .withColumn("merged_in", F.lit(batch))
         )
 
-    days = sales_lines(order_line, settings).groupBy("payment_confirm_date")
+    days = live_sales_lines(order_line, settings).groupBy("payment_confirm_date")
     table.apply(batch, days.agg(sales().alias("total_sales"), F.count("*").alias("added_lines")), merge)
 
 
-def sales_after(table: IncrementalTable, last_batch: str | None) -> DataFrame:
-    """All stored days, with their sales before the last batch and what that batch changed."""
+def sales_after(table: IncrementalTable, last_batch: str | None, settings: Settings = DEFAULTS) -> DataFrame:
+    """The days before the cutoff, with their sales before the last batch and what that batch changed."""
     in_batch = F.col("merged_in") == last_batch
-    days = table.read().withColumns(
+    reported = table.read().where(before("payment_confirm_date", settings.cutoff))
+    days = reported.withColumns(
         {
             "previous_sales": F.when(in_batch, F.col("previous_sales")).otherwise(F.col("total_sales")),
             "added_lines": F.when(in_batch, F.col("added_lines")).otherwise(0),
@@ -70,4 +75,4 @@ def daily_sales_restatement(
     table = sales_table(spark, target_or_scratch(spark, target, "daily-sales"))
     new_year = datetime.combine(settings.this_year.days.start, time.min)
     add = partial(add_lines, table, settings=settings)
-    return sales_after(table, catch_up(table, read_table(spark, source, "order_line"), [new_year], add))
+    return sales_after(table, catch_up(table, read_table(spark, source, "order_line"), [new_year], add), settings)

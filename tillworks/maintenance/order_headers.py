@@ -17,6 +17,7 @@ SCHEMA = """parent_order_id string, city string, payment_confirm_time timestamp_
 
 
 def header_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> IncrementalTable:
+    """The stored table of one header per order."""
     return IncrementalTable.keyed(spark, path, SCHEMA, "parent_order_id", buckets)
 
 

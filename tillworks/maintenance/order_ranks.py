@@ -1,4 +1,8 @@
-"""Lifetime order ranks, updated from newly loaded lines without reading the old ones again."""
+"""Lifetime order ranks, updated from newly loaded lines without reading the old ones again.
+
+The table takes every paid order. The cutoff applies when it is read, so it can move between runs;
+later orders never affect the ranks of earlier ones.
+"""
 
 from __future__ import annotations
 
@@ -8,21 +12,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.filters import before
 from tillworks.operators.skew import HotKeys
 from tillworks.plans import history
-from tillworks.plans.lines import history_lines
+from tillworks.plans.lines import live_history_lines
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.incremental import DEFAULT_BUCKETS, IncrementalTable
 from tillworks.sources.loads import catch_up
 from tillworks.sources.scratch import target_or_scratch
 from tillworks.sources.warehouse import read_table
 
-# The last three columns say what the batch named in `merged_in` did to the row.
+# `previous_time` and `previous_rank` are the row's values before the batch named in `merged_in`.
 SCHEMA = """kyid string, parent_order_id string, porder_time timestamp_ntz, rnk_in_life bigint,
-    previous_rank bigint, change_type string, merged_in string"""
+    previous_time timestamp_ntz, previous_rank bigint, merged_in string"""
 
 
 def rank_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> IncrementalTable:
+    """The stored ranks, with all of a member's orders in one bucket."""
     return IncrementalTable.keyed(spark, path, SCHEMA, "kyid", buckets)
 
 
@@ -43,22 +49,28 @@ def merge_lines(table: IncrementalTable, batch: str, order_line: DataFrame, sett
                 F.min("rnk_in_life").alias("previous_rank"),
             )
         )
-        moved = (F.col("porder_time") != F.col("previous_time")) | (F.col("rnk_in_life") != F.col("previous_rank"))
-        change = F.when(F.col("previous_rank").isNull(), "inserted").when(moved, "updated").otherwise("unchanged")
-        renumbered = history.rank_orders(orders, hot).withColumns({"change_type": change, "merged_in": F.lit(batch)})
-        return hot.join(stored, members, on="kyid", how="left_anti").unionByName(renumbered.drop("previous_time"))
+        renumbered = history.rank_orders(orders, hot).withColumn("merged_in", F.lit(batch))
+        return hot.join(stored, members, on="kyid", how="left_anti").unionByName(renumbered)
 
-    table.apply(batch, history.shopper_orders(history_lines(order_line, settings)), merge)
+    table.apply(batch, history.shopper_orders(live_history_lines(order_line, settings)), merge)
 
 
-def ranks_after(table: IncrementalTable, last_batch: str | None) -> DataFrame:
-    """All stored ranks, with the rank before the last batch and what that batch changed."""
+def ranks_after(table: IncrementalTable, last_batch: str | None, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ranks of orders paid before the cutoff, with the rank before the last batch and what that batch changed."""
     in_batch = F.col("merged_in") == last_batch
-    effects = {
-        "previous_rank": F.when(in_batch, F.col("previous_rank")).otherwise(F.col("rnk_in_life")),
-        "change_type": F.when(in_batch, F.col("change_type")).otherwise("unchanged"),
-    }
-    return table.read().withColumns(effects).drop("merged_in")
+    old_time = F.when(in_batch, F.col("previous_time")).otherwise(F.col("porder_time"))
+    old_rank = F.when(in_batch, F.col("previous_rank")).otherwise(F.col("rnk_in_life"))
+    was_listed = old_time < F.lit(settings.cutoff)
+    moved = (F.col("porder_time") != old_time) | (F.col("rnk_in_life") != old_rank)
+    listed = table.read().where(before("porder_time", settings.cutoff))
+    return listed.select(
+        "kyid",
+        "parent_order_id",
+        "porder_time",
+        "rnk_in_life",
+        F.when(was_listed, old_rank).alias("previous_rank"),
+        F.when(was_listed & moved, "updated").when(was_listed, "unchanged").otherwise("inserted").alias("change_type"),
+    )
 
 
 def order_rank_incremental_merge(
@@ -71,4 +83,4 @@ def order_rank_incremental_merge(
     table = rank_table(spark, target_or_scratch(spark, target, "ranks"))
     new_year = datetime.combine(settings.this_year.days.start, time.min)
     merge = partial(merge_lines, table, settings=settings)
-    return ranks_after(table, catch_up(table, read_table(spark, source, "order_line"), [new_year], merge))
+    return ranks_after(table, catch_up(table, read_table(spark, source, "order_line"), [new_year], merge), settings)

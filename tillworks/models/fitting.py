@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tillworks.session import in_parallel
 
-REGULARISATION = 0.005
+# Coefficients are pulled toward 0 as if by this many examples, which matters only when there are few.
+SHRINKAGE = 20
 FOLDS = 3
 PRIOR_WEIGHT = 0.01
 
@@ -24,6 +25,10 @@ def log_amount(amount: Column | str) -> Column:
     return F.log1p(F.greatest(amount, F.lit(0)))
 
 
+def regularisation(examples: int) -> float:
+    return SHRINKAGE / max(examples, 1)
+
+
 def fit_classifier(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
     """A logistic regression of a 0/1 label.
 
@@ -32,7 +37,8 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], label: str) ->
     prior = examples.sparkSession.range(0, 2, 1, 1).select(
         *(F.lit(0.0).alias(name) for name in features), F.col("id").alias(label), F.lit(PRIOR_WEIGHT).alias("weight")
     )
-    regression = LogisticRegression(labelCol=label, weightCol="weight", regParam=REGULARISATION, maxIter=40, tol=1e-5)
+    penalty = regularisation(examples.count())
+    regression = LogisticRegression(labelCol=label, weightCol="weight", regParam=penalty, maxIter=40, tol=1e-5)
     stages = [VectorAssembler(inputCols=list(features), outputCol="features"), regression]
     return Pipeline(stages=stages).fit(examples.select(*features, label, F.lit(1.0).alias("weight")).union(prior))
 

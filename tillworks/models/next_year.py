@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.measures import or_zero, sales
-from tillworks.models.fitting import REGULARISATION, fit_classifier, log_amount, with_score
+from tillworks.models.fitting import fit_classifier, log_amount, regularisation, with_score
 from tillworks.operators.lookups import on_calendar_days
 from tillworks.operators.sizing import broadcast_if_small
 from tillworks.plans.lines import history_lines, member_lines
@@ -102,11 +102,11 @@ def member_return_model(
 def _with_spend_if_buying(shoppers: DataFrame, buyers: DataFrame) -> DataFrame:
     """Add `if_buying`: the mean of a log-normal spend whose centre is fitted on past `buyers`."""
     buyers = buyers.withColumn("label", F.log("next_spend"))
-    seen = buyers.agg(F.min("label").alias("least"), F.max("label").alias("most")).first()
+    seen = buyers.agg(F.min("label").alias("least"), F.max("label").alias("most"), F.count("*").alias("rows")).first()
     if seen.least == seen.most:
         return shoppers.withColumn("if_buying", F.coalesce(F.exp(F.lit(seen.most)), F.lit(0.0)))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    model = Pipeline(stages=[assembler, LinearRegression(regParam=REGULARISATION)]).fit(buyers)
+    model = Pipeline(stages=[assembler, LinearRegression(regParam=regularisation(seen.rows))]).fit(buyers)
     centre, variance = F.least("prediction", F.lit(seen.most)), model.stages[-1].summary.meanSquaredError
     return model.transform(shoppers).withColumn("if_buying", F.exp(centre + variance / 2))
 

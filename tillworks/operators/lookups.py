@@ -32,6 +32,7 @@ def on_calendar_days(lines: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def with_product(lines: DataFrame, product: DataFrame, *columns: Column | str) -> DataFrame:
+    """Add columns of the product master; a relisted SKU's lines appear once per listing."""
     return lines.join(broadcast_if_small(product.select("sku_id", *columns)), "sku_id", "left")
 
 

@@ -38,6 +38,7 @@ REPORTS = tuple(report for section in PACK_SECTIONS.values() for report in secti
 
 
 def paid_headers(order_head: DataFrame, settings: Settings) -> DataFrame:
+    """(parent_order_id, delivery_city) for each header paid before the cutoff, repeats included."""
     paid = order_head.where(before("payment_confirm_time", settings.cutoff))
     return paid.select("parent_order_id", F.col("city").alias("delivery_city"))
 
@@ -49,6 +50,7 @@ def order_cities(order_head: DataFrame, settings: Settings) -> DataFrame:
 
 
 def line_fact(tables: Tables, settings: Settings) -> DataFrame:
+    """`COLUMNS` for every sales line, once per delivery city and type entry."""
     hot = HotKeys.find(tables.order_line, "parent_order_id")
     cities = order_cities(tables.order_head, settings)
     lines = hot.join(sales_lines(tables.order_line, settings), cities, on="parent_order_id")

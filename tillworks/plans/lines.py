@@ -47,6 +47,11 @@ def history_lines(order_line: DataFrame, settings: Settings) -> DataFrame:
     return _sales(order_line, settings, settings.cutoff, filters.GIFT_AS_MARKED).where(filters.by_member())
 
 
+def live_history_lines(order_line: DataFrame, settings: Settings) -> DataFrame:
+    """History lines without a cutoff, for jobs that follow the feed."""
+    return _sales(order_line, settings, None, filters.GIFT_AS_MARKED).where(filters.by_member())
+
+
 def video_member_lines(dy_line: DataFrame, settings: Settings) -> DataFrame:
     """Video-shop member lines before the cutoff, under the marketplace's column names.
 

@@ -39,6 +39,7 @@ COLUMNS = (
 
 
 def order_ranks(order_line: DataFrame, settings: Settings, hot: HotKeys) -> DataFrame:
+    """(kyid, parent_order_id, porder_time, rnk_in_life) over all history before the cutoff."""
     return history.rank_orders(history.shopper_orders(history_lines(order_line, settings)), hot)
 
 
@@ -73,6 +74,7 @@ def _dated_member_lines(tables: Tables, settings: Settings) -> DataFrame:
 
 
 def member_table(tables: Tables, settings: Settings) -> DataFrame:
+    """All `COLUMNS` for every member line, once per combination of its lookup matches."""
     hot = HotKeys.find(tables.order_line, "kyid", "member_detail_id", "parent_order_id", "platform_order_id")
     lines = _dated_member_lines(tables, settings)
     lines = with_life_stages(lines, tables, settings, hot, members.scalpers(tables, hot))

@@ -52,6 +52,7 @@ def with_products(lines: DataFrame, tables: Tables) -> DataFrame:
 
 
 def line_fact(tables: Tables, settings: Settings) -> DataFrame:
+    """`COLUMNS` for every shopper line, once per matching product row, adult entry and focus window."""
     lines = lookups.with_retail_period(shopper_lines(tables.order_line, settings), tables.retail_calendar)
     return with_products(reports.with_sales_periods(lines, settings), tables).select(*COLUMNS)
 

@@ -43,11 +43,13 @@ def payments(tables: Tables, settings: Settings, paid_before: date | None) -> Da
 
 
 def first_payments(tables: Tables, settings: Settings) -> DataFrame:
+    """One row per order paid before the run date, with its earliest time in either feed."""
     paid = payments(tables, settings, settings.run_date)
     return paid.groupBy("parent_order_id").agg(F.min("payment_confirm_time").alias("payment_confirm_time"))
 
 
 def order_ranks(tables: Tables, settings: Settings, hot: HotKeys) -> DataFrame:
+    """(kyid, parent_order_id, porder_time, rnk_in_life) over all history before the cutoff."""
     orders = video_member_lines(tables.dy_line, settings).select("kyid", "parent_order_id").distinct()
     times = first_payments(tables, settings).withColumnRenamed("payment_confirm_time", "porder_time")
     return history.rank_orders(hot.join(orders, times, on="parent_order_id"), hot)
@@ -81,6 +83,7 @@ def with_product_labels(lines: DataFrame, tables: Tables, settings: Settings) ->
 
 
 def member_table(tables: Tables, settings: Settings) -> DataFrame:
+    """All `COLUMNS` for each of this year's member lines, once per combination of its lookup matches."""
     hot = HotKeys.find(video_member_lines(tables.dy_line, settings), "kyid", "parent_order_id")
     lines = with_life_stages(this_years_lines(tables.dy_line, settings), tables, settings, hot)
     # Ranks attach by order alone: each line of an order shared by two members gets both ranks.

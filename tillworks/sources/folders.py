@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# `Folder.is_complete` needs the marker file, which some clusters switch off.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class Folder:
     """A path on a file system that Spark can reach: local, HDFS or an object store."""
@@ -50,7 +53,7 @@ class OwnFolder(Folder):
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Write `rows` here and return them as read back."""
-        rows.write.mode("append").parquet(self.path)
+        rows.write.options(**MARK_COMPLETE).mode("append").parquet(self.path)
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path)
 
     def discard(self) -> None:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillworks.sources.folders import Folder
+from tillworks.sources.folders import MARK_COMPLETE, Folder
 from tillworks.sources.warehouse import catalog_name
 
 # Writes rows under a name and returns them as stored.
@@ -34,7 +34,7 @@ def replace_table(rows: DataFrame, target: str) -> DataFrame:
         writer.saveAsTable(table)
         return spark.table(table)
     _refuse_foreign_content(Folder(spark, target))
-    writer.save(target)
+    writer.options(**MARK_COMPLETE).save(target)
     return spark.read.schema(rows.schema).parquet(target)
 
 

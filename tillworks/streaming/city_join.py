@@ -62,6 +62,7 @@ def _with_clock(rows: DataFrame, heartbeats: DataFrame, load_time: str, clock: s
 
 
 def writer(home: StreamHome, settings: Settings = DEFAULTS) -> DataStreamWriter:
+    """Pairs are appended as they form, and lines without a header when their wait is over."""
     lines = live_sales_lines(home.feed("order_line"), settings).select(
         ORDER, "sku_id", "order_rrp_amount", F.col("load_time").alias("line_load_time")
     )

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tillworks.operators.sizing import input_bytes
 from tillworks.session import SHUFFLE_PARTITIONS, in_parallel, session_conf
-from tillworks.sources.folders import Folder
+from tillworks.sources.folders import MARK_COMPLETE, Folder
 from tillworks.sources.loads import load_ends, load_number
 from tillworks.sources.schemas import SCHEMAS
 from tillworks.sources.scratch import target_or_scratch
@@ -105,7 +105,7 @@ class StreamHome:
             if not backlog.is_complete():
                 load = by_time if "load_time" in rows.columns else F.pmod(F.hash(*rows.columns), F.lit(batches))
                 loads = rows.withColumn("load", F.lpad(load.cast("string"), 6, "0")).write.partitionBy("load")
-                loads.mode("overwrite").option("partitionOverwriteMode", "static").parquet(backlog.path)
+                loads.mode("overwrite").options(partitionOverwriteMode="static", **MARK_COMPLETE).parquet(backlog.path)
             return backlog
 
         return in_parallel(self.spark, write, history)

@@ -23,6 +23,7 @@ def labelled(order_line: DataFrame, lookups: Tables, settings: Settings) -> Data
 
 
 def writer(home: StreamHome, lookups: Tables, settings: Settings = DEFAULTS) -> DataStreamWriter:
+    """Appends to a Parquet sink, whose log makes each batch visible exactly once to Spark's readers."""
     return labelled(home.feed("order_line"), lookups, settings).writeStream.format("parquet").option("path", home.table)
 
 

@@ -32,6 +32,7 @@ def table(home: StreamHome, buckets: int = DEFAULT_BUCKETS) -> IncrementalTable:
 
 
 def bursts(payments: DataFrame) -> DataFrame:
+    """The sessions of (kyid, payment_confirm_time, parent_order_id, pieces) rows that hold enough orders."""
     return (
         with_session_start(payments, "kyid", "payment_confirm_time", MAX_GAP, min_events=MIN_ORDERS)
         .groupBy("kyid", F.col("session_start").alias("burst_start"))
@@ -50,6 +51,7 @@ def _replace_accounts(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
 
 
 def writer(home: StreamHome, settings: Settings = DEFAULTS, buckets: int = DEFAULT_BUCKETS) -> DataStreamWriter:
+    """Each batch is logged, and then replaces the stored bursts of its accounts."""
     stored_bursts, log = table(home, buckets), f"{home.folder.path}/payments"
     payment = ["kyid", "payment_confirm_time", "parent_order_id"]
 
