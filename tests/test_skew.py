@@ -5,7 +5,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
+from tillworks.operators import skew
 from tillworks.operators.ranking import number_rows
+from tillworks.operators.sizing import input_bytes
 from tillworks.operators.skew import PIECE_ROWS_KEY, HotKeys
 from tillworks.session import session_conf
 
@@ -39,6 +41,17 @@ def test_only_hot_values_of_hot_columns_are_reported(skewed):
     assert rows_of(hot.pieces["key"], "key") == [(0,), (None,)]
 
 
+def test_most_files_of_a_huge_table_are_not_examined(spark, skewed, tmp_path, monkeypatch):
+    """Each file also has a hot value of its own, which shows whether it was read."""
+    skewed.withColumn("file", F.spark_partition_id()).write.mode("append").parquet(str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path)).where("id >= 0").select("key", "file")
+    monkeypatch.setattr(skew, "EXAMINED_BYTES", input_bytes(stored) // 2)
+    hot = HotKeys.find(stored, "key", "file")
+    assert rows_of(hot.pieces["key"], "key") == [(0,), (None,)]
+    assert 0 < hot.pieces["file"].count() < 24
+    assert HotKeys.find(stored.union(stored), "file").pieces["file"].count() == 24
+
+
 def test_small_inputs_are_not_examined(spark):
     failing_if_run = spark.range(10).select(F.raise_error(F.lit("examined")).cast("int").alias("key"))
     assert HotKeys.find(failing_if_run, "key").pieces == {}

@@ -7,8 +7,10 @@ second join reuses the partitioning, and both are the rule here. So hot keys are
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ TRIVIAL_BYTES_PER_ROW = 256
 SAMPLES_PER_PIECE = 32
 PIECES_PER_PARTITION = 4
 MAX_PIECES = 65_536
+# Of a larger input, only files adding up to about this much are examined.
+EXAMINED_BYTES = 128 << 30
 
 
 def _piece_rows(spark: SparkSession) -> int:
@@ -33,6 +37,17 @@ def is_trivial(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _piece_rows(rows.sparkSession) * TRIVIAL_BYTES_PER_ROW
 
 
+def _from_some_files(rows: DataFrame) -> DataFrame:
+    """Skip most files of a huge table unread. Rows that do not come from one table's files are all kept."""
+    one_in = input_bytes(rows) // EXAMINED_BYTES
+    if one_in > 1:
+        with suppress(AnalysisException):
+            some = rows.where(F.xxhash64(rows.metadataColumn("_metadata")["file_name"]) % one_in == 0)
+            if not some.isEmpty():
+                return some
+    return rows
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """For each examined column that has hot values: those values, and into how many pieces to cut each.
@@ -54,7 +69,7 @@ class HotKeys:
         spark = rows.sparkSession
         fraction = min(1.0, SAMPLES_PER_PIECE / _piece_rows(spark))
         pieces = min(MAX_PIECES, PIECES_PER_PARTITION * int(spark.conf.get(SHUFFLE_PARTITIONS)))
-        sample = rows.select(*columns).sample(fraction, seed=0).persist()
+        sample = _from_some_files(rows).select(*columns).sample(fraction, seed=0).persist()
         try:
             per_piece = max(fraction * _piece_rows(spark), sample.count() / pieces)
             found = {}
