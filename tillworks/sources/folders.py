@@ -23,6 +23,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute form of the path, with its scheme."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -39,6 +44,14 @@ class Folder:
         self._files.mkdirs(self._path)
         return self
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make this path a new file."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, destination: Folder) -> None:
         if not self._files.rename(self._path, destination._path):
             raise OSError(f"could not move {self.path} to {destination.path}")
