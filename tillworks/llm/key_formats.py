@@ -11,6 +11,7 @@ import re
 INTEGER, OCTETS, OBJECT_ID, SEQUENCE, CONSTRUCTED = 0x02, 0x04, 0x06, 0x30, 0x20
 MAX_DEPTH = 16
 OPENSSH_MARK = b"openssh-key-v1\0"
+KEY_OPENINGS = (bytes([SEQUENCE]), OPENSSH_MARK)
 URL_SAFE = str.maketrans("-_", "+/")
 
 # (tag, content); the content of a constructed element is a list of elements.

@@ -7,6 +7,9 @@ candidate: it is decoded, and reported if the bytes parse as a private key or a
 
 from __future__ import annotations
 
+import bisect
+import itertools
+import math
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.corpus import whole_text
-from tillworks.llm.key_formats import from_base64, is_signed_token, private_key
+from tillworks.llm.key_formats import KEY_OPENINGS, from_base64, is_signed_token, private_key
 from tillworks.llm.tasks import ship_library
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -31,11 +34,11 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 # Key files break their lines; in JSON or source code the breaks are spelt out.
 LINE_BREAK = r"(?:\r?\n[\x20\t]*|(?:\\r)?\\n)"
 BASE64_LINE = re.compile(rf"{LINE_BREAK}?([A-Za-z0-9+/_-]+)")
-BASE64_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-]{{40,}}(?:{LINE_BREAK}[A-Za-z0-9+/_-]+)*")
+BASE64_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-](?<!\\n)[A-Za-z0-9+/_-]{{39,}}(?:{LINE_BREAK}[A-Za-z0-9+/_-]+)*")
 HEX_CANDIDATE = re.compile(r"[0-9A-Fa-f]{48,}")
-TOKEN_CANDIDATE = re.compile(r"(?<![\w-])(?=(e[\w-]{9,})\.[\w-]*\.([\w-]{40,}))", re.ASCII)
-# No key is longer than this many lines of a block.
-MAX_KEY_LINES = 256
+TOKEN_CANDIDATE = re.compile(r"(?:(?<![\w-])|(?<=\\n))(?=(e[\w-]{9,})\.[\w-]*\.([\w-]{40,}))", re.ASCII)
+# Over twice the base64 of a 16,384-bit RSA key.
+MAX_KEY_CHARS = 32_768
 # Every secret holds one of these. Arrow's automaton finds the few texts that do, far faster than `re` could.
 SUSPECT = rf"(?i:{ASSIGN.pattern})|{ACCESS.pattern}|{HEX.pattern}|[A-Za-z0-9+/_-]{{40}}"
 MAX_WRAPPINGS = 2
@@ -117,19 +120,19 @@ def _confirmed(text: str, wrappings: int) -> Iterator[Span]:
 
 
 def _in_base64_lines(text: str, lines: list[re.Match], wrappings: int) -> Iterator[Span]:
-    """A secret may start at any line of a block. Its own lengths say where it ends."""
-    end = 0
-    for first, line in enumerate(lines):
-        following = lines[first : first + MAX_KEY_LINES]
-        if line.start(1) < end or not (found := _secret_in(from_base64("".join(part[1] for part in following)), wrappings)):
+    """A key may start at any line of a block, and its own lengths say where it ends. Wrapped text starts the block."""
+    block, end = "".join(line[1] for line in lines), 0
+    offsets = list(itertools.accumulate((len(line[1]) for line in lines), initial=0))
+    for line, offset in zip(lines, offsets):
+        if line.start(1) < end or (offset and not from_base64(block[offset : offset + 24]).startswith(KEY_OPENINGS)):
             continue
-        characters = -(-4 * found[1] // 3)
-        for part in following:
-            end, characters = min(part.start(1) + characters, part.end(1)), characters - len(part[1])
-            if characters <= 0:
-                break
-        end += text.startswith("=", end) + text.startswith("==", end)
-        yield Span(found[0], line.start(1), end)
+        data = from_base64(block[offset : offset + MAX_KEY_CHARS] if offset else block)
+        if found := _secret_in(data, 0 if offset else wrappings):
+            reach = offset + math.ceil(4 * found[1] / 3)
+            last = bisect.bisect_left(offsets, reach) - 1
+            end = lines[last].start(1) + reach - offsets[last]
+            end += text.startswith("=", end) + text.startswith("==", end)
+            yield Span(found[0], line.start(1), end)
 
 
 def _secret_in(data: bytes, wrappings: int) -> tuple[str, int] | None:
