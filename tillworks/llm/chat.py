@@ -44,6 +44,9 @@ class ChatTemplate:
     other: tuple[str, str, str] = ("[ROLE]", "[/ROLE]", "[/TURN]")
 
     def __post_init__(self) -> None:
+        closings = {*self.other[1:], *(role.closing for role in self.roles.values())}
+        if len({*self.openings} - closings) < len(self.openings):
+            raise ValueError("every role needs an opening of its own")
         for control in self.controls:
             if len(control) < 2 or ESCAPE in control:
                 raise ValueError(f"control string {control!r} is too short or holds the escape character")
@@ -54,6 +57,10 @@ class ChatTemplate:
         if unknown := {state for moves in self.transitions.values() for state in moves.values()} - {*self.transitions}:
             raise ValueError(f"state {min(unknown)!r} is not declared")
 
+    @property
+    def openings(self) -> list[str]:
+        return [self.other[0], *(role.opening for role in self.roles.values())]
+
     @property
     def controls(self) -> list[str]:
         return sorted({*self.other, *(mark for role in self.roles.values() for mark in (role.opening, role.closing))})
@@ -88,7 +95,6 @@ class ChatTemplate:
 
     def parse(self, formatted: Column) -> Column:
         """The turns (role, text) from which `formatted` was made."""
-        openings = [self.other[0], *(role.opening for role in self.roles.values())]
 
         def inside(turn: Column, opening: str, closing: str) -> Column:
             return F.substring(turn, len(opening) + 1, F.length(turn) - len(opening) - len(closing))
@@ -102,7 +108,7 @@ class ChatTemplate:
                 text = F.when(turn.startswith(marks.opening), inside(turn, marks.opening, marks.closing)).otherwise(text)
             return F.struct(role.alias("role"), self.unescape(text).alias("text"))
 
-        turns = F.split(formatted, f"(?={'|'.join(map(re.escape, openings))})")
+        turns = F.split(formatted, f"(?={'|'.join(map(re.escape, self.openings))})")
         return F.transform(F.array_remove(turns, ""), read)
 
 
