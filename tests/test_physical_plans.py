@@ -6,6 +6,7 @@ import pytest
 
 from tillworks import DEFAULTS
 from tillworks.operators.sizing import BROADCAST_BYTES_KEY
+from tillworks.operators.skew import PIECE_ROWS_KEY
 from tillworks.plans import city_sales, marketplace, product_sales, video
 from tillworks.session import session_conf
 from tillworks.sources.warehouse import read_tables
@@ -43,8 +44,7 @@ def test_a_product_report_scans_once_and_shuffles_only_subtotals(spark, sample_w
     assert "parent_order_id" not in columns and "load_time" not in columns
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_a_full_year_report_on_a_large_table_skips_other_years_at_the_scan(spark, sample_warehouse, plan_of):
+def test_a_full_year_report_skips_other_years_at_the_scan(spark, sample_warehouse, plan_of):
     (scan,) = order_line_scans(plan_of(product_sales.fy_sales_total(spark, sample_warehouse)))
     assert "GreaterThanOrEqual(payment_confirm_time,2022-01-03T00:00)" in scan
     assert "LessThan(payment_confirm_time,2024-01-01T00:00)" in scan
@@ -66,3 +66,23 @@ def test_member_tables_broadcast_only_the_hand_kept_lookups(spark, sample_wareho
 def test_lookups_over_the_size_limit_are_not_broadcast(spark, sample_warehouse, plan_of):
     with session_conf(spark, {BROADCAST_BYTES_KEY: "100"}):
         assert "Broadcast" not in plan_of(product_sales.fy_sales_total(spark, sample_warehouse))
+
+
+def test_a_filter_on_the_member_table_reaches_the_scan_past_the_salt(spark, sample_warehouse, plan_of):
+    with session_conf(spark, {PIECE_ROWS_KEY: "100"}):
+        table = marketplace.member_table(read_tables(spark, sample_warehouse, *marketplace.SOURCES), DEFAULTS)
+    plan = plan_of(table.where("payment_confirm_time >= TIMESTAMP_NTZ '2024-02-01 00:00:00'"))
+    assert ["kyid", "_salt"] in shuffle_keys(plan)
+    assert "GreaterThanOrEqual(payment_confirm_time,2024-02-01T00:00)" in order_line_scans(plan)[0]
+
+
+@pytest.mark.parametrize("piece_rows", ["100", "50000"])
+def test_cohorts_and_ranks_share_one_scan(spark, sample_warehouse, plan_of, piece_rows):
+    with session_conf(spark, {PIECE_ROWS_KEY: piece_rows, "spark.sql.adaptive.enabled": "false"}):
+        plan = plan_of(marketplace.member_table(read_tables(spark, sample_warehouse, *marketplace.SOURCES), DEFAULTS))
+    assert sum("EqualTo(is_gwp,N)" in scan for scan in order_line_scans(plan)) == 1
+
+
+def test_a_year_to_date_city_report_thins_the_headers_before_their_shuffle(spark, sample_warehouse, plan_of):
+    steps = plan_of(city_sales.ytd_sales_by_city(spark, sample_warehouse)).partition("order_head.parquet")[0]
+    assert "LeftSemi" in steps.rpartition("Exchange hashpartitioning(parent_order_id")[2]

@@ -5,9 +5,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
-from tillworks.operators import skew
+from tillworks.operators.bloom import maybe_among
 from tillworks.operators.ranking import number_rows
-from tillworks.operators.sizing import input_bytes
+from tillworks.operators.sizing import BROADCAST_BYTES_KEY
 from tillworks.operators.skew import PIECE_ROWS_KEY, HotKeys
 from tillworks.session import session_conf
 
@@ -41,15 +41,19 @@ def test_only_hot_values_of_hot_columns_are_reported(skewed):
     assert rows_of(hot.pieces["key"], "key") == [(0,), (None,)]
 
 
-def test_most_files_of_a_huge_table_are_not_examined(spark, skewed, tmp_path, monkeypatch):
-    """Each file also has a hot value of its own, which shows whether it was read."""
-    skewed.withColumn("file", F.spark_partition_id()).write.mode("append").parquet(str(tmp_path))
-    stored = spark.read.parquet(str(tmp_path)).where("id >= 0").select("key", "file")
-    monkeypatch.setattr(skew, "EXAMINED_BYTES", input_bytes(stored) // 2)
-    hot = HotKeys.find(stored, "key", "file")
-    assert rows_of(hot.pieces["key"], "key") == [(0,), (None,)]
-    assert 0 < hot.pieces["file"].count() < 24
-    assert HotKeys.find(stored.union(stored), "file").pieces["file"].count() == 24
+def test_a_key_that_lies_in_few_files_is_found_and_uses_all_its_pieces(spark, skewed, tmp_path):
+    skewed.selectExpr("id", f"if(id < {ROWS // 8}, -1, id) key").write.mode("append").parquet(str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path)).coalesce(1)
+    hot = HotKeys.find(stored, "key")
+    ((key, pieces),) = rows_of(hot.pieces["key"])
+    sizes = [size for _, size in rows_of(hot.salted(stored, "key").where("key = -1").groupBy("_salt").count())]
+    assert key == -1 and len(sizes) == pieces >= 4 and max(sizes) < 1.3 * min(sizes)
+
+
+def test_a_bloom_filter_keeps_all_wanted_rows_and_few_others(spark):
+    with session_conf(spark, {BROADCAST_BYTES_KEY: "4000"}):
+        kept = {row.id for row in maybe_among(spark.range(20_000), spark.range(1000), "id").collect()}
+    assert kept >= set(range(1000)) and len(kept) < 1400
 
 
 def test_small_inputs_are_not_examined(spark):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES_KEY = "spark.tillworks.broadcastBytes"
@@ -15,10 +15,13 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_KEY, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a lookup for broadcast if its files are small; otherwise leave it to a shuffle join.
 
     Meant for lookups that are filters, projections or aggregates of what they read.
     """
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_BYTES_KEY, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(lookup) if input_bytes(lookup) <= limit else lookup
+    return F.broadcast(lookup) if input_bytes(lookup) <= broadcast_limit(lookup.sparkSession) else lookup

@@ -7,10 +7,8 @@ second join reuses the partitioning, and both are the rule here. So hot keys are
 
 from __future__ import annotations
 
-from contextlib import suppress
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,28 +22,22 @@ TRIVIAL_BYTES_PER_ROW = 256
 SAMPLES_PER_PIECE = 32
 PIECES_PER_PARTITION = 4
 MAX_PIECES = 65_536
-# Of a larger input, only files adding up to about this much are examined.
-EXAMINED_BYTES = 128 << 30
+# These tell the lines of a key apart, and jobs on lines read them anyway. Other rows are salted by all columns.
+LINE_COLUMNS = ("parent_order_id", "sku_id", "kyid", "payment_confirm_time")
 
 
 def _piece_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(PIECE_ROWS_KEY, str(DEFAULT_PIECE_ROWS)))
 
 
-def is_trivial(rows: DataFrame) -> bool:
+def _is_trivial(rows: DataFrame) -> bool:
     """Whether `rows` reads so little that no key in it can overload a task."""
     return input_bytes(rows) <= _piece_rows(rows.sparkSession) * TRIVIAL_BYTES_PER_ROW
 
 
-def _from_some_files(rows: DataFrame) -> DataFrame:
-    """Skip most files of a huge table unread. Rows that do not come from one table's files are all kept."""
-    one_in = input_bytes(rows) // EXAMINED_BYTES
-    if one_in > 1:
-        with suppress(AnalysisException):
-            some = rows.where(F.xxhash64(rows.metadataColumn("_metadata")["file_name"]) % one_in == 0)
-            if not some.isEmpty():
-                return some
-    return rows
+def _telling_columns(rows: DataFrame) -> tuple[str, ...]:
+    are_lines = {"parent_order_id", "sku_id"} <= set(rows.columns)
+    return tuple(column for column in rows.columns if column in LINE_COLUMNS or not are_lines)
 
 
 @dataclass(frozen=True)
@@ -53,9 +45,12 @@ class HotKeys:
     """For each examined column that has hot values: those values, and into how many pieces to cut each.
 
     The figures come from a sample and affect only the balance of a job, never its result.
+    `varied` names the columns whose hot values were seen to spread well by a hash of `salt_columns`.
     """
 
     pieces: dict[str, DataFrame]
+    salt_columns: tuple[str, ...] = ()
+    varied: tuple[str, ...] = ()
 
     @classmethod
     def find(cls, rows: DataFrame, *columns: str) -> HotKeys:
@@ -64,21 +59,25 @@ class HotKeys:
         A value is hot if it fills more than one piece, and a piece is at least 1/MAX_PIECES
         of the rows. That bounds the number of hot values, so they are safe to broadcast.
         """
-        if is_trivial(rows):
+        if _is_trivial(rows):
             return cls({})
         spark = rows.sparkSession
         fraction = min(1.0, SAMPLES_PER_PIECE / _piece_rows(spark))
         pieces = min(MAX_PIECES, PIECES_PER_PARTITION * int(spark.conf.get(SHUFFLE_PARTITIONS)))
-        sample = _from_some_files(rows).select(*columns).sample(fraction, seed=0).persist()
+        salt_columns = _telling_columns(rows)
+        sample = rows.sample(fraction, seed=0).select(*columns, F.xxhash64(*salt_columns).alias("_row")).persist()
         try:
             per_piece = max(fraction * _piece_rows(spark), sample.count() / pieces)
-            found = {}
+            found, varied = {}, []
             for column in columns:
-                hot = sample.groupBy(column).agg(F.ceil(F.count("*") / per_piece).cast("int").alias("_pieces"))
-                values = hot.where(F.col("_pieces") > 1).toArrow()
+                alike = sample.groupBy(column, "_row").agg(F.count("*").alias("_copies")).groupBy(column)
+                needed = F.ceil(F.sum("_copies") / per_piece).cast("int").alias("_pieces")
+                hot = alike.agg(needed, F.max("_copies").alias("_copies")).where(F.col("_pieces") > 1)
+                values = hot.toArrow()
                 if values.num_rows:
-                    found[column] = F.broadcast(spark.createDataFrame(values, hot.schema))
-            return cls(found)
+                    found[column] = F.broadcast(spark.createDataFrame(values, hot.schema).drop("_copies"))
+                    varied += [column] * (max(values["_copies"].to_pylist()) <= per_piece)
+            return cls(found, salt_columns, tuple(varied))
         finally:
             sample.unpersist()
 
@@ -98,10 +97,15 @@ class HotKeys:
     def salted(self, rows: DataFrame, column: str) -> DataFrame:
         """Add `_salt`, which deals the rows of a hot value out over its pieces.
 
-        It follows the input partition. Unlike a random number, that is the same when a lost task
-        is rerun; and unlike a hash of the row, it also separates identical copies.
+        It is a hash of the row, so it does not depend on how rows lie in files, is the same when a lost task
+        is rerun, and lets filters pass on to the scan. Only where rows may be identical copies does the
+        input partition go into it too, which separates them but stops filters.
         """
-        salt = F.spark_partition_id() % F.col("_pieces")
+        if column in self.varied and set(self.salt_columns) <= set(rows.columns):
+            spread = F.xxhash64(*self.salt_columns)
+        else:
+            spread = F.xxhash64(F.spark_partition_id(), *_telling_columns(rows))
+        salt = F.pmod(spread, F.col("_pieces")).cast("int")
         return self._with_pieces(rows, column).withColumn("_salt", salt).drop("_pieces")
 
     def copied(self, lookup: DataFrame, column: str) -> DataFrame:

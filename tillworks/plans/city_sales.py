@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from tillworks.functions.filters import before
 from tillworks.functions.labels import OTHER_CITY_TYPE
 from tillworks.operators import lookups
+from tillworks.operators.bloom import maybe_among
 from tillworks.operators.skew import HotKeys
 from tillworks.plans import reports
 from tillworks.plans.lines import sales_lines
 from tillworks.plans.reports import BOTH_PERIODS, FULL_YEAR, YEAR_TO_DATE, Report
 from tillworks.settings import DEFAULTS, Settings
-from tillworks.sources.scratch import target_or_scratch
-from tillworks.sources.sinks import store_in
+from tillworks.sources.sinks import output_place, store_in
 from tillworks.sources.warehouse import Tables, read_tables
 
 SOURCES = ("order_line", "order_head", "city_list", "retail_calendar")
@@ -45,8 +45,9 @@ def paid_headers(order_head: DataFrame, settings: Settings) -> DataFrame:
 
 def order_cities(order_head: DataFrame, settings: Settings) -> DataFrame:
     """Distinct (parent_order_id, delivery_city); a header without a city counts as a city of its own."""
-    hot = HotKeys.find(order_head, "parent_order_id")
-    return hot.cluster(paid_headers(order_head, settings), "parent_order_id").distinct()
+    headers = paid_headers(order_head, settings)
+    hot = HotKeys.find(headers.select("parent_order_id"), "parent_order_id")
+    return hot.cluster(headers, "parent_order_id").distinct()
 
 
 def line_fact(tables: Tables, settings: Settings) -> DataFrame:
@@ -61,9 +62,13 @@ def line_fact(tables: Tables, settings: Settings) -> DataFrame:
 def order_fact(tables: Tables, settings: Settings, periods: Sequence[str]) -> DataFrame:
     """Sales per order, period, city and city type, for the lines reported under `periods`."""
     lines = reports.reported_lines(sales_lines(tables.order_line, settings), tables.retail_calendar, periods, settings)
-    lines = HotKeys.find(tables.order_line, "parent_order_id").cluster(lines, "parent_order_id")
-    orders = reports.subtotals(lines, "parent_order_id", *periods)
-    orders = orders.join(order_cities(tables.order_head, settings), "parent_order_id", "left")
+    headers = tables.order_head
+    if FULL_YEAR not in periods:
+        # A few weeks of orders need few of the headers, but a header's own time does not say which.
+        headers = maybe_among(headers, lines, "parent_order_id")
+    hot = HotKeys.find(lines.select("parent_order_id"), "parent_order_id")
+    orders = reports.subtotals(hot.cluster(lines, "parent_order_id"), "parent_order_id", *periods)
+    orders = orders.join(order_cities(headers, settings), "parent_order_id", "left")
     return lookups.with_city_type(orders, tables.city_list)
 
 
@@ -95,7 +100,7 @@ def city_report_pack(
 ) -> DataFrame:
     """Write all four city reports under `target` from one scan, and return them as one long table."""
     summary = pack_summary(read_tables(spark, source, *SOURCES), settings)
-    store = store_in(target_or_scratch(spark, target, "city-reports"))
+    store = store_in(output_place(spark, source, target, "city-reports"))
     written = reports.write_reports(summary, REPORTS, settings, store)
     parts = (
         written[report].withColumnRenamed(report.period, "period").withColumn("report", F.lit(section))

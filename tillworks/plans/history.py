@@ -12,6 +12,17 @@ from tillworks.operators.ranking import number_rows
 from tillworks.operators.skew import HotKeys
 
 
+def order_days(lines: DataFrame, hot: HotKeys) -> DataFrame:
+    """Lines reduced to each shopper's first payment per order and day: all that cohorts and ranks need.
+
+    Both read the same columns of it, so a plan that uses both scans and shuffles the lines once.
+    """
+    paid = lines.where(F.col("parent_order_id").isNotNull()).select("kyid", "parent_order_id", "payment_confirm_time")
+    days = hot.cluster(paid, "kyid").groupBy("kyid", "parent_order_id", F.to_date("payment_confirm_time").alias("_day"))
+    firsts = days.agg(F.min("payment_confirm_time").alias("payment_confirm_time")).drop("_day")
+    return firsts.withColumn("payment_confirm_date", F.to_date("payment_confirm_time"))
+
+
 def shopper_years(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """Distinct (kyid, trans_year). Days that the calendar lacks give a null year."""
     return with_retail_period(lines, calendar).select("kyid", "trans_year").distinct()

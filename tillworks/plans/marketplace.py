@@ -19,8 +19,7 @@ from tillworks.plans.city_sales import order_cities
 from tillworks.plans.lines import history_lines, member_lines
 from tillworks.plans.reports import with_sales_periods
 from tillworks.settings import DEFAULTS, Settings
-from tillworks.sources.scratch import target_or_scratch
-from tillworks.sources.sinks import replace_table
+from tillworks.sources.sinks import output_place, replace_table
 from tillworks.sources.warehouse import Tables, read_table, read_tables
 
 SOURCES = (
@@ -36,6 +35,7 @@ COLUMNS = (
     "gender", "birthday", "age", "has_kid", "scalper_flag",
     "launch_date", "novelty_flag_fy", "novelty_flag_2024_ytd",
 )
+PARTITION_BY = ("trans_year",)
 
 
 def order_ranks(order_line: DataFrame, settings: Settings, hot: HotKeys) -> DataFrame:
@@ -43,13 +43,16 @@ def order_ranks(order_line: DataFrame, settings: Settings, hot: HotKeys) -> Data
     return history.rank_orders(history.shopper_orders(history_lines(order_line, settings)), hot)
 
 
-def with_life_stages(rows: DataFrame, tables: Tables, settings: Settings, hot: HotKeys, *also: DataFrame) -> DataFrame:
+def with_life_stages(
+    rows: DataFrame, tables: Tables, settings: Settings, hot: HotKeys, *also: DataFrame, past: DataFrame | None = None
+) -> DataFrame:
     """Add registration and both life stages to rows with `kyid`, `trans_year` and `trans_month`.
 
-    Further lookups by kyid can be passed in `also` to share the shuffle.
+    Further lookups by kyid can be passed in `also` to share the shuffle, and the history lines, if the
+    caller has reduced them already, in `past`.
     """
     calendar = tables.retail_calendar
-    cohorts = history.years_per_shopper(history_lines(tables.order_line, settings), calendar)
+    cohorts = history.years_per_shopper(history_lines(tables.order_line, settings) if past is None else past, calendar)
     rows = hot.join(rows, members.registrations(tables.member_bind, settings), cohorts, *also, on="kyid")
     rows = lookups.with_retail_period(rows, calendar, "tm_reg_time", "reg")
     return rows.withColumns(labels.life_stages(F.col("shopping_years"))).drop("shopping_years")
@@ -77,10 +80,11 @@ def member_table(tables: Tables, settings: Settings) -> DataFrame:
     """All `COLUMNS` for every member line, once per combination of its lookup matches."""
     hot = HotKeys.find(tables.order_line, "kyid", "member_detail_id", "parent_order_id", "platform_order_id")
     lines = _dated_member_lines(tables, settings)
-    lines = with_life_stages(lines, tables, settings, hot, members.scalpers(tables, hot))
+    past = history.order_days(history_lines(tables.order_line, settings), hot)
+    lines = with_life_stages(lines, tables, settings, hot, members.scalpers(tables, hot), past=past)
     lines = members.with_demographics(lines, tables, settings, hot)
     # Ranks attach by order alone: each line of an order shared by two accounts gets both ranks.
-    ranks = order_ranks(tables.order_line, settings, hot).select("parent_order_id", "rnk_in_life")
+    ranks = history.rank_orders(history.shopper_orders(past), hot).select("parent_order_id", "rnk_in_life")
     lines = hot.join(lines, ranks, order_cities(tables.order_head, settings), on="parent_order_id")
     lines = lookups.with_city_type(lookups.with_city_tier(lines, tables.city_list), tables.city_list)
     lines = with_sales_periods(with_product_labels(lines, tables, settings), settings)
@@ -90,9 +94,12 @@ def member_table(tables: Tables, settings: Settings) -> DataFrame:
 def marketplace_member_table_build(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, target: str | None = None
 ) -> DataFrame:
-    """Rebuild the marketplace member table at `target`, replacing any earlier one, and return it."""
+    """Rebuild the marketplace member table at `target`, replacing any earlier one, and return it.
+
+    A table that is kept is partitioned by retail year, so that a query on one year skips the others.
+    """
     rows = member_table(read_tables(spark, source, *SOURCES), settings)
-    return replace_table(rows, target_or_scratch(spark, target, "marketplace-members"))
+    return replace_table(rows, output_place(spark, source, target, "marketplace-members"), PARTITION_BY if target else ())
 
 
 def marketplace_shopper_years(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

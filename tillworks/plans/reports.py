@@ -13,7 +13,6 @@ from tillworks.functions import labels
 from tillworks.functions.filters import within
 from tillworks.functions.measures import MONEY_TOTAL
 from tillworks.operators.lookups import with_retail_period
-from tillworks.operators.skew import is_trivial
 from tillworks.session import in_parallel
 from tillworks.settings import DateRange, Settings
 from tillworks.sources.scratch import ScratchFolder
@@ -53,8 +52,7 @@ def reported_lines(lines: DataFrame, calendar: DataFrame, periods: Sequence[str]
     year, paid, windows = F.col("trans_year"), F.col("payment_confirm_time"), settings.ytd_windows
     reported = F.lit(False)
     if FULL_YEAR in periods:
-        in_span = F.lit(True) if is_trivial(lines) else _in_span_of(settings.report_years, paid, calendar)
-        reported |= in_span & year.isin(*settings.report_years)
+        reported |= _in_span_of(settings.report_years, paid, calendar) & year.isin(*settings.report_years)
     if YEAR_TO_DATE in periods:
         in_window = within(paid, *(window.days for window in windows))
         reported |= in_window & year.isin(*(window.year for window in windows))
@@ -62,8 +60,8 @@ def reported_lines(lines: DataFrame, calendar: DataFrame, periods: Sequence[str]
 
 
 def _in_span_of(years: Sequence[int], time: Column, calendar: DataFrame) -> Column:
-    first, last = calendar.where(F.col("cur_year").isin(*years)).agg(F.min("cur_date"), F.max("cur_date")).first()
-    return within(time, DateRange(first, last + timedelta(days=1))) if first else F.lit(False)
+    days = [row[0] for row in calendar.where(F.col("cur_year").isin(*years)).select("cur_date").dropna().collect()]
+    return within(time, DateRange(min(days), max(days) + timedelta(days=1))) if days else F.lit(False)
 
 
 def period_labels(period: str, settings: Settings) -> list[str]:

@@ -23,6 +23,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     @property
     def uri(self) -> str:
         """The absolute form of the path, with its scheme."""
@@ -31,6 +35,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def contains(self, other: Folder) -> bool:
+        """Whether `other` is this path or lies under it."""
+        return f"{other.uri}/".startswith(f"{self.uri}/")
+
     def is_complete(self) -> bool:
         """Whether a Spark write to this folder ran to its end."""
         return (self / "_SUCCESS").exists()
@@ -44,6 +52,18 @@ class Folder:
         self._files.mkdirs(self._path)
         return self
 
+    def size(self) -> int:
+        """The bytes of all files under this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write_bytes(self, content: bytes) -> None:
         """Make this path a new file."""
         stream = self._files.create(self._path, False)
@@ -65,7 +85,7 @@ class OwnFolder(Folder):
         self.create()
 
     def hold(self, rows: DataFrame) -> DataFrame:
-        """Write `rows` here and return them as read back."""
+        """Add `rows` to this folder and return all that it holds."""
         rows.write.options(**MARK_COMPLETE).mode("append").parquet(self.path)
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path)
 

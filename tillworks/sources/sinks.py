@@ -2,43 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.sources.folders import MARK_COMPLETE, Folder
+from tillworks.sources.schemas import SCHEMAS
+from tillworks.sources.scratch import target_or_scratch
 from tillworks.sources.warehouse import catalog_name
 
 # Writes rows under a name and returns them as stored.
 Store = Callable[[DataFrame, str], DataFrame]
 
 
-def _refuse_foreign_content(folder: Folder) -> None:
-    """Keep a mistyped target, such as the warehouse folder itself, from being overwritten."""
+def output_place(spark: SparkSession, source: str, target: str | None, purpose: str) -> str:
+    """Where a job on the warehouse `source` writes: `target`, unless that is part of the warehouse, or scratch."""
+    database, table = catalog_name(source), catalog_name(target or "")
+    if database and table:
+        inside = table.lower() in {f"{database}.{name}".lower() for name in SCHEMAS}
+    else:
+        inside = target and not (database or table) and Folder(spark, source).contains(Folder(spark, target))
+    if inside:
+        raise ValueError(f"the target {target} lies within the source {source}")
+    return target_or_scratch(spark, target, purpose)
+
+
+def _refuse_foreign_content(folder: Folder, partition_by: Sequence[str]) -> None:
+    """Keep a mistyped target, such as a folder of several tables, from being overwritten."""
     if folder.is_complete():
         return
-    foreign = [name for name in folder.names() if not name.removeprefix(".").startswith(("part-", "_"))]
+    written = ("part-", "_", *(f"{column}=" for column in partition_by))
+    foreign = [name for name in folder.names() if not name.removeprefix(".").startswith(written)]
     if foreign:
         raise FileExistsError(f"{folder.path} is not an output table: it holds {foreign[0]}")
 
 
-def replace_table(rows: DataFrame, target: str) -> DataFrame:
+def replace_table(rows: DataFrame, target: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make `rows` the whole content of `target`, existing or not, and return them as stored.
 
     Whatever an earlier or interrupted write left there is replaced as well.
     """
-    spark = rows.sparkSession
+    spark, table = rows.sparkSession, catalog_name(target)
     writer = rows.write.mode("overwrite").format("parquet")
-    table = catalog_name(target)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     if table:
         writer.saveAsTable(table)
-        return spark.table(table)
-    _refuse_foreign_content(Folder(spark, target))
-    writer.options(**MARK_COMPLETE).save(target)
-    return spark.read.schema(rows.schema).parquet(target)
+    else:
+        _refuse_foreign_content(Folder(spark, target), partition_by)
+        writer.options(**MARK_COMPLETE).save(target)
+    stored = spark.table(table) if table else spark.read.schema(rows.schema).parquet(target)
+    return stored.select(rows.columns) if partition_by else stored
+
+
+def output_in(target: str, name: str) -> str:
+    """A named output inside a folder, or inside a database written `catalog:<database>`."""
+    return f"{target}{'.' if catalog_name(target) else '/'}{name}"
 
 
 def store_in(target: str) -> Store:
-    """Replaces named outputs inside a folder, or inside a database written `catalog:<database>`."""
-    separator = "." if catalog_name(target) else "/"
-    return lambda rows, name: replace_table(rows, f"{target}{separator}{name}")
+    return lambda rows, name: replace_table(rows, output_in(target, name))
