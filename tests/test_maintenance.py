@@ -12,7 +12,7 @@ from tests.warehouses import header, line
 from tillworks import DEFAULTS
 from tillworks.maintenance import daily_sales, order_headers, order_ranks
 from tillworks.maintenance.export_load import CSV_FORMAT, load_order_lines
-from tillworks.sources.incremental import IncrementalTable
+from tillworks.sources.incremental import PARTS_PER_COMPACTION, IncrementalTable
 from tillworks.sources.schemas import MissingColumnsError
 from tillworks.sources.warehouse import read_table
 
@@ -22,38 +22,60 @@ def rows(spark, warehouse):
     return lambda table, *content: read_table(spark, warehouse(**{table: content}), table)
 
 
-def add_up(stored, changes):
-    return stored.union(changes).groupBy("key").agg(F.sum("amount").alias("amount"))
+def totals_table(spark, path):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
 
+    return IncrementalTable(spark, str(path), "key bigint, amount bigint", add_up)
 
-@pytest.mark.parametrize("stop_after_copy", [False, True])
+
+def ones(spark, keys):
+    return spark.range(0, keys, 1, 1).selectExpr("id key", "1L amount")
+
+
+def files_in(folder):
+    return {file: (file.stat().st_size, file.stat().st_mtime_ns) for file in folder.rglob("*.parquet")}
+
+
+@pytest.mark.parametrize("stop_after_logging", [False, True])
 @pytest.mark.parametrize("offered_again", [False, True])
-def test_an_interrupted_batch_takes_effect_once(spark, tmp_path, monkeypatch, stop_after_copy, offered_again):
-    table = IncrementalTable(spark, str(tmp_path), "key bigint, amount bigint", "part", F.col("key"))
-    ones = spark.range(2).selectExpr("id key", "1L amount")
-    table.apply(1, ones, add_up)
-
-    def stop(_table, partitions, _name):
-        """Leaves the table as a writer would that died while replacing its partitions, or just after."""
-        copied = partitions if stop_after_copy else partitions.where("key = 0")
-        for stored_file in tmp_path.glob("part=*/*.parquet"):
-            stored_file.unlink()
-        copied.write.mode("append").partitionBy("part").parquet(str(tmp_path))
+def test_an_interrupted_batch_takes_effect_once_or_not_at_all(spark, tmp_path, monkeypatch, stop_after_logging, offered_again):
+    table, log = totals_table(spark, tmp_path), IncrementalTable._log
+    table.append(1, ones(spark, 2))
+
+    def stop(own, part):
+        """Leaves the table as a writer would that died just before publishing its rows, or just after."""
+        if stop_after_logging:
+            log(own, part)
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(IncrementalTable, "_publish", stop)
-        table.apply("day 2/3.x", ones, add_up)
+        patch.setattr(IncrementalTable, "_log", stop)
+        table.append("day 2/3.x", ones(spark, 2))
+    table = totals_table(spark, tmp_path)
     if offered_again:
-        table.apply("day 2/3.x", ones, add_up)
-    table.apply(3, ones, add_up)
-    assert rows_of(table.read()) == [(0, 3), (1, 3)]
+        table.append("day 2/3.x", ones(spark, 2))
+    table.append(3, ones(spark, 2))
+    total = 3 if stop_after_logging or offered_again else 2
+    assert rows_of(table.read()) == [(0, total), (1, total)] and len(table.batches()) == total
+
+
+def test_small_batches_leave_a_large_table_untouched_and_are_compacted_among_themselves(spark, tmp_path):
+    table = totals_table(spark, tmp_path)
+    table.append("history", ones(spark, 200_000))
+    history = files_in(tmp_path)
+    for batch in range(PARTS_PER_COMPACTION):
+        table.append(batch, ones(spark, 100))
+    assert history.items() < files_in(tmp_path).items() and len(table.changes().inputFiles()) == 2
+    assert len(table.obsolete_folders()) == PARTS_PER_COMPACTION and not table.append(0, ones(spark, 100))
+    for _ in range(2):
+        assert rows_of(table.read().groupBy("amount").count()) == [(1, 199_900), (1 + PARTS_PER_COMPACTION, 100)]
+        table.compact()
 
 
-def test_a_table_cannot_be_opened_with_another_number_of_buckets(spark, rows, tmp_path):
-    order_headers.merge_headers(order_headers.header_table(spark, str(tmp_path), 4), 1, rows("order_head", header()))
-    with pytest.raises(ValueError, match="not partitioned by"):
-        order_headers.header_table(spark, str(tmp_path), 8)
+def test_a_folder_with_other_content_is_not_taken_for_a_table(spark, warehouse):
+    with pytest.raises(FileExistsError, match="not an incremental table"):
+        order_headers.header_table(spark, warehouse())
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 2, 0)])
@@ -65,7 +87,7 @@ def test_the_current_header_does_not_depend_on_batch_order(spark, rows, tmp_path
     ]
     table = order_headers.header_table(spark, str(tmp_path))
     for number, batch in enumerate(order):
-        order_headers.merge_headers(table, number, rows("order_head", *batches[batch]))
+        table.append(number, order_headers.header_changes(rows("order_head", *batches[batch])))
     first, third, paid = datetime(2023, 1, 1), datetime(2023, 1, 3), datetime(2023, 6, 1, 12)
     assert rows_of(table.read()) == [
         ("1", None, None, third, first),
@@ -75,31 +97,31 @@ def test_the_current_header_does_not_depend_on_batch_order(spark, rows, tmp_path
 
 
 def test_a_late_order_renumbers_only_what_follows_it(spark, rows, tmp_path):
-    table = order_ranks.rank_table(spark, str(tmp_path), buckets=1)
+    table = order_ranks.rank_table(spark, str(tmp_path))
     early = [line("1", paid="2023-01-10"), line("3", paid="2023-03-10"), line("8", "b"), line("9", "c")]
     late = rows("order_line", line("2", paid="2023-02-10"), line("8", "b", "2023-05-01"))
-    order_ranks.merge_lines(table, "first", rows("order_line", *early))
-    order_ranks.merge_lines(table, "late", late)
-    assert rows_of(order_ranks.ranks_after(table, "late").drop("kyid", "porder_time")) == [
+    table.append("first", order_ranks.rank_changes(table, rows("order_line", *early)))
+    table.append("late", order_ranks.rank_changes(table, late))
+    assert rows_of(order_ranks.merged_ranks(table).drop("kyid", "porder_time")) == [
         ("1", 1, 1, "unchanged"),
         ("2", 2, None, "inserted"),
         ("3", 3, 2, "updated"),
         ("8", 1, 1, "updated"),
         ("9", 1, 1, "unchanged"),
     ]
-    order_ranks.merge_lines(table, "resent", late)
-    assert rows_of(order_ranks.ranks_after(table, "resent"), "change_type") == [("unchanged",)] * 5
+    table.append("resent", order_ranks.rank_changes(table, late))
+    assert rows_of(order_ranks.merged_ranks(table), "change_type") == [("unchanged",)] * 5
+    assert rows_of(table.changes().where("batch > 0"), "parent_order_id") == [("2",), ("3",), ("8",)]
 
 
-def test_restating_rewrites_only_months_with_new_lines(spark, rows, tmp_path):
-    table = daily_sales.sales_table(spark, str(tmp_path))
-    daily_sales.add_lines(table, "first", rows("order_line", line(paid="2023-01-10"), line(paid="2023-02-10")))
-    january = set((tmp_path / "month=202301").iterdir())
-    late = rows("order_line", line(paid="2023-02-10"), line(paid="2023-02-11", order_rrp_amount=None))
+def test_restating_writes_only_days_with_new_lines(spark, rows, tmp_path):
+    table, early = daily_sales.sales_table(spark, str(tmp_path)), [line(paid="2023-01-10"), line(paid="2023-02-10")]
+    table.append("first", daily_sales.restatements(table, rows("order_line", *early)))
+    late = rows("order_line", *early, line(paid="2023-02-10"), line(paid="2023-02-11", order_rrp_amount=None))
     for _ in range(2):
-        daily_sales.add_lines(table, "late", late)
-    assert set((tmp_path / "month=202301").iterdir()) == january
-    assert rows_of(daily_sales.sales_after(table, "late")) == [
+        table.append("late", daily_sales.restatements(table, late))
+    assert rows_of(table.changes().where("batch > 0"), "payment_confirm_date") == [(date(2023, 2, 10),), (date(2023, 2, 11),)]
+    assert rows_of(daily_sales.restated_sales(table)) == [
         (date(2023, 1, 10), 100, 100, 0, "unchanged"),
         (date(2023, 2, 10), 100, 200, 1, "restated"),
         (date(2023, 2, 11), None, 0, 1, "new"),
@@ -119,6 +141,27 @@ def test_a_scheduled_restatement_takes_each_load_once(spark, warehouse, tmp_path
     assert run(3) == [(200, 300, "restated")]
 
 
+@pytest.mark.parametrize(
+    "job, columns",
+    [
+        (order_headers.order_head_upsert, ()),
+        (daily_sales.daily_sales_restatement, ("payment_confirm_date", "total_sales")),
+        (order_ranks.order_rank_incremental_merge, ("parent_order_id", "porder_time", "rnk_in_life")),
+    ],
+)
+def test_rows_that_turn_up_with_an_equal_or_earlier_load_time_are_taken(spark, warehouse, tmp_path, job, columns):
+    loads = [("1", "2023-06-05", "2024-01-09 08:00"), ("2", "2023-06-05", "2024-01-09 08:00"), ("3", "2023-06-01", "2023-07-01")]
+
+    def source(count):
+        return warehouse(
+            order_line=[line(order, paid=paid, load_time=loaded) for order, paid, loaded in loads[:count]],
+            order_head=[header(order, loaded=loaded) for order, _, loaded in loads[:count]],
+        )
+
+    first = rows_of(job(spark, source(1), target=str(tmp_path)), *columns)
+    assert first != rows_of(job(spark, source(3), target=str(tmp_path)), *columns) == rows_of(job(spark, source(3)), *columns)
+
+
 @pytest.mark.parametrize("job", [daily_sales.daily_sales_restatement, order_ranks.order_rank_incremental_merge])
 def test_lines_beyond_the_cutoff_appear_when_it_moves(spark, warehouse, tmp_path, job):
     source = warehouse(order_line=[line("1"), line("2", paid="2024-02-25")])

@@ -8,7 +8,7 @@ from itertools import count
 import pytest
 
 from tests.support import rows_of
-from tests.warehouses import header, line, write_table
+from tests.warehouses import header, line, write_table, write_warehouse
 from tillworks.plans import product_sales
 from tillworks.session import session_conf
 from tillworks.sources.warehouse import read_table, read_tables
@@ -96,12 +96,45 @@ def test_a_late_line_joins_two_bursts(home, deliver):
 
     job = order_bursts.writer(home)
     deliver(job, order_line=[*orders(0, 1, 2, 22, 23, 24), *[line("x", "b")] * 3], crash=True)
-    assert rows_of(order_bursts.table(home).read(), "kyid", "order_count") == [("a", 3), ("a", 3)]
+    assert rows_of(order_bursts.stored_bursts(home), "kyid", "order_count") == [("a", 3), ("a", 3)]
     deliver(job, order_line=orders(12))
-    bursts = rows_of(order_bursts.table(home).read())
+    bursts = rows_of(order_bursts.stored_bursts(home))
     assert bursts == [("a", datetime(2023, 6, 1, 12), datetime(2023, 6, 1, 12, 24), 7, 7)]
 
 
+def spoil_day(folder, day):
+    """Corrupts a day's stored files on purpose, so that any read of them fails."""
+    files = list(folder.rglob(f"epoch_day={(day - date(1970, 1, 1)).days}/*.parquet"))
+    contents = {file: file.read_bytes() for file in files}
+    for file in files:
+        file.write_bytes(b"x" * len(contents[file]))
+    assert files
+    return contents
+
+
+def test_resent_lines_are_found_without_reading_other_days(spark, home, deliver, tmp_path):
+    job = dedupe.writer(home)
+    deliver(job, order_line=[line(paid="2021-01-05"), line(), line(paid=None)])
+    spoil_day(tmp_path, date(2021, 1, 5))
+    deliver(job, order_line=[line(load_time="2031-01-01"), line(paid=None), line(paid="2023-06-01 12:00:00.000001")])
+    assert rows_of(spark.read.parquet(home.table), "batch") == [(0,), (0,), (0,), (1,)]
+
+
+def test_a_burst_over_midnight_grows_without_reading_other_days(home, deliver, tmp_path):
+    times = ["2021-01-05 10:00"] * 3 + ["2023-06-01 23:55", "2023-06-02 00:05", "2023-06-02 00:15", "2023-06-02 09:00"]
+    job = order_bursts.writer(home)
+    deliver(job, order_line=[line(str(order), paid=paid) for order, paid in enumerate(times)])
+    contents = spoil_day(tmp_path, date(2021, 1, 5))
+    deliver(job, order_line=[line("3", paid="2023-06-02 00:25"), line("9", paid="2023-06-02 00:26")], crash=True)
+    deliver(job)
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert rows_of(order_bursts.stored_bursts(home)) == [
+        ("a", datetime(2021, 1, 5, 10), datetime(2021, 1, 5, 10), 3, 3),
+        ("a", datetime(2023, 6, 1, 23, 55), datetime(2023, 6, 2, 0, 26), 4, 5),
+    ]
+
+
 def test_the_earliest_video_payment_wins_even_if_it_comes_last(home, deliver):
     def paid(order, day):
         return line(order, paid=f"2023-06-{day:02}", platformid="douyin")
@@ -152,3 +185,22 @@ def test_a_backfill_takes_several_batches_and_can_be_repeated(spark, warehouse,
         assert dedupe.stream_line_dedupe(spark, source, home.folder.path).count() == 12
     batches = [batch for _, batch in rows_of(spark.read.parquet(home.table), "payment_confirm_time", "batch")]
     assert batches == sorted(batches) and set(batches) == {0, 1, 2}
+
+
+def test_a_live_job_keeps_the_rows_that_come_behind_its_watermark(home, deliver):
+    job = city_join.writer(home)
+    deliver(job, order_line=[line("1", paid="2023-06-10")], order_head=[header("1", loaded="2023-06-10")])
+    behind = [line("2", paid="2023-06-08"), line("3", paid="2023-06-09"), line("4", paid="2023-06-09 00:00:00.000001")]
+    deliver(job, order_line=behind, order_head=[header("5", loaded="2023-06-01")], crash=True)
+    city_join.declare_complete(home, datetime(2023, 7, 1))
+    deliver(job)
+    assert rows_of(city_join.late_rows(home), "parent_order_id", "delivery_city") == [("2", None), ("3", None), ("5", "Aston")]
+    assert rows_of(home.read_table(city_join.SCHEMA), "parent_order_id") == [("1",), ("4",)]
+
+
+def test_a_later_backfill_takes_what_the_source_has_gained(spark, tmp_path_factory, home):
+    source = tmp_path_factory.mktemp("growing source")
+    for copies in (1, 2, 2):
+        write_warehouse(source, order_line=[line()] * copies)
+        days = live_sales.stream_daily_sales(spark, str(source), target=home.folder.path)
+        assert rows_of(days, "total_sales") == [(100 * copies,)]

@@ -1,78 +1,71 @@
 """A stored table of sales per payment date, restated when lines for past days arrive late.
 
 The table takes every day with sales. The cutoff applies when it is read, so it can move between runs.
+A day's sales are kept apart by the day on which they were loaded, so a load day can be taken in again.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, time
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.filters import before
 from tillworks.functions.measures import sales, total
 from tillworks.plans.lines import live_sales_lines
 from tillworks.settings import DEFAULTS, Settings
-from tillworks.sources.incremental import IncrementalTable
+from tillworks.sources.incremental import IncrementalTable, epoch_day
 from tillworks.sources.loads import catch_up
-from tillworks.sources.scratch import target_or_scratch
+from tillworks.sources.sinks import output_place
 from tillworks.sources.warehouse import read_table
 
-# `previous_sales` and `added_lines` describe the batch named in `merged_in`.
-SCHEMA = """payment_confirm_date date, previous_sales decimal(28,2), total_sales decimal(28,2),
-    added_lines bigint, merged_in string"""
+DAY = "payment_confirm_date"
+# What the batch numbered `batch` added to one payment date from one load day.
+SCHEMA = f"{DAY} date, load_day int, sales decimal(28,2), lines bigint, batch int"
 
 
 def sales_table(spark: SparkSession, path: str) -> IncrementalTable:
-    """The table has a partition per calendar month."""
-    month = F.year("payment_confirm_date") * 100 + F.month("payment_confirm_date")
-    return IncrementalTable(spark, path, SCHEMA, "month", month)
-
-
-def add_lines(table: IncrementalTable, batch: str, order_line: DataFrame, settings: Settings = DEFAULTS) -> None:
-    """Add a batch of order lines, once however often it is offered. Months without new lines are not rewritten."""
-
-    def merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return (
-            stored.select("payment_confirm_date", "total_sales", F.col("total_sales").alias("previous_sales"))
-            .unionByName(arrived, allowMissingColumns=True)
-            .groupBy("payment_confirm_date")
-            .agg(
-                F.max("previous_sales").alias("previous_sales"),
-                sales("total_sales").alias("total_sales"),
-                total("added_lines").alias("added_lines"),
-            )
-            .withColumn("merged_in", F.lit(batch))
-        )
-
-    days = live_sales_lines(order_line, settings).groupBy("payment_confirm_date")
-    table.apply(batch, days.agg(sales().alias("total_sales"), F.count("*").alias("added_lines")), merge)
+    return IncrementalTable(spark, path, SCHEMA)
+
+
+def restatements(table: IncrementalTable, order_line: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """What the table lacks of `order_line`, which holds whole load days. Days that gain nothing get no row."""
+    lines = live_sales_lines(order_line, settings).withColumn("load_day", epoch_day("load_time"))
+    loaded = lines.groupBy(DAY, "load_day").agg(sales().alias("sales"), F.count("*").alias("lines"))
+    stored = table.read().select(DAY, "load_day", -F.col("sales"), -F.col("lines"), F.lit(False))
+    return (
+        loaded.withColumn("offered", F.lit(True))
+        .union(stored)
+        .withColumn("offered", F.max("offered").over(Window.partitionBy("load_day")))
+        .where("offered")
+        .groupBy(DAY, "load_day")
+        .agg(sales("sales").alias("sales"), total("lines").alias("lines"), F.lit(len(table.batches())).alias("batch"))
+        .where("lines != 0 OR sales != 0")
+    )
 
 
-def sales_after(table: IncrementalTable, last_batch: str | None, settings: Settings = DEFAULTS) -> DataFrame:
+def restated_sales(table: IncrementalTable, settings: Settings = DEFAULTS) -> DataFrame:
     """The days before the cutoff, with their sales before the last batch and what that batch changed."""
-    in_batch = F.col("merged_in") == last_batch
-    reported = table.read().where(before("payment_confirm_date", settings.cutoff))
-    days = reported.withColumns(
-        {
-            "previous_sales": F.when(in_batch, F.col("previous_sales")).otherwise(F.col("total_sales")),
-            "added_lines": F.when(in_batch, F.col("added_lines")).otherwise(0),
-        }
+    in_batch = F.col("batch") == len(table.batches()) - 1
+    was_listed = total("lines", ~in_batch) > 0
+    days = table.read().where(before(DAY, settings.cutoff)).groupBy(DAY)
+    return days.agg(
+        F.when(was_listed, sales("sales", ~in_batch)).alias("previous_sales"),
+        sales("sales").alias("total_sales"),
+        total("lines", in_batch).alias("added_lines"),
+        F.when(~was_listed, "new").when(F.max(in_batch), "restated").otherwise("unchanged").alias("change_type"),
     )
-    change = F.when(F.col("previous_sales").isNull(), "new").when(F.col("added_lines") > 0, "restated")
-    return days.drop("merged_in").withColumn("change_type", change.otherwise("unchanged"))
 
 
 def daily_sales_restatement(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, target: str | None = None
 ) -> DataFrame:
-    """Add the lines loaded since the last run to the stored daily sales, and show which days that restated.
+    """Add the lines that are new since the last run to the stored daily sales, and show which days that restated.
 
     A new table is first filled with what had been loaded by the start of this year.
     """
-    table = sales_table(spark, target_or_scratch(spark, target, "daily-sales"))
-    new_year = datetime.combine(settings.this_year.days.start, time.min)
-    add = partial(add_lines, table, settings=settings)
-    return sales_after(table, catch_up(table, read_table(spark, source, "order_line"), [new_year], add), settings)
+    table = sales_table(spark, output_place(spark, source, target, "daily-sales"))
+    changes = partial(restatements, table, settings=settings)
+    catch_up(table, read_table(spark, source, "order_line"), [settings.this_year.days.start], changes)
+    return restated_sales(table, settings)

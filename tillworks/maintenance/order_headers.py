@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.sources.incremental import DEFAULT_BUCKETS, IncrementalTable
+from tillworks.sources.incremental import IncrementalTable
 from tillworks.sources.loads import catch_up, load_ends
-from tillworks.sources.scratch import target_or_scratch
+from tillworks.sources.sinks import output_place
 from tillworks.sources.warehouse import read_table
 
 SCHEMA = """parent_order_id string, city string, payment_confirm_time timestamp_ntz,
     load_time timestamp_ntz, first_load_time timestamp_ntz"""
 
 
-def header_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> IncrementalTable:
+def header_table(spark: SparkSession, path: str) -> IncrementalTable:
     """The stored table of one header per order."""
-    return IncrementalTable.keyed(spark, path, SCHEMA, "parent_order_id", buckets)
+    return IncrementalTable(spark, path, SCHEMA, _current)
 
 
 def _current(headers: DataFrame) -> DataFrame:
@@ -28,15 +26,17 @@ def _current(headers: DataFrame) -> DataFrame:
     return orders.select("parent_order_id", "winner.*", "first_load_time")
 
 
-def merge_headers(table: IncrementalTable, batch: str | int, order_head: DataFrame) -> None:
-    """Insert new orders and update changed ones. An older header never replaces a newer one."""
-    arrived = _current(order_head.withColumn("first_load_time", F.col("load_time")))
-    table.apply(batch, arrived, lambda stored, changes: _current(stored.unionByName(changes)))
+def header_changes(order_head: DataFrame) -> DataFrame:
+    """What a batch of headers adds to the table. An older header never replaces a newer one."""
+    return _current(order_head.withColumn("first_load_time", F.col("load_time")))
 
 
 def order_head_upsert(spark: SparkSession, source: str, target: str | None = None, batches: int = 3) -> DataFrame:
-    """Merge the headers loaded since the last run, in `batches` by load time, and return the current headers."""
+    """Merge the headers that are new since the last run, and return the current headers.
+
+    A new table is filled in `batches` by load time.
+    """
     order_head = read_table(spark, source, "order_head")
-    table = header_table(spark, target_or_scratch(spark, target, "headers"))
-    catch_up(table, order_head, load_ends(order_head, batches), partial(merge_headers, table))
+    table = header_table(spark, output_place(spark, source, target, "headers"))
+    catch_up(table, order_head, load_ends(order_head, batches), header_changes)
     return table.read()

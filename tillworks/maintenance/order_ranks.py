@@ -6,58 +6,61 @@ later orders never affect the ranks of earlier ones.
 
 from __future__ import annotations
 
-from datetime import datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.filters import before
+from tillworks.operators.sizing import broadcast_if_small
 from tillworks.operators.skew import HotKeys
 from tillworks.plans import history
 from tillworks.plans.lines import live_history_lines
 from tillworks.settings import DEFAULTS, Settings
-from tillworks.sources.incremental import DEFAULT_BUCKETS, IncrementalTable
+from tillworks.sources.incremental import IncrementalTable
 from tillworks.sources.loads import catch_up
-from tillworks.sources.scratch import target_or_scratch
+from tillworks.sources.scratch import snapshot
+from tillworks.sources.sinks import output_place
 from tillworks.sources.warehouse import read_table
 
-# `previous_time` and `previous_rank` are the row's values before the batch named in `merged_in`.
+ORDER = ("kyid", "parent_order_id")
+# `previous_time` and `previous_rank` are the order's values before the batch numbered `batch`.
 SCHEMA = """kyid string, parent_order_id string, porder_time timestamp_ntz, rnk_in_life bigint,
-    previous_time timestamp_ntz, previous_rank bigint, merged_in string"""
-
-
-def rank_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> IncrementalTable:
-    """The stored ranks, with all of a member's orders in one bucket."""
-    return IncrementalTable.keyed(spark, path, SCHEMA, "kyid", buckets)
-
-
-def merge_lines(table: IncrementalTable, batch: str, order_line: DataFrame, settings: Settings = DEFAULTS) -> None:
-    """Merge a batch of order lines. Only its members are renumbered: a late order can fall between stored ones."""
-
-    def merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        hot = HotKeys.find(stored.select("kyid").unionByName(arrived.select("kyid")), "kyid")
-        members = arrived.select("kyid").distinct()
-        orders = (
-            hot.join(stored, members, on="kyid", how="left_semi")
-            .withColumn("previous_time", F.col("porder_time"))
-            .unionByName(arrived, allowMissingColumns=True)
-            .groupBy("kyid", "parent_order_id")
-            .agg(
-                F.min("porder_time").alias("porder_time"),
-                F.min("previous_time").alias("previous_time"),
-                F.min("rnk_in_life").alias("previous_rank"),
-            )
-        )
-        renumbered = history.rank_orders(orders, hot).withColumn("merged_in", F.lit(batch))
-        return hot.join(stored, members, on="kyid", how="left_anti").unionByName(renumbered)
+    previous_time timestamp_ntz, previous_rank bigint, batch int"""
+
+
+def rank_table(spark: SparkSession, path: str) -> IncrementalTable:
+    """The stored ranks. An order's row from the latest batch counts."""
+
+    def latest(rows: DataFrame) -> DataFrame:
+        values = (F.max_by(column, "batch").alias(column) for column in rows.columns if column not in ORDER)
+        return rows.groupBy(*ORDER).agg(*values)
 
-    table.apply(batch, history.shopper_orders(live_history_lines(order_line, settings)), merge)
+    return IncrementalTable(spark, path, SCHEMA, latest)
+
+
+def rank_changes(table: IncrementalTable, order_line: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The orders that a batch of lines inserts, moves or renumbers: a late order can fall between stored ones."""
+    arrived = snapshot(history.shopper_orders(live_history_lines(order_line, settings)))
+    stored = table.changes()
+    hot = HotKeys.find(stored.select(*ORDER).union(arrived.select(*ORDER)), "kyid")
+    orders = (
+        hot.join(stored, broadcast_if_small(arrived.select("kyid").distinct()), on="kyid", how="left_semi")
+        .unionByName(arrived, allowMissingColumns=True)
+        .groupBy(*ORDER)
+        .agg(
+            F.min("porder_time").alias("porder_time"),
+            F.max_by("porder_time", "batch").alias("previous_time"),
+            F.max_by("rnk_in_life", "batch").alias("previous_rank"),
+        )
+    )
+    changed = history.rank_orders(orders, hot).where("NOT (porder_time <=> previous_time AND rnk_in_life <=> previous_rank)")
+    return changed.withColumn("batch", F.lit(len(table.batches())))
 
 
-def ranks_after(table: IncrementalTable, last_batch: str | None, settings: Settings = DEFAULTS) -> DataFrame:
+def merged_ranks(table: IncrementalTable, settings: Settings = DEFAULTS) -> DataFrame:
     """The ranks of orders paid before the cutoff, with the rank before the last batch and what that batch changed."""
-    in_batch = F.col("merged_in") == last_batch
+    in_batch = F.col("batch") == len(table.batches()) - 1
     old_time = F.when(in_batch, F.col("previous_time")).otherwise(F.col("porder_time"))
     old_rank = F.when(in_batch, F.col("previous_rank")).otherwise(F.col("rnk_in_life"))
     was_listed = old_time < F.lit(settings.cutoff)
@@ -76,11 +79,11 @@ def ranks_after(table: IncrementalTable, last_batch: str | None, settings: Setti
 def order_rank_incremental_merge(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, target: str | None = None
 ) -> DataFrame:
-    """Merge the lines loaded since the last run into the stored ranks, and show what that changed.
+    """Merge the lines that are new since the last run into the stored ranks, and show what that changed.
 
     A new table is first filled with what had been loaded by the start of this year.
     """
-    table = rank_table(spark, target_or_scratch(spark, target, "ranks"))
-    new_year = datetime.combine(settings.this_year.days.start, time.min)
-    merge = partial(merge_lines, table, settings=settings)
-    return ranks_after(table, catch_up(table, read_table(spark, source, "order_line"), [new_year], merge), settings)
+    table = rank_table(spark, output_place(spark, source, target, "ranks"))
+    changes = partial(rank_changes, table, settings=settings)
+    catch_up(table, read_table(spark, source, "order_line"), [settings.this_year.days.start], changes)
+    return merged_ranks(table, settings)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillworks.functions.times import epoch_seconds
 
 
-def with_session_start(events: DataFrame, key: str, time: str, max_gap: timedelta, min_events: int = 1) -> DataFrame:
-    """The events of sessions with at least `min_events`, each with its `session_start`.
+def with_session_start(events: DataFrame, key: str, time: str, max_gap: timedelta) -> DataFrame:
+    """Each event with its `session_start`.
 
     A session ends where the next event is more than `max_gap` away. Events within one time slot
     of that length cannot be so far apart, so only slots are sorted: a number per key that is
@@ -22,10 +22,8 @@ def with_session_start(events: DataFrame, key: str, time: str, max_gap: timedelt
     continues = F.col("_first") <= F.lag("_last").over(in_order) + F.lit(max_gap)
     slots = (
         events.groupBy(key, "_slot")
-        .agg(F.min(time).alias("_first"), F.max(time).alias("_last"), F.count("*").alias("_events"))
+        .agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
         .withColumn("_opens", F.when(continues, None).otherwise(F.col("_first")))
         .withColumn("session_start", F.max("_opens").over(in_order))
-        .withColumn("_events", F.sum("_events").over(Window.partitionBy(key, "session_start")))
-        .where(F.col("_events") >= min_events)
     )
     return events.join(slots.select(key, "_slot", "session_start"), [key, "_slot"]).drop("_slot")

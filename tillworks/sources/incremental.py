@@ -1,8 +1,17 @@
-"""Parquet tables that take changes batch by batch, rewriting only the partitions a batch touches."""
+"""Parquet tables that grow batch by batch. A batch writes only its own rows; readers combine them.
+
+    <table>/data/<part>/                  the rows of one batch, or of several that were compacted
+    <table>/notes/<part>                  what the job wanted to remember with that batch
+    <table>/log/<first>-<last>-<part>/    says that the part counts, and for which batch numbers
+
+Making the log entry is the one step that publishes a part, so a writer may stop anywhere, and readers
+may run at any time. There is one writer at a time.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,73 +19,125 @@ from pyspark.sql import functions as F
 
 from tillworks.sources.folders import Folder, OwnFolder
 
-DEFAULT_BUCKETS = 16
+# The newest parts are compacted when there are this many, of which none outweighs all later ones twice over.
+PARTS_PER_COMPACTION = 8
+DAY_FOLDER = "epoch_day"
+UNDATED = -(2**31)
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+class _Part(NamedTuple):
+    first: int
+    last: int
+    name: str
 
-class IncrementalTable:
-    """A partitioned table in which each named batch takes effect exactly once. It has one writer at a time.
 
-    Merged partitions are first written under `_staged`, then copied over the stored ones, and the
-    batch is then noted under `_applied`. If the writer stops in between, the next batch finishes
-    the copy first; so a partition is neither lost nor merged twice.
-    """
+def epoch_day(time: Column | str) -> Column:
+    """The day of a date or time as a number, by which a table can be partitioned. Nulls are a day of their own."""
+    return F.coalesce(F.unix_date(F.to_date(time)), F.lit(UNDATED))
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str, partition_of: Column):
-        """`partition_of` is a whole number that follows from a row's key, so that rows never move."""
-        self._spark, self._folder, self._schema = spark, Folder(spark, path).create(), schema
-        self._partition, self._partition_of = partition, partition_of.cast("int")
-        if any(not name.startswith(f"{partition}=") for name in self._folder.names("*=*")):
-            raise ValueError(f"{path} is not partitioned by {partition}")
 
-    @classmethod
-    def keyed(cls, spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> IncrementalTable:
-        """A table spread over hash buckets of `key`. A large bucket is still written by many tasks."""
-        return cls(spark, path, schema, f"bucket_of_{buckets}", F.pmod(F.xxhash64(key), F.lit(buckets)))
+def days_in(rows: DataFrame, day: Column | str) -> list[int]:
+    """The calendar bounds their number."""
+    return [row[0] for row in rows.select(day).distinct().collect()]
 
-    def read(self) -> DataFrame:
-        return self._read(self._folder).drop(self._partition)
+
+class IncrementalTable:
+    """A table in which each named batch takes effect exactly once."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        day: Column | None = None,
+    ):
+        """`combine` merges the rows of one key, and must also accept its own output. `day` is an `epoch_day`."""
+        self._spark, self._folder = spark, Folder(spark, path).create()
+        self._empty = spark.createDataFrame([], schema).limit(0)
+        self._combine, self._day = combine, day
+        if foreign := sorted(set(self._folder.names("[!._]*")) - {"data", "notes", "log"}):
+            raise FileExistsError(f"{path} is not an incremental table: it holds {foreign[0]}")
+
+    def read(self, days: Iterable[int] | None = None) -> DataFrame:
+        return self._combine(self.changes(days)).to(self._empty.schema)
+
+    def changes(self, days: Iterable[int] | None = None) -> DataFrame:
+        """The rows before they are combined. With `days`, no other day's files are opened."""
+        return self._rows_of(self._live_parts(), days)
 
     def batches(self) -> list[str]:
-        """The names of the batches that have taken effect."""
-        self._finish_interrupted()
-        return [unquote(name).removeprefix("batch-") for name in (self._folder / "_applied").names()]
-
-    def apply(self, batch: str | int, changes: DataFrame, merge: Merge) -> None:
-        """Replace the partitions that `changes` touch by `merge(their stored rows, changes)`.
-
-        `merge` may add and change rows, but must not leave a stored partition empty.
-        """
-        name = quote(f"batch-{batch}", safe="")
-        self._finish_interrupted()
-        changes = changes.persist()
-        try:
-            # Read even for a repeated batch: a stream advances its state only if its batch is consumed.
-            touched = [row[0] for row in changes.select(self._partition_of).distinct().collect()]
-            if touched and not self._applied(name).exists():
-                stored = self._read(self._folder).where(F.col(self._partition).isin(touched)).drop(self._partition)
-                merged = merge(stored, changes).to(stored.schema)
-                staged = OwnFolder(self._folder / "_staged", name)
-                self._publish(staged.hold(merged.withColumn(self._partition, self._partition_of)), name)
-                staged.discard()
-            self._applied(name).create()
-        finally:
-            changes.unpersist()
-
-    def _read(self, folder: Folder) -> DataFrame:
-        return self._spark.read.schema(f"{self._schema}, {self._partition} int").parquet(folder.path)
-
-    def _applied(self, name: str) -> Folder:
-        return self._folder / f"_applied/{name}"
-
-    def _publish(self, partitions: DataFrame, name: str) -> None:
-        writer = partitions.hint("rebalance", self._partition).write.partitionBy(self._partition)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._folder.path)
-        self._applied(name).create()
-
-    def _finish_interrupted(self) -> None:
-        for entry in (self._folder / "_staged").names():
-            staged, name = self._folder / f"_staged/{entry}", entry.rpartition(".")[0]
-            if staged.is_complete() and not self._applied(name).exists():
-                self._publish(self._read(staged), name)
+        """The names of the batches that have taken effect, in order."""
+        return [unquote(part.name.rpartition(".")[0]).removeprefix("batch-") for part in self._batch_parts()]
+
+    def last_note(self) -> str | None:
+        notes = [self._folder / f"notes/{part.name}" for part in self._batch_parts()[-1:]]
+        return notes[0].read_bytes().decode() if notes and notes[0].exists() else None
+
+    def append(self, batch: str | int, changes: DataFrame, note: str | None = None) -> bool:
+        """Add `changes`, unless a batch of this name has taken effect already. Says whether they were added."""
+        done = self.batches()
+        if str(batch) in done:
+            return False
+        self._publish(changes, quote(f"batch-{batch}", safe=""), len(done), len(done), note)
+        newest, size = [], 0
+        for part in reversed(self._live_parts() if len(done) + 1 >= PARTS_PER_COMPACTION else []):
+            part_size = self._data(part).size()
+            if size and part_size > 2 * size:
+                break
+            newest, size = [part, *newest], size + part_size
+        if len(newest) >= PARTS_PER_COMPACTION:
+            self._merge(newest)
+        return True
+
+    def compact(self) -> None:
+        """Combine the whole table into one part."""
+        if len(parts := self._live_parts()) > 1:
+            self._merge(parts)
+
+    def obsolete_folders(self) -> list[str]:
+        """What compactions and stopped writers have left. Safe to remove while no reader or writer is running."""
+        unlisted = set((self._folder / "data").names()) - {part.name for part in self._live_parts()}
+        return [f"{self._folder.path}/data/{name}" for name in sorted(unlisted)]
+
+    def _merge(self, parts: list[_Part]) -> None:
+        self._publish(self._combine(self._rows_of(parts)), "compacted", parts[0].first, parts[-1].last)
+
+    def _publish(self, rows: DataFrame, purpose: str, first: int, last: int, note: str | None = None) -> None:
+        folder, rows = OwnFolder(self._folder / "data", purpose), rows.to(self._empty.schema)
+        writer = rows.write
+        if self._day is not None:
+            writer = rows.withColumn(DAY_FOLDER, self._day).hint("rebalance", DAY_FOLDER).write.partitionBy(DAY_FOLDER)
+        writer.mode("append").parquet(folder.path)
+        if note is not None:
+            (self._folder / f"notes/{folder.name}").write_bytes(note.encode())
+        self._log(_Part(first, last, folder.name))
+
+    def _log(self, part: _Part) -> None:
+        (self._folder / f"log/{part.first:08d}-{part.last:08d}-{part.name}").create()
+
+    def _logged_parts(self) -> list[_Part]:
+        entries = (entry.split("-", 2) for entry in (self._folder / "log").names())
+        return [_Part(int(first), int(last), name) for first, last, name in entries]
+
+    def _batch_parts(self) -> list[_Part]:
+        return [part for part in self._logged_parts() if part.first == part.last]
+
+    def _live_parts(self) -> list[_Part]:
+        live = []
+        for part in sorted(self._logged_parts(), key=lambda part: (part.first, -part.last)):
+            if not live or part.first > live[-1].last:
+                live.append(part)
+        return live
+
+    def _data(self, part: _Part) -> Folder:
+        return self._folder / f"data/{part.name}"
+
+    def _rows_of(self, parts: list[_Part], days: Iterable[int] | None = None) -> DataFrame:
+        folders = [self._data(part) for part in parts]
+        paths = [folder.path for folder in folders]
+        if days is not None:
+            wanted = {f"{DAY_FOLDER}={day}" for day in days}
+            paths = [f"{folder.path}/{name}" for folder in folders for name in folder.names() if name in wanted]
+        reader = self._spark.read.schema(self._empty.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*paths) if paths else self._empty

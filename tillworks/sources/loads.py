@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import bisect
+import json
 from collections.abc import Callable, Iterable
-from datetime import datetime, timedelta
+from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import time_literal
-from tillworks.sources.incremental import IncrementalTable
+from tillworks.sources.incremental import UNDATED, IncrementalTable, epoch_day
 
-REACHES = "-loaded-before-"
+EPOCH = date(1970, 1, 1).toordinal()
 
 
 def load_ends(rows: DataFrame, loads: int) -> list[datetime]:
@@ -28,24 +30,23 @@ def load_number(ends: Iterable[datetime]) -> Column:
 
 
 def catch_up(
-    table: IncrementalTable, rows: DataFrame, ends: Iterable[datetime], apply: Callable[[str, DataFrame], None]
-) -> str | None:
-    """Call `apply(batch, its rows)` on the rows loaded since the table's last batch, cut at `ends`.
+    table: IncrementalTable, rows: DataFrame, ends: Iterable[date], changes: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Append `changes(the rows of every load day that is new or has changed)`; a new table's are cut at `ends`.
 
-    A batch is named by its number and the load time it reaches, so the table itself says where to
-    go on. This relies on load times only rising. Returns the name of the table's last batch.
+    Each batch notes how many rows every load day had. A row that turns up later, whatever its load time,
+    changes that count, and its whole day is offered again. So `changes` must not count a row twice.
     """
-    done = sorted(name for name in table.batches() if REACHES in name)
-    start = datetime.fromisoformat(done[-1].partition(REACHES)[2]) if done else None
-
-    def since(time: datetime | None) -> DataFrame:
-        return rows.where(F.col("load_time") >= time_literal(time)) if time else rows
-
-    oldest, newest = since(start).agg(F.min("load_time"), F.max("load_time")).first()
-    if newest:
-        last_end = newest + timedelta(microseconds=1)
-        for end in [*sorted(min(end, last_end) for end in ends if end > oldest), last_end]:
-            done.append(f"{len(done):06d}{REACHES}{end.isoformat()}")
-            apply(done[-1], since(start).where(F.col("load_time") < time_literal(end)))
-            start = end
-    return done[-1] if done else None
+    load_day, applied = epoch_day("load_time"), dict(json.loads(table.last_note() or "[]"))
+    counts = {day: count for day, count in rows.groupBy(load_day).count().collect() if applied.get(day) != count}
+    done = len(table.batches())
+    cuts = sorted(end.toordinal() - EPOCH for end in ends)[done:]
+    for part in range(len(cuts) + 1 if counts else 0):
+        days = {day: count for day, count in counts.items() if bisect.bisect_right(cuts, day) == part}
+        loaded = rows.where(load_day.isin(*days) if days else F.lit(False))
+        if days and UNDATED not in days:
+            # Unlike the list of days, this bound reaches the scan.
+            oldest = datetime.combine(date.fromordinal(EPOCH + min(days)), time.min)
+            loaded = loaded.where(F.col("load_time") >= time_literal(oldest))
+        applied |= days
+        table.append(f"load-{done + part}", changes(loaded), json.dumps(sorted(applied.items())))

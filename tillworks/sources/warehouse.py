@@ -6,9 +6,12 @@ or a database of the session's catalog, written `catalog:<database>`.
 
 from __future__ import annotations
 
+import hashlib
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.session import in_parallel
 from tillworks.sources.schemas import SCHEMAS, require_columns
@@ -48,3 +51,16 @@ def read_tables(spark: SparkSession, source: str, *tables: str) -> Tables:
     """Open and validate all of a job's tables before any work starts, listing their files side by side."""
     opened = in_parallel(spark, lambda table: read_table(spark, source, table), tables)
     return Tables(**dict(zip(tables, opened)))
+
+
+def fingerprint(*tables: DataFrame) -> str:
+    """A short text that changes with the name, size or time of any of the tables' files, which are not opened.
+
+    A table without files is known only by its number of rows.
+    """
+    files = [table.inputFiles() for table in tables]
+    state = [table.count() for table, own in zip(tables, files) if not own]
+    if paths := sorted({unquote(path) for own in files for path in own}):
+        listed = tables[0].sparkSession.read.format("binaryFile").load(paths)
+        state += listed.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return hashlib.sha256(repr(state).encode()).hexdigest()[:16]

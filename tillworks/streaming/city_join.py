@@ -2,7 +2,8 @@
 
 A line waits for headers loaded up to 72 hours before or after it, and is released without a city
 if none comes. State is dropped once both feeds have moved past that window, so it does not grow
-with history. Feeds must arrive in load-time order, give or take `MAX_DISORDER`.
+with history. Feeds must arrive in load-time order, give or take `MAX_DISORDER`. A line or header that
+comes later can no longer be paired, and is kept in `late_rows` instead.
 
 Time moves on only when rows arrive. If the feeds fall silent or end, `declare_complete` says so.
 """
@@ -21,6 +22,7 @@ from tillworks.operators.skew import HotKeys
 from tillworks.plans.lines import live_sales_lines
 from tillworks.session import session_conf
 from tillworks.settings import DEFAULTS, Settings
+from tillworks.sources.scratch import ScratchFolder
 from tillworks.sources.sinks import replace_table
 from tillworks.sources.warehouse import read_tables
 from tillworks.streaming.home import StreamHome
@@ -38,6 +40,11 @@ def declare_complete(home: StreamHome, through: datetime) -> None:
     home.spark.range(0, 1, 1, 1).select(heartbeat).write.mode("append").parquet(home.landing("heartbeat").path)
 
 
+def late_rows(home: StreamHome) -> DataFrame:
+    """The lines and the headers, told apart by which load time they have, that came too late to be paired."""
+    return home.spark.read.schema(SCHEMA).parquet((home.folder / "late").create().path).drop("batch")
+
+
 def note_hot_orders(home: StreamHome, order_line: DataFrame) -> None:
     """Before the first start, store which orders to spread over several tasks. State depends on that choice."""
     if not (home.folder / "checkpoint").exists():
@@ -69,6 +76,8 @@ def writer(home: StreamHome, settings: Settings = DEFAULTS) -> DataStreamWriter:
     headers = home.feed("order_head").select(
         ORDER, F.col("city").alias("delivery_city"), F.col("load_time").alias("head_load_time")
     )
+    arrivals = lines.unionByName(headers, allowMissingColumns=True)
+    arrivals = arrivals.withColumn("arrived", as_instant(F.coalesce("line_load_time", "head_load_time")))
     keys, noted = [ORDER], home.folder / "hot_orders"
     if noted.is_complete():
         hot = HotKeys({ORDER: broadcast_if_small(home.spark.read.parquet(noted.path))})
@@ -83,7 +92,17 @@ def writer(home: StreamHome, settings: Settings = DEFAULTS) -> DataStreamWriter:
         paired = lines.join(headers, [*same_order, in_time], "left").select(
             f"line.{ORDER}", "sku_id", "order_rrp_amount", "line_load_time", "delivery_city", "head_load_time"
         )
-    return paired.writeStream.format("parquet").option("path", home.table)
+
+    def append(rows: DataFrame, batch: int) -> None:
+        is_late = F.col("arrived") <= F.timestamp_millis(F.lit(home.watermark_millis(batch)))
+        folder = ScratchFolder(home.spark, "paired")
+        held = folder.hold(rows.where(F.isnull("arrived") | is_late))
+        replace_table(held.where(F.isnull("arrived")).drop("arrived"), f"{home.table}/batch={batch}")
+        if not held.where(is_late).isEmpty():
+            replace_table(held.where(is_late).drop("arrived"), f"{home.folder.path}/late/batch={batch}")
+        folder.discard()
+
+    return paired.unionByName(arrivals, allowMissingColumns=True).writeStream.foreachBatch(append)
 
 
 def stream_line_city_join(
@@ -108,4 +127,4 @@ def stream_line_city_join(
 
     note_hot_orders(home, tables.order_line)
     home.backfill(writer(home, settings), batches, None if stay_open else close_feeds, **vars(tables))
-    return home.read_table(SCHEMA)
+    return home.read_table(SCHEMA).drop("batch")

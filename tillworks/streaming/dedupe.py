@@ -1,4 +1,8 @@
-"""Removing the order lines that the source sends again, however long after the first copy."""
+"""Removing the order lines that the source sends again, however long after the first copy.
+
+A digest of every line seen is kept in a table by payment day. A copy has the same day as its original,
+so a batch reads only the digests of its own days, and the stream itself has no state.
+"""
 
 from __future__ import annotations
 
@@ -6,29 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillworks.sources.incremental import IncrementalTable, days_in, epoch_day
 from tillworks.sources.sinks import replace_table
 from tillworks.sources.warehouse import read_table
 from tillworks.streaming.home import StreamHome
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. The stream must run in update mode.
-
-    `dropDuplicates` would ship every copy of a row to one task. An aggregation merges copies
-    before the shuffle, and a row is new exactly if it has been seen at a single batch time.
-    """
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    return seen.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")).where("_is_new").drop("_is_new")
+def _with_digest(lines: DataFrame) -> DataFrame:
+    """As a JSON array of texts, a null, an empty text and a shifted separator all differ."""
+    spelt_out = F.to_json(F.array(*(F.col(column).cast("string") for column in lines.columns)))
+    return lines.withColumns({"day": epoch_day("payment_confirm_time"), "digest": F.unhex(F.sha2(spelt_out, 256))})
 
 
 def writer(home: StreamHome) -> DataStreamWriter:
-    """Each batch's new lines go to their own partition, which a repeated batch replaces."""
+    """Each batch's new lines go to their own partition, and only then count as seen; so a batch can be repeated."""
+    seen = IncrementalTable(home.spark, f"{home.folder.path}/seen", "day int, digest binary", day=F.col("day"))
 
     def append(lines: DataFrame, batch: int) -> None:
-        replace_table(lines, f"{home.table}/batch={batch}")
+        if str(batch) not in seen.batches():
+            known = seen.read(days_in(_with_digest(lines), "day"))
+            new_lines = _with_digest(lines.distinct()).join(known, "digest", "left_anti").select(lines.columns)
+            seen.append(batch, _with_digest(replace_table(new_lines, f"{home.table}/batch={batch}")))
 
-    new_lines = first_arrivals(home.feed("order_line").drop("load_time"))
-    return new_lines.writeStream.outputMode("update").foreachBatch(append)
+    return home.feed("order_line").drop("load_time").writeStream.foreachBatch(append)
 
 
 def stream_line_dedupe(spark: SparkSession, source: str, target: str | None = None, batches: int = 3) -> DataFrame:

@@ -12,6 +12,7 @@ Every job's `writer` is an unstarted stream, so the caller chooses the trigger:
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from tillworks.sources.folders import MARK_COMPLETE, Folder
 from tillworks.sources.loads import load_ends, load_number
 from tillworks.sources.schemas import SCHEMAS
 from tillworks.sources.scratch import target_or_scratch
+from tillworks.sources.warehouse import fingerprint
 
 # State grows with the order history, so it is kept on disk, unless the session says otherwise.
 STATE_ON_DISK = {
@@ -61,6 +63,13 @@ class StreamHome:
         """What an appending job has stored so far."""
         return self.spark.read.schema(schema).parquet(Folder(self.spark, self.table).create().path)
 
+    def watermark_millis(self, batch: int) -> int:
+        """The event time up to which stateful steps drop the rows of `batch`: the watermark noted for the one before."""
+        if not batch:
+            return 0
+        _version, settings, *_offsets = (self.folder / f"checkpoint/offsets/{batch - 1}").read_bytes().splitlines()
+        return json.loads(settings)["batchWatermarkMs"]
+
     def start(self, writer: DataStreamWriter, state_partitions: int | None = None) -> StreamingQuery:
         """Start the job, or resume it from its checkpoint. The first start fixes the number of state partitions."""
         conf = {key: value for key, value in STATE_ON_DISK.items() if self.spark.conf.get(key, None) is None}
@@ -74,7 +83,8 @@ class StreamHome:
     ) -> None:
         """Run the job over stored tables, landing them in `batches` by load time, and stop it.
 
-        An interrupted backfill continues where it stopped; afterwards the live job can take over.
+        An interrupted backfill continues where it stopped; afterwards the live job can take over. A later one
+        takes the rows that the tables have gained, by comparing them with all that has landed: keep those files.
         """
         backlogs = dict(zip(history, self._backlogs(history, batches)))
         query = self.start(writer, self._partitions_for(history) if self._is_temporary else None)
@@ -82,7 +92,7 @@ class StreamHome:
             for batch in sorted({name for backlog in backlogs.values() for name in backlog.names("load=*")}):
                 for feed, backlog in backlogs.items():
                     if (backlog / batch).exists():
-                        (backlog / batch).move_to(self.landing(feed) / batch.replace("load=", "history-"))
+                        (backlog / batch).move_to(self.landing(feed) / batch.replace("load=", f"history-{backlog.name}-"))
                 _drain(query)
             if at_end:
                 at_end()
@@ -97,12 +107,15 @@ class StreamHome:
         return min(int(self.spark.conf.get(SHUFFLE_PARTITIONS)), max(cores, needed))
 
     def _backlogs(self, history: dict[str, DataFrame], batches: int) -> list[Folder]:
-        """Write each table once, cut at the same load times. A table without load times is dealt out by hash."""
+        """Write what has not landed of each table, cut at the same load times or, without those, by hash."""
         by_time = load_number(load_ends(next(iter(history.values())), batches))
 
         def write(feed: str) -> Folder:
-            rows, backlog = history[feed], self.folder / f"backlog/{feed}"
+            rows, backlog = history[feed], self.folder / f"backlog/{feed}/{fingerprint(history[feed])}"
             if not backlog.is_complete():
+                if self.landing(feed).names():
+                    reader = self.spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+                    rows = rows.exceptAll(reader.parquet(self.landing(feed).path))
                 load = by_time if "load_time" in rows.columns else F.pmod(F.hash(*rows.columns), F.lit(batches))
                 loads = rows.withColumn("load", F.lpad(load.cast("string"), 6, "0")).write.partitionBy("load")
                 loads.mode("overwrite").options(partitionOverwriteMode="static", **MARK_COMPLETE).parquet(backlog.path)

@@ -18,7 +18,7 @@ SCHEMA = "payment_confirm_date date, cn_line string, line_count bigint, pieces b
 
 
 def table(home: StreamHome) -> IncrementalTable:
-    return IncrementalTable(home.spark, home.table, SCHEMA, "year", F.year("payment_confirm_date"))
+    return IncrementalTable(home.spark, home.table, SCHEMA, _totals)
 
 
 def _totals(rows: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def writer(home: StreamHome, product: DataFrame, settings: Settings = DEFAULTS)
     stored_sales = table(home)
 
     def add(lines: DataFrame, batch: int) -> None:
-        stored_sales.apply(batch, _totals(lines), lambda stored, arrived: _totals(stored.unionByName(arrived)))
+        stored_sales.append(batch, _totals(lines))
 
     lines = live_sales_lines(home.feed("order_line"), settings).where(F.col("kyid").isNotNull())
     measures = {"line_count": F.lit(1), "pieces": F.col("piece_cnt"), "total_sales": F.col("order_rrp_amount")}

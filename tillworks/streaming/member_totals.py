@@ -10,17 +10,16 @@ from tillworks.functions.filters import by_member
 from tillworks.functions.measures import sales, total
 from tillworks.plans.lines import live_sales_lines
 from tillworks.settings import DEFAULTS, Settings
-from tillworks.sources.incremental import DEFAULT_BUCKETS, IncrementalTable
+from tillworks.sources.incremental import IncrementalTable
 from tillworks.sources.warehouse import read_table
-from tillworks.streaming.dedupe import first_arrivals
 from tillworks.streaming.home import StreamHome
 
 SCHEMA = """kyid string, first_payment_time timestamp_ntz, last_payment_time timestamp_ntz, first_order_id string,
     order_count bigint, total_sales decimal(28,2)"""
 
 
-def table(home: StreamHome, buckets: int = DEFAULT_BUCKETS) -> IncrementalTable:
-    return IncrementalTable.keyed(home.spark, home.table, SCHEMA, "kyid", buckets)
+def table(home: StreamHome) -> IncrementalTable:
+    return IncrementalTable(home.spark, home.table, SCHEMA, _totals)
 
 
 def _totals(rows: DataFrame) -> DataFrame:
@@ -34,15 +33,27 @@ def _totals(rows: DataFrame) -> DataFrame:
     )
 
 
-def writer(home: StreamHome, settings: Settings = DEFAULTS, buckets: int = DEFAULT_BUCKETS) -> DataStreamWriter:
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it. The stream must run in update mode.
+
+    `dropDuplicates` would ship every copy of a row to one task. An aggregation merges copies
+    before the shuffle, and a row is new exactly if it has been seen at a single batch time.
+    """
+    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    return seen.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")).where("_is_new").drop("_is_new")
+
+
+def writer(home: StreamHome, settings: Settings = DEFAULTS) -> DataStreamWriter:
     """Lines add to times and sales, and an order adds to the count when it is first seen.
 
     The orders seen are remembered per (account, order), so no account's orders sit in one state entry.
     """
-    members = table(home, buckets)
+    members = table(home)
 
     def upsert(rows: DataFrame, batch: int) -> None:
-        members.apply(batch, _totals(rows), lambda stored, arrived: _totals(stored.unionByName(arrived)))
+        if not members.append(batch, _totals(rows)):
+            # A stream advances its state only if its batch is consumed, even a repeated one.
+            rows.write.format("noop").mode("append").save()
 
     lines = live_sales_lines(home.feed("order_line"), settings).where(by_member())
     purchases = lines.select(

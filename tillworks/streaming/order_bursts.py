@@ -1,65 +1,99 @@
 """Accounts that place several orders within minutes, a sign of scalping.
 
 A line can arrive a year late and join two sessions into one, so no session is ever final and no
-watermark can close it. Payments are kept in a log instead, and each batch recomputes the bursts
-of the accounts that it brings lines for.
+watermark can close it. Payments and the bounds of all sessions are kept in two tables by day instead.
+A batch recomputes only the sessions within reach of its lines, and opens only the days that they cover.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.functions.measures import total
+from tillworks.functions.times import epoch_seconds
 from tillworks.operators.sessions import with_session_start
-from tillworks.operators.skew import spread_join
+from tillworks.operators.sizing import broadcast_if_small
 from tillworks.settings import DEFAULTS, Settings
-from tillworks.sources.incremental import DEFAULT_BUCKETS, IncrementalTable
-from tillworks.sources.sinks import replace_table
+from tillworks.sources.incremental import IncrementalTable, days_in, epoch_day
+from tillworks.sources.scratch import ScratchFolder
 from tillworks.sources.warehouse import read_table
 from tillworks.streaming.home import StreamHome
 
-SCHEMA = "kyid string, burst_start timestamp_ntz, burst_end timestamp_ntz, order_count bigint, pieces bigint"
+TIME = "payment_confirm_time"
+PAYMENTS = f"kyid string, {TIME} timestamp_ntz, parent_order_id string, pieces bigint"
+# A session has a row on each day that it covers. A later row with the `sign` -1 withdraws it.
+SESSIONS = """kyid string, burst_start timestamp_ntz, burst_end timestamp_ntz, order_count bigint, pieces bigint,
+    day int, sign bigint"""
 MAX_GAP = timedelta(seconds=600)
 MIN_ORDERS = 3
 
 
-def table(home: StreamHome, buckets: int = DEFAULT_BUCKETS) -> IncrementalTable:
-    return IncrementalTable.keyed(home.spark, home.table, SCHEMA, "kyid", buckets)
+def _session_table(home: StreamHome) -> IncrementalTable:
+    def standing(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(rows.drop("sign").columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
 
+    return IncrementalTable(home.spark, home.table, SESSIONS, standing, F.col("day"))
 
-def bursts(payments: DataFrame) -> DataFrame:
-    """The sessions of (kyid, payment_confirm_time, parent_order_id, pieces) rows that hold enough orders."""
+
+def stored_bursts(home: StreamHome) -> DataFrame:
+    """The sessions so far that hold enough orders."""
+    is_burst = (F.col("order_count") >= MIN_ORDERS) & (F.col("day") == epoch_day("burst_start"))
+    return _session_table(home).read().where(is_burst).drop("day", "sign")
+
+
+def _days_between(start: Column, end: Column) -> Column:
+    return F.explode(F.sequence(epoch_day(start), epoch_day(end)))
+
+
+def _sessions(payments: DataFrame) -> DataFrame:
     return (
-        with_session_start(payments, "kyid", "payment_confirm_time", MAX_GAP, min_events=MIN_ORDERS)
+        with_session_start(payments, "kyid", TIME, MAX_GAP)
         .groupBy("kyid", F.col("session_start").alias("burst_start"))
         .agg(
-            F.max("payment_confirm_time").alias("burst_end"),
+            F.max(TIME).alias("burst_end"),
             F.count_distinct("parent_order_id").alias("order_count"),
             total("pieces").alias("pieces"),
         )
-        .where(F.col("order_count") >= MIN_ORDERS)
+        .withColumn("day", _days_between(F.col("burst_start"), F.col("burst_end")))
     )
 
 
-def _replace_accounts(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
-    """Bursts only grow or merge, so a recomputed account that had any still has one."""
-    return stored.join(recomputed.select("kyid").distinct(), "kyid", "left_anti").unionByName(recomputed)
+def _within_reach(sessions: IncrementalTable, arrived: DataFrame) -> DataFrame:
+    """The stored sessions that new payments extend or join. An account has at most 144 slots and sessions a day."""
+    slots = arrived.groupBy("kyid", F.floor(epoch_seconds(F.col(TIME)) / MAX_GAP.seconds))
+    reach = slots.agg((F.min(TIME) - F.lit(MAX_GAP)).alias("earliest"), (F.max(TIME) + F.lit(MAX_GAP)).alias("latest"))
+    reach = reach.withColumn("day", _days_between(F.col("earliest"), F.col("latest")))
+    stored = sessions.read(days_in(reach, "day"))
+    met = stored.join(reach, ["kyid", "day"]).where("burst_start <= latest AND burst_end >= earliest")
+    whole = met.select(stored.drop("day", "sign").columns).distinct()
+    return whole.withColumn("day", _days_between(F.col("burst_start"), F.col("burst_end")))
 
 
-def writer(home: StreamHome, settings: Settings = DEFAULTS, buckets: int = DEFAULT_BUCKETS) -> DataStreamWriter:
-    """Each batch is logged, and then replaces the stored bursts of its accounts."""
-    stored_bursts, log = table(home, buckets), f"{home.folder.path}/payments"
-    payment = ["kyid", "payment_confirm_time", "parent_order_id"]
+def writer(home: StreamHome, settings: Settings = DEFAULTS) -> DataStreamWriter:
+    """Each batch replaces the sessions that it reaches, and only then joins the payments; so it can be repeated."""
+    sessions = _session_table(home)
+    payments = IncrementalTable(home.spark, f"{home.folder.path}/payments", PAYMENTS, day=epoch_day(TIME))
+    payment = ["kyid", TIME, "parent_order_id"]
 
     def update(lines: DataFrame, batch: int) -> None:
-        arrived = replace_table(lines.groupBy(payment).agg(total("piece_cnt").alias("pieces")), f"{log}/batch={batch}")
-        logged = home.spark.read.schema(arrived.schema).parquet(log)
-        affected = spread_join(logged, arrived.select("kyid").distinct(), on="kyid", how="left_semi")
-        stored_bursts.apply(batch, bursts(affected), _replace_accounts)
+        folders = [ScratchFolder(home.spark, "bursts") for _ in range(2)]
+        arrived = folders[0].hold(lines.groupBy(payment).agg(total("piece_cnt").alias("pieces")))
+        reached = folders[1].hold(_within_reach(sessions, arrived))
+        earlier = (
+            payments.read(days_in(reached, "day"))
+            .withColumn("day", epoch_day(TIME))
+            .join(broadcast_if_small(reached.drop("pieces")), ["kyid", "day"])
+            .where(F.col(TIME).between(F.col("burst_start"), F.col("burst_end")))
+        )
+        recomputed = _sessions(arrived.union(earlier.select(arrived.columns))).withColumn("sign", F.lit(1))
+        sessions.append(batch, recomputed.unionByName(reached.withColumn("sign", F.lit(-1))))
+        payments.append(batch, arrived)
+        for folder in folders:
+            folder.discard()
 
     lines = home.feed("order_line").where(F.col("platformid") == settings.marketplace_platform)
     return lines.select(*payment, "piece_cnt").dropna(subset=payment).writeStream.foreachBatch(update)
@@ -71,4 +105,4 @@ def stream_order_bursts(
     """Stream all stored order lines through the job and return its table of bursts."""
     order_line, home = read_table(spark, source, "order_line"), StreamHome(spark, target)
     home.backfill(writer(home, settings), batches, order_line=order_line)
-    return table(home).read()
+    return stored_bursts(home)

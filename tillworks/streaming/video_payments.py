@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.plans.video import B2B_FEED, MAIN_FEED, payments
 from tillworks.settings import DEFAULTS, Settings
-from tillworks.sources.incremental import DEFAULT_BUCKETS, IncrementalTable
+from tillworks.sources.incremental import IncrementalTable
 from tillworks.sources.warehouse import Tables, read_tables
 from tillworks.streaming.home import StreamHome
 
@@ -16,8 +16,8 @@ SCHEMA = "parent_order_id string, payment_confirm_time timestamp_ntz, feeds stri
 FEEDS = ("order_line", "order_line_b2b")
 
 
-def table(home: StreamHome, buckets: int = DEFAULT_BUCKETS) -> IncrementalTable:
-    return IncrementalTable.keyed(home.spark, home.table, SCHEMA, "parent_order_id", buckets)
+def table(home: StreamHome) -> IncrementalTable:
+    return IncrementalTable(home.spark, home.table, SCHEMA, _earliest)
 
 
 def _earliest(rows: DataFrame) -> DataFrame:
@@ -27,12 +27,12 @@ def _earliest(rows: DataFrame) -> DataFrame:
     )
 
 
-def writer(home: StreamHome, settings: Settings = DEFAULTS, buckets: int = DEFAULT_BUCKETS) -> DataStreamWriter:
+def writer(home: StreamHome, settings: Settings = DEFAULTS) -> DataStreamWriter:
     """The stored table is all the memory this job needs, so the stream has no state."""
-    orders = table(home, buckets)
+    orders = table(home)
 
     def upsert(rows: DataFrame, batch: int) -> None:
-        orders.apply(batch, _earliest(rows), lambda stored, arrived: _earliest(stored.unionByName(arrived)))
+        orders.append(batch, _earliest(rows))
 
     paid = payments(Tables(**{feed: home.feed(feed) for feed in FEEDS}), settings, paid_before=None)
     return paid.withColumnRenamed("feed", "feeds").writeStream.foreachBatch(upsert)
