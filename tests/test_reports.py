@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import in_order, rows_of
-from tests.warehouses import booking, calendar, header, line
+from tests.warehouses import booking, calendar, header, line, write_table
 from tillworks import DEFAULTS, DateRange, YearToDate
 from tillworks.jobs import JOBS
 from tillworks.plans import city_sales, product_sales, refresh
@@ -106,6 +106,8 @@ def test_a_stopped_refresh_resumes_and_a_new_run_rebuilds(spark, warehouse, tmp_
     assert files < set(tmp_path.rglob("part-*"))
     assert len(built(run_id="corrected")) == 14
     assert len(built()) == 14
+    write_table(Path(source) / "order_line.parquet", "order_line", [line(), line()])
+    assert built()["fy_sales_total"] == (1, 200)
 
 
 def test_a_refresh_writes_nothing_from_invalid_sources(spark, warehouse, tmp_path):

@@ -7,11 +7,12 @@ import pytest
 
 from tests.support import rows_of
 from tests.warehouses import line
-from tillworks.plans import product_sales
-from tillworks.sources.folders import Folder
+from tillworks.plans import marketplace, product_sales, refresh
+from tillworks.sources import scratch
+from tillworks.sources.folders import Folder, OwnFolder
 from tillworks.sources.schemas import SCHEMAS, MissingColumnsError
 from tillworks.sources.scratch import ScratchFolder, shared_folder, snapshot
-from tillworks.sources.sinks import replace_table
+from tillworks.sources.sinks import output_place, replace_table
 from tillworks.sources.warehouse import conform, read_table
 
 
@@ -49,6 +50,40 @@ def test_a_folder_that_is_no_output_table_is_not_overwritten(spark, warehouse):
     assert read_table(spark, source, "order_line").count() == 1
 
 
+def test_a_target_within_the_source_is_refused(spark, warehouse):
+    source = warehouse()
+    with pytest.raises(ValueError, match="within the source"):
+        marketplace.marketplace_member_table_build(spark, source, target=f"file:{source}/x/../order_line.parquet")
+    with pytest.raises(ValueError, match="within the source"):
+        output_place(spark, "catalog:shop", "catalog:SHOP.order_line", "test")
+    assert output_place(spark, source, f"{source}-reports", "test") == f"{source}-reports"
+
+
+def test_a_refresh_into_a_catalog_database_resumes_too(spark, warehouse, tmp_path):
+    source = warehouse(order_line=[line()])
+
+    def built():
+        return rows_of(refresh.full_refresh_run(spark, source, target="catalog:reports").where("status = 'built'"), "output")
+
+    spark.sql(f"CREATE DATABASE reports LOCATION '{tmp_path}'")
+    try:
+        assert len(built()) == 14
+        replace_table(spark.range(1), "catalog:reports.fy_sales_total")
+        assert built() == [("fy_sales_total",)]
+        assert rows_of(spark.table("reports.fy_sales_total")) == [("2023_fy", 100)]
+        assert rows_of(spark.sql("SHOW PARTITIONS reports.marketplace_members")) == [("trans_year=2023",)]
+    finally:
+        spark.sql("DROP DATABASE reports CASCADE")
+
+
+def test_a_checkpoint_folder_that_executors_do_not_share_is_refused(spark, tmp_path, monkeypatch):
+    scratch._require_shared(spark, str(tmp_path / "mount"))
+    # What tasks write to their own disks is not there when it is read back.
+    monkeypatch.setattr(OwnFolder, "hold", lambda _, rows: rows.limit(0))
+    with pytest.raises(RuntimeError, match="do not share"):
+        scratch._require_shared(spark, str(tmp_path / "own disk"))
+
+
 def test_snapshots_are_files_in_the_shared_folder(spark):
     held = snapshot(spark.range(3))
     assert rows_of(held) == [(0,), (1,), (2,)]

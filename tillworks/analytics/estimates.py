@@ -10,8 +10,8 @@ from tillworks.operators.lookups import on_calendar_days
 from tillworks.operators.sizing import broadcast_if_small
 from tillworks.plans.lines import sales_lines, shopper_lines
 from tillworks.settings import DEFAULTS, Settings
-from tillworks.sources.scratch import snapshot, target_or_scratch
-from tillworks.sources.sinks import replace_table
+from tillworks.sources.scratch import snapshot
+from tillworks.sources.sinks import output_place, replace_table
 from tillworks.sources.warehouse import Tables, read_table, read_tables
 
 # Sketch sizes as powers of two: standard errors of 0.8% for reach and 0.4% for overlaps.
@@ -56,7 +56,7 @@ def approx_shopper_reach(
 ) -> DataFrame:
     """Store monthly audience sketches at `target` and estimate each product line's shoppers from them."""
     tables = read_tables(spark, source, "order_line", "product", "retail_calendar")
-    return reach(replace_table(monthly_audiences(tables, settings), target_or_scratch(spark, target, "audiences")))
+    return reach(replace_table(monthly_audiences(tables, settings), output_place(spark, source, target, "audiences")))
 
 
 def approx_product_line_overlap(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -15,7 +15,7 @@ from tillworks.maintenance.export_load import load_order_lines
 from tillworks.plans.windows import settings_at
 from tillworks.session import create_session
 from tillworks.settings import DEFAULTS, DateRange, Settings, YearToDate
-from tillworks.sources.sinks import replace_table
+from tillworks.sources.sinks import output_place, replace_table
 from tillworks.sources.warehouse import read_table
 
 COMMANDS = {**JOBS, "load_order_lines": load_order_lines}
@@ -98,7 +98,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         options["settings"] = settings_from(arguments, spark)
     result = job(spark, arguments.source, **options)
     if arguments.output:
-        result = replace_table(result, arguments.output)
+        result = replace_table(result, output_place(spark, arguments.source, arguments.output, "output"))
     print(f"{arguments.job}: {result.count()} rows")
     if arguments.show:
         result.show(arguments.show, truncate=40)

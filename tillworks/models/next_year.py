@@ -19,7 +19,8 @@ from tillworks.operators.sizing import broadcast_if_small
 from tillworks.plans.lines import history_lines, member_lines
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.folders import Folder, OwnFolder
-from tillworks.sources.scratch import snapshot, target_or_scratch
+from tillworks.sources.scratch import snapshot
+from tillworks.sources.sinks import output_place
 from tillworks.sources.warehouse import read_tables
 
 FEATURES = ("idle_years", "log_idle_days", "span_years", "log_months", "log_lines", "log_spend", "log_months_before")
@@ -94,7 +95,7 @@ def member_return_model(
     tables = read_tables(spark, source, "order_line", "retail_calendar")
     lines = history_lines(tables.order_line, settings)
     past, shoppers = _past_and_base(lines, tables.retail_calendar, max(settings.report_years) - 1)
-    target = target_or_scratch(spark, target, "return-model")
+    target = output_place(spark, source, target, "return-model")
     save_model(spark, fit_classifier(past, FEATURES, "returned"), target)
     return with_score(shoppers, load_model(spark, target)).select("kyid", "returned", "score")
 

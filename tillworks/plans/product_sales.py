@@ -16,8 +16,7 @@ from tillworks.plans import reports
 from tillworks.plans.lines import shopper_lines
 from tillworks.plans.reports import BOTH_PERIODS, FULL_YEAR, YEAR_TO_DATE, Report
 from tillworks.settings import DEFAULTS, Settings
-from tillworks.sources.scratch import target_or_scratch
-from tillworks.sources.sinks import store_in
+from tillworks.sources.sinks import output_place, store_in
 from tillworks.sources.warehouse import Tables, read_tables
 
 SOURCES = ("order_line", "product", "sku_list", "retail_calendar")
@@ -84,7 +83,7 @@ def sku_report_pack(
 ) -> DataFrame:
     """Write all eight product reports under `target` from one scan, and return them as one long table."""
     summary = pack_summary(read_tables(spark, source, *SOURCES), settings)
-    store = store_in(target_or_scratch(spark, target, "product-reports"))
+    store = store_in(output_place(spark, source, target, "product-reports"))
     written = reports.write_reports(summary, REPORTS, settings, store)
     parts = (
         written[report].select(

@@ -17,37 +17,50 @@ from tillworks.session import in_parallel
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.folders import Folder
 from tillworks.sources.schemas import SCHEMAS
-from tillworks.sources.scratch import target_or_scratch
-from tillworks.sources.sinks import replace_table
-from tillworks.sources.warehouse import Tables, read_tables
+from tillworks.sources.sinks import output_in, output_place, replace_table
+from tillworks.sources.warehouse import Tables, catalog_name, fingerprint, read_tables
 
 MEMBER_TABLES = {"marketplace_members": marketplace.member_table, "video_members": video.member_table}
+PARTITIONS = {"marketplace_members": marketplace.PARTITION_BY}
 REPORT_PACKS = (product_sales, city_sales)
 OUTPUTS = (*MEMBER_TABLES, *(report.name for pack in REPORT_PACKS for report in pack.REPORTS))
 
 
 class _Run:
-    """The outputs of one run. A finished one carries the run's stamp inside its own folder.
+    """The outputs of one run. A finished one carries the run's stamp: inside its folder, or as a table property.
 
-    Any later write to that folder removes the stamp, so it cannot outlive the data it vouches for.
+    Any later write to the output removes the stamp, so it cannot outlive the data it vouches for.
     """
 
-    def __init__(self, target: Folder, *identity: object):
-        self._target = target
+    def __init__(self, spark: SparkSession, target: str, *identity: object):
+        self._spark, self._target = spark, target
         self._stamp = f"_finished-{hashlib.sha256(repr(identity).encode()).hexdigest()[:16]}"
         self.built: dict[str, DataFrame] = {}
 
     def is_finished(self, output: str) -> bool:
-        return (self._target / output / self._stamp).exists()
+        place = output_in(self._target, output)
+        if not (table := catalog_name(place)):
+            return (Folder(self._spark, place) / self._stamp).exists()
+        if not self._spark.catalog.tableExists(table):
+            return False
+        return self._stamp in dict(self._spark.sql("SHOW TBLPROPERTIES IDENTIFIER(?)", [table]).collect())
 
     def write(self, rows: DataFrame, output: str) -> DataFrame:
-        self.built[output] = replace_table(rows, (self._target / output).path)
-        (self._target / output / self._stamp).create()
+        place = output_in(self._target, output)
+        self.built[output] = replace_table(rows, place, PARTITIONS.get(output, ()))
+        if table := catalog_name(place):
+            self._spark.sql(f"ALTER TABLE IDENTIFIER(?) SET TBLPROPERTIES ('{self._stamp}' = 'true')", [table])
+        else:
+            (Folder(self._spark, place) / self._stamp).create()
         return self.built[output]
 
+    def _stored(self, output: str) -> DataFrame:
+        place = output_in(self._target, output)
+        return self._spark.table(table) if (table := catalog_name(place)) else self._spark.read.parquet(place)
+
     def describe(self, output: str) -> DataFrame:
         is_built = output in self.built
-        rows = self.built[output] if is_built else self._target.spark.read.parquet((self._target / output).path)
+        rows = self.built[output] if is_built else self._stored(output)
         return rows.agg(
             F.lit(output).alias("output"),
             F.lit("built" if is_built else "kept").alias("status"),
@@ -80,14 +93,15 @@ def _refresh_pack(pack: ModuleType, run: _Run, tables: Tables, settings: Setting
 def full_refresh_run(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, target: str | None = None, run_id: str = ""
 ) -> DataFrame:
-    """Validate all sources, rebuild all outputs in the folder `target`, and list each with its rows and sales.
+    """Validate all sources, rebuild all outputs in `target`, and list each with its rows and sales.
 
-    Repeating the call keeps the outputs it had finished. Other settings, another source or a new
-    `run_id` (after a correction to the data, say) make it a new run, which rebuilds everything.
+    `target` is a folder or `catalog:<database>`. Repeating the call keeps the outputs it had finished. Other
+    settings, any change to a source's files or a new `run_id` make it a new run, which rebuilds everything.
     """
     tables = read_tables(spark, source, *SCHEMAS)
     _check_calendar(tables.retail_calendar, settings)
-    run = _Run(Folder(spark, target_or_scratch(spark, target, "refresh")), str(source), settings, run_id)
+    place = output_place(spark, source, target, "refresh")
+    run = _Run(spark, place, str(source), fingerprint(*vars(tables).values()), settings, run_id)
     steps = [partial(_refresh_table, output) for output in MEMBER_TABLES]
     steps += [partial(_refresh_pack, pack) for pack in REPORT_PACKS]
     in_parallel(spark, lambda step: step(run, tables, settings), steps)

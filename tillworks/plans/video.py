@@ -18,8 +18,7 @@ from tillworks.operators.skew import HotKeys
 from tillworks.plans import history
 from tillworks.plans.lines import video_member_lines
 from tillworks.settings import DEFAULTS, Settings
-from tillworks.sources.scratch import target_or_scratch
-from tillworks.sources.sinks import replace_table
+from tillworks.sources.sinks import output_place, replace_table
 from tillworks.sources.warehouse import Tables, read_tables
 
 SOURCES = ("dy_line", "order_line", "order_line_b2b", "product", "retail_calendar", "sku_list")
@@ -98,7 +97,7 @@ def video_member_table_build(
 ) -> DataFrame:
     """Rebuild the video-shop member table at `target`, replacing any earlier one, and return it."""
     rows = member_table(read_tables(spark, source, *SOURCES), settings)
-    return replace_table(rows, target_or_scratch(spark, target, "video-members"))
+    return replace_table(rows, output_place(spark, source, target, "video-members"))
 
 
 def video_shopper_years(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -6,6 +6,7 @@ A written table outlives any executor, so it is how jobs here cut lineage and re
 from __future__ import annotations
 
 import tempfile
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,11 +25,25 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@cache
+def _require_shared(spark: SparkSession, path: str) -> None:
+    """A `file:` path may be a network mount or each machine's own disk. Only on a mount do all written rows arrive."""
+    tasks, trial = 2 * spark.sparkContext.defaultParallelism, OwnFolder(Folder(spark, path), "tillworks-trial")
+    try:
+        if trial.hold(spark.range(0, tasks, 1, tasks)).count() != tasks:
+            raise RuntimeError(f"spark.checkpoint.dir is {path}, which the executors do not share")
+    finally:
+        trial.discard()
+
+
 class ScratchFolder(OwnFolder):
     """A new folder that is removed when the application ends, unless it is discarded sooner."""
 
     def __init__(self, spark: SparkSession, purpose: str):
-        super().__init__(Folder(spark, shared_folder(spark)), f"tillworks-{purpose}")
+        parent = Folder(spark, shared_folder(spark))
+        if not spark.sparkContext.master.startswith("local") and parent.uri.startswith("file:"):
+            _require_shared(spark, parent.path)
+        super().__init__(parent, f"tillworks-{purpose}")
         self._files.deleteOnExit(self._path)
 
 
