@@ -6,12 +6,13 @@ from datetime import date, datetime, timedelta
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tillworks.operators import distances, intervals, itemsets
 from tillworks.operators.components import connected_components
 from tillworks.operators.distributions import value_positions
-from tillworks.operators.neighbourhoods import Neighbourhoods
+from tillworks.operators.neighbourhoods import Neighbourhoods, seats_by_pools
 from tillworks.operators.sessions import with_session_start
 from tillworks.sources.scratch import snapshot
 
@@ -109,20 +110,23 @@ def test_nearest_origins(stored):
     assert found.count() == 15
 
 
-@pytest.mark.parametrize("local_links", [0, 12, 1000])
-def test_leftover_components_give_the_same_whether_walked_in_a_task_or_by_joins(stored, monkeypatch, local_links):
-    monkeypatch.setattr(distances, "HOPS_PER_STRETCH", 3)
-    monkeypatch.setattr(distances, "MAX_LOCAL_LINKS", local_links)
+def test_a_draw_between_two_origins_passes_on_to_a_branch(stored):
     ties = [(node, node + 1) for node in [*range(12), *range(20, 25)]] + [(6, 30, 31)]
     found = distances.nearest_origins(links_of(stored, ties), stored([(12,), (0,), (20,)], "node int"))
     between = [(node, 0, node) if node <= 6 else (node, 12, 12 - node) for node in range(13)]
     assert rows_of(found) == [*between, *((20 + hops, 20, hops) for hops in range(6)), (30, 0, 7), (31, 0, 7)]
 
 
-def test_a_very_long_chain_is_followed_to_its_end(stored):
-    links = links_of(stored, [(node, node + 1) for node in range(2000)])
-    found = distances.nearest_origins(links, stored([(0,)], "node int"))
-    assert rows_of(found) == [(node, 0, node) for node in range(2001)]
+def test_a_very_long_chain_and_a_ladder_end_in_a_logarithmic_number_of_passes(spark, stored, monkeypatch):
+    passes, thin_vertices = [], distances._thin_vertices
+    monkeypatch.setattr(distances, "_thin_vertices", lambda *graph, seed: passes.append(seed) or thin_vertices(*graph, seed))
+    chain = spark.range(200_002).selectExpr("(id + 1) div 2 node", "id div 2 tie")
+    # Each rung is two nodes, and each tie holds two neighbouring rungs.
+    ladder = spark.range(4000).selectExpr("1000000 + id div 4 * 2 + id % 4", "-1 - id div 4")
+    found = distances.nearest_origins(snapshot(chain.union(ladder)), stored([(0,), (1_000_000,)], "node bigint"))
+    expected = [(node, 0, node) for node in range(100_002)]
+    expected += [(1_000_000 + place, 1_000_000, max(place // 2, min(place, 1))) for place in range(2002)]
+    assert sorted(map(tuple, found.collect())) == expected and len(passes) < 40
 
 
 def test_neighbour_sums_count_each_neighbour_once_in_overlapping_crowds(stored):
@@ -140,3 +144,18 @@ def test_huge_crowds_are_not_paired(spark):
     around = Neighbourhoods(snapshot(first.union(second.selectExpr("id", "'b'"))))
     degrees = around.sum(spark.range(150_000).selectExpr("id node", "1 value"))
     assert rows_of(degrees.groupBy("value").count()) == [(99_999, 100_000), (149_999, 50_000)]
+
+
+def test_twenty_overlapping_crowds_are_summed_exactly(stored):
+    chance = random.Random(6)
+    ties = [chance.sample(range(500), 120) for _ in range(20)]
+    sums = Neighbourhoods(links_of(stored, ties)).sum(stored([(node, node) for node in range(500)], "node int, value bigint"))
+    assert dict(sums.collect()) == {node: sum(others) for node, others in neighbours_in(ties).items()}
+
+
+def test_comparisons_are_spread_by_seats_times_pools(spark):
+    """Twenty crowds have equally many seats, but one has nearly all the pools."""
+    seats = spark.range(60_000).selectExpr("id circle", "id % 20 tie")
+    pools = spark.range(3200).selectExpr("id pool", "if(id < 3000, 0, id % 20) tie")
+    work = [count for _, count in seats_by_pools(seats, pools).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(work) == 3000 * 3200 and len(work) == 8 and max(work) < 1.7 * sum(work) / 8

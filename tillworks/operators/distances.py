@@ -1,80 +1,91 @@
-"""Distances from a set of origins, by breadth-first search.
+"""Distances from a set of origins, in a number of passes that grows with the logarithm of a chain's length.
 
-The graph is given as `links`: a snapshot of distinct (node, tie) rows, in which the nodes of one
-tie are all neighbours of each other. The search passes through ties, so they are never paired.
+The graph is given as `links`: a snapshot of distinct (node, tie) rows, in which the nodes of one tie are
+all neighbours of each other. Ties are vertices too, half a hop from their nodes, so they are never paired.
+
+Each pass hands every known distance on along the edges, and takes thinly connected vertices out of the
+graph, bridging each with edges between its neighbours (after Miller and Reif, "Parallel Tree Contraction",
+1985). That shortens every chain, tree and ladder by a fixed share. Once no distance improves, the vertices
+are put back in reverse order, and each takes its distance from the neighbours it had.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from functools import reduce
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.components import anchor_edges, connected_components
-from tillworks.operators.skew import HotKeys, spread_join
-from tillworks.sources.scratch import snapshot
+from tillworks.operators.skew import HotKeys
+from tillworks.session import in_parallel
+from tillworks.sources.scratch import ScratchFolder
 
-# Each hop is a Spark job. After this many, what is left is mostly thin chains, and each leftover
-# component of up to MAX_LOCAL_LINKS links is walked to its end within one task.
-HOPS_PER_STRETCH = 12
-MAX_LOCAL_LINKS = 200_000
+# Bridging a vertex with up to three neighbours adds no more edges than it removes.
+MAX_BRIDGED_DEGREE = 3
 
 
 def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
     """(node, origin, hops) for all nodes that the `origins` (node) reach; the smallest origin wins a draw."""
-    hot = HotKeys.find(links, "node", "tie")
-    layers = [snapshot(origins.select("node", F.col("node").alias("origin"), F.lit(0).alias("hops")))]
-    frontier, walked = layers[0], []
-    nearest = F.min("origin").alias("origin")
-    while not frontier.isEmpty():
-        if len(layers) % HOPS_PER_STRETCH == 0:
-            leftover = hot.join(links, _union(layers[:-1]), on="node", how="left_anti")
-            small, links = _split_by_component_size(snapshot(leftover))
-            walked.append(snapshot(_walk_components(small.join(frontier, "node", "left"), len(layers) - 1)))
-        ties = hot.join(links, frontier, on="node", how="inner").groupBy("tie").agg(nearest)
-        reached = hot.join(links, ties, on="tie", how="inner").groupBy("node").agg(nearest)
-        # A neighbour of the frontier that was reached before lies in one of the last two layers.
-        new = reached.join(_union(layers[-2:]), "node", "left_anti")
-        frontier = snapshot(new.withColumn("hops", F.lit(len(layers))))
-        layers.append(frontier)
-    return _union(layers + walked)
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _split_by_component_size(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The links of small components, with their `root`, and the links of all others."""
-    rooted = spread_join(links, connected_components(anchor_edges(links)), on="node")
-    rooted = snapshot(rooted.withColumn("root", F.coalesce("root", "node")))
-    large = rooted.groupBy("root").count().where(F.col("count") > MAX_LOCAL_LINKS)
-    hot = HotKeys.find(rooted, "root")
-    in_small, in_large = (hot.join(rooted, large, on="root", how=how) for how in ("left_anti", "left_semi"))
-    return in_small, snapshot(in_large.drop("root"))
-
-
-def _walk_components(links: DataFrame, hops_so_far: int) -> DataFrame:
-    """Search each component to its end, from the nodes that already have an `origin`."""
-
-    def walk(component: pa.Table) -> pa.Table:
-        ties_of, nodes_of, origin_of = defaultdict(list), defaultdict(list), {}
-        for node, tie, origin in zip(*(component[name].to_pylist() for name in ("node", "tie", "origin"))):
-            ties_of[node].append(tie)
-            nodes_of[tie].append(node)
-            if origin is not None:
-                origin_of[node] = origin
-        # A queue that starts in order of origin stays so within each layer, so the smallest arrives first.
-        queue = [(node, hops_so_far) for node in sorted(origin_of, key=origin_of.get)]
-        for node, hops in queue:
-            for other in (other for tie in ties_of[node] for other in nodes_of.pop(tie, ())):
-                if other not in origin_of:
-                    origin_of[other] = origin_of[node]
-                    queue.append((other, hops + 1))
-        found = [{"node": node, "origin": origin_of[node], "hops": hops} for node, hops in queue if hops > hops_so_far]
-        return pa.Table.from_pylist(found, component.select(["node", "origin", "hops"]).schema)
-
-    return links.groupBy("root").applyInArrow(walk, links.select("node", "origin", "hops").schema)
+    spark, types = links.sparkSession, dict(links.dtypes)
+
+    def vertex(kind: str) -> Column:
+        return F.struct(*((F.col(name) if name == kind else F.lit(None)).cast(types[name]).alias(name) for name in types))
+
+    folders = [ScratchFolder(spark, "distances") for _ in range(2)]
+    steps = links.select(vertex("node").alias("vertex"), vertex("tie").alias("other"), F.lit(1).alias("length"))
+    edges = folders[0].hold(steps.union(steps.select("other", "vertex", "length")))
+    start = F.struct(F.lit(0).alias("length"), F.col("node").alias("origin")).alias("way")
+    ways = folders[1].hold(origins.select(vertex("node").alias("vertex"), start, F.lit(True).alias("improved")))
+
+    taken_out = []
+    while not ways.where("improved").isEmpty():
+        hot, folder = HotKeys.find(edges, "vertex", "other"), ScratchFolder(spark, "distances")
+        thin = folder.hold(_thin_vertices(edges, hot, seed=len(taken_out)))
+        taken_out.append((folder, thin))
+        spent, folders = folders, [ScratchFolder(spark, "distances") for _ in range(2)]
+        following = zip(folders, (_bridged(edges, thin), _improved(ways, edges, hot)))
+        edges, ways = in_parallel(spark, lambda pair: pair[0].hold(pair[1]), following)
+        for folder in spent:
+            folder.discard()
+    for folder, thin in reversed(taken_out):
+        ways = folders[1].hold(_shortest(_offers(ways, thin, HotKeys.find(thin, "other"))))
+        folder.discard()
+    folders[0].discard()
+    hops = (F.col("way.length") / 2).cast("int").alias("hops")
+    return _shortest(ways.where(F.col("vertex.node").isNotNull())).select("vertex.node", "way.origin", hops)
+
+
+def _offers(ways: DataFrame, edges: DataFrame, hot: HotKeys) -> DataFrame:
+    """The ways to each vertex through its neighbours."""
+    through = hot.join(edges, ways.select(F.col("vertex").alias("other"), "way"), on="other", how="inner")
+    return through.select("vertex", F.col("way").withField("length", F.col("way.length") + F.col("length")).alias("way"))
+
+
+def _shortest(ways: DataFrame, *more: Column) -> DataFrame:
+    return ways.groupBy("vertex").agg(F.min("way").alias("way"), *more)
+
+
+def _improved(ways: DataFrame, edges: DataFrame, hot: HotKeys) -> DataFrame:
+    known = ways.select("vertex", "way", F.col("way").alias("known"))
+    both = known.unionByName(_offers(ways, edges, hot), allowMissingColumns=True)
+    return _shortest(both, (~F.min("way").eqNullSafe(F.min("known"))).alias("improved"))
+
+
+def _thin_vertices(edges: DataFrame, hot: HotKeys, seed: int) -> DataFrame:
+    """The edges of vertices with few neighbours, no two of them neighbours: ties go first, then a hash decides."""
+
+    def turn(end: str) -> Column:
+        return F.struct(F.isnull(f"{end}.tie").alias("is_node"), F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("id"))
+
+    few = edges.groupBy("vertex").count().where(F.col("count") <= MAX_BRIDGED_DEGREE)
+    thin = hot.join(edges, few, on="vertex", how="left_semi")
+    waiting = thin.where(turn("vertex") < turn("other")).select(F.col("other").alias("vertex")).distinct()
+    return thin.join(waiting, "vertex", "left_anti")
+
+
+def _bridged(edges: DataFrame, thin: DataFrame) -> DataFrame:
+    """Edges are struck out as whole pairs, so a vertex with many neighbours makes no hot key."""
+    around = thin.groupBy("vertex").agg(F.collect_list(F.struct("other", "length")).alias("around"))
+    pairs = around.withColumn("one", F.explode("around")).withColumn("two", F.explode("around"))
+    bridges = pairs.where("one.other != two.other").selectExpr("one.other", "two.other", "one.length + two.length")
+    struck = thin.selectExpr("vertex", "other", "0").union(thin.selectExpr("other", "vertex", "0"))
+    merged = edges.union(bridges).union(struck).groupBy("vertex", "other").agg(F.min("length").alias("length"))
+    return merged.where(F.col("length") > 0)

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.skew import HotKeys, spread_join
+from tillworks.session import SHUFFLE_PARTITIONS
 from tillworks.sources.scratch import snapshot
 
 # A tie of more nodes than this is a crowd: it is summed as a whole instead of being paired.
 MAX_PAIRED_TIE = 16
+# A crowd's circles and pools are compared in blocks of this many each.
+BLOCK_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -35,13 +38,31 @@ class _Routes:
         return sent.select("receiver", "value")
 
 
+def seats_by_pools(seats: DataFrame, pools: DataFrame) -> DataFrame:
+    """Each seat (circle, tie, larger) with each pool of its tie, in tiles of equal work spread over all tasks."""
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("tie").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(name))
+
+    def tiled(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        rows = spread_join(rows, grid, on="tie", how="inner").withColumn(own, F.pmod(F.xxhash64(key), F.col(own)))
+        # A fixed number of tasks, because Spark would size them by their input, not by what they make of it.
+        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).repartition(tasks, *tile)
+
+    tasks, tile = int(seats.sparkSession.conf.get(SHUFFLE_PARTITIONS)), ["tie", "seat_block", "pool_block"]
+    grid = snapshot(blocks(seats, "seat_block").join(blocks(pools, "pool_block"), "tie"))
+    pools = tiled(pools, "pool", "pool_block", "seat_block").hint("shuffle_hash")
+    return tiled(seats, "circle", "seat_block", "pool_block").join(pools, tile)
+
+
 class Neighbourhoods:
     """Sums over each node's distinct neighbours, exact however large the ties are.
 
     Small ties are spelled out as pairs. Crowds are not: a node's crowds are put in order of size,
     and each contributes the *pool* of its nodes that are in none of the crowds before it. These
     pools do not overlap, and all nodes with the same leading crowds share them, so a pool is
-    summed once and that sum is handed to its readers.
+    summed once and that sum is handed to its readers. Nodes that are in exactly the same crowds, a
+    *circle*, are added up first; the work within a crowd is its circles times its pools.
     """
 
     def __init__(self, links: DataFrame):
@@ -58,18 +79,23 @@ class Neighbourhoods:
 
     def _add_crowds(self, links: DataFrame) -> None:
         largest_first = F.sort_array(F.collect_list(F.struct("size", "tie")), asc=False)["tie"]
-        self._crowded = snapshot(links.groupBy("node").agg(largest_first.alias("crowds")))
-        seats = self._crowded.select("*", F.posexplode("crowds").alias("place", "tie"))
-        seats = seats.select("node", "tie", F.slice("crowds", 1, F.col("place")).alias("larger"))
-        pool = F.array_append("larger", F.col("tie"))
-        pools = seats.select("tie", F.col("larger").alias("excluded"), pool.alias("pool")).distinct()
-        pooled = spread_join(seats, pools, on="tie", how="inner").where(~F.arrays_overlap("larger", "excluded"))
-        self._into_pools = _Routes.store(pooled.select("node", "pool"))
-        self._out_of_pools = _Routes.store(seats.select(pool, "node"))
+        crowded = snapshot(links.groupBy("node").agg(largest_first.alias("crowds")))
+        circles = snapshot(crowded.select("crowds").distinct().withColumn("circle", F.monotonically_increasing_id()))
+        self._crowded = snapshot(spread_join(crowded, circles, on="crowds", how="inner").select("node", "circle"))
+        seats = circles.select("*", F.posexplode("crowds").alias("place", "tie"))
+        seats = seats.select("circle", "tie", F.slice("crowds", 1, F.col("place")).alias("larger"))
+        pools = snapshot(seats.select("tie", "larger").distinct().withColumn("pool", F.monotonically_increasing_id()))
+        pooled = seats_by_pools(seats, pools.withColumnRenamed("larger", "excluded"))
+        self._through_pools = [
+            _Routes.store(self._crowded),
+            _Routes.store(pooled.where(~F.arrays_overlap("larger", "excluded")).select("circle", "pool")),
+            _Routes.store(seats.join(pools, ["tie", "larger"]).select("pool", "circle")),
+            _Routes.store(self._crowded.select("circle", "node")),
+        ]
 
         pairs, hot = self._pairs.rows, HotKeys.find(self._pairs.rows, "sender", "receiver")
         for end in ("sender", "receiver"):
-            pairs = hot.join(pairs, self._crowded.toDF(end, f"{end}_crowds"), on=end)
+            pairs = hot.join(pairs, crowded.toDF(end, f"{end}_crowds"), on=end)
         meet_in_crowd = F.coalesce(F.arrays_overlap("sender_crowds", "receiver_crowds"), F.lit(False))
         self._pairs = _Routes.store(pairs.where(~meet_in_crowd).select("sender", "receiver"))
 
@@ -78,8 +104,10 @@ class Neighbourhoods:
         total = F.sum("value").alias("value")
         received = self._pairs.send(values)
         if self._crowded is not None:
-            pool_sums = self._into_pools.send(values).groupBy("receiver").agg(total)
+            sums = values
+            for routes in self._through_pools:
+                sums = routes.send(sums).groupBy("receiver").agg(total)
             # A node lies in its own first pool, but is not its own neighbour.
             own = values.join(self._crowded, "node", "left_semi").select("node", -F.col("value"))
-            received = received.union(self._out_of_pools.send(pool_sums)).union(own)
+            received = received.union(sums).union(own)
         return received.groupBy(F.col("receiver").alias("node")).agg(total)
