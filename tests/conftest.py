@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from tests.support import assert_same_rows
 from tests.warehouses import write_awkward_warehouse, write_warehouse
+from tillworks.jobs import JOBS
 from tillworks.operators.sizing import BROADCAST_BYTES_KEY
 from tillworks.operators.skew import PIECE_ROWS_KEY
 from tillworks.session import create_session, session_conf
@@ -24,8 +26,15 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_warehouse():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def sample_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_warehouse(sample_data):
+    return str(sample_data / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +48,12 @@ def warehouse(tmp_path_factory):
     return lambda **tables: write_warehouse(tmp_path_factory.mktemp("warehouse"), **tables)
 
 
+@pytest.fixture
+def expect(spark, warehouse):
+    """Asserts that the named job gives these rows, in any order, on a warehouse of the given tables."""
+    return lambda job, rows, **tables: assert_same_rows(JOBS[job](spark, warehouse(**tables)).collect(), rows)
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Treats tiny tables as huge ones, in a zone with summer time: hot keys are split, lookups are shuffled."""

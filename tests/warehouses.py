@@ -55,6 +55,14 @@ def header(order="1", city="Aston", loaded="2023-06-01 12:00", paid="2023-06-01
     return {"parent_order_id": order, "city": city, "payment_confirm_time": paid, "load_time": loaded}
 
 
+def binding(kyid, time):
+    return {"platform_id_value": kyid, "platform_id_type": "kyid", "platformid": "taobao", "first_bind_time": time}
+
+
+def focus(start, end, sku="1"):
+    return {"sku_id": sku, "list_name": "focus", "start_date": start, "end_date": end}
+
+
 def calendar(without=()):
     """ISO years 2020 to 2024 in months of four, four and five weeks."""
     days = (date(2019, 12, 30) + timedelta(days=offset) for offset in range(261 * 7))

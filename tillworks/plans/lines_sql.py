@@ -50,9 +50,10 @@ def with_products(lines: str) -> str:
 )"""
 
 
-PRICE_TIER = """coalesce(['lpp', 'mpp', 'hpp'][
-    1 + (rsp >= if(adult_sku_flag = 'y', 499, 399))::INT + (rsp >= if(adult_sku_flag = 'y', 1600, 1000))::INT
-], 'exception')"""
+PRICE_TIER = """CASE WHEN rsp IS NULL THEN 'exception'
+    WHEN rsp < if(adult_sku_flag = 'y', 499, 399) THEN 'lpp'
+    WHEN rsp < if(adult_sku_flag = 'y', 1600, 1000) THEN 'mpp'
+    ELSE 'hpp' END"""
 IN_LAUNCH_WINDOW = "BETWEEN DATE '2023-12-25' AND DATE '2024-02-20'"
 IN_LAST_YTD = "payment_confirm_date BETWEEN DATE '2023-01-02' AND DATE '2023-02-21'"
 IN_THIS_YTD = "payment_confirm_date BETWEEN DATE '2024-01-01' AND DATE '2024-02-20'"
@@ -64,14 +65,18 @@ SALES_PERIODS = f"""
 def with_life_stages(lines: str, history: str) -> str:
     """Dated `lines` that have a `reg_date`, with registration period and life stages by the `history` lines."""
     return f"""(
-    SELECT * EXCLUDE (stages),
-           coalesce(stages[2 + sign(trans_year - reg_year)], 'exception') AS life_stage_fy,
-           coalesce(stages[2 + sign(100 * (trans_year - reg_year) + trans_month - reg_month)], 'exception')
-               AS life_stage_ytd
+    SELECT * EXCLUDE (earlier_member),
+           CASE WHEN reg_year = trans_year THEN 'new'
+                WHEN reg_year < trans_year THEN earlier_member
+                ELSE 'exception' END AS life_stage_fy,
+           CASE WHEN reg_year IS NULL OR trans_year IS NULL THEN 'exception'
+                WHEN (reg_year, reg_month) = (trans_year, trans_month) THEN 'new'
+                WHEN (reg_year, reg_month) < (trans_year, trans_month) THEN earlier_member
+                ELSE 'exception' END AS life_stage_ytd
     FROM (
-        SELECT *, ['exception', 'new', if(EXISTS (
+        SELECT *, if(EXISTS (
             FROM {dated(history)} past WHERE past.kyid = line.kyid AND past.trans_year = line.trans_year - 1
-        ), 'retained', 'other')] AS stages
+        ), 'retained', 'other') AS earlier_member
         FROM {lines} line LEFT JOIN {REGISTRATION_DAYS} USING (reg_date)
     )
 )"""

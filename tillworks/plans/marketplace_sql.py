@@ -17,7 +17,7 @@ SHOPPER_YEARS_SQL = f"SELECT DISTINCT kyid, trans_year FROM {dated(HISTORY_LINES
 
 ORDER_RANK_SQL = f"""
 SELECT kyid, parent_order_id, min(payment_confirm_time) AS porder_time,
-       count(*) OVER (PARTITION BY kyid ORDER BY min(payment_confirm_time), parent_order_id) AS rnk_in_life
+       row_number() OVER (PARTITION BY kyid ORDER BY min(payment_confirm_time), parent_order_id) AS rnk_in_life
 FROM {HISTORY_LINES} GROUP BY kyid, parent_order_id"""
 
 STAGED_LINES = with_life_stages(f"(FROM {dated(MEMBER_LINES)} LEFT JOIN {REGISTRATIONS} USING (kyid))", HISTORY_LINES)

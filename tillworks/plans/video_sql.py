@@ -31,7 +31,7 @@ FROM {PAYMENTS} paid WHERE paid.payment_confirm_time < {CUTOFF} GROUP BY ALL"""
 
 ORDER_RANK_SQL = f"""
 SELECT eff_member_detail_id, parent_order_id, payment_confirm_time AS porder_time,
-       count(*) OVER earlier AS rnk_in_life
+       row_number() OVER earlier AS rnk_in_life
 FROM (SELECT DISTINCT eff_member_detail_id, parent_order_id FROM {VIDEO_MEMBER_LINES})
 LEFT JOIN ({ORDER_PAYMENT_TIME_SQL}) USING (parent_order_id)
 WINDOW earlier AS (PARTITION BY eff_member_detail_id ORDER BY payment_confirm_time NULLS LAST, parent_order_id)"""
