@@ -1,12 +1,10 @@
 """The models beat simple rules on held-out data, use nothing they must not see, and cope with odd rows."""
 
-import os
 import random
 from collections import Counter
 from dataclasses import replace
 from datetime import date, timedelta
 from itertools import islice
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -17,14 +15,15 @@ from tests.warehouses import header, line
 from tillworks import DEFAULTS
 from tillworks.analytics.member_value_sql import RECENCY_FREQUENCY_SPEND_SQL
 from tillworks.models import anomalies, demand, next_year, recommendations, segments, shopper_traits
+from tillworks.plans import city_sales
 from tillworks.plans.lines_sql import HISTORY_LINES, MEMBER_LINES, SALES_LINES, SHOPPER_LINES, dated, money, whole
 from tillworks.plans.members_sql import IS_SCALPER
 from tillworks.sources.schemas import SCHEMAS
 
 
 @pytest.fixture(scope="module")
-def large_warehouse():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def large_warehouse(sample_data):
+    return str(sample_data / "sf0.1")
 
 
 @pytest.fixture
@@ -158,6 +157,14 @@ def test_a_members_own_answer_does_not_change_their_score(spark, awkward_warehou
     assert any(after[other].score != pytest.approx(before[other].score) for other in before)
 
 
+def test_the_smallest_of_thirty_product_lines_moves_a_score(spark, warehouse):
+    products = [{"sku_id": sku, "cn_line": f"Line {sku % 28 if sku < 56 else sku}"} for sku in range(58)]
+    lines = [line(member_detail_id=member, sku_id=56 + member % 2) for member in range(200)]
+    members = [{"id": str(member), "has_kid": member % 2} for member in range(200)]
+    scored = shopper_traits.has_kid_model(spark, warehouse(order_line=lines, crm_member=members, product=products))
+    assert all(abs(row.score - row.known_kid) < 0.3 for row in scored.collect())
+
+
 def test_members_lie_nearest_to_their_own_segment(spark, sample_warehouse):
     rows = segments.member_segments(spark, sample_warehouse).toPandas()
     spend = np.log1p(rows.total_sales.astype(float).clip(lower=0))
@@ -174,12 +181,15 @@ def skus_per_member(source, when):
     return {kyid: set(skus) for kyid, skus in frame(source, sql).itertuples(index=False)}
 
 
-@pytest.mark.parametrize("per_model", [recommendations.SKUS_PER_MODEL, 6])
-def test_recommendations_are_unowned_ranked_and_as_many_as_possible(spark, awkward_warehouse, monkeypatch, per_model):
-    monkeypatch.setattr(recommendations, "SKUS_PER_MODEL", per_model)
+def test_recommendations_are_the_same_at_any_block_size(spark, sample_warehouse):
+    whole, tiled = (recommendations.sku_recommendations(spark, sample_warehouse, block_size=size) for size in (10**6, 300))
+    assert rows_of(whole, "kyid", "rec_rank", "sku_id") == rows_of(tiled, "kyid", "rec_rank", "sku_id")
+
+
+def test_recommendations_are_unowned_ranked_and_as_many_as_possible(spark, awkward_warehouse):
     owned = skus_per_member(awkward_warehouse, "payment_confirm_date < '2024-01-01'")
     assortment = set().union(*owned.values())
-    found = recommendations.sku_recommendations(spark, awkward_warehouse).toPandas().sort_values("rec_rank")
+    found = recommendations.sku_recommendations(spark, awkward_warehouse, block_size=6).orderBy("rec_rank").toPandas()
     assert set(found.kyid) <= set(owned)
     for kyid, skus in owned.items():
         own = found[found.kyid == kyid]
@@ -233,7 +243,7 @@ def test_alerts_name_faults_but_not_growth_festivals_or_launches(spark, warehous
         for number, sku in enumerate(skus):
             order, city = f"{offset}-{number}", chance.choice(cities)
             if (day, city) != (outage, "Dale"):
-                lines += [line(order, paid=str(day), sku_id=sku)] * (5 if day == doubled else 1)
+                lines += [line(order, paid=str(day), sku_id=sku)] * (2 if day == doubled else 1)
                 headers.append(header(order, city))
     products = [{"sku_id": sku, "cn_line": name} for sku, name in enumerate(names)]
     products.append({"sku_id": 5, "cn_line": "Farm", "cn_tm_launch_date": launch})
@@ -250,3 +260,37 @@ def test_lost_days_stand_out_in_noisy_sales_even_just_before_the_cutoff(spark, l
     drops = {row.payment_confirm_date for row in alerts if (row.dimension, row.direction) == ("shop", "drop")}
     assert drops == {date(2023, 9, 13), date(2024, 2, 20)}
     assert len(alerts) < 100
+
+
+def test_repeated_loads_a_lost_product_line_and_a_small_citys_spike_are_all_flagged(spark, large_warehouse, altered):
+    def the(sql):
+        return frame(large_warehouse, sql).iloc[0]
+
+    (top_line,) = the(f"SELECT cn_line FROM {SALES_LINES} JOIN product USING (sku_id) GROUP BY 1 ORDER BY count(*) DESC")
+    town, order, day = the(
+        f"""SELECT city, arg_max(parent_order_id, payment_confirm_date), max(payment_confirm_date)::TEXT AS latest
+        FROM {SALES_LINES} JOIN (SELECT DISTINCT parent_order_id, city FROM order_head) USING (parent_order_id)
+        GROUP BY 1 HAVING count(DISTINCT parent_order_id) BETWEEN 10 AND 30 ORDER BY 1"""
+    )
+    faulty = f"""
+        FROM order_line WHERE (payment_confirm_time::DATE = '2023-08-16'
+            AND sku_id IN (SELECT sku_id FROM product WHERE cn_line = '{top_line}')) IS NOT TRUE
+        UNION ALL FROM order_line WHERE payment_confirm_time::DATE IN ('2023-09-13', '2023-04-12')
+        UNION ALL FROM order_line WHERE payment_confirm_time::DATE = '2023-04-12'
+        UNION ALL SELECT * REPLACE (-1 AS sku_id, 500000 AS order_rrp_amount) FROM order_line WHERE parent_order_id = '{order}'"""
+    found = anomalies.sales_anomaly_alerts(spark, altered(large_warehouse, "order_line", faulty)).collect()
+    assert {(str(row.payment_confirm_date), row.name, row.direction) for row in found} >= {
+        ("2023-09-13", "all", "spike"),
+        ("2023-04-12", "all", "spike"),
+        ("2023-08-16", top_line, "drop"),
+        (day, town, "spike"),
+    }
+
+
+def test_every_sale_is_examined_in_every_dimension(spark, sample_warehouse):
+    scored = anomalies.sales_anomaly_alerts(spark, sample_warehouse, threshold=0.0)
+    examined = dict(scored.groupBy("dimension").sum("sales").collect())
+    with duck(sample_warehouse) as connection:
+        ((sold,),) = connection.sql(f"SELECT sum(order_rrp_amount) FROM {SALES_LINES}").fetchall()
+    by_city = city_sales.city_line_fact(spark, sample_warehouse).groupBy().sum("order_rrp_amount").first()[0]
+    assert examined == {"shop": sold, "product_line": sold, "city": by_city}

@@ -9,7 +9,11 @@ A day's expected sales are built up from what normally explains them:
 
 What remains is scored against the series' own noise, which is larger for small series and for
 series that live on a few large orders. Money is so noisy that a lost load can hide in it, so
-the number of orders is scored the same way, and the stronger of the two signals is reported.
+the number of orders is scored the same way. A load that came twice leaves that number as it is,
+so orders whose lines are all repeated are a third signal. The strongest of the three is reported.
+
+Where a series sells too seldom to have a level, its days are scored against its usual share of
+the shop instead, with the noise of all such days pooled. So every day with sales gets a score.
 """
 
 from __future__ import annotations
@@ -35,7 +39,7 @@ SERIES = (*PEERS, "name")
 DAY = "payment_confirm_date"
 LEVEL_DAYS = 28
 LAUNCH_DAYS = 28
-# A series has no level to depart from unless it sold on this many of the days around.
+# A series has no level of its own unless it sold on this many of the days around.
 MIN_SELLING_DAYS = 14
 # Weekdays and promotions move the whole shop by up to this factor in any year.
 ORDINARY_SWING = 1.5
@@ -43,22 +47,29 @@ ORDINARY_SWING = 1.5
 FESTIVAL_DRIFT_DAYS = 3
 # Nine in ten absolute values of a standard normal lie below this.
 NORMAL_NINTH_DECILE = 1.645
+# One in a thousand values of a standard normal lies above this.
+NORMAL_LAST_PERMILLE = 3.09
 
 
 def _order_parts(tables: Tables, settings: Settings) -> DataFrame:
-    """Per order, day and series: all `sales`, and the `regular` part outside launches, null if there is none."""
+    """Per order, day and series: all `sales`, and the `regular` part outside launches, null if there is none.
+
+    `copies` is the least number of lines on which any of its SKUs stands.
+    """
     lines = sales_lines(tables.order_line, settings).join(first_launches(tables.product), "sku_id", "left")
     product_lines = tables.product.groupBy("sku_id").agg(F.min("cn_line").alias("name"))
     is_regular = ~(F.abs(F.datediff(DAY, "launch_date")) <= LAUNCH_DAYS).eqNullSafe(True)
     regular = F.sum(F.when(is_regular, F.col("order_rrp_amount"))).cast("double")
+    totals = (sales("sales").alias("sales"), F.sum("regular").alias("regular"), F.min("copies").alias("copies"))
     by_line = (
         HotKeys.find(tables.order_line, "parent_order_id")
         .cluster(lookups.with_product(lines, product_lines, "name"), "parent_order_id")
+        .groupBy("parent_order_id", DAY, "name", "sku_id")
+        .agg(sales().alias("sales"), regular.alias("regular"), F.count("*").alias("copies"))
         .groupBy("parent_order_id", DAY, "name")
-        .agg(sales().alias("sales"), regular.alias("regular"))
+        .agg(*totals)
     )
-    orders = by_line.groupBy("parent_order_id", DAY)
-    whole = orders.agg(sales("sales").alias("sales"), F.sum("regular").alias("regular"))
+    whole = by_line.groupBy("parent_order_id", DAY).agg(*totals)
     cities = order_cities(tables.order_head, settings).withColumnRenamed("delivery_city", "name")
     parts = {
         "shop": whole.withColumn("name", F.lit("all")),
@@ -77,8 +88,10 @@ def daily_series(tables: Tables, settings: Settings) -> DataFrame:
 
     orders = F.count("regular").cast("double")
     signals = F.array(signal("sales", F.sum("regular"), F.sum(F.pow("regular", 2))), signal("orders", orders, orders))
+    counts = (F.count("*").alias("orders"), F.count_if(F.col("copies") > 1).alias("repeated"))
     days = _order_parts(tables, settings).groupBy("dimension", "name", DAY)
-    return days.agg(sales("sales").alias("sales"), signals.alias("both")).select("*", F.inline("both")).drop("both")
+    days = days.agg(sales("sales").alias("sales"), *counts, signals.alias("both"))
+    return days.select("*", F.inline("both")).drop("both").fillna(0.0, ["regular", "squares"])
 
 
 def _with_silent_days(daily: DataFrame, cutoff: date) -> DataFrame:
@@ -128,13 +141,17 @@ def _shop_factors(days: DataFrame) -> DataFrame:
     return factors.withColumn("same_time", same_time).select(*PEERS, DAY, "shop_level", factor.alias("factor"))
 
 
-def score_days(daily: DataFrame, cutoff: date) -> DataFrame:
+def _steadied(count: Column) -> Column:
+    """Anscombe's transform, which gives a count the variance 1."""
+    return 2 * F.sqrt(F.greatest(count, F.lit(0.0)) + 3 / 8)
+
+
+def _against_own_level(daily: DataFrame, cutoff: date) -> DataFrame:
     """Add the `expected` regular value and a `score` in standard deviations to each day with a level."""
     days = snapshot(_with_level(_with_silent_days(daily, cutoff)))
 
     def steadied(value: str) -> Column:
-        """Anscombe's transform of the value as a count of typical orders, which gives it variance 1."""
-        return 2 * F.sqrt(F.greatest(value, F.lit(0.0)) / F.col("order_size") + 3 / 8)
+        return _steadied(F.col(value) / F.col("order_size"))
 
     # The factor is itself measured with noise, which matters for a series that is much of the shop.
     factor_variance = F.coalesce(F.try_divide("level", "shop_level"), F.lit(0.0))
@@ -147,6 +164,43 @@ def score_days(daily: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+def _against_shop_share(daily: DataFrame, with_level: DataFrame) -> DataFrame:
+    """The same for all other days. So few orders say little by their sum, which is judged by its logarithm."""
+    regular = F.greatest("regular", F.lit(0.0))
+    shop_days = daily.groupBy(*PEERS, DAY).agg(F.sum(regular).alias("shop_day"), F.sum("orders").alias("shop_orders"))
+    shop, shop_orders = (F.sum(column).over(Window.partitionBy(*PEERS)) for column in ("shop_day", "shop_orders"))
+    shop_days = shop_days.select(*PEERS, DAY, "shop_day", shop.alias("shop"), (shop / shop_orders).alias("mean_order"))
+    share = F.try_divide(F.col("series") - regular, F.col("shop") - F.col("shop_day"))
+    times_usual = F.try_divide(regular, F.col("expected") + F.col("mean_order"))
+    in_orders = _steadied(regular) - _steadied(F.col("expected"))
+    thin = snapshot(
+        daily.withColumn("series", F.sum(regular).over(Window.partitionBy(*SERIES)))
+        .join(with_level, [*SERIES, DAY], "left_anti")
+        .join(shop_days, [*PEERS, DAY])
+        .withColumn("expected", F.coalesce(share * F.col("shop_day"), regular))
+        .withColumn("residual", F.when(F.col("signal") == "orders", in_orders).otherwise(F.log(F.greatest(times_usual, F.lit(1.0)))))
+    )
+    noises = thin.groupBy(*PEERS).agg((F.percentile_approx("residual", 0.999) / NORMAL_LAST_PERMILLE).alias("noise"))
+    return thin.join(F.broadcast(noises), [*PEERS]).withColumn("score", F.col("residual") / F.greatest("noise", F.lit(1.0)))
+
+
+def _repeated_orders(daily: DataFrame) -> DataFrame:
+    """Score how far each day's repeated orders exceed their share among all orders of all days."""
+    days = daily.where(F.col("signal") == "orders")
+    shares = days.groupBy("dimension").agg((F.sum("repeated") / F.sum("orders")).alias("share"))
+    excess = _steadied(F.col("repeated")) - _steadied(F.col("share") * F.col("orders"))
+    scored = {"signal": F.lit("repeats"), "expected": F.lit(None), "score": F.greatest(excess, F.lit(0.0))}
+    return days.join(F.broadcast(shares), "dimension").withColumns(scored)
+
+
+def score_days(daily: DataFrame, cutoff: date) -> DataFrame:
+    """Each signal of each day with its `expected` value, its `score`, and the `basis` of that expectation."""
+    columns = (*SERIES, DAY, "sales", "regular", "expected", "score")
+    own = snapshot(_against_own_level(daily, cutoff).select(*columns, F.lit("own_level").alias("basis")))
+    pooled = (rows.select(*columns, F.lit("shop_share")) for rows in (_against_shop_share(daily, own), _repeated_orders(daily)))
+    return reduce(DataFrame.union, pooled, own)
+
+
 def sales_anomaly_alerts(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, threshold: float = 4.5
 ) -> DataFrame:
@@ -154,7 +208,7 @@ def sales_anomaly_alerts(
     tables = read_tables(spark, source, "order_line", "order_head", "product", "retail_calendar")
     sold = or_zero("sales")
     expected_sales = F.when(F.col("signal") == "sales", sold - F.col("regular") + F.col("expected"))
-    strongest = F.max_by(F.struct("signal", "score"), F.abs("score"))
+    strongest = F.max_by(F.struct("signal", "basis", "score"), F.abs("score"))
     alerts = (
         score_days(snapshot(daily_series(tables, settings)), settings.cutoff)
         .groupBy("dimension", "name", DAY)
@@ -163,6 +217,7 @@ def sales_anomaly_alerts(
             F.max(expected_sales).cast(MONEY_TOTAL).alias("expected_sales"),
             F.when(strongest.score > 0, "spike").otherwise("drop").alias("direction"),
             strongest.signal.alias("signal"),
+            strongest.basis.alias("basis"),
             F.round(strongest.score, 2).alias("score"),
         )
         .where(F.abs("score") >= threshold)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,17 +29,21 @@ def regularisation(examples: int) -> float:
     return SHRINKAGE / max(examples, 1)
 
 
-def fit_classifier(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
-    """A logistic regression of a 0/1 label.
+def fit_classifier(
+    examples: DataFrame, features: Sequence[str], label: str, vector_sizes: Mapping[str, int] | None = None
+) -> PipelineModel:
+    """A logistic regression of a 0/1 label. Features are numbers, or vectors of the given sizes.
 
     A faint prior of one example per outcome keeps it defined when the data show one outcome or none.
     """
+    zeros = {name: array_to_vector(F.array_repeat(F.lit(0.0), size)) for name, size in (vector_sizes or {}).items()}
     prior = examples.sparkSession.range(0, 2, 1, 1).select(
-        *(F.lit(0.0).alias(name) for name in features), F.col("id").alias(label), F.lit(PRIOR_WEIGHT).alias("weight")
+        *(zeros.get(name, F.lit(0.0)).alias(name) for name in features), "id", F.lit(PRIOR_WEIGHT)
     )
     penalty = regularisation(examples.count())
     regression = LogisticRegression(labelCol=label, weightCol="weight", regParam=penalty, maxIter=40, tol=1e-5)
-    stages = [VectorAssembler(inputCols=list(features), outputCol="features"), regression]
+    sizes = (VectorSizeHint(inputCol=name, size=size) for name, size in (vector_sizes or {}).items())
+    stages = [*sizes, VectorAssembler(inputCols=list(features), outputCol="features"), regression]
     return Pipeline(stages=stages).fit(examples.select(*features, label, F.lit(1.0).alias("weight")).union(prior))
 
 
@@ -48,7 +52,9 @@ def with_score(rows: DataFrame, model: PipelineModel) -> DataFrame:
     return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("score"))
 
 
-def cross_fitted(rows: DataFrame, key: str, features: Sequence[str], label: str) -> DataFrame:
+def cross_fitted(
+    rows: DataFrame, key: str, features: Sequence[str], label: str, vector_sizes: Mapping[str, int] | None = None
+) -> DataFrame:
     """Score every row, labelled or not, with a model that never saw its label.
 
     Rows fall into folds by a hash of their key, and each fold is scored by a model of the others.
@@ -57,7 +63,7 @@ def cross_fitted(rows: DataFrame, key: str, features: Sequence[str], label: str)
     fold = F.pmod(F.xxhash64(key), F.lit(FOLDS))
 
     def score_fold(held_out: int) -> DataFrame:
-        model = fit_classifier(rows.where((fold != held_out) & F.col(label).isNotNull()), features, label)
+        model = fit_classifier(rows.where((fold != held_out) & F.col(label).isNotNull()), features, label, vector_sizes)
         return with_score(rows.where(fold == held_out), model)
 
     return reduce(DataFrame.unionByName, in_parallel(rows.sparkSession, score_fold, range(FOLDS)))

@@ -2,17 +2,15 @@
 
 Two SKUs are alike if the same members own them. That SKU-by-SKU matrix is never formed: its
 leading directions, the *tastes*, are found by subspace iteration (Halko, Martinsson and Tropp,
-"Finding Structure with Randomness", 2011). A pass scans the members once and shuffles only a
-SKUs-by-tastes sum per task, so neither a best seller nor a wholesale account makes a hot key.
+"Finding Structure with Randomness", 2011). The model is one table with a row per SKU, however many
+there are; only a tastes-by-tastes matrix is ever collected. Scoring goes block by block.
 
 The task functions are closures over numpy arrays, so executors need not have this package.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.filters import before
+from tillworks.operators.sizing import broadcast_if_small
+from tillworks.operators.skew import HotKeys
 from tillworks.plans.lines import member_lines
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.scratch import snapshot
@@ -30,112 +30,107 @@ PASSES = 4
 TREND_HALF_LIFE_DAYS = 45
 # Every SKU has this much affinity with every member, so that the trend decides where tastes are silent.
 BASE_AFFINITY = 0.1
-# A model is broadcast, and this keeps it near 64 MB. A larger assortment gets one model per slice.
-SKUS_PER_MODEL = 250_000
-SCORES_AT_ONCE = 4_000_000
-RECOMMENDATIONS = "kyid string, rec_rank int, sku_id bigint, score double"
+# Directions this much weaker than the strongest are rounding noise.
+NEGLIGIBLE_VARIANCE = 1e-10
+SCORES_AT_ONCE = 2_000_000
 
 
-@dataclass(frozen=True)
-class TasteModel:
-    """Arrays with one row per SKU, in the order of `skus`.
+def _per_taste(template: str) -> Column:
+    return F.expr(f"array({', '.join(template.format(taste) for taste in range(TASTES))})")
 
-    A member's taste is the mean `signals` row of the SKUs they own. Their affinity with a SKU is
-    that taste times the SKU's `appeals` row, and is about 1 for a SKU of average interest.
-    """
 
-    skus: np.ndarray
-    trend: np.ndarray
-    signals: np.ndarray
-    appeals: np.ndarray
-
-
-def _times_likeness(members: DataFrame, skus: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """The co-ownership matrix, without its diagonal, times `vectors`. Each member has one vote in all."""
-    shared = members.sparkSession.sparkContext.broadcast((skus, vectors))
-    columns = [f"taste_{taste}" for taste in range(vectors.shape[1])]
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, given = shared.value
-        sums = np.zeros_like(given)
-        for batch in batches:
-            counts = batch["owned"].value_lengths().to_numpy()
-            owned = np.searchsorted(ids, batch["owned"].flatten().to_numpy())
-            owner = np.repeat(np.arange(len(counts)), counts)
-            totals = np.add.reduceat(given[owned], np.cumsum(counts) - counts)
-            np.add.at(sums, owned, (totals[owner] - given[owned]) / counts[owner, None])
-        yield pa.record_batch([ids, *sums.T.copy()], names=["sku_id", *columns])
-
-    schema = ", ".join(["sku_id bigint", *(f"{column} double" for column in columns)])
-    product = members.select("owned").mapInArrow(partial_sums, schema).groupBy("sku_id").sum(*columns).toArrow()
-    shared.destroy()
-    return np.column_stack(product.sort_by("sku_id").columns[1:])
-
-
-def train(members: DataFrame, assortment: DataFrame) -> TasteModel:
-    """Learn from the SKUs that members have `owned`, all of which are in the (sku_id, owners, trend) `assortment`."""
-    skus, owners, trend = (column.to_numpy() for column in assortment.toArrow().sort_by("sku_id").columns)
-    members = members.where(F.size("owned") > 0)
-    # Damps best sellers, which go with everything, without trusting SKUs that few own.
-    damping = 1 / np.sqrt(owners + owners.mean())[:, None]
-    image = np.random.default_rng(0).normal(size=(len(skus), TASTES)) * np.sqrt(owners)[:, None]
-    for _ in range(PASSES):
-        signals = np.linalg.qr(image).Q * damping
-        co_owned = _times_likeness(members, skus, signals)
-        image = co_owned * damping
-    return TasteModel(skus, trend, signals, co_owned * (owners.sum() / owners)[:, None])
-
-
-def recommend(members: DataFrame, model: TasteModel, top: int) -> DataFrame:
-    """Each member's `top` best SKUs among all that they do not own."""
-    arrays = (model.skus, *(array.astype("float32") for array in (model.trend, model.signals, model.appeals)))
-    shared = members.sparkSession.sparkContext.broadcast(arrays)
-
-    def best_skus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        skus, trend, signals, appeals = shared.value
-        step, places = max(1, SCORES_AT_ONCE // len(skus)), min(top, len(skus))
-        for part in (batch.slice(start, step) for batch in batches for start in range(0, batch.num_rows, step)):
-            counts = part["owned"].value_lengths().to_numpy()
-            owned = np.searchsorted(skus, part["owned"].flatten().to_numpy())
-            owner = np.repeat(np.arange(len(counts)), counts)
-            tastes = np.zeros((len(counts), signals.shape[1]), "float32")
-            np.add.at(tastes, owner, signals[owned] / counts[owner, None].astype("float32"))
-            scores = (np.maximum(tastes @ appeals.T, 0) + BASE_AFFINITY) * trend
-            scores[owner, owned] = -1
-            best = np.argpartition(scores, -places)[:, -places:]
-            best = np.take_along_axis(best, np.lexsort((best, -np.take_along_axis(scores, best, 1))), 1)
-            member, place = np.nonzero(np.take_along_axis(scores, best, 1) >= 0)
-            chosen = best[member, place]
-            yield pa.record_batch(
-                {
-                    "kyid": part["kyid"].take(member),
-                    "rec_rank": (place + 1).astype("int32"),
-                    "sku_id": skus[chosen],
-                    "score": scores[member, chosen].astype("float64"),
-                }
-            )
+def _with_signals(skus: DataFrame) -> DataFrame:
+    """Replace the columns of the matrix `image` by `signals`: an orthonormal basis of them, damped per SKU."""
+    products = skus.select("image", F.posexplode("image")).groupBy("pos").agg(_per_taste("sum(col * image[{}])"))
+    variances, axes = np.linalg.eigh([row[1] for row in sorted(products.collect())])
+    telling = variances > NEGLIGIBLE_VARIANCE * variances.max()
+    basis = axes * telling / np.sqrt(np.where(telling, variances, 1))
+
+    @F.arrow_udf("array<double>")
+    def signals(image: pa.Array, damping: pa.Array) -> pa.Array:
+        turned = image.flatten().to_numpy().reshape(len(image), -1) @ basis * damping.to_numpy()[:, None]
+        return pa.FixedSizeListArray.from_arrays(turned.reshape(-1), len(basis)).cast(pa.list_(pa.float64()))
+
+    return skus.withColumn("signals", signals("image", "damping")).drop("image")
+
+
+def member_tastes(purchases: DataFrame, model: DataFrame, hot: HotKeys, *more: Column) -> DataFrame:
+    """A member's `taste` is the mean `signals` of the SKUs they own."""
+    owned = hot.join(purchases, broadcast_if_small(model.select("sku_id", "signals")), on="sku_id", how="inner")
+    return owned.groupBy("kyid").agg(_per_taste("avg(signals[{}])").alias("taste"), *more)
 
-    return members.mapInArrow(best_skus, RECOMMENDATIONS)
 
+def train(purchases: DataFrame, assortment: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add `signals` and `appeals` to the (sku_id, owners, ...) `assortment` of distinct (kyid, sku_id) `purchases`.
 
-def _recommend_by_slices(members: DataFrame, assortment: DataFrame, slices: int, top: int) -> DataFrame:
-    """Model each hash slice of the assortment by itself, and keep each member's best of the slices' best."""
+    A member's affinity with a SKU is their taste times its `appeals`, and is about 1 for a SKU of average interest.
+    """
+    mean_owners, all_owners = assortment.agg(F.avg("owners"), F.sum("owners")).first()
+    # Damps best sellers, which go with everything, without trusting SKUs that few own.
+    skus = assortment.withColumn("damping", 1 / F.sqrt(F.col("owners") + mean_owners))
+    skus = skus.withColumn("image", _per_taste("sqrt(owners) * xxhash64({}, sku_id) / pow(2, 63)"))
+    for _ in range(PASSES):
+        skus = snapshot(_with_signals(skus))
+        # The co-ownership matrix, without its diagonal, times the signals. Each member has one vote in all.
+        tastes = member_tastes(purchases, skus, hot, (1 / F.count("*")).alias("vote"))
+        voters = hot.join(purchases, tastes, on="kyid", how="inner").groupBy("sku_id")
+        sums = voters.agg(_per_taste("sum(taste[{}])").alias("sums"), F.sum("vote").alias("votes"))
+        image = _per_taste("damping * (sums[{0}] - votes * signals[{0}])")
+        skus = snapshot(skus.join(sums, "sku_id").select(*skus.columns, image.alias("image")))
+    appeals = F.transform("image", lambda value: value / F.col("damping") * all_owners / F.col("owners"))
+    return skus.select(*assortment.columns, "signals", appeals.alias("appeals"))
 
-    def slice_of(sku: Column) -> Column:
-        return F.pmod(F.xxhash64(sku), F.lit(slices))
 
-    def best_in(number: int) -> DataFrame:
-        owners = members.withColumn("owned", F.filter("owned", lambda sku: slice_of(sku) == number))
-        return recommend(owners, train(owners, assortment.where(slice_of(F.col("sku_id")) == number)), top)
+def recommend(members: DataFrame, model: DataFrame, top: int, block_size: int) -> DataFrame:
+    """Each member's `top` best SKUs among all that they do not own. `members` is a snapshot (kyid, taste, owned).
+
+    A task scores one block of members against one block of SKUs and passes on only the best of that block.
+    """
 
-    filled = [row[0] for row in assortment.select(slice_of(F.col("sku_id"))).distinct().collect()]
+    def best_skus(people: pa.Table, skus: pa.Table) -> pa.Table:
+        def matrix(column: pa.ChunkedArray) -> np.ndarray:
+            return column.combine_chunks().flatten().to_numpy().reshape(-1, TASTES)
+
+        skus = skus.sort_by("sku_id")
+        ids, trend, appeals = skus["sku_id"].to_numpy(), skus["trend"].to_numpy(), matrix(skus["appeals"])
+        found = [pa.table({"kyid": people["kyid"][:0], "sku_id": ids[:0], "score": trend[:0]})]
+        step, places = max(1, SCORES_AT_ONCE // max(len(ids), 1)), min(top, len(ids))
+        for start in range(0, len(people) if places else 0, step):
+            part = people.slice(start, step)
+            # Single precision hides rounding that depends on the shape of the block.
+            scores = ((np.maximum(matrix(part["taste"]) @ appeals.T, 0) + BASE_AFFINITY) * trend).astype("float32")
+            lists = part["owned"].combine_chunks()
+            owned, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(part)), lists.value_lengths())
+            here = np.isin(owned, ids)
+            scores[owner[here], np.searchsorted(ids, owned[here])] = -1
+            # A float's bits sort as it does; the low half lets the smaller id win a tie.
+            ranks = (scores.view("int32").astype("int64") << 32) - np.arange(len(ids))
+            best = np.argpartition(ranks, -places)[:, -places:]
+            member, place = np.nonzero(np.take_along_axis(scores, best, 1) >= 0)
+            chosen = best[member, place]
+            columns = [part["kyid"].take(member), ids[chosen], scores[member, chosen].astype("float64")]
+            found.append(pa.table(columns, schema=found[0].schema))
+        return pa.concat_tables(found)
+
+    def tiled(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
+        return rows.withColumn(own, F.pmod(F.hash(key), F.lit(blocks[own]))).withColumn(other, every)
+
+    blocks = {"members": math.ceil(members.count() / block_size), "skus": math.ceil(model.count() / block_size)}
+    people = tiled(members, "kyid", "members", "skus").groupBy(*blocks)
+    skus = tiled(model.select("sku_id", "trend", "appeals"), "sku_id", "skus", "members").groupBy(*blocks)
+    candidates = people.cogroup(skus).applyInArrow(best_skus, "kyid string, sku_id bigint, score double")
     place = F.row_number().over(Window.partitionBy("kyid").orderBy(F.desc("score"), "sku_id"))
-    candidates = reduce(DataFrame.unionByName, map(best_in, filled))
-    return candidates.withColumn("rec_rank", place).where(F.col("rec_rank") <= top)
+    return candidates.select("kyid", place.alias("rec_rank"), "sku_id", "score").where(F.col("rec_rank") <= top)
 
 
-def sku_recommendations(spark: SparkSession, source: str, settings: Settings = DEFAULTS, top: int = 10) -> DataFrame:
-    """Recommend to each member SKUs they have not bought, learned from all purchases before this year."""
+def sku_recommendations(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, top: int = 10, block_size: int = 20_000
+) -> DataFrame:
+    """Recommend to each member SKUs they have not bought, learned from all purchases before this year.
+
+    `block_size` is how many members and SKUs a task scores against each other. It does not change the result.
+    """
     as_of = settings.this_year.days.start
     purchases = snapshot(
         member_lines(read_table(spark, source, "order_line"), settings)
@@ -147,9 +142,9 @@ def sku_recommendations(spark: SparkSession, source: str, settings: Settings = D
     assortment = snapshot(purchases.groupBy("sku_id").agg(F.count("*").alias("owners"), F.sum(recency).alias("trend")))
     sku_count, all_trend = assortment.agg(F.count("*"), F.sum("trend")).first()
     if not sku_count:
-        return spark.createDataFrame([], RECOMMENDATIONS)
-    assortment = assortment.withColumn("trend", F.col("trend") / (all_trend or 1.0))
-    members = snapshot(purchases.groupBy("kyid").agg(F.sort_array(F.collect_list("sku_id")).alias("owned")))
-    if sku_count > SKUS_PER_MODEL:
-        return _recommend_by_slices(members, assortment, -(-sku_count // SKUS_PER_MODEL), top)
-    return recommend(members, train(members, assortment), top)
+        return spark.createDataFrame([], "kyid string, rec_rank int, sku_id bigint, score double")
+    purchases = purchases.drop("last_bought")
+    hot = HotKeys.find(purchases, "kyid", "sku_id")
+    model = train(purchases, assortment.withColumn("trend", F.col("trend") / (all_trend or 1.0)), hot)
+    members = snapshot(member_tastes(purchases, model, hot, F.collect_list("sku_id").alias("owned")))
+    return recommend(members, model, top, block_size)

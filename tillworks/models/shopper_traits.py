@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +19,6 @@ from tillworks.sources.scratch import snapshot
 from tillworks.sources.warehouse import read_tables
 
 LAUNCH_RUSH_DAYS = 30
-# The largest product lines get a feature each; all others together are the remainder.
-PRODUCT_LINE_FEATURES = 24
 
 
 def _share(test: Column) -> Column:
@@ -53,25 +52,37 @@ def has_kid_model(spark: SparkSession, source: str, settings: Settings = DEFAULT
     """Score from purchases alone whether each member has a child; `known_kid` is null if they never said."""
     tables = read_tables(spark, source, "order_line", "crm_member", "birthday_history", "product", "sku_list")
     product_lines = tables.product.dropna(subset="cn_line").groupBy("sku_id").agg(F.min("cn_line").alias("cn_line"))
-    largest = product_lines.groupBy("cn_line").count().orderBy(F.desc("count"), "cn_line").take(PRODUCT_LINE_FEATURES)
-    for_adults = F.col("adult_sku_flag") == "y"
+    # One name per coefficient of the model. Lines of no product line are the remainder.
+    names = sorted(row.cn_line for row in product_lines.select("cn_line").distinct().collect()) or [None]
+    all_lines, adult_lines = F.sum("lines"), F.sum("adult_lines")
     features = {
-        "adult_share": _share(for_adults),
-        "log_adult_lines": F.log1p(F.count_if(for_adults)),
-        "log_child_lines": F.log1p(F.count_if(~for_adults)),
-        "log_list_price": F.avg(F.log("sku_rrp_price")),
-        **{f"line_{place}_share": _share(F.col("cn_line") == row.cn_line) for place, row in enumerate(largest)},
+        "adult_share": adult_lines / all_lines,
+        "log_adult_lines": F.log1p(adult_lines),
+        "log_child_lines": F.log1p(all_lines - adult_lines),
+        "log_list_price": F.sum("log_prices") / all_lines,
     }
+    bought = F.map_from_entries(F.collect_list(F.when(F.col("cn_line").isNotNull(), F.struct("cn_line", "lines"))))
+    shares = F.transform(
+        F.lit(names).cast("array<string>"), lambda name: F.coalesce(F.col("bought")[name], F.lit(0)) / F.col("lines")
+    )
     lines = lookups.with_product(member_lines(tables.order_line, settings), product_lines, "cn_line")
     profiles = tables.crm_member.select(id_number(F.col("id")).alias("member_detail_id"), "id", "has_kid")
     entered = child_birthday_entries(tables.birthday_history).distinct().withColumn("entered", F.lit(1))
     members = snapshot(
         lookups.with_adult_flag(lines, tables.sku_list, once=True)
+        .groupBy("member_detail_id", "cn_line")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(F.col("adult_sku_flag") == "y").alias("adult_lines"),
+            F.sum(F.log("sku_rrp_price")).alias("log_prices"),
+        )
         .groupBy("member_detail_id")
-        .agg(*(feature.alias(name) for name, feature in features.items()))
+        .agg(all_lines.alias("lines"), bought.alias("bought"), *(value.alias(name) for name, value in features.items()))
         .join(profiles, "member_detail_id")
         .join(entered, "member_detail_id", "left")
         .withColumn("known_kid", F.coalesce("entered", F.when(F.col("has_kid").isin(0, 1), F.col("has_kid"))))
         .withColumnRenamed("id", "member_id")
     )
-    return cross_fitted(members, "member_id", list(features), "known_kid").select("member_id", "known_kid", "score")
+    members = members.withColumn("line_shares", array_to_vector(shares))
+    scored = cross_fitted(members, "member_id", [*features, "line_shares"], "known_kid", {"line_shares": len(names)})
+    return scored.select("member_id", "known_kid", "score")
