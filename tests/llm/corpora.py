@@ -80,4 +80,6 @@ def documents(spark, texts, partitions=3, lang=lambda doc_id: "en", source=lambd
 def awkward_documents(spark, more=()):
     """Nulls in every column, repeated rows and ids, very long texts, and further columns with clashing names."""
     texts = [*AWKWARD_TEXTS, *more]
-    return with_clashes(documents(spark, texts, lang=lambda doc_id: doc_id and "en", source=lambda doc_id: doc_id and "web"))
+    return with_clashes(
+        documents(spark, texts, lang=lambda doc_id: doc_id and "en", source=lambda doc_id: doc_id and "web")
+    )

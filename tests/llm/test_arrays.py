@@ -36,7 +36,9 @@ def test_words_and_their_hashes(texts):
 
 
 def test_every_byte_of_a_word_counts():
-    spelt = ["a" * length + "b" + "a" * (99 - length) for length in range(100)] + ["\0" * length for length in range(1, 99)]
+    spelt = [
+        "a" * length + "b" + "a" * (99 - length) for length in range(100)
+    ] + ["\0" * length for length in range(1, 99)]
     assert len(set(Words.of(pa.array([" ".join(spelt)])).hashes())) == len(spelt)
 
 
@@ -77,7 +79,9 @@ def test_groups_are_not_split_between_batches():
 
 
 def test_array_files_can_be_written_again_and_are_mapped_read_only(tmp_path):
-    uri, arrays = (tmp_path / "a b.bin").as_uri(), {"odd": np.arange(3, dtype=np.uint8), "none": np.zeros(0), "x": np.ones(2)}
+    uri, arrays = (tmp_path / "a b.bin").as_uri(), {
+        "odd": np.arange(3, dtype=np.uint8), "none": np.zeros(0), "x": np.ones(2)
+    }
     write_arrays(uri, arrays)
     write_arrays(uri, arrays)
     mapped = map_arrays(uri)

@@ -13,7 +13,17 @@ from tillworks.llm.bpe import decode_documents, encode_by_halves, encode_documen
 from tillworks.llm.queries import bpe_round_trip
 from tillworks.llm.tokenizer import ColumnTokenizer
 
-FRAGMENTS = [*"abe' \n\t!1.É漢😀ΣİA\x01\xa0", "'s", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "e\u0301", "\u0316", "the", "\u1100\u1161"]
+FRAGMENTS = [
+    *"abe' \n\t!1.É漢😀ΣİA\x01\xa0",
+    "'s",
+    "'ll",
+    "<|endoftext|>",
+    "<|ENDOFTEXT|>",
+    "e\u0301",
+    "\u0316",
+    "the",
+    "\u1100\u1161",
+]
 
 
 def hard_texts():
@@ -21,7 +31,11 @@ def hard_texts():
     draw = random.Random(0)
     return [
         *("".join(draw.choices(FRAGMENTS, k=draw.randrange(900))) for _ in range(40)),
-        *(unit * (1501 // len(unit)) for unit in ("a", "ab", "the", "'s", "!'s", " ", "=", "<|endoftext|>", "漢字", "hahah")),
+        *(
+            unit * (1501 // len(unit)) for unit in (
+                "a", "ab", "the", "'s", "!'s", " ", "=", "<|endoftext|>", "漢字", "hahah"
+            )
+        ),
         "a" + "\u0316" * 900 + "\u0301 b",
         "x" + " " * 900 + "y",
         prose(1, 300).replace(" ", "").replace(".", ""),
@@ -32,7 +46,8 @@ def hard_texts():
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 @pytest.mark.parametrize("leaf_chars", [37, 400, 10_000])
 def test_joined_halves_equal_the_library(vocabulary, leaf_chars):
-    library, own, texts = Tokenizer.from_file(tokenizer_file(vocabulary)), ColumnTokenizer.load(tokenizer_file(vocabulary)), hard_texts()
+    file, texts = tokenizer_file(vocabulary), hard_texts()
+    library, own = Tokenizer.from_file(file), ColumnTokenizer.load(file)
     ids, bounds = encode_by_halves(own, pa.array(texts), leaf_chars)
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == expected

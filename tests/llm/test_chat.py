@@ -33,7 +33,9 @@ def test_segments_and_their_loss_flags(spark):
 def test_the_machine_accepts_exactly_the_well_ordered_conversations(spark):
     names = {"s": "system", "u": "user", "a": "assistant", "x": "tool"}
     orders = ["".join(order) for length in range(1, 6) for order in itertools.product(names, repeat=length)]
-    turns = conversations(spark, [(i, turn, names[role], "") for i, order in enumerate(orders) for turn, role in enumerate(order)])
+    turns = conversations(
+        spark, [(i, turn, names[role], "") for i, order in enumerate(orders) for turn, role in enumerate(order)]
+    )
     verdicts = rows_of(format_conversations(turns), "conv_id", "valid", "final_state")
     assert [valid for _, valid, _ in verdicts] == [bool(re.fullmatch("s?(ua)+", order)) for order in orders]
     assert rows_of(check_turn_order(turns, stretch_turns=2), "conv_id", "valid", "final_state") == verdicts

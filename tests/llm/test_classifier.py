@@ -21,7 +21,9 @@ def labelled(spark, rows):
 
 def test_subwords_carry_over_to_unseen_words(spark):
     model = SubwordClassifier.from_examples(EXAMPLES, BRIEF)
-    scores = dict(model.score(documents(spark, [(0, "neverzqx seenzqx beforezqx " * 2), (1, prose(999, 40))])).collect())
+    scores = dict(
+        model.score(documents(spark, [(0, "neverzqx seenzqx beforezqx " * 2), (1, prose(999, 40))])).collect()
+    )
     assert scores[0] < 0.2 and scores[1] > 0.8
 
 

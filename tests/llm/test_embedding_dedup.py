@@ -44,13 +44,17 @@ def test_crowds_copies_and_chains_in_tiny_blocks(spark, as_if_large):
     crowd = random.standard_normal(32) + 0.08 * random.standard_normal((120, 32))
     plane = np.linalg.qr(random.standard_normal((32, 2)))[0].T
     chain = np.array([[np.cos(step / 4), np.sin(step / 4)] for step in range(12)]) @ plane
-    vectors = random.permutation(np.vstack([crowd, crowd[:1].repeat(40, axis=0), chain, random.standard_normal((200, 32))]))
+    vectors = random.permutation(
+        np.vstack([crowd, crowd[:1].repeat(40, axis=0), chain, random.standard_normal((200, 32))])
+    )
     found = near_duplicate_vectors(embeddings(spark, list(enumerate(vectors))), block_vectors=25)
     assert_same_rows(found.collect(), brute_force(vectors))
 
 
 def test_awkward_vectors(spark):
-    unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [float("inf"), 1.0]]
+    unusable = [
+        None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [float("inf"), 1.0]
+    ]
     rows = [
         *enumerate(unusable),
         (10, [3.0, 4.0]),

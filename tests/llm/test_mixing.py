@@ -14,7 +14,9 @@ from tillworks.llm.queries import source_mix
 def skewed(spark, partitions=3):
     """8,000 documents of one source, 1,500 of another and 500 without one, all equally long."""
     texts = [(doc_id, "abc") for doc_id in range(10_000)]
-    return documents(spark, texts, partitions, source=lambda doc_id: "web" if doc_id >= 2000 else "books" if doc_id >= 500 else None)
+    return documents(
+        spark, texts, partitions, source=lambda doc_id: "web" if doc_id >= 2000 else "books" if doc_id >= 500 else None
+    )
 
 
 def poisson_count(rate, uniform):
@@ -27,7 +29,9 @@ def poisson_count(rate, uniform):
 
 def test_rates_follow_from_weights_and_sizes(spark):
     rates = source_rates(skewed(spark), {"web": 2, None: 6, "absent": 5}, epochs=2)
-    assert_same_rows(rates.collect(), [("web", 32_000, 0.25, 0.625), ("books", 6000, 0.0, 0.0), (None, 2000, 0.75, 30.0)])
+    assert_same_rows(
+        rates.collect(), [("web", 32_000, 0.25, 0.625), ("books", 6000, 0.0, 0.0), (None, 2000, 0.75, 30.0)]
+    )
 
 
 def test_counts_invert_the_poisson_distribution_and_reach_the_weights(spark):
@@ -35,7 +39,9 @@ def test_counts_invert_the_poisson_distribution_and_reach_the_weights(spark):
     rows = mix_sources(docs, {"web": 0.5, "books": 0.3, None: 0.2}, seed=7).collect()
     draws = docs.select("doc_id", "source", F.xxhash64(F.lit(7), "doc_id", "source", "text")).collect()
     counts = {doc_id: poisson_count(rates[source], (draw % 2**64 >> 11) / 2**53) for doc_id, source, draw in draws}
-    assert sorted((row.doc_id, row.copy) for row in rows) == [(i, copy) for i in sorted(counts) for copy in range(counts[i])]
+    assert sorted((row.doc_id, row.copy) for row in rows) == [
+        (i, copy) for i in sorted(counts) for copy in range(counts[i])
+    ]
     for part in (rows, rows[:2000]):
         shares = {source: count / len(part) for source, count in Counter(row.source for row in part).items()}
         assert shares == pytest.approx({"web": 0.5, "books": 0.3, None: 0.2}, abs=0.035)
@@ -49,7 +55,9 @@ def test_the_order_depends_on_the_seed_but_not_on_partitioning(spark, as_if_larg
 
 
 def test_a_very_high_rate(spark):
-    copies = mix_sources(documents(spark, [(1, "a")]), epochs=20_000).agg(F.count_distinct("copy"), F.max("copy")).first()
+    copies = mix_sources(
+        documents(spark, [(1, "a")]), epochs=20_000
+    ).agg(F.count_distinct("copy"), F.max("copy")).first()
     assert copies[0] == copies[1] + 1 == pytest.approx(20_000, abs=700)
 
 

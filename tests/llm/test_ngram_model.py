@@ -56,12 +56,18 @@ def test_the_smoothing_gives_distributions():
 def test_awkward_rows_in_many_chunks_and_shards(spark, tmp_path, as_if_large):
     learned = [(seed, prose(seed, 60, vocabulary=40)) for seed in range(100, 160)] + [(200, "of the " * 3000)]
     unseen = [(seed, prose(seed, 60, vocabulary=60) + " Novel novel") for seed in range(300, 320)]
-    fitted = NgramModel.fit(awkward_documents(spark, learned), str(tmp_path / "model"), chunk_tokens=500, shard_entries=2000)
-    model, plain = NgramModel.load(spark, str(tmp_path / "model")), PlainModel(text for _, text in AWKWARD_TEXTS + learned)
+    fitted = NgramModel.fit(
+        awkward_documents(spark, learned), str(tmp_path / "model"), chunk_tokens=500, shard_entries=2000
+    )
+    model, plain = NgramModel.load(spark, str(tmp_path / "model")), PlainModel(
+        text for _, text in AWKWARD_TEXTS + learned
+    )
     assert model == fitted and min(model.word_shards, model.trie_shards) > 3
     assert (model.tokens, model.words) == (plain.total, plain.successors[()])
     scores = model.score(awkward_documents(spark, learned + unseen), chunk_tokens=300)
-    assert_same_rows(scores.collect(), [(doc_id, *plain.score(text)) for doc_id, text in AWKWARD_TEXTS + learned + unseen])
+    assert_same_rows(
+        scores.collect(), [(doc_id, *plain.score(text)) for doc_id, text in AWKWARD_TEXTS + learned + unseen]
+    )
 
 
 def test_word_order_counts_in_held_out_text(spark):
@@ -71,7 +77,9 @@ def test_word_order_counts_in_held_out_text(spark):
 
     texts = [(seed, " ".join(walk(seed))) for seed in range(50)]
     probes = [(0, " ".join(walk(99))), (1, " ".join(random.Random(0).sample(walk(99), 100)))]
-    ordered, shuffled = sorted(NgramModel.fit(documents(spark, texts), shard_entries=40).score(documents(spark, probes)).collect())
+    ordered, shuffled = sorted(
+        NgramModel.fit(documents(spark, texts), shard_entries=40).score(documents(spark, probes)).collect()
+    )
     assert shuffled.score < shuffled.unigram_score == pytest.approx(ordered.unigram_score)
     assert ordered.score > ordered.unigram_score / 3
     exact = PlainModel((text for _, text in texts), quantised=False).score(probes[0][1])[-1]
@@ -80,7 +88,10 @@ def test_word_order_counts_in_held_out_text(spark):
 
 def test_empty_tables(spark):
     model = NgramModel.fit(documents(spark, []))
-    assert_same_rows(model.score(documents(spark, [(1, "two words"), (2, None)])).collect(), [(1, 3, 0, 0.0, 0.0), (2, 1, 0, 0.0, 0.0)])
+    assert_same_rows(
+        model.score(documents(spark, [(1, "two words"), (2, None)])).collect(),
+        [(1, 3, 0, 0.0, 0.0), (2, 1, 0, 0.0, 0.0)],
+    )
     assert model.score(documents(spark, [])).isEmpty()
 
 

@@ -14,7 +14,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library):
     write_labels(spark, tmp_path)
     original = prose(20, 200)
     # The password is made up for the test.
-    more = [(20, original), (21, edited(original, 0, 1)), (22, f"{prose(22, 50)} password=made-up-1"), (23, "buy now " * 30)]
+    more = [
+        (20, original), (21, edited(original, 0, 1)), (22, f"{prose(22, 50)} password=made-up-1"), (23, "buy now " * 30)
+    ]
     docs = start = awkward_documents(spark, more + [(doc_id, prose(doc_id, 30)) for doc_id in range(100, 140)])
     outputs = []
     for _, stage in corpus_pipeline.STAGES:

@@ -1,7 +1,6 @@
 import math
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import AWKWARD_TEXTS, awkward_documents, documents, prose, words_of
@@ -35,7 +34,9 @@ def brute_force(text):
 
 def test_signals_of_awkward_rows(spark):
     five = "a b c d e"
-    made = ["a a a a a", "a a a a a a", "x\n\n \nx\nx \r\nx\n \n<#>", *(f"{five} {prose(1, n)}\n{five}" for n in (39, 40))]
+    made = [
+        "a a a a a", "a a a a a a", "x\n\n \nx\nx \r\nx\n \n<#>", *(f"{five} {prose(1, n)}\n{five}" for n in (39, 40))
+    ]
     more = list(enumerate(made + [prose(seed, 80, vocabulary=3) for seed in range(20)], 100))
     judged = apply_rules(awkward_documents(spark, more), cutoffs(spark))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
@@ -50,7 +51,9 @@ def test_each_stratum_gets_only_the_cutoff_that_its_labels_certify(spark):
     rows += [(lang, symbols, 0) for lang in good for symbols in [2, 4, 6] * 10]
     texts = [(doc_id, with_symbols(doc_id, row[1])) for doc_id, row in enumerate(rows)]
     docs = documents(spark, texts * 2, lang=lambda doc_id: rows[doc_id][0])
-    labels = spark.createDataFrame([(doc_id, row[2]) for doc_id, row in enumerate(rows)] * 2, "doc_id long, quality int")
+    labels = spark.createDataFrame(
+        [(doc_id, row[2]) for doc_id, row in enumerate(rows)] * 2, "doc_id long, quality int"
+    )
     chosen = calibrate(docs, labels, rules=SYMBOLS, max_false_rejection=0.1, confidence=0.95)
 
     def tail(count):
@@ -70,7 +73,9 @@ def test_cutoffs_apply_per_stratum_and_a_tie_passes(spark):
 
 def test_dropping_keeps_columns_and_computes_the_signals_once(spark):
     docs = awkward_documents(spark)
-    kept = drop_rejected(docs, calibrate(docs, spark.createDataFrame([(7, 1), (None, 0), (8, None)], "doc_id long, quality int")))
+    kept = drop_rejected(
+        docs, calibrate(docs, spark.createDataFrame([(7, 1), (None, 0), (8, None)], "doc_id long, quality int"))
+    )
     assert kept.columns == docs.columns and physical_plan(kept).count("Generate") == 1
     assert_same_rows(rows_of(kept, "doc_id", "text"), [row for row in AWKWARD_TEXTS if brute_force(row[1])[-1]])
 

@@ -22,7 +22,9 @@ def filler(length):
 
 def der(tag, *parts):
     content = b"".join(parts)
-    return bytes([tag]) + (bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2)) + content
+    return bytes([tag]) + (
+        bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2)
+    ) + content
 
 
 def prefixed(*strings):
@@ -49,7 +51,9 @@ KEYS = {
     "ec_key": der(0x30, der(0x02, b"\1"), der(0x04, filler(32)), der(0xA0, ALGORITHM)),
     "pkcs8_key": der(0x30, der(0x02, b"\0"), der(0x30, ALGORITHM), der(0x04, der(0x04, filler(32)))),
     "encrypted_key": der(0x30, der(0x30, ALGORITHM, der(0x30, der(0x04, filler(8)))), der(0x04, filler(64))),
-    "openssh_key": b"openssh-key-v1\0" + prefixed(b"none", b"none", b"") + (1).to_bytes(4) + prefixed(filler(51), filler(136)),
+    "openssh_key": b"openssh-key-v1\0" + prefixed(b"none", b"none", b"") + (1).to_bytes(4) + prefixed(
+        filler(51), filler(136)
+    ),
 }
 SIGNED = token({"alg": "HS256"}, filler(32))
 
@@ -102,7 +106,9 @@ def test_signed_tokens_need_a_header_and_a_fitting_signature():
 
 def test_long_runs_take_linear_time():
     started = time.process_time()
-    for text in ("e" * 10**6, "e-" * 10**6, "token" + " " * 10**6, ("MIIE" * 16 + "\n") * 15_000, ("QUFB" * 16 + "\n") * 15_000):
+    for text in (
+        "e" * 10**6, "e-" * 10**6, "token" + " " * 10**6, ("MIIE" * 16 + "\n") * 15_000, ("QUFB" * 16 + "\n") * 15_000
+    ):
         assert confirmed(text) == []
     assert time.process_time() - started < 10
 

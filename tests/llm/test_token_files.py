@@ -43,9 +43,15 @@ def test_awkward_rows_in_many_files(spark, library, tmp_path, as_if_large):
     folder = write_token_files(awkward_documents(spark, more), 2, str(tmp_path / "token files"), file_tokens=100)
     (tmp_path / "token files" / "tokens-of-a-lost-task.bin").write_bytes(b"made up, and not listed")
     rows = sorted(read_token_files(spark, folder).collect(), key=lambda row: row.start)
-    expected = [(doc_id, library.encode(text or "", add_special_tokens=False).ids + [2]) for doc_id, text in AWKWARD_TEXTS + more]
+    expected = [
+        (
+            doc_id, library.encode(text or "", add_special_tokens=False).ids + [2]
+        ) for doc_id, text in AWKWARD_TEXTS + more
+    ]
     assert_same_rows([(row.doc_id, row.ids) for row in rows], expected)
-    assert [row.doc_id for row in rows] == sorted((doc_id for doc_id, _ in expected), key=lambda own: (own is None, own or 0))
+    assert [row.doc_id for row in rows] == sorted(
+        (doc_id for doc_id, _ in expected), key=lambda own: (own is None, own or 0)
+    )
     assert [row.start for row in rows] == list(itertools.accumulate((len(row.ids) for row in rows[:-1]), initial=0))
     with pytest.raises(FileExistsError):
         write_token_files(documents(spark, []), 2, folder)

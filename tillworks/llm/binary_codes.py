@@ -106,7 +106,7 @@ class HammingIndex:
         return keys.view(np.int64)
 
     def candidates(self, left: np.ndarray, right: np.ndarray, table: int) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of row numbers whose codes are close, and for which `table` is the first that files them together."""
+        """The pairs of rows whose codes are close, and which no table before `table` files together."""
         distances = np.zeros((len(left), len(right)), np.uint16)
         for word in range(left.shape[1]):
             distances += np.bitwise_count(left[:, word, None] ^ right[:, word])

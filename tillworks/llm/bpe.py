@@ -78,7 +78,8 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str | None = None) -> D
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": texts})
 
     ids = F.array_compact(F.col("ids").cast("array<int>")).alias("ids")
-    return map_batches(encoded.select(F.col("doc_id").cast("long").alias("doc_id"), ids), task, "doc_id long, text string")
+    rows = encoded.select(F.col("doc_id").cast("long").alias("doc_id"), ids)
+    return map_batches(rows, task, "doc_id long, text string")
 
 
 def halve(text: str, limit: int) -> list[str]:
@@ -149,7 +150,8 @@ def _encoded_branches(texts: DataFrame, tokenizer: Broadcast, leaf_chars: int, t
 
     row_type = "struct<doc_id: long, digest: string, copies: long>"
     row = F.struct("doc_id", F.sha2("text", 256), "count").cast(row_type).alias("row")
-    trees = map_texts(texts.groupBy("doc_id", "text").count().select(row, "text"), cut, f"row {row_type}, texts array<string>")
+    distinct = texts.groupBy("doc_id", "text").count().select(row, "text")
+    trees = map_texts(distinct, cut, f"row {row_type}, texts array<string>")
     branches = trees.select("row", F.posexplode("texts").alias("branch", "text"))
     # A fixed number, or Spark would gather the few megabytes of one long text in a single task again.
     spread = branches.repartition(int(texts.sparkSession.conf.get(SHUFFLE_PARTITIONS)), "row", "branch")

@@ -104,8 +104,9 @@ class ChatTemplate:
             role, text = (F.substring_index(named, self.other[1], side) for side in (1, -1))
             role = self.unescape(role)
             for name, marks in self.roles.items():
-                role = F.when(turn.startswith(marks.opening), name).otherwise(role)
-                text = F.when(turn.startswith(marks.opening), inside(turn, marks.opening, marks.closing)).otherwise(text)
+                opens = turn.startswith(marks.opening)
+                role = F.when(opens, name).otherwise(role)
+                text = F.when(opens, inside(turn, marks.opening, marks.closing)).otherwise(text)
             return F.struct(role.alias("role"), self.unescape(text).alias("text"))
 
         turns = F.split(formatted, f"(?={'|'.join(map(re.escape, self.openings))})")
@@ -163,9 +164,9 @@ def check_turn_order(
     states = F.lit([*template.transitions, REJECTED])
     stretch = F.coalesce(F.floor(F.col("turn") / stretch_turns), F.lit(2**63 - 1)).alias("stretch")
     stretches = _turns(conversations).groupBy("conv_id", stretch).agg(_in_order("role")["role"].alias("roles"))
-    moves = F.struct("stretch", F.transform(states, lambda state: F.aggregate("roles", state, template.step)).alias("to"))
-    chains = stretches.groupBy("conv_id").agg(F.sort_array(F.collect_list(moves)).alias("moves"))
-    state = F.aggregate("moves", F.lit(template.start), lambda state, move: F.map_from_arrays(states, move["to"])[state])
+    leads_to = F.transform(states, lambda state: F.aggregate("roles", state, template.step)).alias("to")
+    chains = stretches.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("stretch", leads_to))).alias("maps"))
+    state = F.aggregate("maps.to", F.lit(template.start), lambda state, to: F.map_from_arrays(states, to)[state])
     return chains.select("conv_id", state.alias("final_state")).select("*", _valid(template))
 
 

@@ -200,7 +200,8 @@ def _sketch_clusters(originals: DataFrame, minhash: MinHash) -> DataFrame:
 def _confirmed_links(clusters: DataFrame, signed: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     # Unlike plain columns, structs are equal when the same fields are null.
     row_key = F.struct("doc_id", "text_hash").alias("row_key")
-    members = stored(clusters.join(signed.select("node", "sketch", row_key, F.col("n_shingles").alias("weight")), "node"))
+    described = signed.select("node", "sketch", row_key, F.col("n_shingles").alias("weight"))
+    members = stored(clusters.join(described, "node"))
     wanted = broadcast_if_small(members.select("row_key", "node", "sketch"))
     fetched = texts.select(row_key, "text").join(wanted, "row_key").drop("row_key").distinct()
     members = members.select("group", "node", "weight")

@@ -67,7 +67,8 @@ class Trie:
             queries = np.arange(start, min(start + SLAB_QUERIES, trigrams.shape[1]))
             queries, words = self._descend(0, queries, np.zeros(len(queries), np.int64), trigrams)
             queries, pairs = self._descend(1, queries, words, trigrams)
-            codes[0, queries], codes[1, queries] = self._arrays["pair_shares"][pairs], self._arrays["pair_backoffs"][pairs]
+            codes[0, queries] = self._arrays["pair_shares"][pairs]
+            codes[1, queries] = self._arrays["pair_backoffs"][pairs]
             queries, found = self._descend(2, queries, pairs, trigrams)
             codes[2, queries] = self._arrays["trigram_shares"][found]
         return codes

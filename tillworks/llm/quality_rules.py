@@ -77,7 +77,9 @@ def calibrate(
     return stored(chosen.select(F.col("stratum.name").alias("stratum"), "rule", "cutoff", *evidence))
 
 
-def apply_rules(docs: DataFrame, cutoffs: DataFrame, *, stratum: str = "lang", rules: Sequence[Rule] = RULES) -> DataFrame:
+def apply_rules(
+    docs: DataFrame, cutoffs: DataFrame, *, stratum: str = "lang", rules: Sequence[Rule] = RULES
+) -> DataFrame:
     """Add the SIGNALS, `base_failed`, `failed_rules` and `kept` to each row of `docs`, replacing columns so named.
 
     The base rules fail a text of under 10 words, or with over 20% of its words in repeated windows; so a null or
@@ -89,7 +91,9 @@ def apply_rules(docs: DataFrame, cutoffs: DataFrame, *, stratum: str = "lang", r
     return judged.withColumns({name: F.col(verdict)[name] for name in added}).drop(verdict)
 
 
-def drop_rejected(docs: DataFrame, cutoffs: DataFrame, *, stratum: str = "lang", rules: Sequence[Rule] = RULES) -> DataFrame:
+def drop_rejected(
+    docs: DataFrame, cutoffs: DataFrame, *, stratum: str = "lang", rules: Sequence[Rule] = RULES
+) -> DataFrame:
     """The rows of `docs` that `apply_rules` keeps, unchanged."""
     judged, verdict = _judged(docs, cutoffs, stratum, rules)
     return judged.where(F.col(verdict)["kept"]).drop(verdict)
@@ -113,7 +117,8 @@ def _judged(docs: DataFrame, cutoffs: DataFrame, stratum: str, rules: Sequence[R
     rows = docs.withColumn(verdict, _signals_once())
     rows = rows.join(by_stratum, F.col(stratum).cast("string").eqNullSafe(F.col(limits)["stratum"]), "left")
     signals, cutoff_of = F.col(verdict), F.col(limits)["cutoffs"]
-    failed = F.array_compact(F.array(*(F.when(rule.value(signals) > cutoff_of[rule.name], rule.name) for rule in rules)))
+    exceeded = (F.when(rule.value(signals) > cutoff_of[rule.name], rule.name) for rule in rules)
+    failed = F.array_compact(F.array(*exceeded))
     outcome = signals.withField("base_failed", _base_failed(signals)).withField("failed_rules", failed)
     outcome = outcome.withField("kept", ~_base_failed(signals) & (F.size(failed) == 0))
     return rows.withColumn(verdict, outcome).drop(limits), verdict
@@ -153,7 +158,8 @@ def _binomial_tails(tests: DataFrame) -> DataFrame:
     """P(Binomial(n_good, risk) <= good_rejected) for every count up to the mean, beyond which nothing is certified."""
     trials, risk, count = F.col("n_good"), F.col("risk"), F.col("good_rejected")
     rising = Window.partitionBy("stratum", "rule").orderBy(count)
-    step = F.when(count == 0, trials * F.log1p(-risk)).otherwise(F.log((trials - count + 1) / count * risk / (1 - risk)))
+    times_previous = (trials - count + 1) / count * risk / (1 - risk)
+    step = F.when(count == 0, trials * F.log1p(-risk)).otherwise(F.log(times_previous))
     counts = tests.withColumn("good_rejected", F.explode(F.sequence(F.lit(0), F.floor(trials * risk))))
     chances = counts.withColumn("chance", F.exp(F.sum(step).over(rising)))
     return chances.select("stratum", "rule", "good_rejected", F.sum("chance").over(rising).alias("p_value"))

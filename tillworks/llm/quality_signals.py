@@ -48,8 +48,10 @@ def _surplus(values: Column) -> Column:
 
 
 def _windows(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    return F.transform(starts, lambda start: F.concat_ws(" ", *(F.element_at(words, start + i) for i in range(WINDOW_WORDS))))
+    def window(start: Column) -> Column:
+        return F.concat_ws(" ", *(F.element_at(words, start + offset) for offset in range(WINDOW_WORDS)))
+
+    return F.transform(F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1), window)
 
 
 def _repeated_words(windows: Column) -> Column:

@@ -45,8 +45,8 @@ def token_file_index(
     spark: SparkSession, source: str, target: str | None = None, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Write all documents as token files, and list each one's place, length and checksum as read back."""
-    folder = write_token_files(read_corpus_table(spark, source, "documents"), END_OF_DOCUMENT_ID, target, tokenizer_file)
-    written = read_token_files(spark, folder, packed=True)
+    docs = read_corpus_table(spark, source, "documents")
+    written = read_token_files(spark, write_token_files(docs, END_OF_DOCUMENT_ID, target, tokenizer_file), packed=True)
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

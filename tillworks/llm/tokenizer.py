@@ -127,7 +127,8 @@ class _WordMemo:
         if self._used > MEMO_IDS:
             self._empty()
         entries = self._slots.take(self._slot_of(hashes))
-        return entries["start"].astype(np.int64), entries["count"].astype(np.int64), np.flatnonzero(entries["hash"] != hashes)
+        unknown = np.flatnonzero(entries["hash"] != hashes)
+        return entries["start"].astype(np.int64), entries["count"].astype(np.int64), unknown
 
     def add(self, hashes: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         entries = np.empty(len(hashes), self._slots.dtype)
