@@ -1,4 +1,4 @@
-"""Each exact analysis on a few rows, against results worked out by hand. A line is worth 100 unless it says otherwise."""
+"""Each exact analysis on a few rows, against results worked out by hand. A line is worth 100 by default."""
 
 from datetime import date
 
@@ -68,7 +68,9 @@ def test_city_tier_kpis(expect):
 
 def test_demographic_sales_cube(expect):
     known = [(gender, age, kid, 1, 100) for gender in ("f", "all") for age in ("30", "all") for kid in ("y", "all")]
-    unknown = [(g, age, kid, 2, 200) for g in ("exception", "all") for age in ("unknown", "all") for kid in ("n", "all")]
+    unknown = [
+        (g, age, kid, 2, 200) for g in ("exception", "all") for age in ("unknown", "all") for kid in ("n", "all")
+    ]
     expect(
         "demographic_sales_cube",
         [*known[:-1], *unknown[:-1], ("all", "all", "all", 2, 300)],
@@ -138,7 +140,9 @@ def test_top_skus_per_city(expect):
 
 
 def test_launch_sales_curve(expect):
-    lines = [line(paid="2023-01-10"), line(paid="2023-01-11"), line(kyid="b", paid="2023-01-17"), line(paid="2023-01-25")]
+    lines = [
+        line(paid="2023-01-10"), line(paid="2023-01-11"), line(kyid="b", paid="2023-01-17"), line(paid="2023-01-25")
+    ]
     rows = [(1, -1, 100, 100, 1), (1, 0, 200, 300, 1), (1, 2, 100, 400, 0)]
     expect("launch_sales_curve", rows, order_line=[*lines, line(sku_id=2)], product=PRODUCTS)
 
@@ -146,7 +150,10 @@ def test_launch_sales_curve(expect):
 def test_focus_window_uplift(expect):
     expect(
         "focus_window_uplift",
-        [("1", date(2023, 6, 5), date(2023, 6, 7), 200, 100, 2.0), ("1", date(2023, 7, 1), date(2023, 7, 1), 0, 0, None)],
+        [
+            ("1", date(2023, 6, 5), date(2023, 6, 7), 200, 100, 2.0),
+            ("1", date(2023, 7, 1), date(2023, 7, 1), 0, 0, None),
+        ],
         order_line=[line(paid=f"2023-06-0{day}") for day in (1, 2, 6, 7, 8)],
         sku_list=[
             *[focus("2023-06-05", "2023-06-06")] * 2,
@@ -194,7 +201,9 @@ def test_registration_conversion(expect):
 
 
 def test_rolling_active_members(expect):
-    active = {"2022-05-31": (0, 0), "2022-06-30": (2, 2), "2022-07-01": (1, 2), "2023-05-31": (0, 2), "2023-06-01": (0, 1)}
+    active = {
+        "2022-05-31": (0, 0), "2022-06-30": (2, 2), "2022-07-01": (1, 2), "2023-05-31": (0, 2), "2023-06-01": (0, 1)
+    }
     expect(
         "rolling_active_members",
         [(date.fromisoformat(day), *counts) for day, counts in active.items()],
@@ -237,7 +246,9 @@ def test_scalper_sku_exposure(expect):
 
 
 def test_shopper_identity_clusters(expect):
-    expect("shopper_identity_clusters", [("a", "a", 1, 0), ("b", "b", 2, 2), ("c", "b", 2, 2), ("d", "d", 1, 0)], **RING)
+    expect(
+        "shopper_identity_clusters", [("a", "a", 1, 0), ("b", "b", 2, 2), ("c", "b", 2, 2), ("d", "d", 1, 0)], **RING
+    )
 
 
 def test_scalper_ring_distance(expect):

@@ -39,7 +39,9 @@ def files_in(folder):
 
 @pytest.mark.parametrize("stop_after_logging", [False, True])
 @pytest.mark.parametrize("offered_again", [False, True])
-def test_an_interrupted_batch_takes_effect_once_or_not_at_all(spark, tmp_path, monkeypatch, stop_after_logging, offered_again):
+def test_an_interrupted_batch_takes_effect_once_or_not_at_all(
+    spark, tmp_path, monkeypatch, stop_after_logging, offered_again
+):
     table, log = totals_table(spark, tmp_path), IncrementalTable._log
     table.append(1, ones(spark, 2))
 
@@ -120,7 +122,9 @@ def test_restating_writes_only_days_with_new_lines(spark, rows, tmp_path):
     late = rows("order_line", *early, line(paid="2023-02-10"), line(paid="2023-02-11", order_rrp_amount=None))
     for _ in range(2):
         table.append("late", daily_sales.restatements(table, late))
-    assert rows_of(table.changes().where("batch > 0"), "payment_confirm_date") == [(date(2023, 2, 10),), (date(2023, 2, 11),)]
+    assert rows_of(
+        table.changes().where("batch > 0"), "payment_confirm_date"
+    ) == [(date(2023, 2, 10),), (date(2023, 2, 11),)]
     assert rows_of(daily_sales.restated_sales(table)) == [
         (date(2023, 1, 10), 100, 100, 0, "unchanged"),
         (date(2023, 2, 10), 100, 200, 1, "restated"),
@@ -150,7 +154,11 @@ def test_a_scheduled_restatement_takes_each_load_once(spark, warehouse, tmp_path
     ],
 )
 def test_rows_that_turn_up_with_an_equal_or_earlier_load_time_are_taken(spark, warehouse, tmp_path, job, columns):
-    loads = [("1", "2023-06-05", "2024-01-09 08:00"), ("2", "2023-06-05", "2024-01-09 08:00"), ("3", "2023-06-01", "2023-07-01")]
+    loads = [
+        ("1", "2023-06-05", "2024-01-09 08:00"),
+        ("2", "2023-06-05", "2024-01-09 08:00"),
+        ("3", "2023-06-01", "2023-07-01"),
+    ]
 
     def source(count):
         return warehouse(
@@ -159,7 +167,9 @@ def test_rows_that_turn_up_with_an_equal_or_earlier_load_time_are_taken(spark, w
         )
 
     first = rows_of(job(spark, source(1), target=str(tmp_path)), *columns)
-    assert first != rows_of(job(spark, source(3), target=str(tmp_path)), *columns) == rows_of(job(spark, source(3)), *columns)
+    assert first != rows_of(
+        job(spark, source(3), target=str(tmp_path)), *columns
+    ) == rows_of(job(spark, source(3)), *columns)
 
 
 @pytest.mark.parametrize("job", [daily_sales.daily_sales_restatement, order_ranks.order_rank_incremental_merge])

@@ -182,7 +182,9 @@ def skus_per_member(source, when):
 
 
 def test_recommendations_are_the_same_at_any_block_size(spark, sample_warehouse):
-    whole, tiled = (recommendations.sku_recommendations(spark, sample_warehouse, block_size=size) for size in (10**6, 300))
+    whole, tiled = (
+        recommendations.sku_recommendations(spark, sample_warehouse, block_size=size) for size in (10**6, 300)
+    )
     assert rows_of(whole, "kyid", "rec_rank", "sku_id") == rows_of(tiled, "kyid", "rec_rank", "sku_id")
 
 
@@ -266,7 +268,9 @@ def test_repeated_loads_a_lost_product_line_and_a_small_citys_spike_are_all_flag
     def the(sql):
         return frame(large_warehouse, sql).iloc[0]
 
-    (top_line,) = the(f"SELECT cn_line FROM {SALES_LINES} JOIN product USING (sku_id) GROUP BY 1 ORDER BY count(*) DESC")
+    (top_line,) = the(
+        f"SELECT cn_line FROM {SALES_LINES} JOIN product USING (sku_id) GROUP BY 1 ORDER BY count(*) DESC"
+    )
     town, order, day = the(
         f"""SELECT city, arg_max(parent_order_id, payment_confirm_date), max(payment_confirm_date)::TEXT AS latest
         FROM {SALES_LINES} JOIN (SELECT DISTINCT parent_order_id, city FROM order_head) USING (parent_order_id)
@@ -277,7 +281,8 @@ def test_repeated_loads_a_lost_product_line_and_a_small_citys_spike_are_all_flag
             AND sku_id IN (SELECT sku_id FROM product WHERE cn_line = '{top_line}')) IS NOT TRUE
         UNION ALL FROM order_line WHERE payment_confirm_time::DATE IN ('2023-09-13', '2023-04-12')
         UNION ALL FROM order_line WHERE payment_confirm_time::DATE = '2023-04-12'
-        UNION ALL SELECT * REPLACE (-1 AS sku_id, 500000 AS order_rrp_amount) FROM order_line WHERE parent_order_id = '{order}'"""
+        UNION ALL SELECT * REPLACE (-1 AS sku_id, 500000 AS order_rrp_amount)
+        FROM order_line WHERE parent_order_id = '{order}'"""
     found = anomalies.sales_anomaly_alerts(spark, altered(large_warehouse, "order_line", faulty)).collect()
     assert {(str(row.payment_confirm_date), row.name, row.direction) for row in found} >= {
         ("2023-09-13", "all", "spike"),

@@ -119,7 +119,9 @@ def test_a_draw_between_two_origins_passes_on_to_a_branch(stored):
 
 def test_a_very_long_chain_and_a_ladder_end_in_a_logarithmic_number_of_passes(spark, stored, monkeypatch):
     passes, thin_vertices = [], distances._thin_vertices
-    monkeypatch.setattr(distances, "_thin_vertices", lambda *graph, seed: passes.append(seed) or thin_vertices(*graph, seed))
+    monkeypatch.setattr(
+        distances, "_thin_vertices", lambda *graph, seed: passes.append(seed) or thin_vertices(*graph, seed)
+    )
     chain = spark.range(200_002).selectExpr("(id + 1) div 2 node", "id div 2 tie")
     # Each rung is two nodes, and each tie holds two neighbouring rungs.
     ladder = spark.range(4000).selectExpr("1000000 + id div 4 * 2 + id % 4", "-1 - id div 4")
@@ -149,7 +151,9 @@ def test_huge_crowds_are_not_paired(spark):
 def test_twenty_overlapping_crowds_are_summed_exactly(stored):
     chance = random.Random(6)
     ties = [chance.sample(range(500), 120) for _ in range(20)]
-    sums = Neighbourhoods(links_of(stored, ties)).sum(stored([(node, node) for node in range(500)], "node int, value bigint"))
+    sums = Neighbourhoods(links_of(stored, ties)).sum(
+        stored([(node, node) for node in range(500)], "node int, value bigint")
+    )
     assert dict(sums.collect()) == {node: sum(others) for node, others in neighbours_in(ties).items()}
 
 

@@ -63,7 +63,9 @@ def test_a_refresh_into_a_catalog_database_resumes_too(spark, warehouse, tmp_pat
     source = warehouse(order_line=[line()])
 
     def built():
-        return rows_of(refresh.full_refresh_run(spark, source, target="catalog:reports").where("status = 'built'"), "output")
+        return rows_of(
+            refresh.full_refresh_run(spark, source, target="catalog:reports").where("status = 'built'"), "output"
+        )
 
     spark.sql(f"CREATE DATABASE reports LOCATION '{tmp_path}'")
     try:

@@ -194,7 +194,9 @@ def test_a_live_job_keeps_the_rows_that_come_behind_its_watermark(home, deliver)
     deliver(job, order_line=behind, order_head=[header("5", loaded="2023-06-01")], crash=True)
     city_join.declare_complete(home, datetime(2023, 7, 1))
     deliver(job)
-    assert rows_of(city_join.late_rows(home), "parent_order_id", "delivery_city") == [("2", None), ("3", None), ("5", "Aston")]
+    assert rows_of(
+        city_join.late_rows(home), "parent_order_id", "delivery_city"
+    ) == [("2", None), ("3", None), ("5", "Aston")]
     assert rows_of(home.read_table(city_join.SCHEMA), "parent_order_id") == [("1",), ("4",)]
 
 

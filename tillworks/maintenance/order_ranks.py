@@ -54,7 +54,8 @@ def rank_changes(table: IncrementalTable, order_line: DataFrame, settings: Setti
             F.max_by("rnk_in_life", "batch").alias("previous_rank"),
         )
     )
-    changed = history.rank_orders(orders, hot).where("NOT (porder_time <=> previous_time AND rnk_in_life <=> previous_rank)")
+    ranked = history.rank_orders(orders, hot)
+    changed = ranked.where("NOT (porder_time <=> previous_time AND rnk_in_life <=> previous_rank)")
     return changed.withColumn("batch", F.lit(len(table.batches())))
 
 

@@ -171,17 +171,18 @@ def _against_shop_share(daily: DataFrame, with_level: DataFrame) -> DataFrame:
     shop, shop_orders = (F.sum(column).over(Window.partitionBy(*PEERS)) for column in ("shop_day", "shop_orders"))
     shop_days = shop_days.select(*PEERS, DAY, "shop_day", shop.alias("shop"), (shop / shop_orders).alias("mean_order"))
     share = F.try_divide(F.col("series") - regular, F.col("shop") - F.col("shop_day"))
-    times_usual = F.try_divide(regular, F.col("expected") + F.col("mean_order"))
+    in_money = F.log(F.greatest(F.try_divide(regular, F.col("expected") + F.col("mean_order")), F.lit(1.0)))
     in_orders = _steadied(regular) - _steadied(F.col("expected"))
     thin = snapshot(
         daily.withColumn("series", F.sum(regular).over(Window.partitionBy(*SERIES)))
         .join(with_level, [*SERIES, DAY], "left_anti")
         .join(shop_days, [*PEERS, DAY])
         .withColumn("expected", F.coalesce(share * F.col("shop_day"), regular))
-        .withColumn("residual", F.when(F.col("signal") == "orders", in_orders).otherwise(F.log(F.greatest(times_usual, F.lit(1.0)))))
+        .withColumn("residual", F.when(F.col("signal") == "orders", in_orders).otherwise(in_money))
     )
     noises = thin.groupBy(*PEERS).agg((F.percentile_approx("residual", 0.999) / NORMAL_LAST_PERMILLE).alias("noise"))
-    return thin.join(F.broadcast(noises), [*PEERS]).withColumn("score", F.col("residual") / F.greatest("noise", F.lit(1.0)))
+    score = F.col("residual") / F.greatest("noise", F.lit(1.0))
+    return thin.join(F.broadcast(noises), [*PEERS]).withColumn("score", score)
 
 
 def _repeated_orders(daily: DataFrame) -> DataFrame:
@@ -197,8 +198,8 @@ def score_days(daily: DataFrame, cutoff: date) -> DataFrame:
     """Each signal of each day with its `expected` value, its `score`, and the `basis` of that expectation."""
     columns = (*SERIES, DAY, "sales", "regular", "expected", "score")
     own = snapshot(_against_own_level(daily, cutoff).select(*columns, F.lit("own_level").alias("basis")))
-    pooled = (rows.select(*columns, F.lit("shop_share")) for rows in (_against_shop_share(daily, own), _repeated_orders(daily)))
-    return reduce(DataFrame.union, pooled, own)
+    pooled = (_against_shop_share(daily, own), _repeated_orders(daily))
+    return reduce(DataFrame.union, (rows.select(*columns, F.lit("shop_share")) for rows in pooled), own)
 
 
 def sales_anomaly_alerts(

@@ -23,6 +23,8 @@ def maybe_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     hashed = F.xxhash64(key)
     word = F.shiftrightunsigned(hashed, 6 * BITS_PER_KEY) % max(1, broadcast_limit(rows.sparkSession) // BYTES_PER_WORD)
     places = (F.shiftrightunsigned(hashed, 6 * bit).bitwiseAND(63).cast("int") for bit in range(BITS_PER_KEY))
-    bits = reduce(lambda some, bit: some.bitwiseOR(bit), (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+    single_bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda some, bit: some.bitwiseOR(bit), single_bits)
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")

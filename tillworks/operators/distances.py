@@ -27,7 +27,7 @@ def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
     spark, types = links.sparkSession, dict(links.dtypes)
 
     def vertex(kind: str) -> Column:
-        return F.struct(*((F.col(name) if name == kind else F.lit(None)).cast(types[name]).alias(name) for name in types))
+        return F.struct(*(name if name == kind else F.lit(None).cast(types[name]).alias(name) for name in types))
 
     folders = [ScratchFolder(spark, "distances") for _ in range(2)]
     steps = links.select(vertex("node").alias("vertex"), vertex("tie").alias("other"), F.lit(1).alias("length"))
@@ -56,7 +56,8 @@ def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
 def _offers(ways: DataFrame, edges: DataFrame, hot: HotKeys) -> DataFrame:
     """The ways to each vertex through its neighbours."""
     through = hot.join(edges, ways.select(F.col("vertex").alias("other"), "way"), on="other", how="inner")
-    return through.select("vertex", F.col("way").withField("length", F.col("way.length") + F.col("length")).alias("way"))
+    way = F.col("way").withField("length", F.col("way.length") + F.col("length"))
+    return through.select("vertex", way.alias("way"))
 
 
 def _shortest(ways: DataFrame, *more: Column) -> DataFrame:
@@ -73,7 +74,8 @@ def _thin_vertices(edges: DataFrame, hot: HotKeys, seed: int) -> DataFrame:
     """The edges of vertices with few neighbours, no two of them neighbours: ties go first, then a hash decides."""
 
     def turn(end: str) -> Column:
-        return F.struct(F.isnull(f"{end}.tie").alias("is_node"), F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("id"))
+        lot = F.xxhash64(F.lit(seed), end).alias("lot")
+        return F.struct(F.isnull(f"{end}.tie").alias("is_node"), lot, F.col(end).alias("id"))
 
     few = edges.groupBy("vertex").count().where(F.col("count") <= MAX_BRIDGED_DEGREE)
     thin = hot.join(edges, few, on="vertex", how="left_semi")

@@ -99,7 +99,8 @@ def marketplace_member_table_build(
     A table that is kept is partitioned by retail year, so that a query on one year skips the others.
     """
     rows = member_table(read_tables(spark, source, *SOURCES), settings)
-    return replace_table(rows, output_place(spark, source, target, "marketplace-members"), PARTITION_BY if target else ())
+    place = output_place(spark, source, target, "marketplace-members")
+    return replace_table(rows, place, PARTITION_BY if target else ())
 
 
 def marketplace_shopper_years(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -64,7 +64,7 @@ class StreamHome:
         return self.spark.read.schema(schema).parquet(Folder(self.spark, self.table).create().path)
 
     def watermark_millis(self, batch: int) -> int:
-        """The event time up to which stateful steps drop the rows of `batch`: the watermark noted for the one before."""
+        """The event time up to which stateful steps drop rows of `batch`: the watermark of the batch before."""
         if not batch:
             return 0
         _version, settings, *_offsets = (self.folder / f"checkpoint/offsets/{batch - 1}").read_bytes().splitlines()
@@ -92,7 +92,8 @@ class StreamHome:
             for batch in sorted({name for backlog in backlogs.values() for name in backlog.names("load=*")}):
                 for feed, backlog in backlogs.items():
                     if (backlog / batch).exists():
-                        (backlog / batch).move_to(self.landing(feed) / batch.replace("load=", f"history-{backlog.name}-"))
+                        landed = batch.replace("load=", f"history-{backlog.name}-")
+                        (backlog / batch).move_to(self.landing(feed) / landed)
                 _drain(query)
             if at_end:
                 at_end()
