@@ -11,6 +11,7 @@ from tests.support import rows_of
 from tests.warehouses import header, line, write_table, write_warehouse
 from tillworks.plans import product_sales
 from tillworks.session import session_conf
+from tillworks.sources.incremental import DAYS_PER_FOLDER
 from tillworks.sources.warehouse import read_table, read_tables
 from tillworks.streaming import city_join, dedupe, line_labels, live_sales, member_totals, order_bursts, video_payments
 from tillworks.streaming.home import StreamHome
@@ -104,7 +105,7 @@ def test_a_late_line_joins_two_bursts(home, deliver):
 
 def spoil_day(folder, day):
     """Corrupts a day's stored files on purpose, so that any read of them fails."""
-    files = list(folder.rglob(f"epoch_day={(day - date(1970, 1, 1)).days}/*.parquet"))
+    files = list(folder.rglob(f"days={(day - date(1970, 1, 1)).days // DAYS_PER_FOLDER}/*.parquet"))
     contents = {file: file.read_bytes() for file in files}
     for file in files:
         file.write_bytes(b"x" * len(contents[file]))

@@ -10,7 +10,7 @@ may run at any time. There is one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -21,7 +21,8 @@ from tillworks.sources.folders import Folder, OwnFolder
 
 # The newest parts are compacted when there are this many, of which none outweighs all later ones twice over.
 PARTS_PER_COMPACTION = 8
-DAY_FOLDER = "epoch_day"
+# A folder per day would make thousands of tiny files of a small batch with late lines.
+DAYS_PER_FOLDER = 32
 UNDATED = -(2**31)
 
 
@@ -36,6 +37,11 @@ def epoch_day(time: Column | str) -> Column:
     return F.coalesce(F.unix_date(F.to_date(time)), F.lit(UNDATED))
 
 
+def on_days(column: str, days: Collection[int]) -> Column:
+    """As text, because `isin` takes a call to the JVM for every day."""
+    return F.expr(f"{column} IN ({', '.join(map(str, days))})") if days else F.lit(False)
+
+
 def days_in(rows: DataFrame, day: Column | str) -> list[int]:
     """The calendar bounds their number."""
     return [row[0] for row in rows.select(day).distinct().collect()]
@@ -50,20 +56,23 @@ class IncrementalTable:
         path: str,
         schema: str,
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        day: Column | None = None,
+        by_day: bool = False,
     ):
-        """`combine` merges the rows of one key, and must also accept its own output. `day` is an `epoch_day`."""
+        """`combine` merges the rows of one key, and must also accept its own output.
+
+        A table `by_day` has an `epoch_day` in its column `day`, by which its folders and files are arranged.
+        """
         self._spark, self._folder = spark, Folder(spark, path).create()
         self._empty = spark.createDataFrame([], schema).limit(0)
-        self._combine, self._day = combine, day
+        self._combine, self._by_day = combine, by_day
         if foreign := sorted(set(self._folder.names("[!._]*")) - {"data", "notes", "log"}):
             raise FileExistsError(f"{path} is not an incremental table: it holds {foreign[0]}")
 
-    def read(self, days: Iterable[int] | None = None) -> DataFrame:
+    def read(self, days: Collection[int] | None = None) -> DataFrame:
         return self._combine(self.changes(days)).to(self._empty.schema)
 
-    def changes(self, days: Iterable[int] | None = None) -> DataFrame:
-        """The rows before they are combined. With `days`, no other day's files are opened."""
+    def changes(self, days: Collection[int] | None = None) -> DataFrame:
+        """The rows before they are combined. With `days`, the folders and row groups of others are skipped."""
         return self._rows_of(self._live_parts(), days)
 
     def batches(self) -> list[str]:
@@ -106,8 +115,9 @@ class IncrementalTable:
     def _publish(self, rows: DataFrame, purpose: str, first: int, last: int, note: str | None = None) -> None:
         folder, rows = OwnFolder(self._folder / "data", purpose), rows.to(self._empty.schema)
         writer = rows.write
-        if self._day is not None:
-            writer = rows.withColumn(DAY_FOLDER, self._day).hint("rebalance", DAY_FOLDER).write.partitionBy(DAY_FOLDER)
+        if self._by_day:
+            rows = rows.hint("rebalance", "day").withColumn("days", F.floor(F.col("day") / DAYS_PER_FOLDER))
+            writer = rows.sortWithinPartitions("days", "day").write.partitionBy("days")
         writer.mode("append").parquet(folder.path)
         if note is not None:
             (self._folder / f"notes/{folder.name}").write_bytes(note.encode())
@@ -133,11 +143,12 @@ class IncrementalTable:
     def _data(self, part: _Part) -> Folder:
         return self._folder / f"data/{part.name}"
 
-    def _rows_of(self, parts: list[_Part], days: Iterable[int] | None = None) -> DataFrame:
+    def _rows_of(self, parts: list[_Part], days: Collection[int] | None = None) -> DataFrame:
         folders = [self._data(part) for part in parts]
         paths = [folder.path for folder in folders]
         if days is not None:
-            wanted = {f"{DAY_FOLDER}={day}" for day in days}
+            wanted = {f"days={day // DAYS_PER_FOLDER}" for day in days}
             paths = [f"{folder.path}/{name}" for folder in folders for name in folder.names() if name in wanted]
         reader = self._spark.read.schema(self._empty.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*paths) if paths else self._empty
+        rows = reader.parquet(*paths) if paths else self._empty
+        return rows if days is None else rows.where(on_days("day", days))

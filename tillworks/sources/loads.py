@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import time_literal
-from tillworks.sources.incremental import UNDATED, IncrementalTable, epoch_day
+from tillworks.sources.incremental import UNDATED, IncrementalTable, epoch_day, on_days
 
 EPOCH = date(1970, 1, 1).toordinal()
 
@@ -43,7 +43,7 @@ def catch_up(
     cuts = sorted(end.toordinal() - EPOCH for end in ends)[done:]
     for part in range(len(cuts) + 1 if counts else 0):
         days = {day: count for day, count in counts.items() if bisect.bisect_right(cuts, day) == part}
-        loaded = rows.where(load_day.isin(*days) if days else F.lit(False))
+        loaded = rows.withColumn("load_day", load_day).where(on_days("load_day", days)).drop("load_day")
         if days and UNDATED not in days:
             # Unlike the list of days, this bound reaches the scan.
             oldest = datetime.combine(date.fromordinal(EPOCH + min(days)), time.min)

@@ -24,7 +24,7 @@ def _with_digest(lines: DataFrame) -> DataFrame:
 
 def writer(home: StreamHome) -> DataStreamWriter:
     """Each batch's new lines go to their own partition, and only then count as seen; so a batch can be repeated."""
-    seen = IncrementalTable(home.spark, f"{home.folder.path}/seen", "day int, digest binary", day=F.col("day"))
+    seen = IncrementalTable(home.spark, f"{home.folder.path}/seen", "day int, digest binary", by_day=True)
 
     def append(lines: DataFrame, batch: int) -> None:
         if str(batch) not in seen.batches():

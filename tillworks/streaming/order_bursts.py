@@ -2,7 +2,7 @@
 
 A line can arrive a year late and join two sessions into one, so no session is ever final and no
 watermark can close it. Payments and the bounds of all sessions are kept in two tables by day instead.
-A batch recomputes only the sessions within reach of its lines, and opens only the days that they cover.
+A batch recomputes only the sessions within reach of its lines, and reads only the days that they cover.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from tillworks.sources.warehouse import read_table
 from tillworks.streaming.home import StreamHome
 
 TIME = "payment_confirm_time"
-PAYMENTS = f"kyid string, {TIME} timestamp_ntz, parent_order_id string, pieces bigint"
+PAYMENTS = f"kyid string, {TIME} timestamp_ntz, parent_order_id string, day int, pieces bigint"
 # A session has a row on each day that it covers. A later row with the `sign` -1 withdraws it.
 SESSIONS = """kyid string, burst_start timestamp_ntz, burst_end timestamp_ntz, order_count bigint, pieces bigint,
     day int, sign bigint"""
@@ -36,7 +36,7 @@ def _session_table(home: StreamHome) -> IncrementalTable:
     def standing(rows: DataFrame) -> DataFrame:
         return rows.groupBy(rows.drop("sign").columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
 
-    return IncrementalTable(home.spark, home.table, SESSIONS, standing, F.col("day"))
+    return IncrementalTable(home.spark, home.table, SESSIONS, standing, by_day=True)
 
 
 def stored_bursts(home: StreamHome) -> DataFrame:
@@ -76,16 +76,15 @@ def _within_reach(sessions: IncrementalTable, arrived: DataFrame) -> DataFrame:
 def writer(home: StreamHome, settings: Settings = DEFAULTS) -> DataStreamWriter:
     """Each batch replaces the sessions that it reaches, and only then joins the payments; so it can be repeated."""
     sessions = _session_table(home)
-    payments = IncrementalTable(home.spark, f"{home.folder.path}/payments", PAYMENTS, day=epoch_day(TIME))
+    payments = IncrementalTable(home.spark, f"{home.folder.path}/payments", PAYMENTS, by_day=True)
     payment = ["kyid", TIME, "parent_order_id"]
 
     def update(lines: DataFrame, batch: int) -> None:
         folders = [ScratchFolder(home.spark, "bursts") for _ in range(2)]
-        arrived = folders[0].hold(lines.groupBy(payment).agg(total("piece_cnt").alias("pieces")))
+        arrived = folders[0].hold(lines.groupBy(*payment, "day").agg(total("piece_cnt").alias("pieces")))
         reached = folders[1].hold(_within_reach(sessions, arrived))
         earlier = (
             payments.read(days_in(reached, "day"))
-            .withColumn("day", epoch_day(TIME))
             .join(broadcast_if_small(reached.drop("pieces")), ["kyid", "day"])
             .where(F.col(TIME).between(F.col("burst_start"), F.col("burst_end")))
         )
@@ -96,7 +95,8 @@ def writer(home: StreamHome, settings: Settings = DEFAULTS) -> DataStreamWriter:
             folder.discard()
 
     lines = home.feed("order_line").where(F.col("platformid") == settings.marketplace_platform)
-    return lines.select(*payment, "piece_cnt").dropna(subset=payment).writeStream.foreachBatch(update)
+    paid = lines.select(*payment, epoch_day(TIME).alias("day"), "piece_cnt").dropna(subset=payment)
+    return paid.writeStream.foreachBatch(update)
 
 
 def stream_order_bursts(
