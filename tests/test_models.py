@@ -15,7 +15,6 @@ from tests.warehouses import header, line
 from tillworks import DEFAULTS
 from tillworks.analytics.member_value_sql import RECENCY_FREQUENCY_SPEND_SQL
 from tillworks.models import anomalies, demand, next_year, recommendations, segments, shopper_traits
-from tillworks.plans import city_sales
 from tillworks.plans.lines_sql import HISTORY_LINES, MEMBER_LINES, SALES_LINES, SHOPPER_LINES, dated, money, whole
 from tillworks.plans.members_sql import IS_SCALPER
 from tillworks.sources.schemas import SCHEMAS
@@ -296,6 +295,9 @@ def test_every_sale_is_examined_in_every_dimension(spark, sample_warehouse):
     scored = anomalies.sales_anomaly_alerts(spark, sample_warehouse, threshold=0.0)
     examined = dict(scored.groupBy("dimension").sum("sales").collect())
     with duck(sample_warehouse) as connection:
-        ((sold,),) = connection.sql(f"SELECT sum(order_rrp_amount) FROM {SALES_LINES}").fetchall()
-    by_city = city_sales.city_line_fact(spark, sample_warehouse).groupBy().sum("order_rrp_amount").first()[0]
+        cities = "(SELECT DISTINCT parent_order_id, city FROM order_head WHERE payment_confirm_time < '2024-02-21')"
+        sold, by_city = (
+            connection.sql(f"SELECT sum(order_rrp_amount) FROM {SALES_LINES} {joined}").fetchall()[0][0]
+            for joined in ("", f"LEFT JOIN {cities} USING (parent_order_id)")
+        )
     assert examined == {"shop": sold, "product_line": sold, "city": by_city}

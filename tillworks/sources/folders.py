@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import fnmatch
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +38,8 @@ class Folder:
 
     def contains(self, other: Folder) -> bool:
         """Whether `other` is this path or lies under it."""
-        return f"{other.uri}/".startswith(f"{self.uri}/")
+        outer, inner = (urlsplit(folder.uri) for folder in (self, other))
+        return outer[:2] == inner[:2] and f"{inner.path}/".startswith(f"{outer.path}/")
 
     def is_complete(self) -> bool:
         """Whether a Spark write to this folder ran to its end."""
