@@ -20,6 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillworks.llm.array_files import map_arrays, new_folder, write_arrays
 from tillworks.llm.arrays import GOLDEN_RATIO, bounds_of, mix, narrowed, row_sums, run_bounds, to_lists
@@ -37,8 +39,14 @@ SHARD_ENTRIES = 2_000_000
 END = 0
 UNKNOWN_ID = 0
 MESSAGES = "chunk long, shard long, entries binary"
+KNOWN_CHUNKS = pa.schema(
+    {"chunk": pa.int64(), "doc_ids": pa.list_(pa.int64()), "tokens": pa.binary(), "words": pa.binary()}
+)
 SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
+# Maps a shard, and returns the function that answers a table of its entries.
+OpenShard = Callable[[int], Callable[[np.ndarray], np.ndarray]]
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -77,23 +85,23 @@ class NgramModel:
         """
         if not 0 < discount < 1:
             raise ValueError("discount must lie in (0, 1)")
-        spark = docs.sparkSession
-        folder, chunk_folder, id_folder = new_folder(spark, target, "ngrams"), *_scratch(spark, 2)
-        chunks = stored(_chunks(docs, chunk_tokens), chunk_folder)
+        folder = new_folder(docs.sparkSession, target, "ngrams")
+        work = _WorkTables(docs.sparkSession)
+        chunks = work.add(_chunks(docs, chunk_tokens))
         sizes = [size or 0 for size in chunks.agg(F.sum("n_words"), F.sum("n_tokens")).first()]
         model = cls(folder.uri, discount, *(max(1, math.ceil(size / shard_entries)) for size in sizes), sizes[1], 0)
 
-        counted = _build_shards(model._word_messages(chunks, "counts"), model.word_shards, model._write_words, "words long")
+        counts = model._word_messages(chunks, "counts")
+        counted = _build_shards(counts, model.word_shards, model._write_words, "words long")
         model = dataclasses.replace(model, words=stored(counted).agg(F.sum("words")).first()[0])
-        word_ids = stored(_ask_shards(model._word_messages(chunks), model._open_ids), id_folder)
-        trigrams = _by_chunk(chunks.select("chunk", "tokens"), [word_ids], model._count_trigrams, MESSAGES)
+        chunks = model._look_up_words(chunks, model._open_ids, work)
+        trigrams = _map_chunks(chunks.drop("doc_ids"), model._count_trigrams)
         successors = stored(_build_shards(trigrams, model.trie_shards, model._write_trie, "shard long, entries binary"))
         stored(_build_shards(successors, model.word_shards, model._write_backoffs, "words long"))
 
         settings = {name: np.array([value]) for name, value in dataclasses.asdict(model).items() if name != "uri"}
         write_arrays(f"{model.uri}/model.bin", settings)
-        chunk_folder.discard()
-        id_folder.discard()
+        work.discard()
         return model
 
     @classmethod
@@ -108,14 +116,11 @@ class NgramModel:
         `n_known` counts the tokens seen in training. A null or empty text is one end token. Repeated rows and null
         ids each give a row. A model of no texts scores everything 0. Other columns are ignored.
         """
-        folders = _scratch(docs.sparkSession, 3)
-        chunks = stored(_chunks(docs, chunk_tokens).drop("counts"), folders[0])
-        words = stored(_ask_shards(self._word_messages(chunks), self._open_words), folders[1])
-        questions = _by_chunk(chunks.select("chunk", "tokens"), [words], self._ask_trigrams, MESSAGES)
-        trigrams = stored(_ask_shards(questions, self._open_trie), folders[2])
-        scores = stored(_by_chunk(chunks.select("chunk", "doc_ids", "tokens"), [words, trigrams], self._add_up, SCORES))
-        for folder in folders:
-            folder.discard()
+        work = _WorkTables(docs.sparkSession)
+        chunks = self._look_up_words(work.add(_chunks(docs, chunk_tokens).drop("counts")), self._open_words, work)
+        codes = work.add(_ask_shards(_map_chunks(chunks.drop("doc_ids"), self._ask_trigrams), self._open_trie))
+        scores = stored(_with_answers(chunks, codes, self._add_up, SCORES))
+        work.discard()
         return scores
 
     def _file(self, kind: str, shard: int) -> str:
@@ -124,19 +129,32 @@ class NgramModel:
     def _word_messages(self, chunks: DataFrame, *more: str) -> DataFrame:
         """Each chunk's sorted word hashes, with `more` fields, cut into the ranges of the vocabulary shards."""
 
-        def task(batches: Batches) -> Batches:
-            for chunk in (row for batch in batches for row in batch.to_pylist()):
-                table = np.vstack([decompress(chunk[field]) for field in ("hash_gaps", *more)])
-                table[0] = np.cumsum(table[0])
-                yield _messages((table[0] >> 32) * self.word_shards >> 31, table, chunk=chunk["chunk"])
+        def cut(chunk: dict) -> pa.RecordBatch:
+            table = np.vstack([decompress(chunk[field]) for field in ("hash_gaps", *more)])
+            table[0] = np.cumsum(table[0])
+            return _messages((table[0] >> 32) * self.word_shards >> 31, table, chunk=chunk["chunk"])
+
+        return _map_chunks(chunks.select("chunk", "hash_gaps", *more), cut)
+
+    def _look_up_words(self, chunks: DataFrame, open_shard: OpenShard, work: _WorkTables) -> DataFrame:
+        """Replace the chunks' hashes by `words`, the vocabulary's answers: the end, then the others by id."""
+
+        def renumber(chunk: dict, words: np.ndarray) -> pa.RecordBatch:
+            order = np.append(END, 1 + np.argsort(words[0, 1:]))
+            tokens = numbered(order, np.arange(len(order) + 1))[decompress(chunk["tokens"])]
+            row = chunk | {"tokens": compress(tokens), "words": compress(words[:, order])}
+            return pa.RecordBatch.from_pylist([row], KNOWN_CHUNKS)
 
-        return map_batches(chunks.select("chunk", "hash_gaps", *more), task, MESSAGES)
+        answers = work.add(_ask_shards(self._word_messages(chunks), open_shard))
+        chunks = chunks.select("chunk", "doc_ids", "tokens")
+        return work.replace(_with_answers(chunks, answers, renumber, from_arrow_schema(KNOWN_CHUNKS)))
 
     def _write_words(self, shard: int, tables: Iterator[np.ndarray]) -> pa.RecordBatch:
         hashes, counts = add_up(tables, fields=2)
         # Frequent words get small ids, which take fewer bits in shuffles and tries.
         ranks = numbered(np.argsort(-counts, kind="stable"), np.arange(len(counts) + 1))
-        write_arrays(self._file("words", shard), {"hashes": hashes, "counts": narrowed(counts), "ranks": narrowed(ranks)})
+        words = {"hashes": hashes, "counts": narrowed(counts), "ranks": narrowed(ranks)}
+        write_arrays(self._file("words", shard), words)
         return pa.record_batch({"words": [len(hashes)]})
 
     def _write_backoffs(self, shard: int, tables: Iterator[np.ndarray]) -> pa.RecordBatch:
@@ -165,27 +183,25 @@ class NgramModel:
         counts = map_arrays(self._file("words", shard))["counts"]
         return self._open_ids(shard, counts, map_arrays(self._file("backoffs", shard))["backoffs"])
 
-    def _trigrams(self, tokens: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def _trigrams(self, chunk: dict) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
         """The distinct trigrams centred on a chunk's tokens, by shard: (shards, trigrams, order, bounds).
 
         `order` and `bounds` say which tokens each stands for. An end is followed by another, not by the next text.
         """
-        distinct_ids, ranks = np.unique(ids, return_inverse=True)
-        middle = ranks.astype(np.int32)[tokens]
-        around = [np.roll(middle, 1), middle, np.where(tokens == END, middle, np.roll(middle, -1))]
-        hashes = mix(distinct_ids.view(np.uint64))
-        shards = ((hashes[around[0]] * GOLDEN_RATIO + hashes[middle]) >> 32).view(np.int64) * self.trie_shards >> 32
+        tokens, ids = decompress(chunk["tokens"])[0].astype(np.int32), decompress(chunk["words"])[0]
+        around = [np.roll(tokens, 1), tokens, np.where(tokens == END, END, np.roll(tokens, -1))]
+        hashes = mix(ids.view(np.uint64))
+        shards = ((hashes[around[0]] * GOLDEN_RATIO + hashes[tokens]) >> 32).view(np.int64) * self.trie_shards >> 32
         order, bounds = sort_entries([shards, *around])
         firsts = order[bounds[:-1]]
-        return shards[firsts], np.stack([distinct_ids[field[firsts]] for field in around]), order, bounds
+        return shards[firsts], [ids[field[firsts]] for field in around], order, bounds
 
-    def _count_trigrams(self, chunk: dict, words: np.ndarray) -> pa.RecordBatch:
-        shards, trigrams, _, bounds = self._trigrams(decompress(chunk["tokens"])[0], words[0])
+    def _count_trigrams(self, chunk: dict) -> pa.RecordBatch:
+        shards, trigrams, _, bounds = self._trigrams(chunk)
         return _messages(shards, [*trigrams, np.diff(bounds)], chunk=chunk["chunk"])
 
-    def _ask_trigrams(self, chunk: dict, words: np.ndarray) -> pa.RecordBatch:
-        shards, trigrams, _, _ = self._trigrams(decompress(chunk["tokens"])[0], words[0])
-        return _messages(shards, trigrams, chunk=chunk["chunk"])
+    def _ask_trigrams(self, chunk: dict) -> pa.RecordBatch:
+        return _messages(*self._trigrams(chunk)[:2], chunk=chunk["chunk"])
 
     def _write_trie(self, shard: int, tables: Iterator[np.ndarray]) -> pa.RecordBatch:
         """Also tells the vocabulary shards how many different successors each word has here."""
@@ -198,9 +214,9 @@ class NgramModel:
     def _open_trie(self, shard: int) -> Callable[[np.ndarray], np.ndarray]:
         return Trie(map_arrays(self._file("trie", shard))).look_up
 
-    def _add_up(self, chunk: dict, words: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
-        tokens, (ids, counts, backoffs) = decompress(chunk["tokens"])[0], words
-        pair_shares, pair_backoffs, shares = codes.astype(np.uint8)[:, numbered(*self._trigrams(tokens, ids)[2:])]
+    def _add_up(self, chunk: dict, codes: np.ndarray) -> pa.RecordBatch:
+        tokens, (ids, counts, backoffs) = decompress(chunk["tokens"])[0], decompress(chunk["words"])
+        pair_shares, pair_backoffs, shares = codes.astype(np.uint8)[:, numbered(*self._trigrams(chunk)[2:])]
         before = np.roll(tokens, 1)
         unigram = ((counts + 1) / (self.tokens + self.words + 1))[tokens]
         bigram = PROBABILITIES[pair_shares] * (self.tokens / np.maximum(counts, 1))[before]
@@ -214,8 +230,26 @@ class NgramModel:
         return pa.record_batch({"doc_id": pa.array(chunk["doc_ids"], pa.int64()), "n_tokens": np.diff(bounds), **sums})
 
 
-def _scratch(spark: SparkSession, count: int) -> list[ScratchFolder]:
-    return [ScratchFolder(spark, "ngram-work") for _ in range(count)]
+class _WorkTables:
+    """Stored steps of a job, each about as large as the corpus, so none is kept longer than it is needed."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folders = spark, []
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        self._folders.append(ScratchFolder(self._spark, "ngram-work"))
+        return stored(rows, self._folders[-1])
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store `rows` in place of all earlier tables."""
+        rows = self.add(rows)
+        while len(self._folders) > 1:
+            self._folders.pop(0).discard()
+        return rows
+
+    def discard(self) -> None:
+        while self._folders:
+            self._folders.pop().discard()
 
 
 def _chunks(docs: DataFrame, chunk_tokens: int) -> DataFrame:
@@ -267,10 +301,11 @@ def _build_shards(messages: DataFrame, shards: int, build: Callable[..., pa.Reco
 
     every_shard = messages.sparkSession.range(shards, numPartitions=1).toDF("shard")
     messages = messages.select("shard", "entries").unionByName(every_shard, allowMissingColumns=True)
-    return map_batches(messages.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard"), task, schema)
+    one_shard_per_task = messages.repartitionById(shards, F.col("shard").cast("int"))
+    return map_batches(one_shard_per_task.sortWithinPartitions("shard"), task, schema)
 
 
-def _ask_shards(messages: DataFrame, open_shard: Callable[[int], Callable[[np.ndarray], np.ndarray]]) -> DataFrame:
+def _ask_shards(messages: DataFrame, open_shard: OpenShard) -> DataFrame:
     """Replace each message's entries by their answers. Any task can map any shard, so Spark may split a busy one."""
 
     def task(batches: Batches) -> Batches:
@@ -284,16 +319,21 @@ def _ask_shards(messages: DataFrame, open_shard: Callable[[int], Callable[[np.nd
     return map_batches(messages.hint("rebalance", "shard").sortWithinPartitions("shard"), task, MESSAGES)
 
 
-def _by_chunk(chunks: DataFrame, answers: list[DataFrame], use: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
-    """Call `use(chunk, one table for each kind of answers)`, with the entries in the order in which it asked."""
-    kinds = len(answers)
+def _map_chunks(chunks: DataFrame, send: Callable[[dict], pa.RecordBatch]) -> DataFrame:
+    def task(batches: Batches) -> Batches:
+        for batch in batches:
+            yield from (send(batch.slice(row, 1).to_pylist()[0]) for row in range(len(batch)))
+
+    return map_batches(chunks, task, MESSAGES)
+
+
+def _with_answers(
+    chunks: DataFrame, answers: DataFrame, use: Callable[[dict, np.ndarray], pa.RecordBatch], schema: StructType | str
+) -> DataFrame:
+    """Call `use(chunk, its answers)`, with the entries in the order in which the chunk asked."""
 
     def task(chunk: pa.Table, replies: pa.Table) -> pa.Table:
-        rows = replies.sort_by("shard").to_pylist()
-        tables = [np.hstack([decompress(row["entries"]) for row in rows if row["kind"] == kind]) for kind in range(kinds)]
-        return pa.Table.from_batches([use(chunk.to_pylist()[0], *tables)])
-
-    replies, *others = (table.withColumn("kind", F.lit(kind)) for kind, table in enumerate(answers))
-    for other in others:
-        replies = replies.union(other)
-    return chunks.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(task, schema)
+        table = np.hstack([decompress(cell) for cell in replies.sort_by("shard")["entries"].to_pylist()])
+        return pa.Table.from_batches([use(chunk.to_pylist()[0], table)])
+
+    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(task, schema)
