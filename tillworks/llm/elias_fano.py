@@ -38,13 +38,14 @@ class EliasFano:
         return self._length
 
     def __getitem__(self, indexes: np.ndarray) -> np.ndarray:
-        return self._highs[indexes].astype(np.int64) << self._width | read_bits(self._lows, indexes, self._width)
+        highs = self._highs.take(indexes).astype(np.int64)
+        return highs << self._width | read_bits(self._lows, indexes, self._width) if self._width else highs
 
     def successor(self, targets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The first index from `starts` up to `ends` whose value is at least the target; `ends` if there is none."""
         high = np.minimum(targets >> self._width, len(self._firsts) - 2)
         low = targets & ((1 << self._width) - 1)
-        found, limits = self._firsts[high].clip(starts, ends), self._firsts[high + 1].clip(starts, ends)
+        found, limits = (self._firsts.take(part).astype(np.int64).clip(starts, ends) for part in (high, high + 1))
         searching = np.flatnonzero(found < limits)
         first, last, low = found[searching], limits[searching], low[searching]
         while len(searching):
@@ -64,4 +65,4 @@ class EliasFano:
     def _firsts(self) -> np.ndarray:
         """For each high part, the index of the first value that reaches it. The last entries are the length."""
         zeros = np.flatnonzero(np.unpackbits(~self._unary).view(bool))
-        return np.concatenate([[0], zeros - np.arange(len(zeros)), [self._length]])
+        return narrowed(np.concatenate([[0], zeros - np.arange(len(zeros)), [self._length]]))

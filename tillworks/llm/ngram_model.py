@@ -15,6 +15,7 @@ import itertools
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworks.llm.array_files import map_arrays, new_folder, write_arrays
-from tillworks.llm.arrays import GOLDEN_RATIO, bounds_of, mix, narrowed, row_sums, run_bounds, to_lists
+from tillworks.llm.arrays import bounds_of, narrowed, row_sums, run_bounds, to_lists
 from tillworks.llm.corpus import ids_and_texts, stored
 from tillworks.llm.integer_tables import add_up, compress, decompress, numbered, sort_entries
 from tillworks.llm.ngram_trie import PROBABILITIES, Trie, build_trie, quantise
@@ -38,6 +39,7 @@ SHARD_ENTRIES = 2_000_000
 # Words are 63-bit hashes. This one ends every text, and is the context of the first word.
 END = 0
 UNKNOWN_ID = 0
+HASH_FACTOR = np.uint32(0x9E3779B1)
 MESSAGES = "chunk long, shard long, entries binary"
 KNOWN_CHUNKS = pa.schema(
     {"chunk": pa.int64(), "doc_ids": pa.list_(pa.int64()), "tokens": pa.binary(), "words": pa.binary()}
@@ -95,7 +97,7 @@ class NgramModel:
         counted = _build_shards(counts, model.word_shards, model._write_words, "words long")
         model = dataclasses.replace(model, words=stored(counted).agg(F.sum("words")).first()[0])
         chunks = model._look_up_words(chunks, model._open_ids, work)
-        trigrams = _map_chunks(chunks.drop("doc_ids"), model._count_trigrams)
+        trigrams = _map_chunks(chunks.drop("doc_ids"), partial(model._send_trigrams, counted=True))
         successors = stored(_build_shards(trigrams, model.trie_shards, model._write_trie, "shard long, entries binary"))
         stored(_build_shards(successors, model.word_shards, model._write_backoffs, "words long"))
 
@@ -118,7 +120,7 @@ class NgramModel:
         """
         work = _WorkTables(docs.sparkSession)
         chunks = self._look_up_words(work.add(_chunks(docs, chunk_tokens).drop("counts")), self._open_words, work)
-        codes = work.add(_ask_shards(_map_chunks(chunks.drop("doc_ids"), self._ask_trigrams), self._open_trie))
+        codes = work.add(_ask_shards(_map_chunks(chunks.drop("doc_ids"), self._send_trigrams), self._open_trie))
         scores = stored(_with_answers(chunks, codes, self._add_up, SCORES))
         work.discard()
         return scores
@@ -184,24 +186,23 @@ class NgramModel:
         return self._open_ids(shard, counts, map_arrays(self._file("backoffs", shard))["backoffs"])
 
     def _trigrams(self, chunk: dict) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
-        """The distinct trigrams centred on a chunk's tokens, by shard: (shards, trigrams, order, bounds).
+        """The trigram centred on each of a chunk's tokens: (shards, word places, order, bounds).
 
-        `order` and `bounds` say which tokens each stands for. An end is followed by another, not by the next text.
+        `order` sorts them by shard, and `bounds` parts the distinct ones. An end is followed by another end.
         """
         tokens, ids = decompress(chunk["tokens"])[0].astype(np.int32), decompress(chunk["words"])[0]
         around = [np.roll(tokens, 1), tokens, np.where(tokens == END, END, np.roll(tokens, -1))]
-        hashes = mix(ids.view(np.uint64))
-        shards = ((hashes[around[0]] * GOLDEN_RATIO + hashes[tokens]) >> 32).view(np.int64) * self.trie_shards >> 32
-        order, bounds = sort_entries([shards, *around])
-        firsts = order[bounds[:-1]]
-        return shards[firsts], [ids[field[firsts]] for field in around], order, bounds
-
-    def _count_trigrams(self, chunk: dict) -> pa.RecordBatch:
-        shards, trigrams, _, bounds = self._trigrams(chunk)
-        return _messages(shards, [*trigrams, np.diff(bounds)], chunk=chunk["chunk"])
-
-    def _ask_trigrams(self, chunk: dict) -> pa.RecordBatch:
-        return _messages(*self._trigrams(chunk)[:2], chunk=chunk["chunk"])
+        hashes = narrowed(ids).take(tokens).astype(np.uint32) * HASH_FACTOR
+        hashes ^= hashes >> 15
+        shards = ((np.roll(hashes, 1) * HASH_FACTOR + hashes) * HASH_FACTOR).astype(np.int64) * self.trie_shards >> 32
+        return shards, around, *sort_entries([shards, *around])
+
+    def _send_trigrams(self, chunk: dict, counted: bool = False) -> pa.RecordBatch:
+        shards, around, order, bounds = self._trigrams(chunk)
+        firsts, ids = order[bounds[:-1]], narrowed(decompress(chunk["words"])[0])
+        trigrams = ids.take(np.stack(around, axis=1).take(firsts, axis=0)).T
+        table = [*trigrams, np.diff(bounds)] if counted else trigrams
+        return _messages(narrowed(shards).take(firsts).astype(np.int64), table, chunk=chunk["chunk"])
 
     def _write_trie(self, shard: int, tables: Iterator[np.ndarray]) -> pa.RecordBatch:
         """Also tells the vocabulary shards how many different successors each word has here."""
@@ -216,16 +217,17 @@ class NgramModel:
 
     def _add_up(self, chunk: dict, codes: np.ndarray) -> pa.RecordBatch:
         tokens, (ids, counts, backoffs) = decompress(chunk["tokens"])[0], decompress(chunk["words"])
-        pair_shares, pair_backoffs, shares = codes.astype(np.uint8)[:, numbered(*self._trigrams(chunk)[2:])]
-        before = np.roll(tokens, 1)
-        unigram = ((counts + 1) / (self.tokens + self.words + 1))[tokens]
-        bigram = PROBABILITIES[pair_shares] * (self.tokens / np.maximum(counts, 1))[before]
-        bigram += PROBABILITIES[backoffs][before] * unigram
+        codes = np.ascontiguousarray(codes.T, np.uint8).take(numbered(*self._trigrams(chunk)[2:]), axis=0)
+        (pair_shares, pair_backoffs, shares), before = codes.T, np.roll(tokens, 1)
+        counts = narrowed(counts).take(tokens).astype(np.float64)
+        unigram = (counts + 1) / (self.tokens + self.words + 1)
+        bigram = PROBABILITIES[pair_shares] * self.tokens / np.maximum(np.roll(counts, 1), 1)
+        bigram += PROBABILITIES[narrowed(backoffs).take(before)] * unigram
         # A token's trigram is the one centred on the token before it.
         trigram = PROBABILITIES[np.roll(shares, 1)] + PROBABILITIES[np.roll(pair_backoffs, 1)] * bigram
         chances = np.minimum(np.where(before == END, bigram, trigram), 1)
         bounds = np.append(0, np.flatnonzero(tokens == END) + 1)
-        per_token = {"n_known": np.sign(counts)[tokens], "unigram_score": np.log10(unigram), "score": np.log10(chances)}
+        per_token = {"n_known": counts > 0, "unigram_score": np.log10(unigram), "score": np.log10(chances)}
         sums = {name: row_sums(values, bounds) for name, values in per_token.items()}
         return pa.record_batch({"doc_id": pa.array(chunk["doc_ids"], pa.int64()), "n_tokens": np.diff(bounds), **sums})
 

@@ -78,8 +78,10 @@ class Trie:
         words = trigrams[level, queries]
         runs = run_bounds(contexts, words)
         contexts, words, values = contexts[runs[:-1]], words[runs[:-1]], self._words[level]
-        before, last = self._pointers[level][contexts], self._pointers[level][contexts + 1]
-        targets = values[before] + words
+        context_runs, pointers = run_bounds(contexts), self._pointers[level]
+        contexts, repeats = contexts[context_runs[:-1]], owners(context_runs)
+        before = pointers[contexts]
+        before, last, targets = before[repeats], pointers[contexts + 1][repeats], values[before][repeats] + words
         places = values.successor(targets, before + 1, last + 1)
         children = np.where((places <= last) & (values[np.minimum(places, last)] == targets), places - 1, -1)
         children = np.repeat(children, np.diff(runs))
