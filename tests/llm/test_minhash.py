@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpora import AWKWARD_TEXTS, awkward_documents, documents, edited, prose, words_of
 from tests.support import assert_same_rows, rows_of
+from tillworks.llm.linking import link_within_groups
 from tillworks.llm.minhash import SKETCH_BITS, MinHash, drop_near_duplicates, near_duplicates
 from tillworks.llm.queries import minhash_near_duplicates
 
@@ -52,6 +53,19 @@ def test_crowds_chains_ties_and_awkward_rows_in_tiny_blocks(spark, as_if_large):
     assert [kept for doc_id, _, _, kept in rows if doc_id in (288, 289, 290)] == [True, False, True]
 
 
+def test_the_pages_of_a_template_are_not_compared_in_crowded_buckets(spark, monkeypatch):
+    template, minhash, largest = prose(4, 100), MinHash(block_sketches=12), []
+
+    def record_group_sizes(members, *others):
+        largest.append(max((size for _, size in members.groupBy("group").count().collect()), default=0))
+        return link_within_groups(members, *others)
+
+    monkeypatch.setattr("tillworks.llm.minhash.link_within_groups", record_group_sizes)
+    pages = documents(spark, [(doc_id, f"{template} {prose(100 + doc_id, 16)}") for doc_id in range(400)])
+    assert near_duplicates(pages, minhash).where("kept").count() == 400
+    assert largest[0] <= minhash.block_sketches
+
+
 def test_exactly_one_row_of_each_group_stays_with_its_columns(spark):
     docs = awkward_documents(spark)
     kept = drop_near_duplicates(docs)

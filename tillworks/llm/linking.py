@@ -18,14 +18,14 @@ from tillworks.operators.skew import spread_join
 
 # Says for pairs of row numbers, given as two arrays, which are linked.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# Prepares that test for a batch, given the bounds of its tiles. Both rows of a pair lie in one tile.
+TestMaker = Callable[[pa.RecordBatch, np.ndarray], PairTest]
 
 ANCHORS = 4
 TILE = ("group", "block", "probe_block")
 
 
-def link_within_groups(
-    members: DataFrame, payloads: DataFrame, test_for: Callable[[pa.RecordBatch], PairTest], block_weight: int
-) -> DataFrame:
+def link_within_groups(members: DataFrame, payloads: DataFrame, test_for: TestMaker, block_weight: int) -> DataFrame:
     """Edges (high, low) that connect exactly what testing every pair of every group would connect.
 
     `members` is a stored table (group, node, weight); `payloads` has `node` and what the test reads.
@@ -33,7 +33,9 @@ def link_within_groups(
     every block. In a crowd of near copies that connects nearly all members in one pass. Those that
     remain apart from the group's main component are then tested against all its blocks.
     """
-    anchors = F.array(*(F.min_by("node", F.xxhash64(F.lit(seed), "node")) for seed in range(ANCHORS)))
+    # Where members are one core with additions of their own, the lightest is the closest to all others.
+    orders = [F.struct("weight", "node"), *(F.xxhash64(F.lit(seed), "node") for seed in range(ANCHORS - 1))]
+    anchors = F.array(*(F.min_by("node", order) for order in orders))
     sizes = members.groupBy("group").agg(
         F.ceil(F.sum("weight") / block_weight).alias("blocks"), anchors.alias("anchors")
     )
@@ -46,8 +48,8 @@ def link_within_groups(
     seats = seats.withColumn("block", F.explode(F.when(is_anchor, _every("blocks")).otherwise(F.array(_own("blocks")))))
     labelled = stored(_label_tiles(seats.drop("anchors"), test_for))
     if not crowds.isEmpty():
-        at_home = labelled.where((F.col("blocks") > 1) & (F.col("block") == _own("blocks"))).drop("block")
-        labelled = labelled.unionByName(_label_tiles(_seat_strays(at_home, payloads, block_weight), test_for))
+        united = _across_blocks(labelled.where(F.col("blocks") > 1))
+        labelled = labelled.unionByName(_label_tiles(_seat_strays(united, payloads, block_weight), test_for))
     return edges_between(labelled, "node", "label")
 
 
@@ -73,6 +75,13 @@ def _every(blocks: str) -> Column:
     return F.sequence(F.lit(0), F.col(blocks) - 1)
 
 
+def _across_blocks(labelled: DataFrame) -> DataFrame:
+    """Each member once, with one label for all that its block's component is connected to through other blocks."""
+    roots = connected_components(edges_between(labelled, "node", "label"))
+    at_home = labelled.where(F.col("block") == _own("blocks")).join(roots, "node", "left")
+    return at_home.withColumn("label", F.coalesce("root", "node")).drop("block", "root")
+
+
 def _seat_strays(members: DataFrame, payloads: DataFrame, block_weight: int) -> DataFrame:
     """Tiles in which each block of a group's strays probes each block of the whole group."""
     components = members.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
@@ -90,7 +99,7 @@ def _seat_strays(members: DataFrame, payloads: DataFrame, block_weight: int) ->
     return seats.withColumn("first", probes)
 
 
-def _label_tiles(seats: DataFrame, test_for: Callable[[pa.RecordBatch], PairTest]) -> DataFrame:
+def _label_tiles(seats: DataFrame, test_for: TestMaker) -> DataFrame:
     """Relabel each seat with the first node of its component within the tile."""
     passed_on = ["group", "block", "blocks", "node", "weight"]
 
@@ -99,11 +108,11 @@ def _label_tiles(seats: DataFrame, test_for: Callable[[pa.RecordBatch], PairTest
             _, known = np.unique(batch["label"].to_numpy(), return_inverse=True)
             _, labels = np.unique(owners(bounds) * len(known) + known, return_inverse=True)
             probes = row_sums(batch["probes"].to_numpy(zero_copy_only=False).astype(np.int64), bounds)
-            labels = _connect(labels, bounds, probes, test_for(batch))
+            labels = _connect(labels, bounds, probes, test_for(batch, bounds))
             _, firsts, component = np.unique(labels, return_index=True, return_inverse=True)
             yield batch.select(passed_on).append_column("label", batch["node"].take(firsts[component]))
 
-    tiles = seats.repartition(*TILE).sortWithinPartitions(*TILE, F.desc("first"), "node")
+    tiles = seats.repartition(*TILE).sortWithinPartitions(*TILE, F.desc("first"), "weight", "node")
     return map_batches(tiles, task, "group long, block long, blocks long, node long, weight long, label long")
 
 

@@ -1,7 +1,8 @@
 """Near-duplicate documents by MinHash bands and odd sketches.
 
 1. Documents with the same shingle set are one node from here on.
-2. Bands of MinHash samples put likely partners into shared buckets.
+2. Bands of MinHash samples put likely partners into shared buckets. A crowded bucket loses the members
+   that have too many shingles of their own to link with any other, such as the pages of one template.
 3. All samples of a document are folded into a parity bitmap, its odd sketch (Mitzenmacher, Pagh and
    Pham, 2014). Shared samples cancel in the XOR of two sketches, so its population count measures high
    similarities precisely from 64 bytes. Bucket mates that pass this test are joined into clusters.
@@ -18,14 +19,14 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import GOLDEN_RATIO, bounds_of, matrix_of, mix, owners, to_cells, to_lists
+from tillworks.llm.arrays import GOLDEN_RATIO, bounds_of, matrix_of, mix, owners, row_sums, to_cells, to_lists
 from tillworks.llm.corpus import free_name, ids_and_texts, stored, whole_text
 from tillworks.llm.linking import PairTest, link_within_groups, with_components
 from tillworks.llm.tasks import map_texts, pieces
-from tillworks.llm.words import Words
+from tillworks.llm.words import Words, distinct
 from tillworks.operators.components import anchor_edges, connected_components
 from tillworks.operators.sizing import broadcast_if_small
 from tillworks.operators.skew import spread_join
@@ -65,6 +66,10 @@ class MinHash:
         from_folding = SKETCH_BITS / 4 * (1 - even**2) - unshared * even**2
         return SKETCH_BITS / 2 * (1 - even) + SKETCH_DEVIATIONS * math.sqrt(from_sampling + from_folding)
 
+    def within_reach(self, common: Column | np.ndarray, sizes: Column | np.ndarray) -> Column | np.ndarray:
+        """Whether sets with `common` shingles, whose sizes add up to `sizes`, could link. Rounding errs towards yes."""
+        return common * (1 + self.similarity + 1e-9) >= sizes * self.similarity
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles, as sorted 64-bit hashes."""
         words, size = Words.of(texts, lower=True), self.shingle_words
@@ -95,7 +100,7 @@ class MinHash:
         parities = np.bincount(bits.reshape(-1), minlength=len(sets) * SKETCH_BITS) & 1
         return bands.view(np.int64), np.packbits(parities.reshape(len(sets), -1), axis=1)
 
-    def sketch_test(self, batch: pa.RecordBatch) -> PairTest:
+    def sketch_test(self, batch: pa.RecordBatch, tiles: np.ndarray) -> PairTest:
         sketches, limit = matrix_of(batch["sketch"], np.uint64), self.max_odd_bits
 
         def close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -103,16 +108,19 @@ class MinHash:
 
         return close
 
-    def exact_test(self, batch: pa.RecordBatch) -> PairTest:
+    def exact_test(self, batch: pa.RecordBatch, tiles: np.ndarray) -> PairTest:
         sets = list(itertools.chain.from_iterable(self.shingle_sets(piece["text"]) for piece in pieces([batch])))
-        close, share = self.sketch_test(batch), Fraction(str(self.similarity))
+        sizes = np.array([len(shingles) for shingles in sets])
+        shared = np.concatenate([_shared_counts(sets[start:end]) for start, end in itertools.pairwise(tiles)])
+        close, share = self.sketch_test(batch, tiles), Fraction(str(self.similarity))
 
         def similar(one: np.ndarray, other: np.ndarray) -> bool:
             union = len(_sorted_set(np.concatenate([one, other])))
             return (len(one) + len(other) - union) * share.denominator >= union * share.numerator
 
         def linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            found = close(left, right)
+            found = self.within_reach(np.minimum(shared[left], shared[right]), sizes[left] + sizes[right])
+            found[found.copy()] = close(left[found], right[found])
             found[found.copy()] = [similar(sets[one], sets[other]) for one, other in zip(left[found], right[found])]
             return found
 
@@ -124,6 +132,12 @@ def _sorted_set(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
 
+def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many of each set's shingles are in another of the sets too: the most it has in common with any one."""
+    _, numbers = distinct(np.concatenate(sets))
+    return row_sums((np.bincount(numbers) > 1)[numbers], bounds_of([len(shingles) for shingles in sets]))
+
+
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """For each row of `docs` (doc_id, text): doc_id, n_shingles, component_id, kept, text_hash, representative.
 
@@ -141,7 +155,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     worded = signed.where(F.col("n_shingles") > 0)
     copies = stored(anchor_edges(worded.select("node", F.col("set_hash").alias("tie"))))
     originals = worded.join(broadcast_if_small(copies.select(F.col("high").alias("node"))), "node", "left_anti")
-    clusters = _sketch_clusters(originals, minhash)
+    clusters = _sketch_clusters(_bucket_members(originals, texts, minhash), originals, minhash)
     links = _confirmed_links(clusters, signed, texts, minhash)
 
     first_row = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash", "node"))["node"].alias("first_node")
@@ -186,11 +200,52 @@ def _signed(texts: DataFrame, minhash: MinHash) -> DataFrame:
     return map_texts(texts, sign, schema)
 
 
-def _sketch_clusters(originals: DataFrame, minhash: MinHash) -> DataFrame:
-    """(node, group) for the nodes that share a bucket with a close sketch."""
+def _row_key() -> Column:
+    """Unlike plain columns, structs are equal when the same fields are null."""
+    return F.struct("doc_id", "text_hash").alias("row_key")
+
+
+def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Replace `row_key` in a stored table by the text, once for every row that has this key."""
+    return texts.select(_row_key(), "text").join(broadcast_if_small(nodes), "row_key").drop("row_key")
+
+
+def _bucket_members(originals: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """(group, node) for each bucket that a node shares with others."""
     bands = originals.select("node", F.explode("bands").alias("group"))
-    shared = bands.groupBy("group").count().where(F.col("count") > 1).select("group")
-    members = stored(spread_join(bands, shared, on="group", how="left_semi"))
+    shared = bands.groupBy("group").count().where(F.col("count") > 1)
+    shared = shared.select("group", (F.col("count") > minhash.block_sketches).alias("crowded"))
+    members = stored(spread_join(bands, shared, on="group", how="inner"))
+    crowded, others = (members.where(F.col("crowded") == kind).drop("crowded") for kind in (True, False))
+    return others if crowded.isEmpty() else stored(others.unionByName(_linkable(crowded, originals, texts, minhash)))
+
+
+def _linkable(members: DataFrame, originals: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The `members` (group, node) that share enough shingles with the others to have a link in their bucket.
+
+    No partner has a shingle that only the node has, and none is smaller than the smallest of the bucket.
+    """
+
+    def list_shingles(piece: pa.RecordBatch) -> dict:
+        sets = minhash.shingle_sets(piece["text"])
+        bounds = bounds_of([len(shingles) for shingles in sets])
+        return {"node": piece["node"], "shingles": to_lists(np.concatenate(sets).view(np.int64), bounds)}
+
+    size, common = F.col("n_shingles"), F.col("common")
+    nodes = stored(originals.join(members.select("node").distinct(), "node").select("node", _row_key(), size))
+    sets = map_texts(_with_texts(nodes.drop("n_shingles"), texts), list_shingles, "node long, shingles array<long>")
+    holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    unshared = holders.agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
+    nodes = nodes.join(unshared.groupBy("node").count(), "node", "left")
+    nodes = nodes.select("node", size, (size - F.coalesce("count", F.lit(0))).alias("common"))
+    members = stored(members.join(nodes.where(minhash.within_reach(common, size + common)), "node"))
+    smallest = members.groupBy("group").agg(F.min(size).alias("smallest"))
+    members = spread_join(members, smallest, on="group", how="inner")
+    return members.where(minhash.within_reach(common, size + F.col("smallest"))).select("group", "node")
+
+
+def _sketch_clusters(members: DataFrame, originals: DataFrame, minhash: MinHash) -> DataFrame:
+    """(node, group) for the nodes that share a bucket with a close sketch."""
     members = members.withColumn("weight", F.lit(1).cast("long"))
     edges = link_within_groups(members, originals.select("node", "sketch"), minhash.sketch_test, minhash.block_sketches)
     others = connected_components(edges).withColumnRenamed("root", "group")
@@ -198,11 +253,8 @@ def _sketch_clusters(originals: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _confirmed_links(clusters: DataFrame, signed: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    # Unlike plain columns, structs are equal when the same fields are null.
-    row_key = F.struct("doc_id", "text_hash").alias("row_key")
-    described = signed.select("node", "sketch", row_key, F.col("n_shingles").alias("weight"))
+    described = signed.select("node", "sketch", _row_key(), F.col("n_shingles").alias("weight"))
     members = stored(clusters.join(described, "node"))
-    wanted = broadcast_if_small(members.select("row_key", "node", "sketch"))
-    fetched = texts.select(row_key, "text").join(wanted, "row_key").drop("row_key").distinct()
+    fetched = _with_texts(members.select("row_key", "node", "sketch"), texts).distinct()
     members = members.select("group", "node", "weight")
     return link_within_groups(members, stored(fetched), minhash.exact_test, minhash.block_shingles)
