@@ -4,6 +4,7 @@ import pyarrow as pa
 from tests.llm.corpora import with_clashes
 from tests.support import assert_same_rows
 from tillworks.llm.binary_codes import Quantiser, learn_rotation, unit_rows
+from tillworks.llm.cliques import tight_cores
 from tillworks.llm.embedding_dedup import near_duplicate_vectors
 from tillworks.llm.queries import embedding_near_duplicates
 
@@ -51,6 +52,26 @@ def test_crowds_copies_and_chains_in_tiny_blocks(spark, as_if_large):
     assert_same_rows(found.collect(), brute_force(vectors))
 
 
+def test_a_crowd_with_a_core_and_a_fringe_counts_each_link_once(spark):
+    random = np.random.default_rng(3)
+    centre = unit_rows(random.standard_normal((1, 24))).repeat(240, axis=0)
+    vectors = partners(centre, random.uniform(0.9, 1, 240), random) * random.choice([1e-300, 1, 1e300], (240, 1))
+    found = sorted(near_duplicate_vectors(embeddings(spark, list(enumerate(vectors))), block_vectors=20).collect())
+    links, exact = (np.array([row[1] for row in rows]) for rows in (found, brute_force(vectors)))
+    assert (links <= exact).all() and links.sum() >= 0.99 * exact.sum()
+
+
+def test_a_core_holds_only_vectors_that_are_all_linked(spark):
+    angles = {1: [-0.23, -0.22, 0, 0.22, 0.23], 2: [0, np.pi], 3: [1, 1.5]}
+    members = [
+        (crowd, 10 * crowd + place, 2, [float(np.cos(angle)), float(np.sin(angle))])
+        for crowd in angles
+        for place, angle in enumerate(angles[crowd])
+    ]
+    members = spark.createDataFrame(members, "crowd long, node long, copies long, embedding array<double>")
+    assert_same_rows(tight_cores(members, 0.9).collect(), [(node, 4, 11) for node in (11, 12, 13)])
+
+
 def test_awkward_vectors(spark):
     unusable = [
         None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [float("inf"), 1.0]

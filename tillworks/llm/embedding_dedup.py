@@ -1,8 +1,9 @@
 """Near-duplicate vectors: retrieved by their binary codes from Hamming tables, then reranked by exact cosine.
 
-Only codes travel to the buckets, and a vector follows only to those in which it has a candidate. A crowded
-bucket is cut into blocks, and each two blocks are a tile for one task. No pair leaves its task: a tile
-reports how many links each vector has there, and one edge per vector to keep its component together.
+Only codes travel to the buckets, and a vector follows only to those in which it has a candidate. The near
+copies that crowd a bucket form a clique, whose links are counted without comparing them. The bucket is then
+cut into blocks, and each two that are not both of that clique are a tile for one task. No pair leaves its
+task: a tile reports how many links each vector has there, and one edge per vector to hold its component together.
 """
 
 from __future__ import annotations
@@ -19,13 +20,15 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import from_lists, matrix_of, to_cells, to_lists
 from tillworks.llm.binary_codes import HammingIndex, rescaled, unit_rows
+from tillworks.llm.cliques import tight_cores
 from tillworks.llm.corpus import stored
 from tillworks.llm.linking import edges_between, with_components
 from tillworks.llm.tasks import Batches, map_batches, whole_groups
 from tillworks.operators.sizing import broadcast_if_small
 from tillworks.operators.skew import spread_join
 
-TILE = ("table", "bucket", "low_block", "high_block")
+BUCKET = ("table", "bucket")
+TILE = (*BUCKET, "low_block", "high_block")
 
 
 def near_duplicate_vectors(
@@ -56,9 +59,7 @@ def near_duplicate_vectors(
     equals = coded.dropna(subset="digest").groupBy("digest")
     equals = stored(equals.agg(F.min("node").alias("node"), F.count("*").alias("copies")))
     originals = coded.join(broadcast_if_small(equals.drop("digest")), "node")
-
-    candidates = _retrieve(_seats(stored(originals.select("node", "length", "code")), index, block_vectors), index)
-    found = stored(_rerank(candidates.join(originals.select("node", "copies", "embedding"), "node"), index))
+    found = _links(originals, index, block_vectors)
 
     linked = equals.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
@@ -109,24 +110,54 @@ def _coded(rows: DataFrame, index: Broadcast) -> DataFrame:
     return map_batches(rows, encode, f"vec_id long, embedding {vector_type}, length int, digest binary, code binary")
 
 
-def _seats(codes: DataFrame, index: Broadcast, block_vectors: int) -> DataFrame:
-    """A row for each code and each tile that it takes part in."""
+def _links(originals: DataFrame, index: Broadcast, block_vectors: int) -> DataFrame:
+    """(node, links, label) for each clique and tile in which a distinct vector has links."""
+    codes, vectors = stored(originals.select("node", "length", "code")), originals.select("node", "copies", "embedding")
+    entries = _filed(codes.withColumn("clique", F.col("node")), index)
+    buckets = entries.groupBy(*BUCKET).agg(F.count("*").alias("size"), F.min(F.xxhash64("node")).alias("crowd"))
+    crowded = broadcast_if_small(stored(buckets.where(F.col("size") > block_vectors).drop("size")))
+    # Near copies meet in some table, so nearly all of them see the same least hash.
+    crowds = entries.join(crowded, [*BUCKET]).groupBy("node").agg(F.min("crowd").alias("crowd"))
+    cliques = tight_cores(vectors.join(broadcast_if_small(stored(crowds)), "node"), index.value.cosine)
+
+    codes = codes.join(broadcast_if_small(cliques.drop("links")), "node", "left")
+    entries = _filed(codes.withColumn("clique", F.coalesce("clique", "node")), index)
+    candidates = _retrieve(_seats(entries, crowded, block_vectors), index)
+    compared = stored(_rerank(candidates.join(vectors, "node"), index))
+    return compared.unionByName(cliques.withColumnRenamed("clique", "label"))
+
+
+def _filed(codes: DataFrame, index: Broadcast) -> DataFrame:
+    """(node, clique, code, table, bucket) for each code and table."""
 
     def file_codes(batches: Batches) -> Batches:
         for batch in batches:
             keys = index.value.buckets(matrix_of(batch["code"], np.uint64), batch["length"].to_numpy())
             buckets = to_lists(keys.reshape(-1), np.arange(len(keys) + 1) * keys.shape[1])
-            yield batch.select(["node", "code"]).append_column("buckets", buckets)
-
-    filed = map_batches(codes, file_codes, "node long, code binary, buckets array<long>")
-    entries = filed.select("node", "code", F.posexplode("buckets").alias("table", "bucket"))
-    sizes = entries.groupBy("table", "bucket").agg(F.ceil(F.count("*") / block_vectors).cast("int").alias("blocks"))
-    crowds = broadcast_if_small(stored(sizes.where(F.col("blocks") > 1)))
-    entries = entries.join(crowds, ["table", "bucket"], "left").fillna({"blocks": 1})
-    entries = entries.withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
-    entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            yield batch.select(["node", "clique", "code"]).append_column("buckets", buckets)
+
+    filed = map_batches(codes, file_codes, "node long, clique long, code binary, buckets array<long>")
+    return filed.select("node", "clique", "code", F.posexplode("buckets").alias(*BUCKET))
+
+
+def _seats(entries: DataFrame, crowded: DataFrame, block_vectors: int) -> DataFrame:
+    """A row for each entry and each tile that it takes part in.
+
+    The largest clique of a crowded bucket fills its inner blocks, which meet only the outer ones, numbered first.
+    """
+    cliques = entries.join(crowded, [*BUCKET], "left_semi").groupBy(*BUCKET, "clique").count()
+    layouts = cliques.groupBy(*BUCKET).agg(
+        F.max_by("clique", "count").alias("largest"),
+        F.ceil(F.max("count") / block_vectors).cast("int").alias("inner"),
+        F.ceil((F.sum("count") - F.max("count")) / block_vectors).cast("int").alias("outer"),
+    )
+    entries = entries.join(broadcast_if_small(stored(layouts)), [*BUCKET], "left").fillna({"inner": 0, "outer": 1})
+    inner, outer, is_inner = F.col("inner"), F.col("outer"), F.col("clique") == F.col("largest")
+    block = F.when(is_inner, outer + F.pmod(F.hash("node"), inner)).otherwise(F.pmod(F.hash("node"), outer))
+    others = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
+    entries = entries.where(outer > 0).withColumn("block", block).withColumn("other", F.explode(others))
     tile = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
-    return entries.withColumns(tile).select(*TILE, "block", "node", "code")
+    return entries.withColumns(tile).select(*TILE, "block", "node", "clique", "code")
 
 
 def _by_tile(seats: DataFrame) -> DataFrame:
@@ -134,9 +165,10 @@ def _by_tile(seats: DataFrame) -> DataFrame:
 
 
 def _candidates(batch: pa.RecordBatch, bounds: np.ndarray, index: HammingIndex) -> Iterator[tuple]:
-    """(start, end, left, right) for each tile with candidates: its rows in `batch`, and the pairs within those."""
+    """(start, end, left, right) for each tile with candidates: its rows in `batch`, and the pairs across cliques."""
     codes, tables, blocks = matrix_of(batch["code"], np.uint64), batch["table"].to_numpy(), batch["block"].to_numpy()
     low_blocks, high_blocks = batch["low_block"].to_numpy(), batch["high_block"].to_numpy()
+    cliques = batch["clique"].to_numpy()
     for start, end in itertools.pairwise(bounds):
         tile = codes[start:end]
         if low_blocks[start] == high_blocks[start]:
@@ -146,8 +178,9 @@ def _candidates(batch: pa.RecordBatch, bounds: np.ndarray, index: HammingIndex)
             split = np.searchsorted(blocks[start:end], high_blocks[start])
             left, right = index.candidates(tile[:split], tile[split:], tables[start])
             right = right + split
-        if len(left):
-            yield start, end, left, right
+        apart = cliques[start + left] != cliques[start + right]
+        if apart.any():
+            yield start, end, left[apart], right[apart]
 
 
 def _retrieve(seats: DataFrame, index: Broadcast) -> DataFrame:
@@ -160,7 +193,7 @@ def _retrieve(seats: DataFrame, index: Broadcast) -> DataFrame:
                 wanted[start + left] = wanted[start + right] = True
             yield batch.filter(wanted)
 
-    schema = "table int, bucket long, low_block int, high_block int, block int, node long, code binary"
+    schema = "table int, bucket long, low_block int, high_block int, block int, node long, clique long, code binary"
     return map_batches(_by_tile(seats), task, schema)
 
 
