@@ -49,8 +49,8 @@ def mix(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """(doc_id, n_tokens, ids) for every row, repeated or not. A null or empty text has no ids."""
-    return encode_documents(docs)
+    """(doc_id, n_tokens, ids) for every row, repeated or not, still shuffled. A null or empty text has no ids."""
+    return encode_documents(docs, keep_order=True)
 
 
 STAGES = [

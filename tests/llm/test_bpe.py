@@ -10,6 +10,7 @@ from tests.llm.corpora import AWKWARD_TEXTS, awkward_documents, documents, prose
 from tests.support import assert_same_rows
 from tillworks.llm import tokenizer
 from tillworks.llm.bpe import decode_documents, encode_by_halves, encode_documents
+from tillworks.llm.corpus import stored
 from tillworks.llm.queries import bpe_round_trip
 from tillworks.llm.tokenizer import ColumnTokenizer
 
@@ -29,13 +30,10 @@ FRAGMENTS = [
 def hard_texts():
     """Made-up texts whose tokens reach far across any cut."""
     draw = random.Random(0)
+    units = ("a", "ab", "the", "'s", "!'s", " ", "=", "<|endoftext|>", "漢字", "hahah")
     return [
         *("".join(draw.choices(FRAGMENTS, k=draw.randrange(900))) for _ in range(40)),
-        *(
-            unit * (1501 // len(unit)) for unit in (
-                "a", "ab", "the", "'s", "!'s", " ", "=", "<|endoftext|>", "漢字", "hahah"
-            )
-        ),
+        *(unit * (1501 // len(unit)) for unit in units),
         "a" + "\u0316" * 900 + "\u0301 b",
         "x" + " " * 900 + "y",
         prose(1, 300).replace(" ", "").replace(".", ""),
@@ -71,6 +69,13 @@ def test_awkward_rows_with_long_texts_spread_over_tasks(spark, library):
     assert_same_rows(encoded.collect(), expected)
 
 
+def test_long_texts_can_keep_their_places(spark, library):
+    docs = stored(documents(spark, [(place % 5, prose(place % 5, 20 + 300 * (place % 5))) for place in range(15)]))
+    encoded = encode_documents(docs, keep_order=True, leaf_chars=2000, task_chars=5000)
+    expected = [(row.doc_id, library.encode(row.text, add_special_tokens=False).ids) for row in docs.collect()]
+    assert [(row.doc_id, row.ids) for row in encoded.collect()] == expected
+
+
 def test_decoding_leaves_out_null_and_unknown_ids(spark):
     rows = [(1, [3306, None, 10**6, -1, 49407]), (2, None), (None, [])]
     decoded = decode_documents(spark.createDataFrame(rows, "doc_id long, ids array<int>"))

@@ -35,6 +35,7 @@ def encode_documents(
     *,
     packed: bool = False,
     decode: bool = False,
+    keep_order: bool = False,
     leaf_chars: int = LEAF_CHARS,
     task_chars: int = TASK_CHARS,
 ) -> DataFrame:
@@ -42,8 +43,8 @@ def encode_documents(
 
     The ids are those that the library gives for the whole text, as an array or `packed` into bytes.
     Texts over `leaf_chars` are halved; the halves of those over `task_chars` are spread over tasks, and
-    only these are shuffled. A null or empty text has no ids. Repeated rows and null ids each give a row.
-    Other columns are ignored.
+    only these are shuffled. They then come last, unless `keep_order` has each text's own task encode all its
+    halves. A null or empty text has no ids. Repeated rows and null ids each give a row. Other columns are ignored.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
     schema = f"doc_id long, n_tokens long, ids {ids_type(packed)}" + ", decoded string" * decode
@@ -63,6 +64,8 @@ def encode_documents(
             yield from itertools.repeat(pa.record_batch(joined), row["copies"])
 
     texts, is_long = ids_and_texts(docs), F.length("text") > task_chars
+    if keep_order:
+        return map_texts(texts, encode_in_place, schema)
     branches = _encoded_branches(texts.where(is_long), tokenizer, leaf_chars, task_chars)
     branches = branches.repartition("row").sortWithinPartitions("row", "branch")
     return map_texts(texts.where(~is_long), encode_in_place, schema).union(map_batches(branches, join_branches, schema))
