@@ -1,4 +1,5 @@
 import math
+import unicodedata
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from tests.llm.corpora import AWKWARD_TEXTS, awkward_documents, documents, prose
 from tests.llm.statements import assert_is_native, assert_matches_corpus_sql, physical_plan
 from tests.support import assert_same_rows, rows_of
 from tillworks.llm.quality_rules import Rule, apply_rules, calibrate, drop_rejected
+from tillworks.llm.quality_signals import with_signals
 from tillworks.llm.queries import quality_verdicts
 from tillworks.llm.queries_sql import TEXT_SIGNALS_SQL
 
@@ -44,6 +46,25 @@ def test_signals_of_awkward_rows(spark):
     assert_same_rows(rows_of(judged, "doc_id", "verdict", *counts), expected)
 
 
+def test_windows_differ_however_their_words_are_punctuated(spark):
+    texts = ["a, b c d e x a b c d e", "a , b c d x a, , b c d", "ab c d e f x a bc d e f", "{a b c d e} a b c d e"]
+    texts += ["null , {} , null\tnull\v,\f{}\r,\nnull"]
+    measured = with_signals(documents(spark, list(enumerate(texts))), "found").select("doc_id", "found.*")
+    assert_same_rows(rows_of(measured, "doc_id", "n_repeat_words"), [(0, 0), (1, 0), (2, 0), (3, 0), (4, 10)])
+
+
+def test_capitals_and_non_letters_follow_unicode_and_other_columns_stay(spark):
+    def counted(text):
+        kinds = [unicodedata.category(letter) for letter in "".join(words_of(text))]
+        return kinds.count("Lu"), sum(kind[0] not in "LM" for kind in kinds)
+
+    docs = awkward_documents(spark).withColumns({f"found_{name}": F.lit("clash") for name in ("text", "words")})
+    measured = with_signals(docs, "found")
+    assert measured.columns == [*docs.columns, "found"]
+    found = measured.select("doc_id", "found_words", "found.n_capitals", "found.n_non_letters").collect()
+    assert_same_rows(found, [(doc_id, "clash", *counted(text)) for doc_id, text in AWKWARD_TEXTS])
+
+
 def test_each_stratum_gets_only_the_cutoff_that_its_labels_certify(spark):
     # Symbols in the good documents. The 30 bad ones of each stratum have 2, 4 or 6.
     good = {"clean": [0] * 100, None: [0] * 97 + [2] * 3, "mixed": [0] * 96 + [2] * 4, "few": [0] * 20}

@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.llm.corpus import free_name, majority_labels, stored, whole_text
-from tillworks.llm.quality_signals import SIGNALS, text_signals
+from tillworks.llm.corpus import free_name, majority_labels, stored
+from tillworks.llm.quality_signals import SIGNALS, with_signals
 from tillworks.operators.sizing import broadcast_if_small
 
 MIN_WORDS = 10
@@ -99,11 +99,6 @@ def drop_rejected(
     return judged.where(F.col(verdict)["kept"]).drop(verdict)
 
 
-def _signals_once() -> Column:
-    """As a generator's output, the signals are not copied into each filter and projection that uses them."""
-    return F.explode(F.array(text_signals(whole_text())))
-
-
 def _base_failed(signals: Column) -> Column:
     words = signals["n_words"]
     return (words < MIN_WORDS) | (100 * signals["n_repeat_words"] > MAX_REPEATED_PERCENT * words)
@@ -114,7 +109,7 @@ def _judged(docs: DataFrame, cutoffs: DataFrame, stratum: str, rules: Sequence[R
     limits, verdict = free_name(docs, "limits"), free_name(docs, "verdict")
     by_rule = F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")
     by_stratum = broadcast_if_small(cutoffs.groupBy("stratum").agg(by_rule).select(F.struct("*").alias(limits)))
-    rows = docs.withColumn(verdict, _signals_once())
+    rows = with_signals(docs, verdict)
     rows = rows.join(by_stratum, F.col(stratum).cast("string").eqNullSafe(F.col(limits)["stratum"]), "left")
     signals, cutoff_of = F.col(verdict), F.col(limits)["cutoffs"]
     exceeded = (F.when(rule.value(signals) > cutoff_of[rule.name], rule.name) for rule in rules)
@@ -130,7 +125,7 @@ def _rejections(docs: DataFrame, labels: DataFrame, stratum: str, rules: Sequenc
     named = F.struct(F.col(stratum).cast("string").alias("name")).alias("stratum")
     labelled = docs.select(F.col("doc_id").cast("long").alias("doc_id"), named, "text")
     labelled = labelled.join(broadcast_if_small(majority_labels(labels, "quality")), "doc_id")
-    measured = labelled.select("doc_id", "stratum", "label", _signals_once().alias("signals")).distinct()
+    measured = with_signals(labelled, "signals").drop("text").distinct()
     signals, total_weight = F.col("signals"), sum(rule.risk_weight for rule in rules)
     trials = (
         F.struct(

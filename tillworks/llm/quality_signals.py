@@ -1,41 +1,62 @@
-"""Counts that describe a text, as built-in Spark expressions. Each stays within its row, so nothing is shuffled."""
+"""Counts that describe a text, as built-in Spark expressions. Each stays within its row, so nothing is shuffled.
+
+Spark interprets lambdas and starts a regular expression anew for every match. So the work per word is left to
+compiled array functions, and characters are counted in the little that remains without plain letters and spaces.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.llm.corpus import free_name, whole_text
 from tillworks.llm.words import WORD
 
-SYMBOL = r"[#*$%&|<>]"
+OTHER_WHITE_SPACE = "\t\n\v\f\r"
+# Insides of character classes. No character of PLAIN is in one of the others.
+PLAIN = r"a-z\x20"
+SYMBOL = r"#*$%&|<>"
 CAPITAL = r"\p{Lu}"
 NON_LETTER = r"[^\p{L}\p{M}\x20\x09-\x0D]"
 WINDOW_WORDS = 5
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_non_letters")
 
 
-def text_signals(text: Column) -> Column:
-    """A struct of the SIGNALS, as longs, for a text that is not null.
+def with_signals(docs: DataFrame, column: str) -> DataFrame:
+    """Add the new `column`, a struct of the SIGNALS of each row's whole `text`, as longs. A null text is empty.
 
     `word_chars` counts the code points in words. `n_dup_lines` counts lines that have a word and equal an
     earlier line. `n_repeat_words` counts the words in five-word windows that occur more than once.
     """
-
-    def signals(words: Column) -> Column:
-        counts = (
-            F.size(words),
-            F.length(F.concat_ws("", words)),
-            F.regexp_count(text, F.lit(SYMBOL)),
-            _once(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), _surplus),
-            F.when(F.size(words) > WINDOW_WORDS, _once(_windows(words), _repeated_words)).otherwise(0),
-            F.regexp_count(text, F.lit(CAPITAL)),
-            F.regexp_count(text, F.lit(NON_LETTER)),
-        )
-        return F.struct(*(count.cast("long").alias(name) for name, count in zip(SIGNALS, counts)))
-
-    return _once(F.regexp_extract_all(text, F.lit(WORD), 0), signals)
+    working = [free_name(docs, f"{column}_{name}") for name in ("text", "words", "rest", "windows")]
+    text, words, rest, windows = working
+    rows = docs.withColumn(text, whole_text())
+    rows = rows.withColumns({words: _words(F.col(text)), rest: F.regexp_replace(text, f"[{PLAIN}]+", "")})
+    rows = rows.withColumn(windows, _windows(F.col(words)))
+    counts = (
+        F.size(words),
+        F.length(F.concat_ws("", words)),
+        _count(F.col(rest), SYMBOL),
+        _once(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), _surplus),
+        _repeated_words(F.col(windows)),
+        _count(F.col(rest), CAPITAL),
+        _count(F.col(rest), NON_LETTER),
+    )
+    signals = F.struct(*(count.cast("long").alias(name) for name, count in zip(SIGNALS, counts)))
+    # As a generator's output, the signals are not copied into each filter and projection that uses them.
+    return rows.withColumn(column, F.explode(F.array(signals))).drop(*working)
+
+
+def _words(text: Column) -> Column:
+    spaced = reduce(lambda done, space: F.replace(done, F.lit(space), F.lit(" ")), OTHER_WHITE_SPACE, text)
+    return F.array_remove(F.split(spaced, " "), "")
+
+
+def _count(text: Column, characters: str) -> Column:
+    return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -48,10 +69,9 @@ def _surplus(values: Column) -> Column:
 
 
 def _windows(words: Column) -> Column:
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(F.element_at(words, start + offset) for offset in range(WINDOW_WORDS)))
-
-    return F.transform(F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1), window)
+    """Each window as the text of a struct. Its fields are parted by spaces, so different windows never read alike."""
+    count = F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0))
+    return F.arrays_zip(*(F.slice(words, 1 + offset, count) for offset in range(WINDOW_WORDS))).cast("array<string>")
 
 
 def _repeated_words(windows: Column) -> Column:
