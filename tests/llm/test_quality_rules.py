@@ -61,6 +61,7 @@ def test_capitals_and_non_letters_follow_unicode_and_other_columns_stay(spark):
     docs = awkward_documents(spark).withColumns({f"found_{name}": F.lit("clash") for name in ("text", "words")})
     measured = with_signals(docs, "found")
     assert measured.columns == [*docs.columns, "found"]
+    assert_is_native(measured)
     found = measured.select("doc_id", "found_words", "found.n_capitals", "found.n_non_letters").collect()
     assert_same_rows(found, [(doc_id, "clash", *counted(text)) for doc_id, text in AWKWARD_TEXTS])
 
@@ -101,6 +102,13 @@ def test_dropping_keeps_columns_and_computes_the_signals_once(spark):
     assert_same_rows(rows_of(kept, "doc_id", "text"), [row for row in AWKWARD_TEXTS if brute_force(row[1])[-1]])
 
 
+def test_measured_signals_stand_in_for_the_texts(spark):
+    docs, limits = awkward_documents(spark, [(100, with_symbols(1, 4))]), cutoffs(spark, ("en", "symbols", 0.3))
+    judged = apply_rules(with_signals(docs, "found").drop("text"), limits, measured="found")
+    columns = ("doc_id", "n_words", "base_failed", "kept")
+    assert_same_rows(rows_of(judged, *columns), rows_of(apply_rules(docs, limits), *columns))
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     assert apply_rules(docs, calibrate(docs, spark.createDataFrame([], "doc_id long, quality int"))).isEmpty()

@@ -53,6 +53,7 @@ def calibrate(
     rules: Sequence[Rule] = RULES,
     max_false_rejection: float = 0.05,
     confidence: float = 0.9,
+    measured: str | None = None,
 ) -> DataFrame:
     """Cutoffs (stratum, rule, cutoff, n_good, good_rejected, bad_rejected, p_value) from `labels` (doc_id, quality).
 
@@ -62,10 +63,11 @@ def calibrate(
     loosest on a tie. A rule gets none where labels are too few, or where it would do no more good than harm.
 
     All labelled documents count, repeated rows once. Conflicting labels go by majority; null is a stratum.
+    `measured` names a column that `with_signals` has added already; the texts are then not needed.
     """
     if not (0 < max_false_rejection < 1 and 0.5 <= confidence < 1):
         raise ValueError("max_false_rejection must lie in (0, 1) and confidence in [0.5, 1)")
-    tallies = stored(_rejections(docs, labels, stratum, rules, max_false_rejection))
+    tallies = stored(_rejections(_labelled(docs, labels, stratum, measured), rules, max_false_rejection))
     tests = tallies.select("stratum", "rule", "risk", "n_good").distinct()
     level = (1 - confidence) / max(1, tests.count())
     tails = _binomial_tails(tests).where(F.col("p_value") <= level)
@@ -78,15 +80,21 @@ def calibrate(
 
 
 def apply_rules(
-    docs: DataFrame, cutoffs: DataFrame, *, stratum: str = "lang", rules: Sequence[Rule] = RULES
+    docs: DataFrame,
+    cutoffs: DataFrame,
+    *,
+    stratum: str = "lang",
+    rules: Sequence[Rule] = RULES,
+    measured: str | None = None,
 ) -> DataFrame:
     """Add the SIGNALS, `base_failed`, `failed_rules` and `kept` to each row of `docs`, replacing columns so named.
 
     The base rules fail a text of under 10 words, or with over 20% of its words in repeated windows; so a null or
     empty text fails. A value equal to a cutoff passes. A stratum without cutoffs has only the base rules.
     Texts are read whole, and each row is judged on its own, so repeated rows and null ids need no care.
+    `measured` is as in `calibrate`.
     """
-    judged, verdict = _judged(docs, cutoffs, stratum, rules)
+    judged, verdict = _judged(docs, cutoffs, stratum, rules, measured)
     added = (*SIGNALS, "base_failed", "failed_rules", "kept")
     return judged.withColumns({name: F.col(verdict)[name] for name in added}).drop(verdict)
 
@@ -99,17 +107,23 @@ def drop_rejected(
     return judged.where(F.col(verdict)["kept"]).drop(verdict)
 
 
+def _signals_as(docs: DataFrame, column: str, measured: str | None) -> DataFrame:
+    return docs.withColumn(column, F.col(measured)) if measured else with_signals(docs, column)
+
+
 def _base_failed(signals: Column) -> Column:
     words = signals["n_words"]
     return (words < MIN_WORDS) | (100 * signals["n_repeat_words"] > MAX_REPEATED_PERCENT * words)
 
 
-def _judged(docs: DataFrame, cutoffs: DataFrame, stratum: str, rules: Sequence[Rule]) -> tuple[DataFrame, str]:
+def _judged(
+    docs: DataFrame, cutoffs: DataFrame, stratum: str, rules: Sequence[Rule], measured: str | None = None
+) -> tuple[DataFrame, str]:
     """`docs` with one more column, a struct of signals and verdict, and that column's name."""
     limits, verdict = free_name(docs, "limits"), free_name(docs, "verdict")
     by_rule = F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")
     by_stratum = broadcast_if_small(cutoffs.groupBy("stratum").agg(by_rule).select(F.struct("*").alias(limits)))
-    rows = with_signals(docs, verdict)
+    rows = _signals_as(docs, verdict, measured)
     rows = rows.join(by_stratum, F.col(stratum).cast("string").eqNullSafe(F.col(limits)["stratum"]), "left")
     signals, cutoff_of = F.col(verdict), F.col(limits)["cutoffs"]
     exceeded = (F.when(rule.value(signals) > cutoff_of[rule.name], rule.name) for rule in rules)
@@ -119,13 +133,17 @@ def _judged(docs: DataFrame, cutoffs: DataFrame, stratum: str, rules: Sequence[R
     return rows.withColumn(verdict, outcome).drop(limits), verdict
 
 
-def _rejections(docs: DataFrame, labels: DataFrame, stratum: str, rules: Sequence[Rule], risk: float) -> DataFrame:
-    """How many labelled documents of each stratum, good and bad, every candidate cutoff would reject."""
+def _labelled(docs: DataFrame, labels: DataFrame, stratum: str, measured: str | None) -> DataFrame:
+    """Distinct (doc_id, stratum, label, signals). Texts without a label are not measured."""
     # In a struct, a null stratum joins like any other.
     named = F.struct(F.col(stratum).cast("string").alias("name")).alias("stratum")
-    labelled = docs.select(F.col("doc_id").cast("long").alias("doc_id"), named, "text")
+    labelled = docs.select(F.col("doc_id").cast("long").alias("doc_id"), named, measured or "text")
     labelled = labelled.join(broadcast_if_small(majority_labels(labels, "quality")), "doc_id")
-    measured = with_signals(labelled, "signals").drop("text").distinct()
+    return _signals_as(labelled, "signals", measured).select("doc_id", "stratum", "label", "signals").distinct()
+
+
+def _rejections(labelled: DataFrame, rules: Sequence[Rule], risk: float) -> DataFrame:
+    """How many labelled documents of each stratum, good and bad, every candidate cutoff would reject."""
     signals, total_weight = F.col("signals"), sum(rule.risk_weight for rule in rules)
     trials = (
         F.struct(
@@ -136,7 +154,7 @@ def _rejections(docs: DataFrame, labels: DataFrame, stratum: str, rules: Sequenc
         )
         for rule in rules
     )
-    tried = measured.where(~_base_failed(signals)).select("stratum", "label", F.inline(F.array(*trials)))
+    tried = labelled.where(~_base_failed(signals)).select("stratum", "label", F.inline(F.array(*trials)))
     good, rejected = F.col("label") == 1, F.col("value") > F.col("cutoff")
     return (
         tried.withColumn("cutoff", F.explode("cutoffs"))

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from tillworks.llm.bpe import encode_documents
 from tillworks.llm.chat import INSTRUCT, ChatTemplate, format_conversations
 from tillworks.llm.classifier import SubwordClassifier
-from tillworks.llm.corpus import read_corpus_table
+from tillworks.llm.corpus import read_corpus_table, stored
 from tillworks.llm.embedding_dedup import near_duplicate_vectors
 from tillworks.llm.minhash import MinHash, near_duplicates
 from tillworks.llm.mixing import mix_sources
 from tillworks.llm.ngram_model import NgramModel
 from tillworks.llm.quality_rules import apply_rules, calibrate
+from tillworks.llm.quality_signals import with_signals
 from tillworks.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from tillworks.llm.token_files import read_token_files, write_token_files
 
@@ -88,9 +89,11 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's signals and verdict under cutoffs calibrated per language."""
-    docs = read_corpus_table(spark, source, "documents")
-    verdicts = apply_rules(docs, calibrate(docs, read_corpus_table(spark, source, "labels")))
+    """Each document's signals and verdict under cutoffs calibrated per language. Each text is measured once."""
+    docs = with_signals(read_corpus_table(spark, source, "documents").select("doc_id", "lang", "text"), "signals")
+    docs = stored(docs.drop("text"))
+    cutoffs = calibrate(docs, read_corpus_table(spark, source, "labels"), measured="signals")
+    verdicts = apply_rules(docs, cutoffs, measured="signals")
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
 
