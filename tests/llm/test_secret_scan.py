@@ -61,13 +61,13 @@ SIGNED = token({"alg": "HS256"}, filler(32))
 @pytest.mark.parametrize(
     ("text", "spans"),
     [
-        ("😀 API_KEY' : 'abc.de' x", [("assign", 14, 20)]),
+        ("😀 API_KEY' : 'abc.de' x", [("assign", 2, 20)]),
         ("passwd=short", []),
         ("token=token: abcdefgh", []),
         ("ſecret=abcdefgh to\u212aen=abcdefgh password\t=abcdefgh", []),
         ("AKIA" + "X" * 15 + " xAKIA" + "X" * 16, [("access", 21, 41)]),
         ("f" * 23 + " " + "0" * 24 + "F", [("hex", 24, 48)]),
-        ("secret=" + "a" * 24, [("assign", 7, 31), ("hex", 7, 31)]),
+        ("secret=" + "a" * 24, [("assign", 0, 31), ("hex", 7, 31)]),
     ],
 )
 def test_patterns(text, spans):
@@ -131,7 +131,7 @@ def test_empty_table(spark):
 
 def test_findings_list_all_spans_and_digest_those_of_the_patterns(spark, tmp_path):
     documents(spark, [(1, f"token={SIGNED}"), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
-    base, end = f"assign:6:{6 + len(SIGNED)}", 6 + len(SIGNED)
+    base, end = f"assign:0:{6 + len(SIGNED)}", 6 + len(SIGNED)
     expected = [
         (1, 1, 0, 0, hashlib.sha256(base.encode()).hexdigest(), f"{base},signed_token:6:{end}"),
         (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
@@ -139,5 +139,14 @@ def test_findings_list_all_spans_and_digest_those_of_the_patterns(spark, tmp_pat
     assert_same_rows(secret_findings(spark, str(tmp_path)).collect(), expected)
 
 
+def test_an_assignment_is_reported_from_its_name_and_redacted_from_its_value(spark, tmp_path):
+    docs = documents(spark, [(1, f"😀 db_Passwd': 'AKIA{'X' * 16}' {'0' * 23}apikey=ghijkl")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:5:35,access:15:35,hex:37:61,assign:60:73"
+    expected = [(1, 2, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)]
+    assert_same_rows(secret_findings(spark, str(tmp_path)).collect(), expected)
+    assert rows_of(redact_secrets(docs, "[X]"), "text") == [("😀 db_Passwd': '[X]' [X]pikey=[X]",)]
+
+
 def test_sample_counts_match_sql(spark, sample_warehouse):
     assert_matches_corpus_sql(secret_findings(spark, sample_warehouse), SECRET_COUNTS_SQL, sample_warehouse)

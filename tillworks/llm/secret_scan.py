@@ -1,6 +1,6 @@
 """Finding and redacting credentials in text.
 
-Three patterns are reported as they stand: `assign` (the value given to a password, token or key), `access`
+Three patterns are reported as they stand: `assign` (a password, token or key, from name to value), `access`
 (a cloud access key id) and `hex` (a long hexadecimal string). Any other run of base64 or hex is only a
 candidate: it is decoded, and reported if the bytes parse as a private key or a signed token.
 """
@@ -71,7 +71,10 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]") -> DataFrame:
-    """`docs` with every secret in `text` replaced; overlapping ones become one placeholder. Null stays null."""
+    """`docs` with every secret in `text` replaced; overlapping ones become one placeholder. Null stays null.
+
+    An assignment loses its value and keeps its name.
+    """
     ship_library(docs.sparkSession)
 
     @F.arrow_udf("string")
@@ -82,11 +85,14 @@ def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]") -> DataFram
     return docs.withColumn("text", F.coalesce(redacted(whole_text()), "text"))
 
 
-def find_secrets(text: str) -> list[Span]:
-    """All secrets by their start; on a tie the pattern kinds come first, as listed. Kinds may overlap."""
-    values = (match for match in ASSIGN.finditer(text) if len(match[2]) >= MIN_ASSIGNED_CHARS)
+def find_secrets(text: str, values_only: bool = False) -> list[Span]:
+    """All secrets by their start; on a tie the pattern kinds come first, as listed. Kinds may overlap.
+
+    An `assign` span starts at the name, or with `values_only` at the value.
+    """
+    assignments = (match for match in ASSIGN.finditer(text) if len(match[2]) >= MIN_ASSIGNED_CHARS)
     spans = [
-        *(Span("assign", *match.span(2)) for match in values),
+        *(Span("assign", *match.span(2 if values_only else 0)) for match in assignments),
         *(Span("access", *match.span()) for match in ACCESS.finditer(text)),
         *(Span("hex", *match.span()) for match in HEX.finditer(text)),
         *_confirmed(text, MAX_WRAPPINGS),
@@ -96,7 +102,7 @@ def find_secrets(text: str) -> list[Span]:
 
 def redact(text: str, placeholder: str) -> str:
     parts, position = [], 0
-    for span in find_secrets(text):
+    for span in find_secrets(text, values_only=True):
         if span.start >= position:
             parts += [text[position : span.start], placeholder]
         position = max(position, span.end)
