@@ -10,14 +10,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_matches_sql, duck, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, duck, rows_of
 from tests.warehouses import header, line
 from tillworks import DEFAULTS
 from tillworks.analytics.member_value_sql import RECENCY_FREQUENCY_SPEND_SQL
 from tillworks.models import anomalies, demand, next_year, recommendations, segments, shopper_traits
+from tillworks.operators.skew import PARTITION_ROWS_KEY, PIECE_ROWS_KEY, HotKeys
 from tillworks.plans.lines_sql import HISTORY_LINES, MEMBER_LINES, SALES_LINES, SHOPPER_LINES, dated, money, whole
 from tillworks.plans.members_sql import IS_SCALPER
+from tillworks.session import session_conf
 from tillworks.sources.schemas import SCHEMAS
+from tillworks.sources.warehouse import read_tables
 
 
 @pytest.fixture(scope="module")
@@ -291,6 +294,21 @@ def test_repeated_loads_a_lost_product_line_and_a_small_citys_spike_are_all_flag
     }
 
 
+@pytest.mark.parametrize(("big_lines", "big_headers"), [(1, 1), (90, 1), (1, 90), (90, 90)])
+def test_daily_series_are_the_same_however_orders_are_spread(spark, warehouse, big_lines, big_headers):
+    orders = [str(number) for number in range(60)] * 2
+    lines = [line(order, sku_id=number % 7) for number, order in enumerate(orders + ["big"] * big_lines)]
+    headers = [header(order, f"City {number % 7}") for number, order in enumerate(orders + ["big"] * big_headers)]
+    source = warehouse(order_line=lines, order_head=headers, product=[{"sku_id": 1, "cn_line": "Farm"}])
+    tables = read_tables(spark, source, "order_line", "order_head", "product")
+    expected = anomalies.daily_series(tables, DEFAULTS).collect()
+    conf = {PIECE_ROWS_KEY: "4", PARTITION_ROWS_KEY: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_conf(spark, conf):
+        hot = [bool(HotKeys.find(rows, "parent_order_id").pieces) for rows in (tables.order_line, tables.order_head)]
+        assert hot == [big_lines > 1, big_headers > 1]
+        assert_same_rows(anomalies.daily_series(tables, DEFAULTS).collect(), expected)
+
+
 def test_every_sale_is_examined_in_every_dimension(spark, sample_warehouse):
     scored = anomalies.sales_anomaly_alerts(spark, sample_warehouse, threshold=0.0)
     examined = dict(scored.groupBy("dimension").sum("sales").collect())

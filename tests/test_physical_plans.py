@@ -1,12 +1,15 @@
 """The plan shapes that the jobs rely on at scale."""
 
 import re
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tillworks import DEFAULTS
+from tillworks.models import anomalies
 from tillworks.operators.sizing import BROADCAST_BYTES_KEY
-from tillworks.operators.skew import PIECE_ROWS_KEY
+from tillworks.operators.skew import PARTITION_ROWS_KEY, PIECE_ROWS_KEY
 from tillworks.plans import city_sales, marketplace, product_sales, video
 from tillworks.session import session_conf
 from tillworks.sources.warehouse import read_tables
@@ -55,6 +58,16 @@ def test_a_city_report_shuffles_lines_and_headers_once_each(spark, sample_wareho
     assert sorted(shuffle_keys(plan)) == [["parent_order_id"], ["parent_order_id"], ["trans_period_fy", "city_type"]]
 
 
+@pytest.mark.parametrize("copies", [1, 3])
+def test_sales_alerts_sum_more_lines_in_more_partitions(spark, sample_warehouse, plan_of, copies):
+    tables = read_tables(spark, sample_warehouse, "order_line", "order_head", "product")
+    tables.order_line = reduce(DataFrame.union, [tables.order_line] * copies)
+    with session_conf(spark, {PIECE_ROWS_KEY: "2000", PARTITION_ROWS_KEY: "100"}):
+        plan = plan_of(anomalies.daily_series(tables, DEFAULTS))
+    ((partitions, origin),) = set(re.findall(r"hashpartitioning\(parent_order_id#\d+, (\d+)\), (\w+)", plan))
+    assert origin == "REPARTITION_BY_NUM" and 80 < tables.order_line.count() / int(partitions) < 120
+
+
 @pytest.mark.parametrize("channel", [marketplace, video])
 def test_member_tables_broadcast_only_the_hand_kept_lookups(spark, sample_warehouse, plan_of, channel):
     plan = plan_of(channel.member_table(read_tables(spark, sample_warehouse, *channel.SOURCES), DEFAULTS))

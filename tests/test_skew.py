@@ -8,7 +8,7 @@ from tests.support import rows_of
 from tillworks.operators.bloom import maybe_among
 from tillworks.operators.ranking import number_rows
 from tillworks.operators.sizing import BROADCAST_BYTES_KEY
-from tillworks.operators.skew import PIECE_ROWS_KEY, HotKeys
+from tillworks.operators.skew import PARTITION_ROWS_KEY, PIECE_ROWS_KEY, HotKeys
 from tillworks.session import session_conf
 
 ROWS = 24_000
@@ -41,6 +41,16 @@ def test_only_hot_values_of_hot_columns_are_reported(skewed):
     assert rows_of(hot.pieces["key"], "key") == [(0,), (None,)]
 
 
+@pytest.mark.parametrize("size", [ROWS // 2, ROWS])
+def test_bounded_clusters_stay_small_and_keep_every_row(spark, skewed, size):
+    rows = skewed.where(F.col("id") < size)
+    with session_conf(spark, {PARTITION_ROWS_KEY: "500", "spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        ordinary, hot = HotKeys.find(rows, "key").bounded_clusters(rows, "key")
+        assert max(count for _, count in rows_of(ordinary.groupBy(F.spark_partition_id()).count())) <= 500
+        assert rows_of(hot.select("key").distinct()) == [(0,), (None,)]
+        assert rows_of(ordinary.union(hot)) == rows_of(rows)
+
+
 def test_a_key_that_lies_in_few_files_is_found_and_uses_all_its_pieces(spark, skewed, tmp_path):
     skewed.selectExpr("id", f"if(id < {ROWS // 8}, -1, id) key").write.mode("append").parquet(str(tmp_path))
     stored = spark.read.parquet(str(tmp_path)).coalesce(1)

@@ -61,19 +61,19 @@ def _order_parts(tables: Tables, settings: Settings) -> DataFrame:
     is_regular = ~(F.abs(F.datediff(DAY, "launch_date")) <= LAUNCH_DAYS).eqNullSafe(True)
     regular = F.sum(F.when(is_regular, F.col("order_rrp_amount"))).cast("double")
     totals = (sales("sales").alias("sales"), F.sum("regular").alias("regular"), F.min("copies").alias("copies"))
-    by_line = (
-        HotKeys.find(tables.order_line, "parent_order_id")
-        .cluster(lookups.with_product(lines, product_lines, "name"), "parent_order_id")
-        .groupBy("parent_order_id", DAY, "name", "sku_id")
+    hot = HotKeys.find(tables.order_line, "parent_order_id")
+    by_line = [
+        rows.groupBy("parent_order_id", DAY, "name", "sku_id")
         .agg(sales().alias("sales"), regular.alias("regular"), F.count("*").alias("copies"))
         .groupBy("parent_order_id", DAY, "name")
         .agg(*totals)
-    )
-    whole = by_line.groupBy("parent_order_id", DAY).agg(*totals)
-    cities = order_cities(tables.order_head, settings).withColumnRenamed("delivery_city", "name")
+        for rows in hot.bounded_clusters(lookups.with_product(lines, product_lines, "name"), "parent_order_id")
+    ]
+    whole = reduce(DataFrame.union, (rows.groupBy("parent_order_id", DAY).agg(*totals) for rows in by_line))
+    cities = order_cities(tables.order_head, settings, hot.partitions).withColumnRenamed("delivery_city", "name")
     parts = {
         "shop": whole.withColumn("name", F.lit("all")),
-        "product_line": by_line,
+        "product_line": reduce(DataFrame.union, by_line),
         "city": whole.join(cities, "parent_order_id", "left"),
     }
     labelled = (rows.withColumn("dimension", F.lit(dimension)) for dimension, rows in parts.items())

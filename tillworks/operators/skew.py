@@ -7,6 +7,7 @@ second join reuses the partitioning, and both are the rule here. So hot keys are
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from tillworks.session import SHUFFLE_PARTITIONS
 
 PIECE_ROWS_KEY = "spark.tillworks.pieceRows"
 DEFAULT_PIECE_ROWS = 50_000
+PARTITION_ROWS_KEY = "spark.tillworks.partitionRows"
+DEFAULT_PARTITION_ROWS = 250_000
 # Input below this many bytes per row of a piece is a few seconds' work even for a single task.
 TRIVIAL_BYTES_PER_ROW = 256
 SAMPLES_PER_PIECE = 32
@@ -35,6 +38,11 @@ def _is_trivial(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _piece_rows(rows.sparkSession) * TRIVIAL_BYTES_PER_ROW
 
 
+def _partitions_for(spark: SparkSession, row_count: float) -> int:
+    each = int(spark.conf.get(PARTITION_ROWS_KEY, str(DEFAULT_PARTITION_ROWS)))
+    return max(math.ceil(row_count / each), spark.sparkContext.defaultParallelism)
+
+
 def _telling_columns(rows: DataFrame) -> tuple[str, ...]:
     are_lines = {"parent_order_id", "sku_id"} <= set(rows.columns)
     return tuple(column for column in rows.columns if column in LINE_COLUMNS or not are_lines)
@@ -46,11 +54,13 @@ class HotKeys:
 
     The figures come from a sample and affect only the balance of a job, never its result.
     `varied` names the columns whose hot values were seen to spread well by a hash of `salt_columns`.
+    `partitions` is how many partitions of bounded size the rows fill, or 0 if they were too few to examine.
     """
 
     pieces: dict[str, DataFrame]
     salt_columns: tuple[str, ...] = ()
     varied: tuple[str, ...] = ()
+    partitions: int = 0
 
     @classmethod
     def find(cls, rows: DataFrame, *columns: str) -> HotKeys:
@@ -67,7 +77,8 @@ class HotKeys:
         salt_columns = _telling_columns(rows)
         sample = rows.sample(fraction, seed=0).select(*columns, F.xxhash64(*salt_columns).alias("_row")).persist()
         try:
-            per_piece = max(fraction * _piece_rows(spark), sample.count() / pieces)
+            sampled = sample.count()
+            per_piece = max(fraction * _piece_rows(spark), sampled / pieces)
             found, varied = {}, []
             for column in columns:
                 alike = sample.groupBy(column, "_row").agg(F.count("*").alias("_copies")).groupBy(column)
@@ -77,7 +88,7 @@ class HotKeys:
                 if values.num_rows:
                     found[column] = F.broadcast(spark.createDataFrame(values, hot.schema).drop("_copies"))
                     varied += [column] * (max(values["_copies"].to_pylist()) <= per_piece)
-            return cls(found, salt_columns, tuple(varied))
+            return cls(found, salt_columns, tuple(varied), _partitions_for(spark, sampled / fraction))
         finally:
             sample.unpersist()
 
@@ -94,6 +105,16 @@ class HotKeys:
         """
         return rows if column in self.pieces else rows.repartition(column)
 
+    def bounded_clusters(self, rows: DataFrame, column: str, at_least: int = 0) -> list[DataFrame]:
+        """Like `cluster`, for a chain of aggregations whose hash tables one task holds all at once.
+
+        More rows give more partitions, not larger ones, and adaptive execution does not merge them.
+        The rows of hot values, if any, come as a second table, to be aggregated before any shuffle.
+        """
+        ordinary, *hot = self.split(rows, column) if column in self.pieces else (rows,)
+        partitions = max(self.partitions, at_least)
+        return [ordinary.repartition(partitions, column) if partitions else ordinary.repartition(column), *hot]
+
     def salted(self, rows: DataFrame, column: str) -> DataFrame:
         """Add `_salt`, which deals the rows of a hot value out over its pieces.
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,11 +44,17 @@ def paid_headers(order_head: DataFrame, settings: Settings) -> DataFrame:
     return paid.select("parent_order_id", F.col("city").alias("delivery_city"))
 
 
-def order_cities(order_head: DataFrame, settings: Settings) -> DataFrame:
-    """Distinct (parent_order_id, delivery_city); a header without a city counts as a city of its own."""
+def order_cities(order_head: DataFrame, settings: Settings, partitions: int | None = None) -> DataFrame:
+    """Distinct (parent_order_id, delivery_city); a header without a city counts as a city of its own.
+
+    To join lines in `bounded_clusters`, give their number of `partitions`: the headers get at least as many.
+    """
     headers = paid_headers(order_head, settings)
     hot = HotKeys.find(headers.select("parent_order_id"), "parent_order_id")
-    return hot.cluster(headers, "parent_order_id").distinct()
+    if partitions is None:
+        return hot.cluster(headers, "parent_order_id").distinct()
+    clusters = hot.bounded_clusters(headers, "parent_order_id", at_least=partitions)
+    return reduce(DataFrame.union, (rows.distinct() for rows in clusters))
 
 
 def line_fact(tables: Tables, settings: Settings) -> DataFrame:
