@@ -1,5 +1,6 @@
 """Stored tables under repeated, reordered and interrupted batches, and the CSV loader."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
@@ -7,11 +8,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import in_order, rows_of
 from tests.warehouses import header, line
 from tillworks import DEFAULTS
 from tillworks.maintenance import daily_sales, order_headers, order_ranks
-from tillworks.maintenance.export_load import CSV_FORMAT, load_order_lines
+from tillworks.maintenance.export_load import CSV_FORMAT, load_order_lines, read_export, validate
+from tillworks.session import session_conf
 from tillworks.sources.incremental import PARTS_PER_COMPACTION, IncrementalTable
 from tillworks.sources.schemas import MissingColumnsError
 from tillworks.sources.warehouse import read_table
@@ -224,6 +226,39 @@ def test_bad_rows_are_quarantined_with_the_first_reason(spark, tmp_path):
     assert "n/a" in quarantine[0].raw_record and quarantine[0].sku_gmv_price == 100
 
 
+SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "8k"}
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize(
+    ("account", "is_split"),
+    [('"a,""b""\\"', True), ('"a\nb,c\nd"', False), ('"a\rb"', False), ('"a"b', False), ("a\n \nb", False)],
+)
+def test_a_large_file_is_split_over_tasks_where_that_changes_no_record(spark, tmp_path, ending, account, is_split):
+    # Account ids made up to break a CSV reader.
+    accounts = [None, '""', " a\t", "#账\U0001f600", "surplus,field"] * 100
+    accounts.insert(250, account)
+    records = [{**line("#1", kyid, "2023-06-01 12:00:00"), "note": "x"} for kyid in accounts]
+    large, small = tmp_path / "an export/100% of lines.csv", tmp_path / "an export/few.csv"
+    write_export(large, *records, columns=tuple(records[0]))
+    large.write_bytes((large.read_bytes() + b"\ntoo,few\n").replace(b"\n", ending.encode()))
+    write_export(small, {**records[0], "kyid": '"a\nb"'}, columns=tuple(records[0]))
+    expected = rows_of(validate(read_export(spark, str(large.parent))))
+    with session_conf(spark, SMALL_TASKS):
+        loaded = validate(read_export(spark, str(large.parent))).withColumn("task", F.spark_partition_id()).collect()
+    assert in_order(row[:-1] for row in loaded) == expected
+    assert (max(Counter(row.task for row in loaded).values()) < 100) == is_split
+
+
+def test_a_split_file_with_another_header_stops_the_load(spark, tmp_path):
+    records, export = [line(paid="2023-06-01 12:00:00")] * 200, tmp_path / "export"
+    write_export(export / "a.csv", *records)
+    write_export(export / "b.csv", *records, columns=sorted(records[0]))
+    with session_conf(spark, SMALL_TASKS), pytest.raises(Exception, match=r"[ab]\.csv"):
+        load_order_lines(spark, str(export), str(tmp_path / "loaded"))
+    assert not (tmp_path / "loaded").exists()
+
+
 def test_a_load_stops_on_a_missing_column_in_any_file(spark, tmp_path):
     record, export, target = line(paid="2023-06-01 12:00:00"), tmp_path / "export", tmp_path / "loaded"
     write_export(export / "short.csv", record, columns=[name for name in record if name != "kyid"])

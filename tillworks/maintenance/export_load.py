@@ -24,6 +24,11 @@ CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+# Spark splits a CSV file over tasks only if it is read line by line. Pruning columns would then hide surplus fields.
+LINE_BY_LINE = {"multiLine": "false", "columnPruning": "false"}
+FIELD = r'(?:"(?:[^"\r]++|"")*+"|[^",\r]*+)'
+# A line that is empty or exactly one record, whatever stands before and after it.
+WHOLE_RECORD = rf"\A(?:{FIELD}(?:,{FIELD})++)?\r?\z"
 # Spark reads "" as null too, unless null is given some other spelling; this one is no valid text.
 NO_NULL_SPELLING = "\uffff\ufffe"
 # A cast would lose a third decimal or a time zone, and read a bare year as a time.
@@ -36,16 +41,36 @@ ACCEPTED = "accepted"
 ORDER_LINE = SCHEMAS["order_line"]
 
 
+def _files_to_split(spark: SparkSession, export: str) -> list[str]:
+    """The files that are too large for one task, hold one record per line, and end all lines alike."""
+    lines = spark.read.text(export, lineSep="\n")
+    large = lines.where(F.col("_metadata.file_size") > spark._jconf.filesMaxPartitionBytes())
+    returns = F.col("value").endswith("\r")
+    is_plain = F.every(F.col("value").rlike(WHOLE_RECORD)) & (F.every(returns) == F.some(returns))
+    files = large.groupBy("_metadata.file_path").agg(is_plain.alias("is_plain"))
+    return [file.file_path for file in files.where("is_plain").collect()]
+
+
 def read_export(spark: SparkSession, export: str) -> DataFrame:
     """The declared columns as text, and the whole record in `_misshapen` if it has too few or too many fields.
 
     Columns may come in any order, but a missing one, or a file with another header, stops the load.
+    A large file is shared among tasks, unless it is compressed or only its start tells where records begin,
+    as when values hold line breaks. Such exports should come in several files.
     """
     header = spark.read.options(**CSV_FORMAT).csv(export).columns
     require_columns(export, header, ORDER_LINE)
     as_text = StructType([StructField(name, TEXT) for name in (*header, "_misshapen")])
-    reader = spark.read.options(**CSV_FORMAT, nullValue=NO_NULL_SPELLING, columnNameOfCorruptRecord="_misshapen")
-    return reader.csv(export, as_text, enforceSchema=False)
+
+    def read(options: dict[str, str]) -> DataFrame:
+        reader = spark.read.options(**options, nullValue=NO_NULL_SPELLING, columnNameOfCorruptRecord="_misshapen")
+        return reader.csv(export, as_text, enforceSchema=False)
+
+    to_split = _files_to_split(spark, export)
+    if not to_split:
+        return read(CSV_FORMAT)
+    is_split = F.col("_metadata.file_path").isin(to_split)
+    return read(CSV_FORMAT).where(~is_split).union(read(CSV_FORMAT | LINE_BY_LINE).where(is_split))
 
 
 def _typed(field: StructField) -> Column:
